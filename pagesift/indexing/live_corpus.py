@@ -7,7 +7,7 @@ last batch and sums the statistics; ``compact`` folds all batches into a new sna
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions import analysis, arrays, bm25
@@ -54,27 +54,37 @@ class LiveCorpus:
             by_id = pages.select("id", "title", "content").repartitionByRange("id").sortWithinPartitions("id")
             unset = {"edited_at": "timestamp_ntz", "rev_id": "bigint", "replaced": "array<string>"}
             unedited = corpus.analyze(by_id).withColumns({name: F.lit(None).cast(kind) for name, kind in unset.items()})
-            tables.append(0, **_batch_tables(unedited, parts))
+            tables.append(0, **_batch_tables(unedited.withColumn("batch", F.lit(0)), parts))
         return cls(pages.sparkSession, root)
 
-    def apply(self, edits: DataFrame) -> None:
+    def apply(self, edits: DataFrame, batch_by: Column | None = None) -> None:
         """Merge in the edits that are newer than their page's stored version. Only those are analyzed.
 
-        The outcome doesn't depend on how the feed is cut into batches, on their order, or on repeats.
+        They make one batch, or one for each value of ``batch_by``, such as a day, in ascending order.
+        Such a backlog is stored just as if its batches had come one by one, but the snapshot is
+        searched only once. The outcome depends neither on the batches and their order nor on repeats.
         """
-        latest = checkpoint(latest_edits(edits))
-        stored = rows_with_ids(self._tables.read("tokens"), latest).groupBy("id")
-        stored = stored.agg(F.expr("max_by(struct(edited_at, rev_id, words_clean), batch) AS stored"))
-        newer = latest.join(stored, "id", "left").where(
-            "stored.rev_id IS NULL OR (edited_at, rev_id) > (stored.edited_at, stored.rev_id)"
-        )
-        changes = newer.withColumns(
-            {
-                "words_clean": F.when(F.expr("NOT deleted"), analysis.tokens("content")),
-                "replaced": F.col("stored.words_clean"),
-            }
-        )
-        self._tables.append(len(self._tables.finished()), **_batch_tables(changes.drop("stored"), self._parts))
+        first = len(self._tables.finished())
+        if batch_by is None:
+            batches, number = [first], F.lit(first)
+        else:
+            keys = sorted(key for (key,) in edits.select(batch_by).distinct().collect())
+            if not keys:
+                return
+            batches, number = range(first, first + len(keys)), F.array_position(F.lit(keys), batch_by) + (first - 1)
+
+        # Each page has at most one row per batch here, however often it was edited.
+        arriving = checkpoint(latest_edits(edits.withColumn("batch", number.cast("long")), "batch"))
+        history = arriving.unionByName(rows_with_ids(self._tables.read("tokens"), arriving), allowMissingColumns=True)
+        in_order = Window.partitionBy("id").orderBy("batch")
+        version = F.struct("edited_at", "rev_id")
+        newest_before = F.max(version).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        accepted = history.withColumn("outdated", version <= newest_before).where("outdated IS NOT TRUE")
+        words = F.when(F.expr("NOT deleted"), analysis.tokens("content")).otherwise(F.col("words_clean"))
+        changes = accepted.withColumn("words_clean", words).withColumn("replaced", F.lag("words_clean").over(in_order))
+
+        self._tables.stage(batches, **_batch_tables(changes.where(f"batch >= {first}"), self._parts))
+        self._tables.record(batches)
 
     def _current(self, table: str) -> DataFrame:
         """The rows of a per-page table that no later batch has replaced."""
@@ -106,7 +116,7 @@ class LiveCorpus:
 
     def corpus_stats(self) -> DataFrame:
         """One row with the number of pages ``n_docs`` and their number of terms ``total_len``."""
-        return self._read("corpus_stats").selectExpr("sum(n_docs) AS n_docs", "sum(total_len) AS total_len")
+        return self._read("corpus_stats").selectExpr(*(f"coalesce(sum({c}), 0) AS {c}" for c in ("n_docs", "total_len")))
 
     def vocabulary(self) -> DataFrame:
         """``term_stats`` with each term's ``idf``."""
@@ -142,18 +152,19 @@ def _batch_tables(changes: DataFrame, parts: Collection[str]) -> dict[str, DataF
     """What to store for page versions whose ``words_clean`` take the place of the ``replaced`` words."""
     changes = checkpoint(changes if DOCUMENTS in parts else changes.drop("title", "content"))
     existing = changes.where("words_clean IS NOT NULL")
-    tables = {"tokens": changes.select("id", "edited_at", "rev_id", "words_clean")}
+    tables = {"tokens": changes.select("batch", "id", "edited_at", "rev_id", "words_clean")}
     if DOCUMENTS in parts:
-        tables[DOCUMENTS] = existing.select("id", "title", "content")
+        tables[DOCUMENTS] = existing.select("batch", "id", "title", "content")
     if POSTINGS in parts:
         terms = existing.withColumn("words_clean", analysis.terms_of("words_clean"))
-        tables[POSTINGS] = corpus.postings(terms).sortWithinPartitions("term")
+        tables[POSTINGS] = corpus.postings(terms, "batch").sortWithinPartitions("term")
     if STATISTICS in parts:
-        signed = changes.selectExpr("explode(map(1, words_clean, -1, replaced)) AS (sign, words)").where("words IS NOT NULL")
-        signed = signed.withColumn("words", analysis.terms_of("words"))
-        counts = corpus.unnest_counts(signed, arrays.term_counts("words"), "sign").groupBy("term")
-        tables[STATISTICS] = counts.agg(F.expr("sum(sign) AS df"), F.expr("sum(sign * tf) AS cf")).where("df != 0 OR cf != 0")
-        tables["corpus_stats"] = signed.selectExpr(
-            "coalesce(sum(sign), 0) AS n_docs", "coalesce(sum(sign * size(words)), 0) AS total_len"
+        signed = changes.selectExpr("batch", "explode(map(1, words_clean, -1, replaced)) AS (sign, words)")
+        signed = signed.where("words IS NOT NULL").withColumn("words", analysis.terms_of("words"))
+        counts = corpus.unnest_counts(signed, arrays.term_counts("words"), "batch", "sign").groupBy("batch", "term")
+        counts = counts.agg(F.expr("sum(sign) AS df"), F.expr("sum(sign * tf) AS cf"))
+        tables[STATISTICS] = counts.where("df != 0 OR cf != 0")
+        tables["corpus_stats"] = signed.groupBy("batch").agg(
+            F.expr("sum(sign) AS n_docs"), F.expr("sum(sign * size(words)) AS total_len")
         )
     return tables

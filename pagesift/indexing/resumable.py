@@ -44,6 +44,7 @@ class ResumableBuild:
             pages = dumps.usable_pages(records, "batch")
             unreadable = f"problem <=> '{dumps.UNREADABLE_FILE}' AS unreadable"
             self._tables.stage(
+                days,
                 tokens=corpus.analyze(pages).select("batch", "id", "words_clean"),
                 documents=pages,
                 quarantine=dumps.quarantine(records, "batch").hint("rebalance"),

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions import analysis, clock
-from pagesift.indexing import stored_index
+from pagesift.indexing.stored_index import StoredIndex, write_index
 from pagesift.operators import corpus
 from pagesift.operators.joins import lookup_join, size_in_bytes
 from pagesift.sources import dumps
-from pagesift.sources.tables import write_table
-from pagesift.workspace import cached, checkpoint, concurrently
+from pagesift.workspace import checkpoint, concurrently
 
 _PAGES = "id bigint, title string, content string, words_clean array<string>, segment_day date"
 _POSTINGS = "term string, id bigint, tf bigint, dl int, segment_day date"
@@ -35,7 +34,7 @@ def write_segments(records: DataFrame, root: str) -> None:
     )
 
 
-def merge_segments(spark: SparkSession, segments_root: str, index_root: str) -> stored_index.StoredIndex:
+def merge_segments(spark: SparkSession, segments_root: str, index_root: str) -> StoredIndex:
     """Merge the stored segments into an index in which each page has only its latest segment's version.
 
     No text is analyzed again. A newest version without terms still hides the older ones.
@@ -48,14 +47,7 @@ def merge_segments(spark: SparkSession, segments_root: str, index_root: str) ->
     def living(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, latest, ["id", "segment_day"], "left_semi", latest_bytes)
 
-    stored_index.withdraw(spark, index_root)
-    with cached(living(pages).repartitionByRange("id").sortWithinPartitions("id")) as pages:
-        token_table, _ = concurrently(
-            spark,
-            lambda: stored_index.store_tokens(pages, index_root),
-            lambda: write_table(pages.select("id", "title", "content"), f"{index_root}/documents"),
-        )
-    return stored_index.publish(token_table, living(postings), index_root, analysis.STANDARD)
+    return write_index(living(pages), index_root, analysis.STANDARD, living(postings))
 
 
 def postings_with_origin(spark: SparkSession, index_root: str) -> DataFrame:

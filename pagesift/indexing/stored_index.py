@@ -1,8 +1,9 @@
 """The inverted index as five Parquet tables, laid out so that a search reads little of them.
 
-* ``documents`` and ``tokens`` are sorted by id, so fetching a few hits skips nearly all row groups.
-* ``postings`` and ``term_stats`` have one folder per hash bucket of the term and are sorted by term.
-  A query opens only its terms' buckets. A common term's postings are cut by id into several files.
+* ``documents`` is sorted by id, so fetching a few hits skips nearly all row groups.
+* ``tokens`` has each page's words and length.
+* ``postings`` and ``term_stats`` have one folder per hash bucket of the term and files sorted by term.
+  A query opens only its terms' buckets. A small index has one bucket and no such folders.
 * ``corpus_stats`` has one row. It is written last and marks the index as complete.
 """
 
@@ -20,8 +21,8 @@ from pagesift.operators.index import Index
 from pagesift.operators.queries import QuerySet
 from pagesift.operators.scoring import with_pages
 from pagesift.sources import files
-from pagesift.sources.tables import write_table
-from pagesift.workspace import cached
+from pagesift.sources.tables import empty_table, write_table
+from pagesift.workspace import concurrently
 
 _SCHEMAS = {
     "documents": "id bigint, title string, content string",
@@ -52,20 +53,13 @@ class StoredIndex(Index):
         return with_pages(ranking.top_hits(self, queries, k, params).drop("query_id"), self.documents)
 
 
-def bucket_count(spark: SparkSession, n_rows: int) -> int:
-    """How many term buckets a table of about ``n_rows`` postings should have."""
-    return min(1 + n_rows // (_TASKS_PER_BUCKET * settings.rows_per_task(spark)), _MAX_BUCKETS)
-
-
-def write_by_term(rows: DataFrame, path: str, n_buckets: int, *then_by: str) -> DataFrame:
+def _write_by_term(rows: DataFrame, path: str, n_buckets: int) -> DataFrame:
     """Replace a table that is looked up by ``term``, and read it back with its ``bucket`` column."""
-    order = ["bucket", "term", *then_by]
     bucketed = rows.withColumn("bucket", F.expr(f"int(crc32(term) % {n_buckets})"))
-    # Range partitioning reads its input twice, first for a sample.
-    with cached(bucketed) as bucketed:
-        writer = bucketed.repartitionByRange(*order).sortWithinPartitions(*order).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
-    return rows.sparkSession.read.schema(bucketed.schema).parquet(path)
+    if n_buckets == 1:
+        return write_table(bucketed.sortWithinPartitions("term"), path)
+    # Rebalancing cuts a large bucket, and with it a common term, into several files of even size.
+    return write_table(bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term"), path, "bucket")
 
 
 def build_index(pages: DataFrame, root: str, mode: str = analysis.STANDARD) -> StoredIndex:
@@ -73,39 +67,34 @@ def build_index(pages: DataFrame, root: str, mode: str = analysis.STANDARD) -> S
 
     Null or repeated ids raise ``InvalidCorpusError`` before anything is written.
     """
-    analysis.analyzer(mode)
+    analyzed = corpus.analyze(pages, mode)
     corpus.check_ids(pages)
-    withdraw(pages.sparkSession, root)
-    documents = pages.select("id", "title", "content").repartitionByRange("id").sortWithinPartitions("id")
-    documents = write_table(documents, f"{root}/documents")
-    token_table = store_tokens(corpus.analyze(documents, mode), root)
-    return publish(token_table, corpus.postings(token_table), root, mode)
-
-
-def withdraw(spark: SparkSession, root: str) -> None:
-    """Mark an existing index as incomplete, so that nobody searches a mix of old and new tables."""
-    if files.exists(spark, f"{root}/corpus_stats"):
-        write_table(spark.createDataFrame([], _SCHEMAS["corpus_stats"]), f"{root}/corpus_stats")
+    return write_index(analyzed, root, mode)
+
+
+def write_index(pages: DataFrame, root: str, mode: str, postings: DataFrame | None = None) -> StoredIndex:
+    """Store the index of analyzed pages with unique ids. Their ``postings`` are counted unless given."""
+    spark = pages.sparkSession
+    summary_path = f"{root}/corpus_stats"
+    if files.exists(spark, summary_path):
+        # Until the last table is replaced, nobody may search a mix of old and new ones.
+        write_table(empty_table(spark, _SCHEMAS["corpus_stats"]), summary_path)
+
+    def write_terms() -> DataFrame:
+        token_table = write_table(pages.selectExpr("id", "words_clean", "size(words_clean) AS dl"), f"{root}/tokens")
+        n_docs, total_len = token_table.agg(F.count("*"), F.expr("coalesce(sum(dl), 0)")).first()
+        n_buckets = min(1 + total_len // (_TASKS_PER_BUCKET * settings.rows_per_task(spark)), _MAX_BUCKETS)
+        counted = corpus.postings(token_table) if postings is None else postings
+        stored = _write_by_term(counted, f"{root}/postings", n_buckets)
+        _write_by_term(corpus.term_statistics(stored), f"{root}/term_stats", n_buckets)
+        return spark.sql(
+            f"""SELECT '{mode}' AS mode, {n_docs}L AS n_docs, {total_len}L AS total_len,
+                try_divide({total_len}L, {n_docs}L) AS avgdl, {n_buckets} AS n_buckets"""
+        )
 
-
-def store_tokens(token_table: DataFrame, root: str) -> DataFrame:
-    """Write the ``tokens`` table of an index."""
-    return write_table(token_table.selectExpr("id", "words_clean", "size(words_clean) AS dl"), f"{root}/tokens")
-
-
-def publish(token_table: DataFrame, postings: DataFrame, root: str, mode: str) -> StoredIndex:
-    """Complete an index whose documents and tokens are stored, with its postings and statistics."""
-    spark = postings.sparkSession
-    n_docs, total_len = token_table.agg(F.count("*"), F.expr("coalesce(sum(dl), 0)")).first()
-    n_buckets = bucket_count(spark, total_len)
-    postings = write_by_term(postings, f"{root}/postings", n_buckets, "id")
-    write_by_term(corpus.term_statistics(postings), f"{root}/term_stats", n_buckets)
-    summary = spark.sql(
-        """SELECT :mode AS mode, bigint(:n_docs) AS n_docs, bigint(:total_len) AS total_len,
-                  try_divide(:total_len, :n_docs) AS avgdl, int(:n_buckets) AS n_buckets""",
-        {"mode": mode, "n_docs": n_docs, "total_len": total_len, "n_buckets": n_buckets},
-    )
-    write_table(summary, f"{root}/corpus_stats")
+    documents = pages.select("id", "title", "content").repartitionByRange("id").sortWithinPartitions("id")
+    summary, _ = concurrently(spark, write_terms, lambda: write_table(documents, f"{root}/documents"))
+    write_table(summary, summary_path)
     return load_index(spark, root)
 
 

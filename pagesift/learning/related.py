@@ -7,9 +7,10 @@ its own heaviest terms are heaviest, and the most promising of those are then co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.learning.kernels import sparse_dots
 from pagesift.learning.vectors import page_vectors
 from pagesift.operators.index import Index
-from pagesift.operators.joins import lookup_join, size_in_bytes
+from pagesift.operators.joins import can_broadcast, lookup_join, size_in_bytes
 from pagesift.operators.ordering import best_first, top_per_group
 from pagesift.operators.ranking import match_terms
 from pagesift.workspace import checkpoint, concurrently
@@ -25,8 +26,8 @@ def related_pages(index: Index, k: int = 5, width: int = 16, min_quality: float
     ``min_quality`` of their true neighbours' summed similarity. At full width it is exact.
     """
     # A term of a single page adds to that page's length but to no dot product.
-    shared = "filter(arrays_zip(weights, keys, dfs), entry -> entry.dfs > 1)"
-    vectors = page_vectors(index.with_idf(index.postings)).selectExpr("id", f"sort_array({shared}, false) AS entries")
+    shared = "filter(arrays_zip(keys, weights, dfs), entry -> entry.dfs > 1) AS entries"
+    vectors = page_vectors(index.with_idf(index.postings)).selectExpr("id", shared)
     vectors = checkpoint(vectors.select("id", "entries.keys", "entries.weights")).where("size(keys) > 0")
 
     related, truth = concurrently(
@@ -57,22 +58,23 @@ def _dot_products(entries: DataFrame, others: DataFrame, n_docs: int) -> DataFra
 
 
 def _search(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
+    heaviest = f"slice(sort_array(arrays_zip(weights, keys), false), 1, {width}) AS top"
+    heaviest = vectors.selectExpr("id", "xxhash64(keys, weights) AS fingerprint", heaviest)
+    heaviest = checkpoint(heaviest.select("id", "fingerprint", "top.keys", "top.weights"))
     # Copies and near copies of a page made of common words lead in none of its terms. Two stand-in
     # terms, for the whole vector and for its three heaviest terms, bring them together anyway.
-    stand_ins = vectors.selectExpr(
-        "id", "stack(2, xxhash64(keys, weights), 1D, xxhash64(sort_array(slice(keys, 1, 3))), 0.2D) AS (term, weight)"
+    stand_ins = heaviest.selectExpr(
+        "id", "stack(2, fingerprint, 1D, xxhash64(sort_array(slice(keys, 1, 3))), 0.2D) AS (term, weight)"
     )
     leaders = top_per_group(_entries(vectors).union(stand_ins), ["term"], max(width, k) + 1, [F.desc("weight"), "id"])
-    heaviest = vectors.selectExpr("id", f"slice(keys, 1, {width}) AS keys", f"slice(weights, 1, {width}) AS weights")
     finalists = _closest(_dot_products(_entries(heaviest).union(stand_ins), leaders, n_docs), max(width, k))
 
-    n_bytes = size_in_bytes(vectors)
-    pairs = lookup_join(checkpoint(finalists.select("id", "related_id")), vectors, "id", table_bytes=n_bytes)
-    pairs = lookup_join(pairs, vectors.toDF("related_id", "other_keys", "other_weights"), "related_id", table_bytes=n_bytes)
-    products = """map_values(map_zip_with(
-        map_from_arrays(keys, weights), map_from_arrays(other_keys, other_weights), (key, x, y) -> x * y))"""
-    cosine = f"aggregate({products}, 0D, (sum, product) -> sum + coalesce(product, 0D)) AS similarity"
-    return checkpoint(_closest(pairs.selectExpr("id", "related_id", cosine), k))
+    pairs, n_bytes = checkpoint(finalists.select("id", "related_id")), size_in_bytes(vectors)
+    others = vectors.toDF("related_id", "other_keys", "other_weights")
+    pairs = lookup_join(pairs, others, "related_id", table_bytes=n_bytes)
+    pairs = pairs.join(F.broadcast(vectors) if can_broadcast(vectors, n_bytes) else vectors.hint("shuffle_hash"), "id")
+    cosine = F.arrow_udf(sparse_dots, "double")("keys", "weights", "other_keys", "other_weights")
+    return checkpoint(_closest(pairs.select("id", "related_id", cosine.alias("similarity")), k))
 
 
 def _exact_totals(vectors: DataFrame, n_docs: int, k: int) -> dict[int, float]:

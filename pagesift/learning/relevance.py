@@ -104,9 +104,11 @@ def cross_validated_ranker(
     the other folds, and the weights learned from all folds. The squared error over all pairs of a
     query follows from the covariances within it, so no pair is formed and one pass serves every model.
     """
-    columns = [*features, "grade"]
+    columns = [*features, "double(grade)"]
     examples = examples.withColumn("fold", F.expr(f"int(pmod(query_id, {n_folds}))"))
-    moments = [f"covar_pop({x}, {y}) * count(*)" for x, y in combinations_with_replacement(columns, 2)]
+    moments = [
+        f"sum(({x}) * ({y})) - sum({x}) * sum({y}) / count(*)" for x, y in combinations_with_replacement(columns, 2)
+    ]
     per_query = examples.groupBy("fold", "query_id").agg(F.expr(f"array(count(*), {', '.join(moments)}) AS moments"))
     per_fold = per_query.selectExpr("fold", "posexplode(moments)").groupBy("fold", "pos").sum("col")
     totals = np.zeros((n_folds, 1 + len(moments)))
@@ -118,7 +120,7 @@ def cross_validated_ranker(
         scatter = _symmetric(upper_triangle, len(columns))
         gram, target = scatter[:-1, :-1], scatter[:-1, -1]
         # Scaling the penalty by each feature's variance makes it independent of the feature's unit.
-        ridge = np.diag(penalty * np.diag(gram) / max(n_examples, 1) + 1e-9)
+        ridge = np.diag(penalty * np.diag(gram) / max(n_examples, 1) + 1e-6)
         return dict(zip(features, np.linalg.solve(gram + ridge, target), strict=True))
 
     held_out = F.array(*(linear(fit(np.delete(totals, fold, axis=0))) for fold in range(n_folds)))

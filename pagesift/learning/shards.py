@@ -59,10 +59,11 @@ def split_into_shards(
     vocabulary = checkpoint(corpus.vocabulary(token_table).drop("cf"))
     vectors = checkpoint(_vectors(token_table, vocabulary))
     model = _fit(vectors, vocabulary, n_shards, n_features, max_iterations)
-    sharded = _with_shards(token_table, vectors, model)
-    writer = sharded.hint("rebalance", "shard").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    concurrently(spark, lambda: writer.partitionBy("shard").parquet(f"{root}/tokens"), lambda: model.save(f"{root}/model"))
-    return spark.read.schema(sharded.schema).parquet(f"{root}/tokens")
+    sharded = _with_shards(token_table, vectors, model).hint("rebalance", "shard")
+    stored, _ = concurrently(
+        spark, lambda: write_table(sharded, f"{root}/tokens", "shard"), lambda: model.save(f"{root}/model")
+    )
+    return stored
 
 
 def _vectors(token_table: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,0 +1,135 @@
+"""Score very many queries without making a row for each match.
+
+A search log against a large corpus has far more matches than Spark can aggregate and sort as rows.
+Here Spark cuts the pages into shards and the queries into blocks, both of bounded size, and each task
+adds one shard's postings into a NumPy array for one block's queries, term at a time. Only a few rows
+per query leave a task. Shards are by page id, so common terms and copied pages spread evenly.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
+
+from pagesift import settings
+
+# Tasks receive these functions with their closure, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A posting takes a few machine words in NumPy, so a task holds more of them than of Spark rows.
+_POSTINGS_PER_ROW = 8
+
+
+def best_of_each_shard(impacts: DataFrame, requests: DataFrame, k: int, n_postings: int, n_terms: int) -> DataFrame:
+    """``query_id, setting, id, score`` for each shard's ``k`` best pages per query and setting.
+
+    ``impacts`` has ``term, id`` and a list ``sats`` with one value per setting, in at most ``n_postings``
+    rows. ``requests`` has ``query_id, base`` and the lists ``terms, weights``, with ``n_terms`` in all.
+    """
+
+    def best(shard: pa.Table, block: pa.Table) -> pa.Table:
+        scorer, query_ids = _Scorer(shard, block), block["query_id"].to_numpy()
+        heads, ids, scores = [], [], []
+        for request, setting, pages, totals in scorer.matches():
+            kept = np.argpartition(scorer.places(pages, totals), k)[:k] if len(pages) > k else slice(None)
+            heads.append((query_ids[request], setting))
+            ids.append(scorer.ids[pages[kept]])
+            scores.append(totals[kept])
+        query_id, setting = np.repeat(np.array(heads, np.int64).reshape(-1, 2), [len(i) for i in ids], axis=0).T
+        return pa.table({"query_id": query_id, "setting": setting, "id": _joined(ids), "score": _joined(scores, float)})
+
+    return _per_cell(impacts, requests, n_postings, n_terms, best, "query_id long, setting long, id long, score double")
+
+
+def ahead_in_each_shard(impacts: DataFrame, requests: DataFrame, n_postings: int, n_terms: int) -> DataFrame:
+    """``query_id, id, n_ahead``: how many pages of a shard outrank each of a request's ``targets``.
+
+    The arguments are those of ``best_of_each_shard``; ``targets`` and ``target_scores`` are further lists.
+    """
+
+    def count(shard: pa.Table, block: pa.Table) -> pa.Table:
+        scorer = _Scorer(shard, block)
+        (targets, ends), (scores, _) = _flattened(block["targets"]), _flattened(block["target_scores"])
+        places = scorer.places(np.searchsorted(scorer.ids, targets.to_numpy()), scores.to_numpy())
+        n_ahead = np.zeros(len(targets), np.int64)
+        for request, _, pages, totals in scorer.matches():
+            own = slice(ends[request], ends[request + 1])
+            n_ahead[own] = np.searchsorted(np.sort(scorer.places(pages, totals)), places[own])
+        query_id = np.repeat(block["query_id"].to_numpy(), np.diff(ends))
+        return pa.table({"query_id": query_id, "id": targets, "n_ahead": n_ahead}).filter(n_ahead > 0)
+
+    return _per_cell(impacts, requests, n_postings, n_terms, count, "query_id long, id long, n_ahead long")
+
+
+def _per_cell(
+    impacts: DataFrame, requests: DataFrame, n_postings: int, n_terms: int, work: Callable, schema: str
+) -> DataFrame:
+    """Give each shard of pages and block of requests a task of its own."""
+    spark = impacts.sparkSession
+    task_rows = settings.rows_per_task(spark)
+    n_shards = max(spark.sparkContext.defaultParallelism, 1 + n_postings // (_POSTINGS_PER_ROW * task_rows))
+    n_blocks = 1 + n_terms // task_rows
+
+    def cells(rows: DataFrame, shard: str, block: str) -> GroupedData:
+        placed = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block")
+        numbered = placed.selectExpr(*rows.columns, f"shard * {n_blocks} + block AS cell")
+        return numbered.repartitionById(n_shards * n_blocks, "cell").groupBy("cell")
+
+    shards = cells(impacts, f"pmod(hash(id), {n_shards})", f"explode(sequence(0, {n_blocks - 1}))")
+    blocks = cells(requests, f"explode(sequence(0, {n_shards - 1}))", f"pmod(hash(*), {n_blocks})")
+    return shards.cogroup(blocks).applyInArrow(work, schema)
+
+
+def _flattened(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The elements of a column of lists, and the positions at which the lists begin and end."""
+    lists = lists.combine_chunks()
+    return lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+
+
+def _joined(parts: list[np.ndarray], kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+class _Scorer:
+    """One shard's postings, grouped by the terms that one block of requests asks for."""
+
+    def __init__(self, shard: pa.Table, block: pa.Table):
+        terms, ends = _flattened(block["terms"])
+        terms = terms.dictionary_encode()
+        codes = pc.index_in(shard["term"], terms.dictionary).fill_null(-1).to_numpy()
+        wanted = np.flatnonzero(codes >= 0)
+        wanted = wanted[np.argsort(codes[wanted])]
+        self.ids, self._pages = np.unique(shard["id"].to_numpy()[wanted], return_inverse=True)
+        sats = _flattened(shard["sats"].take(wanted))[0].to_numpy()
+        self._sats = np.ascontiguousarray(sats.reshape(len(wanted), -1).T) if len(wanted) else []
+
+        bounds = np.searchsorted(codes[wanted], np.arange(len(terms.dictionary) + 1))
+        asked = terms.indices.to_numpy()
+        weights = _flattened(block["weights"])[0].to_pylist()
+        self._lists = list(zip(bounds[asked].tolist(), bounds[asked + 1].tolist(), weights, strict=True))
+        self._ends, self._bases = ends.tolist(), block["base"].to_pylist()
+
+    def matches(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each request and setting with a match here: the matching pages, as indexes into ``ids``, and scores."""
+        totals, last_seen = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.int64)
+        for request, base in enumerate(self._bases):
+            lists = [entry for entry in self._lists[self._ends[request] : self._ends[request + 1]] if entry[0] < entry[1]]
+            if not lists:
+                continue
+            pages = np.concatenate([self._pages[start:stop] for start, stop, _ in lists])
+            if len(lists) > 1:
+                last_seen[pages] = positions = np.arange(len(pages))
+                pages = pages[last_seen[pages] == positions]
+            for setting, sats in enumerate(self._sats):
+                totals[pages] = 0
+                for start, stop, weight in lists:
+                    totals[self._pages[start:stop]] += weight * sats[start:stop]
+                yield request, setting, pages, totals[pages] + base
+
+    def places(self, pages: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Integers that sort like ``ordering.best_first``."""
+        return pages - np.floor(scores * 1e6 + 0.5).astype(np.int64) * len(self.ids)

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25
 from pagesift.operators import ranking
 from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join, union_all
-from pagesift.operators.ordering import best_first, top_per_group
+from pagesift.operators.ordering import best_first
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
@@ -64,24 +63,13 @@ def ranking_metrics(hits: DataFrame, judged: DataFrame, run: str, runs: Sequence
     )
 
 
-def _hits_per_setting(index: Index, queries: QuerySet, grid: Sequence[Bm25], k: int) -> DataFrame:
-    """The top ``k`` under each ``setting``, an index into ``grid``, from one pass over the matches."""
-    scores = ranking.matches(index, queries).groupBy("query_id", "id")
-    scores = scores.agg(F.array(*(ranking.total_score(index, params) for params in grid)).alias("scores"))
-    keys = ["query_id", "setting"]
-    hits = top_per_group(scores.selectExpr("query_id", "id", "posexplode(scores) AS (setting, score)"), keys, k)
-    if index.mode != COMPAT:
-        return hits
-    bases = ranking.base_scores(index, queries).withColumn("setting", F.expr(f"explode(sequence(0, {len(grid) - 1}))"))
-    return top_per_group(ranking.with_unmatched(hits, bases, index, k), keys, k)
-
-
 def sweep(index: Index, queries: QuerySet, judged: DataFrame, grid: Sequence[Bm25], k: int = 10) -> DataFrame:
     """``mode, k1, b, n_queries, mean_ndcg, is_best`` for each setting of ``grid``.
 
     The best setting has the greatest mean to six places, then the least ``k1``, then the least ``b``.
     """
-    metrics = ranking_metrics(_hits_per_setting(index, queries, grid, k), judged, "setting", range(len(grid)), k)
+    hits = ranking.top_hits_per_setting(index, queries, k, grid)
+    metrics = ranking_metrics(hits, judged, "setting", range(len(grid)), k)
     means = metrics.groupBy("setting").agg(F.count("*").alias("n_queries"), F.avg("ndcg").alias("mean_ndcg"))
     rows = ", ".join(f"({n}, '{index.mode}', {params.k1}D, {params.b}D)" for n, params in enumerate(grid))
     results = judged.sparkSession.sql(f"VALUES {rows} AS grid (setting, mode, k1, b)").join(means, "setting", "left")

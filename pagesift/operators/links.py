@@ -1,18 +1,23 @@
 """The graphs in a wiki's markup: links, redirects and categories.
 
-Pages have ``id``, ``title`` and ``content``. Every iteration ends in a reliable checkpoint, so a lost
-executor costs one step at most.
+Pages have ``id``, ``title`` and ``content``. Iterations are cut by reliable checkpoints, so a lost
+executor costs a few steps at most.
 """
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions import analysis, arrays, markup
 from pagesift.operators import corpus, ranking
 from pagesift.operators.index import Index
-from pagesift.operators.joins import lookup_join, row_bytes, size_in_bytes
+from pagesift.operators.joins import lookup_join, row_bytes, size_in_bytes, union_all
 from pagesift.operators.queries import QuerySet
-from pagesift.workspace import cached, checkpoint
+from pagesift.workspace import checkpoint
+
+_STEPS_PER_CHECKPOINT = 4
 
 
 def _resolve_titles(rows: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
@@ -29,31 +34,49 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank (Page et al., 1999): ``id, importance, n_inlinks``, where importance sums to 1.
+    """PageRank (Page et al., 1999) after exactly ``iterations``: ``id, importance, n_inlinks``.
 
-    A page's outgoing links stay in its row, which is partitioned once and never shuffled again.
-    Only what flows along links is stored per iteration. The rest of the total, from random jumps
-    and pages without links, is spread evenly and so is a single number.
+    Each iteration passes importance along the links, and shares the rest of the total, from random
+    jumps and pages without links, evenly. That is linear, so the result is a weighted sum of what
+    reaches a page in 0, 1, 2, ... steps when every page starts with 1. The steps need no total in
+    between, so several run in one plan, each with one shuffle and a map-side sum for hot targets.
     """
     targets = page_links(pages).groupBy(F.col("source").alias("id")).agg(F.collect_set("target").alias("targets"))
-    ids = pages.select("id")
-    n_pages = max(ids.count(), 1)
-    even_share = 1.0 / n_pages
-    inflows = ids.limit(0).selectExpr("id", "0D AS inflow", "0L AS n_inlinks")
-
-    def importance() -> str:
-        return f"({even_share!r}D + coalesce(inflow, 0D))"
-
-    with cached(ranking.by_page(checkpoint(targets), n_pages)) as sources:
-        for _ in range(iterations):
-            flows = sources.join(inflows.hint("shuffle_hash"), "id", "left")
-            flows = flows.selectExpr("targets", f"{damping}D * {importance()} / size(targets) AS flow")
-            inflows = flows.selectExpr("explode(targets) AS id", "flow").groupBy("id")
-            inflows = checkpoint(inflows.agg(F.sum("flow").alias("inflow"), F.count("*").alias("n_inlinks")))
-            even_share = (1.0 - (inflows.agg(F.sum("inflow")).first()[0] or 0.0)) / n_pages
-
-    ranked = ids.join(inflows, "id", "left")
-    return ranked.selectExpr("id", f"{importance()} AS importance", "coalesce(n_inlinks, 0) AS n_inlinks")
+    targets = checkpoint(targets)
+    walks = _walks(targets, iterations, damping)
+
+    n_pages = max(pages.count(), 1)
+    totals = dict(walks.groupBy("step").sum("amount").collect())
+    even_shares: list[float] = []
+    for _ in range(iterations + 1):
+        passed_on = sum(share * totals.get(step, 0.0) for step, share in enumerate(even_shares, 1))
+        even_shares.insert(0, (1 - passed_on) / n_pages)
+
+    shares = [
+        pages.select("id", F.lit(even_shares[0]).alias("importance"), F.lit(0).alias("n_inlinks")),
+        walks.select("id", F.col("amount") * F.get(F.lit(even_shares), "step"), F.lit(0)),
+        targets.selectExpr("explode(targets)", "0D", "1"),
+    ]
+    return reduce(DataFrame.union, shares).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("importance", "n_inlinks")))
+
+
+def _walks(targets: DataFrame, n_steps: int, damping: float) -> DataFrame:
+    """``step, id, amount``: what reaches each page along paths of ``step`` links, damped at each link."""
+
+    def spread(holders: DataFrame) -> DataFrame:
+        flows = holders.selectExpr(f"{damping}D * amount / size(targets) AS flow", "targets")
+        return flows.selectExpr("explode_outer(targets) AS id", "flow").groupBy("id").agg(F.sum("flow").alias("amount"))
+
+    stored, holders = [], targets.withColumn("amount", F.lit(1.0))
+    for steps in batched(range(1, n_steps + 1), _STEPS_PER_CHECKPOINT):
+        reached = []
+        for step in steps:
+            amounts = spread(holders).where("id IS NOT NULL")
+            reached.append(amounts.withColumn("step", F.lit(step)))
+            holders = targets.join(amounts.hint("shuffle_hash"), "id")
+        stored.append(checkpoint(union_all(reached)))
+        holders = targets.join(stored[-1].where(f"step = {step}").hint("shuffle_hash"), "id")
+    return union_all(stored)
 
 
 def link_boosted_hits(index: Index, queries: QuerySet, ranks: DataFrame, k: int = 10) -> DataFrame:

@@ -1,14 +1,13 @@
 """Top-k without scoring every match, after MaxScore (Turtle and Flood, "Query evaluation").
 
-Exhaustive ranking pairs every query with every page that shares a term with it, which grows with
-both the query log and the corpus. Here each query first gets a floor that ``k`` pages are known to
-reach, and only postings that could lift a page to that floor are followed up.
+Exhaustive ranking sums and sorts a score for every page that shares a term with a query, and most
+of those hold only its commonest term. Here each query first gets a floor that ``k`` pages are known
+to reach, and only postings that could lift a page to that floor are followed up.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift import settings
 from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25
 from pagesift.operators import ranking
@@ -20,16 +19,6 @@ from pagesift.workspace import checkpoint
 
 # Scores this close to the floor can round to a tie with it and then win by id.
 _TIE_MARGIN = 2e-6
-_TASKS_PER_CORE = 2
-
-
-def cheapest_top_hits(index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25()) -> DataFrame:
-    """The exact top ``k``: pruned if there are enough matches to repay the extra stages, else exhaustive."""
-    spark = queries.terms.sparkSession
-    affordable = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism * settings.rows_per_task(spark)
-    if index.mode != COMPAT and (ranking.weigh_terms(index, queries).agg(F.sum("df")).first()[0] or 0) > affordable:
-        return pruned_top_hits(index, queries, k, params)
-    return ranking.top_hits(index, queries, k, params)
 
 
 def pruned_top_hits(
@@ -37,37 +26,48 @@ def pruned_top_hits(
 ) -> DataFrame:
     """The result of ``ranking.top_hits``, at a cost that depends little on a query's common terms.
 
-    A ``tolerance`` above 0 also skips pages that beat the floor by less than that share. Every
-    returned score is still exact, and at least ``1 / (1 + tolerance)`` of the true one at its rank.
+    A ``tolerance`` above 0 also skips pages that could beat the floor only by less than that share.
+    Every returned score is still exact, and at least ``1 / (1 + tolerance)`` of the true one at its rank.
     """
     if index.mode == COMPAT:
         raise ValueError("Pruning ranks matching pages only; use top_hits in compat mode")
-    index = index.for_queries(queries)
-    impacts = index.postings.select("term", "id", params.sat(index.avgdl).alias("sat"))
-    champions = checkpoint(top_per_group(impacts, ["term"], k, [F.desc("sat"), "id"]))
-    ceilings = champions.where("rank = 1").selectExpr("term", "sat AS ceiling")
+    impacts = index.for_queries(queries).postings.select("term", "id", params.sat(index.avgdl).alias("sat"))
+    champions = top_per_group(impacts, ["term"], k, [F.desc("sat"), "id"])
     weights = ranking.weigh_terms(index, queries).select("query_id", "term", "df", "weight")
-    weights = checkpoint(lookup_join(weights, ceilings, "term"))
+    seeds = checkpoint(lookup_join(champions, weights, "term", table_bytes=queries.weights_bytes))
+    openers = checkpoint(_openers(seeds, k, tolerance))
 
-    # What a page earns from the terms it is a champion of is a lower bound on its score.
-    seeds = ranking.match_terms(champions, weights, queries.weights_bytes, index.n_docs)
-    seeds = seeds.groupBy("query_id", "id").agg(F.expr("sum(weight * sat) AS score"))
-    seeds = checkpoint(top_per_group(seeds, ["query_id"], k, [F.desc("score"), "id"]))
-    floors = seeds.where(f"rank = {k}").selectExpr("query_id", f"score * {1 + tolerance}D - {_TIE_MARGIN}D AS floor")
+    pages = ranking.by_page(impacts, index.n_docs).groupBy("id")
+    pages = pages.agg(F.expr("map_from_entries(collect_list(struct(term, sat))) AS sats"))
+    candidates = lookup_join(pages.selectExpr("*", "explode(sats) AS (term, sat)"), openers, "term")
+    score = "aggregate(weights, 0D, (sum, entry) -> sum + entry.weight * coalesce(sats[entry.term], 0D))"
+    scores = candidates.where("weight * sat >= needed").selectExpr("query_id", "id", "floor", f"{score} AS score")
+    return ranking.best_per_query(scores.where("score >= floor").drop("floor").distinct(), k)
 
-    strong = ranking.match_terms(impacts, _essential_terms(weights, floors), queries.weights_bytes, index.n_docs)
-    strong = strong.where("weight * sat >= needed").select("query_id", "id")
-    candidates = strong.union(seeds.select("query_id", "id")).distinct()
-    scores = ranking.pair_matches(candidates, index, queries).groupBy("query_id", "id")
-    return ranking.best_per_query(scores.agg(ranking.total_score(index, params).alias("score")), k)
 
+def _openers(seeds: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """The query terms through which a page can qualify, and the gain ``needed`` from the term for that.
 
-def _essential_terms(weights: DataFrame, floors: DataFrame) -> DataFrame:
-    """The terms that can be the rarest one of a page above the floor, with the share then ``needed``.
-
-    Such a page earns at most the ceilings of the commoner terms, and must get the rest from this one.
+    ``seeds`` pairs each query term with the ``k`` pages in which it is strongest. What those earn from
+    such terms alone gives the ``floor``. A page earns at most the ceilings of the terms commoner than
+    its rarest one, and needs the rest from that one. Each row carries all ``weights`` of its query.
     """
-    commoner = Window.partitionBy("query_id").orderBy(F.desc("df"), "term").rowsBetween(Window.unboundedPreceding, -1)
-    from_commoner = F.coalesce(F.expr("sum(weight * ceiling)").over(commoner), F.lit(0.0))
-    terms = weights.join(floors, "query_id", "left").withColumn("needed", F.expr("coalesce(floor, 0D)") - from_commoner)
-    return terms.where("weight * ceiling >= needed").select("query_id", "term", "weight", "needed")
+    partial = seeds.groupBy("query_id", "id").agg(F.expr("sum(weight * sat) AS score"))
+    floors = top_per_group(partial, ["query_id"], k, [F.desc("score")]).where(f"rank = {k}")
+    floors = floors.selectExpr("query_id", f"score - {_TIE_MARGIN}D AS floor")
+
+    terms = seeds.groupBy("query_id", "term", "df", "weight")
+    terms = terms.agg(F.expr("max(weight * sat) AS ceiling"), F.expr("min(weight * sat) AS weakest_seed"))
+    in_order = Window.partitionBy("query_id").orderBy(F.desc("df"), "term")
+    commoner = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_query = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    terms = terms.join(floors, "query_id", "left").withColumns(
+        {
+            "floor": F.expr("coalesce(floor, 0D)"),
+            "from_commoner": F.coalesce(F.sum("ceiling").over(commoner), F.lit(0.0)),
+            "weights": F.expr("collect_list(struct(term, weight))").over(whole_query),
+        }
+    )
+    # The tolerance never shuts out a term's own seeds, which guarantee the k results.
+    needed = f"least(floor * {1 + tolerance}D - from_commoner, weakest_seed) AS needed"
+    return terms.selectExpr("query_id", "term", "weight", "weights", "floor", needed)

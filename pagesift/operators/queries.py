@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagesift import settings
 from pagesift.functions import analysis
 from pagesift.operators import corpus
-from pagesift.operators.joins import row_bytes, size_in_bytes
+from pagesift.operators.joins import row_bytes
 from pagesift.workspace import checkpoint
 
 _LONGEST_LITERAL_TERM = 4096
@@ -31,6 +31,7 @@ class QuerySet:
     """
 
     terms: DataFrame
+    n_rows: int
     n_bytes: int
     vocabulary: frozenset[str] | None
 
@@ -54,8 +55,8 @@ class QuerySet:
         head = terms.select(literal, row_bytes(terms)).take(limit + 1)
         vocabulary = frozenset(term for term, _ in head)
         if len(head) > limit or None in vocabulary:
-            return cls(terms, size_in_bytes(terms), None)
-        return cls(terms, sum(size for _, size in head), vocabulary)
+            return cls(terms, *terms.agg(F.count("*"), F.sum(row_bytes(terms))).first(), None)
+        return cls(terms, len(head), sum(size for _, size in head), vocabulary)
 
     @property
     def weights_bytes(self) -> int:

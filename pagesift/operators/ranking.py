@@ -3,7 +3,8 @@
 Work is divided by page, not by term or query, so neither a common term nor a popular query makes a
 hot task. Postings are partitioned by page id and meet the broadcast query terms there. A page's
 scores are then complete within its task, and only each query's best pages per task are shuffled.
-A query set too large to broadcast is joined by a salted shuffle instead.
+A query set too large to broadcast is joined by a salted shuffle instead. Plain rankings with more
+matches than are worth making rows for go through ``accumulators``, with the same result.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pagesift import settings
 from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25, query_term_columns
+from pagesift.operators import accumulators
 from pagesift.operators.index import Index
 from pagesift.operators.joins import can_broadcast, lookup_join, salted_join
 from pagesift.operators.ordering import in_rank_order, top_per_group
@@ -22,6 +24,9 @@ from pagesift.workspace import checkpoint
 
 _PAGE_FAN_OUT = 10
 _MAX_WAVES = 16
+# Of all pairs of a page and a query term, about one in this many is a match and so becomes a row.
+_WORK_PER_ROW = 30
+_TARGETS_PER_REQUEST = 4096
 
 
 def weigh_terms(index: Index, queries: QuerySet) -> DataFrame:
@@ -101,27 +106,75 @@ def top_hits(index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25()
 
     In ``compat`` mode every page has a score, so pages that don't match fill spare places.
     """
-    hits = best_per_query(match_scores(index, queries, params), k)
-    if index.mode != COMPAT:
-        return hits
-    return best_per_query(with_unmatched(hits, base_scores(index, queries), index, k), k)
+    return top_hits_per_setting(index, queries, k, [params]).drop("setting")
+
+
+def top_matches(index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25()) -> DataFrame:
+    """``top_hits`` without any page that holds no term of the query."""
+    return best_per_query(_contenders(index, queries, k, [params]).drop("setting"), k)
+
+
+def top_hits_per_setting(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -> DataFrame:
+    """``top_hits`` under each ``setting``, a position in ``grid``, from one pass over the postings."""
+    keys = ["query_id", "setting"]
+    hits = top_per_group(_contenders(index, queries, k, grid), keys, k)
+    if index.mode == COMPAT:
+        candidates = hits.drop("rank").unionByName(_fillers(index, queries, k, len(grid))).repartition(*keys)
+        hits = top_per_group(candidates.groupBy(*keys, "id").agg(F.max("score").alias("score")), keys, k)
+    return hits.select(*keys, "rank", "id", "score")
+
+
+def _contenders(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -> DataFrame:
+    """``query_id, setting, id, score`` for matching pages, among them the ``k`` best of each ranking."""
+    work = index.n_docs * queries.n_rows * len(grid)
+    if work > _WORK_PER_ROW * settings.rows_per_task(queries.terms.sparkSession):
+        impacts, requests = _impacts(index, queries, grid), _requests(index, queries)
+        return accumulators.best_of_each_shard(impacts, requests, k, index.total_len, queries.n_rows)
+    scores = F.array(*(total_score(index, params) for params in grid))
+    scored = matches(index, queries).groupBy("query_id", "id").agg(scores.alias("scores"))
+    return scored.selectExpr("query_id", "id", "posexplode_outer(scores) AS (setting, score)")
 
 
-def base_scores(index: Index, queries: QuerySet) -> DataFrame:
-    """``query_id, score``: what a page scores that holds none of the query's words."""
-    return weigh_terms(index, queries).groupBy("query_id").agg(F.max("base").alias("score"))
+def _impacts(index: Index, queries: QuerySet, grid: Sequence[Bm25]) -> DataFrame:
+    sats = F.array(*(params.sat(index.avgdl) for params in grid))
+    return index.for_queries(queries).postings.select("term", "id", sats.alias("sats"))
 
 
-def with_unmatched(hits: DataFrame, bases: DataFrame, index: Index, k: int) -> DataFrame:
-    """Add to each ranking the pages that could fill its spare places, at its score in ``bases``.
+def _requests(index: Index, queries: QuerySet) -> DataFrame:
+    """One row per query with a known term. Sorted terms make every shard add a score up in the same order."""
+    known = weigh_terms(index, queries).where("df > 0").groupBy("query_id")
+    lists = known.agg(F.max("base").alias("base"), F.expr("sort_array(collect_list(struct(term, weight))) AS entries"))
+    return lists.selectExpr("query_id", "base", "entries.term AS terms", "entries.weight AS weights")
+
+
+def _fillers(index: Index, queries: QuerySet, k: int, n_settings: int) -> DataFrame:
+    """The pages that could fill a ranking's spare places, at the base score of its query.
 
     Unmatched pages tie and the least id wins, so only the ``k`` least ids of the corpus can be needed.
     """
-    keys = [column for column in bases.columns if column != "score"]
     least_ids = [row.id for row in index.pages.select("id").orderBy("id").take(k)]
-    fillers = bases.withColumn("id", F.explode(F.lit(least_ids).cast("array<bigint>")))
-    candidates = hits.select(*fillers.columns).union(fillers).repartition(*keys)
-    return candidates.groupBy(*keys, "id").agg(F.max("score").alias("score"))
+    bases = weigh_terms(index, queries).groupBy("query_id").agg(F.max("base").alias("score"))
+    fillers = bases.withColumn("setting", F.expr(f"explode(sequence(0, {n_settings - 1}))"))
+    return fillers.withColumn("id", F.explode(F.lit(least_ids).cast("array<bigint>")))
+
+
+def ranks_of(pairs: DataFrame, index: Index, queries: QuerySet, params: Bm25 = Bm25()) -> DataFrame:
+    """``query_id, id, score, rank`` for those distinct ``pairs`` that match, however deep their rank.
+
+    A rank is one more than the number of pages ahead, which each shard counts on its own, so no
+    query's matches are ever gathered or sorted together.
+    """
+    scores = pair_matches(pairs, index, queries).groupBy("query_id", "id")
+    scores = checkpoint(scores.agg(total_score(index, params).alias("score")))
+    parts = scores.groupBy("query_id").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_REQUEST}) AS n_parts"))
+    targets = lookup_join(scores, parts, "query_id", table_bytes=queries.n_bytes)
+    targets = targets.groupBy("query_id", F.expr("pmod(hash(id), n_parts)")).agg(F.expr("collect_list(struct(id, score)) AS t"))
+    targets = targets.selectExpr("query_id", "sort_array(t).id AS targets", "sort_array(t).score AS target_scores")
+
+    impacts, requests = _impacts(index, queries, [params]), _requests(index, queries).join(targets, "query_id")
+    ahead = accumulators.ahead_in_each_shard(impacts, requests, index.total_len, queries.n_rows + scores.count())
+    ranks = scores.withColumn("n_ahead", F.lit(0)).unionByName(ahead, allowMissingColumns=True).groupBy("query_id", "id")
+    return ranks.agg(F.max("score").alias("score"), F.expr("1 + sum(n_ahead) AS rank"))
 
 
 def hit_lists(hits: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def estimate_matches(forms: DataFrame, token_table: DataFrame) -> DataFrame:
     held = corpus.unnest(token_table, "words_clean", "term", "id")
     searched = lookup_join(held, terms.select("term"), "term", "left_semi")
     sketches = checkpoint(searched.groupBy("term").agg(F.hll_sketch_agg("id", _HLL_BITS).alias("pages")))
-    united = lookup_join(terms, sketches, "term", "left").groupBy("query")
+    # Grouping a query's terms before they meet their sketches keeps broadcast sketches out of the shuffle.
+    by_query = terms.repartition(terms.sparkSession.sparkContext.defaultParallelism, "query")
+    united = lookup_join(by_query, sketches, "term", "left").groupBy("query")
     return united.agg(F.hll_sketch_estimate(F.hll_union_agg("pages", True)).alias("n_matches"))
 
 

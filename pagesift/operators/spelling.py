@@ -56,13 +56,14 @@ def suggestions(words: DataFrame, term_stats: DataFrame) -> DataFrame:
     known = checkpoint(term_stats.select("term", "df"))
     unknown = checkpoint(words.join(known, "term", "left_anti"))
 
+    # Words are tiny but have dozens of signatures each, so Spark would give them too few tasks.
     cores = words.sparkSession.sparkContext.defaultParallelism
     known = known.repartition(cores)
     short_known = known.where(f"length(term) <= {_LONGEST_SHORT_WORD}")
     offered = _deletions(short_known, str(_MAX_EDITS)).union(_segments(known, 0))
-    typos = unknown.select("term")
+    typos = unknown.select("term").repartition(cores)
     short_typos = typos.where(f"length(term) <= {_LONGEST_SHORT_WORD + _MAX_EDITS}")
-    sought = checkpoint(_deletions(short_typos, _ALLOWED_EDITS).union(_segments(typos, _MAX_EDITS)).distinct())
+    sought = checkpoint(_deletions(short_typos, _ALLOWED_EDITS).union(_segments(typos, _MAX_EDITS)))
 
     pairs = lookup_join(offered.withColumnRenamed("term", "suggestion"), sought, "signature")
     pairs = pairs.withColumn("distance", F.levenshtein("term", "suggestion", _MAX_EDITS))

@@ -18,7 +18,7 @@ INDEX_QUERY = "orchard observatory, orchard ferry"
 
 def build_inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the inverted index, and list its postings with each term's document frequency."""
-    index = stored_index.build_index(read_table(spark, data_dir, "articles"), output or scratch_folder(spark, "index"))
+    index = stored_index.build_index(read_articles(spark, data_dir, "title"), output or scratch_folder(spark, "index"))
     return index.with_df(index.postings).select("term", "id", "tf", "dl", "df")
 
 
@@ -32,7 +32,7 @@ def search_stored_index(
 ) -> DataFrame:
     """Store the index, then open it and answer a query, with size and parameters chosen only then."""
     root = output or scratch_folder(spark, "index")
-    stored_index.build_index(read_table(spark, data_dir, "articles"), f"{root}/index")
+    stored_index.build_index(read_articles(spark, data_dir, "title"), f"{root}/index")
     hits = stored_index.load_index(spark, f"{root}/index").search(query, k, params)
     return write_table(hits.select("rank", "id", "score", "title"), f"{root}/hits")
 
@@ -62,13 +62,10 @@ def apply_page_edits(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def refresh_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Index the articles, apply each day's edits in turn, and report the terms whose statistics changed."""
+    """Index the articles, apply the edits in daily batches, and report the terms whose statistics changed."""
     parts = [live_corpus.POSTINGS, live_corpus.STATISTICS]
     live = LiveCorpus.open_or_create(read_table(spark, data_dir, "articles"), output or scratch_folder(spark, "live"), parts)
-    feed = read_table(spark, data_dir, "page_edits")
-    received = clock.day("received_at")
-    for (day,) in sorted(feed.select(received).distinct().collect()):
-        live.apply(feed.where(received == day))
+    live.apply(read_table(spark, data_dir, "page_edits"), batch_by=clock.day("received_at"))
     return live.term_changes()
 
 

@@ -50,6 +50,5 @@ def compare_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judgment_pool(spark: SparkSession, data_dir: str, depth: int = 50) -> DataFrame:
     """The matching articles that either mode ranks within ``depth`` and that no assessor has graded."""
-    searches = _searches(spark, data_dir)
-    rankings = {mode: ranking.best_per_query(ranking.match_scores(*search), depth) for mode, search in searches.items()}
+    rankings = {mode: ranking.top_matches(*search, depth) for mode, search in _searches(spark, data_dir).items()}
     return evaluation.unjudged_pool(rankings, read_table(spark, data_dir, "judgments"))

@@ -1,6 +1,6 @@
 """Jobs that backfill the streaming jobs from the stored feeds and return their final state.
 
-Each feed is replayed in several deliveries, and the stream is stopped and restarted between them.
+Each feed is replayed in more than one delivery, and the stream is stopped and restarted in between.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pagesift.indexing.live_corpus import LiveCorpus
 from pagesift.indexing.stored_index import build_index
 from pagesift.operators.queries import QuerySet
 from pagesift.sources.dump_folders import original_path
-from pagesift.sources.tables import read_queries, read_table
+from pagesift.sources.tables import read_articles, read_queries, read_table
 from pagesift.streaming.pages import DumpIngest, EditFollower, QueryAlerts
 from pagesift.streaming.replay import replay_dump_files, replay_events
 from pagesift.streaming.searches import SearchAnswers, SearchSessions, TrendingTerms
@@ -53,7 +53,7 @@ def stream_query_alerts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_search_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store an index once, and answer the stream of search requests from it."""
     root = output or scratch_folder(spark, "answers")
-    index = build_index(read_table(spark, data_dir, "articles"), f"{root}/index")
+    index = build_index(read_articles(spark, data_dir, "title"), f"{root}/index")
     return replay_events(read_table(spark, data_dir, "search_log"), lambda: SearchAnswers(spark, root, index)).answers()
 
 

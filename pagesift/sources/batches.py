@@ -1,13 +1,13 @@
 """Parquet tables that grow by numbered batches, each of which counts exactly once."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagesift.sources import files
+from pagesift.sources.tables import empty_table
 from pagesift.workspace import concurrently
 
 
@@ -39,19 +39,21 @@ class BatchTables:
 
     def append(self, batch: int, **tables: DataFrame) -> None:
         """Write and record one batch."""
-
-        def write(name: str, rows: DataFrame) -> None:
-            rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
-
-        concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
+        self.stage([batch], **tables)
         self.record([batch])
 
-    def stage(self, **tables: DataFrame) -> None:
-        """Write the batches named in each table's ``batch`` column, without recording them."""
+    def stage(self, batches: Sequence[int], **tables: DataFrame) -> None:
+        """Write batches without recording them. If there are several, each row names its ``batch``."""
 
         def write(name: str, rows: DataFrame) -> None:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("batch").parquet(f"{self.root}/{name}")
+            path = f"{self.root}/{name}"
+            if len(batches) == 1:
+                rows.drop("batch").write.parquet(f"{path}/batch={batches[0]}", "overwrite")
+                return
+            # A batch that has no rows this time would otherwise keep those of a failed attempt.
+            for folder in {f"batch={batch}" for batch in batches}.intersection(files.names(self.spark, path)):
+                empty_table(self.spark, self.schemas[name]).write.parquet(f"{path}/{folder}", "overwrite")
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "batch")
 
         concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
@@ -61,5 +63,5 @@ class BatchTables:
         recorded = {f"batch={batch}" for batch in self.finished()}
         folders = [f"{path}/{folder}" for folder in files.names(self.spark, path) if folder in recorded]
         if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -4,11 +4,12 @@ A dump is one JSON value or XML document, so a file is the unit of work: prefer
 some hundred megabytes to a few huge ones.
 """
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions import clock
@@ -62,19 +63,16 @@ def export_dump_files(dump_files: DataFrame, root: str, folders: Sequence[str])
         files.make_folder(spark, f"{root}/{folder}")
     root_uri = files.uri(spark, root).replace("s3a://", "s3://", 1)
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(rows: Iterable[Row]) -> None:
         system, base = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                target = f"{base}/{row['folder']}"
-                with system.open_output_stream(f"{target}/.{row['name']}", compression=None) as stream:
-                    stream.write(row["body"])
-                system.move(f"{target}/.{row['name']}", f"{target}/{row['name']}")
-            yield batch.select(["name"])
-
-    named = dump_files.where(F.col("folder").isin(*folders))
-    named = named.select("folder", name.alias("name"), F.col("body").cast("binary"))
-    named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+        for row in rows:
+            hidden = f"{base}/{row.folder}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(hidden) as stream:
+                stream.write(row.body)
+            system.move(hidden, f"{base}/{row.folder}/{row.name}")
+
+    chosen = dump_files.where(F.col("folder").isin(*folders))
+    chosen.select("folder", name.alias("name"), F.col("body").cast("binary")).foreachPartition(write_files)
 
 
 def original_path(file_path: str) -> Column:

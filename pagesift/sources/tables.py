@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, which the jobs in ``pagesift.plans`` read, and result tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.sources import files
 from pagesift.workspace import checkpoint, scratch_folder
@@ -23,8 +24,11 @@ SCHEMAS = {
     "token_lists": "id bigint, words_clean array<string>",
 }
 
+# Bytes of Parquet per core: the least that is worth a task, the least that Spark itself gives a task,
+# and the most that is ever shuffled just to occupy the cores.
 _SMALLEST_SHARE = 2**17
-_LARGEST_SHARE = 2**25
+_SPLIT_SHARE = 2**22
+_LARGEST_SHARE = 2**27
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,8 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for text that is about to be parsed or analyzed.
 
-    That costs far more than reading it, so a small table in too few files to occupy the cores is
-    spread over them. A large table is never shuffled.
+    That costs far more than reading it, so a small table with too few row groups to occupy the cores
+    is spread over them. A large table is never shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
@@ -44,7 +48,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return table
     size = files.size(spark, f"{data_dir}/{name}.parquet")
     shares = min(cores, size // _SMALLEST_SHARE)
-    return table.repartition(shares) if shares > 1 and size <= cores * _LARGEST_SHARE else table
+    if shares < 2 or size > cores * _LARGEST_SHARE:
+        return table
+    if size > cores * _SPLIT_SHARE and 4 * table.select(F.spark_partition_id()).distinct().count() >= 3 * cores:
+        return table
+    return table.repartition(shares)
 
 
 def read_articles(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
@@ -57,10 +65,15 @@ def read_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_queries")
 
 
-def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that Catalyst knows to be empty."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def write_table(rows: DataFrame, path: str | None = None, *folders_by: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier table, or in scratch space, and read them back."""
     path = path or scratch_folder(rows.sparkSession, "table")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(folders_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pagesift.sources.batches import BatchTables
 from pagesift.workspace import checkpoint
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """A stream consumer with all of its state under ``root``. A new instance resumes where the last stopped."""
@@ -26,7 +28,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start consuming ``stream``, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_offsets")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # Spark looks up a micro-batch's files in one task each unless told otherwise. A stream keeps
+        # the settings it was started with, so the session's own value can be put back at once.
+        conf = stream.sparkSession.conf
+        listing_tasks = conf.get(_LISTING_TASKS)
+        conf.set(_LISTING_TASKS, min(int(listing_tasks), self.spark.sparkContext.defaultParallelism))
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            conf.set(_LISTING_TASKS, listing_tasks)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Consume what ``stream`` has now, then stop."""

@@ -27,7 +27,7 @@ def deliveries(events: DataFrame, time_column: str, n: int) -> Iterator[DataFram
             yield events.where(F.col(time_column).between(clock.at_micros(start), clock.at_micros(start + span - 1)))
 
 
-def replay_events(events: DataFrame, new_job: Callable[[], Job], n_deliveries: int = 3) -> Job:
+def replay_events(events: DataFrame, new_job: Callable[[], Job], n_deliveries: int = 2) -> Job:
     """Stream events by their ``received_at`` through the job's ``inbox`` folder, and return the job."""
     inbox = f"{new_job().root}/inbox"
     for delivery in deliveries(events, "received_at", n_deliveries):

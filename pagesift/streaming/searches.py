@@ -9,7 +9,6 @@ from pagesift.functions import analysis, clock
 from pagesift.operators import corpus, ranking
 from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join
-from pagesift.operators.pruning import cheapest_top_hits
 from pagesift.operators.queries import QuerySet
 from pagesift.streaming.job import AppendingJob
 from pagesift.workspace import checkpoint
@@ -33,7 +32,7 @@ class SearchAnswers(AppendingJob):
         bag = F.sort_array(analysis.analyzer(self.index.mode)("content"))
         requests = requests.select("search_id", "received_at", bag.alias("words_clean"))
         bags = checkpoint(requests.select("words_clean").distinct().withColumn("id", F.monotonically_increasing_id()))
-        hits = ranking.hit_lists(cheapest_top_hits(self.index, QuerySet.from_tokens(bags), self.k))
+        hits = ranking.hit_lists(ranking.top_hits(self.index, QuerySet.from_tokens(bags), self.k))
         answers = checkpoint(bags.withColumnRenamed("id", "query_id").join(hits, "query_id"))
         answered = lookup_join(requests, answers, "words_clean", "left")
         return {
