@@ -57,7 +57,7 @@ def split_into_shards(
     spark = token_table.sparkSession
     token_table = checkpoint(token_table.select("id", "words_clean"))
     vocabulary = checkpoint(corpus.vocabulary(token_table).drop("cf"))
-    vectors = checkpoint(_vectors(token_table, vocabulary))
+    vectors = _vectors(token_table, vocabulary)
     model = _fit(vectors, vocabulary, n_shards, n_features, max_iterations)
     sharded = _with_shards(token_table, vectors, model).hint("rebalance", "shard")
     stored, _ = concurrently(
@@ -67,7 +67,8 @@ def split_into_shards(
 
 
 def _vectors(token_table: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return page_vectors(lookup_join(corpus.postings(token_table), vocabulary, "term")).select("id", "keys", "weights")
+    vectors = page_vectors(lookup_join(corpus.postings(token_table), vocabulary, "term"))
+    return checkpoint(vectors.select("id", "keys", "weights"))
 
 
 def _chooser(model: ShardModel) -> Callable[[HashedRows], np.ndarray]:

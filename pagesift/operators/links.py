@@ -5,19 +5,20 @@ executor costs a few steps at most.
 """
 
 from functools import reduce
-from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift import settings
 from pagesift.functions import analysis, arrays, markup
 from pagesift.operators import corpus, ranking
 from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join, row_bytes, size_in_bytes, union_all
 from pagesift.operators.queries import QuerySet
-from pagesift.workspace import checkpoint
+from pagesift.sources.tables import write_table
+from pagesift.workspace import checkpoint, scratch_folder, session_with
 
-_STEPS_PER_CHECKPOINT = 4
+_LINKS_PER_PAGE = 10
 
 
 def _resolve_titles(rows: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
@@ -42,10 +43,11 @@ def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     between, so several run in one plan, each with one shuffle and a map-side sum for hot targets.
     """
     targets = page_links(pages).groupBy(F.col("source").alias("id")).agg(F.collect_set("target").alias("targets"))
-    targets = checkpoint(targets)
-    walks = _walks(targets, iterations, damping)
+    spark, n_pages = pages.sparkSession, max(pages.count(), 1)
+    path = scratch_folder(spark, "links")
+    targets = write_table(targets, path)
+    walks = _walks(spark, path, settings.task_count(spark, n_pages * _LINKS_PER_PAGE), iterations, damping)
 
-    n_pages = max(pages.count(), 1)
     totals = dict(walks.groupBy("step").sum("amount").collect())
     even_shares: list[float] = []
     for _ in range(iterations + 1):
@@ -60,23 +62,19 @@ def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return reduce(DataFrame.union, shares).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("importance", "n_inlinks")))
 
 
-def _walks(targets: DataFrame, n_steps: int, damping: float) -> DataFrame:
+def _walks(spark: SparkSession, path: str, n_tasks: int, n_steps: int, damping: float) -> DataFrame:
     """``step, id, amount``: what reaches each page along paths of ``step`` links, damped at each link."""
-
-    def spread(holders: DataFrame) -> DataFrame:
+    # Only without adaptive execution does a checkpoint keep its partitioning, and so save two shuffles a step.
+    fixed = session_with(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": n_tasks})
+    targets = checkpoint(fixed.read.schema("id bigint, targets array<bigint>").parquet(path).repartition("id"))
+    steps, holders = [], targets.withColumn("amount", F.lit(1.0))
+    for step in range(1, n_steps + 1):
         flows = holders.selectExpr(f"{damping}D * amount / size(targets) AS flow", "targets")
-        return flows.selectExpr("explode_outer(targets) AS id", "flow").groupBy("id").agg(F.sum("flow").alias("amount"))
-
-    stored, holders = [], targets.withColumn("amount", F.lit(1.0))
-    for steps in batched(range(1, n_steps + 1), _STEPS_PER_CHECKPOINT):
-        reached = []
-        for step in steps:
-            amounts = spread(holders).where("id IS NOT NULL")
-            reached.append(amounts.withColumn("step", F.lit(step)))
-            holders = targets.join(amounts.hint("shuffle_hash"), "id")
-        stored.append(checkpoint(union_all(reached)))
-        holders = targets.join(stored[-1].where(f"step = {step}").hint("shuffle_hash"), "id")
-    return union_all(stored)
+        amounts = flows.selectExpr("explode(targets) AS id", "flow").groupBy("id").agg(F.expr("sum(flow) AS amount"))
+        amounts = checkpoint(amounts)
+        steps.append(amounts.selectExpr(f"{step} AS step", "*"))
+        holders = targets.join(amounts.hint("shuffle_hash"), "id")
+    return write_table(union_all(steps).coalesce(n_tasks))
 
 
 def link_boosted_hits(index: Index, queries: QuerySet, ranks: DataFrame, k: int = 10) -> DataFrame:

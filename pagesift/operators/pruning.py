@@ -12,7 +12,7 @@ from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25
 from pagesift.operators import ranking
 from pagesift.operators.index import Index
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import can_broadcast, lookup_join, size_in_bytes
 from pagesift.operators.ordering import top_per_group
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
@@ -28,6 +28,7 @@ def pruned_top_hits(
 
     A ``tolerance`` above 0 also skips pages that could beat the floor only by less than that share.
     Every returned score is still exact, and at least ``1 / (1 + tolerance)`` of the true one at its rank.
+    A query set too large to broadcast is ranked by ``top_hits``, which is built for that.
     """
     if index.mode == COMPAT:
         raise ValueError("Pruning ranks matching pages only; use top_hits in compat mode")
@@ -36,10 +37,12 @@ def pruned_top_hits(
     weights = ranking.weigh_terms(index, queries).select("query_id", "term", "df", "weight")
     seeds = checkpoint(lookup_join(champions, weights, "term", table_bytes=queries.weights_bytes))
     openers = checkpoint(_openers(seeds, k, tolerance))
+    if not can_broadcast(openers, size_in_bytes(openers)):
+        return ranking.top_hits(index, queries, k, params)
 
     pages = ranking.by_page(impacts, index.n_docs).groupBy("id")
     pages = pages.agg(F.expr("map_from_entries(collect_list(struct(term, sat))) AS sats"))
-    candidates = lookup_join(pages.selectExpr("*", "explode(sats) AS (term, sat)"), openers, "term")
+    candidates = pages.selectExpr("*", "explode(sats) AS (term, sat)").join(F.broadcast(openers), "term")
     score = "aggregate(weights, 0D, (sum, entry) -> sum + entry.weight * coalesce(sats[entry.term], 0D))"
     scores = candidates.where("weight * sat >= needed").selectExpr("query_id", "id", "floor", f"{score} AS score")
     return ranking.best_per_query(scores.where("score >= floor").drop("floor").distinct(), k)

@@ -24,8 +24,9 @@ from pagesift.workspace import checkpoint
 
 _PAGE_FAN_OUT = 10
 _MAX_WAVES = 16
-# Of all pairs of a page and a query term, about one in this many is a match and so becomes a row.
-_WORK_PER_ROW = 30
+# A generous guess at the share of pages that hold a query term. It only spares small searches the
+# job that counts their matches.
+_MATCH_RATE = 0.15
 _TARGETS_PER_REQUEST = 4096
 
 
@@ -126,10 +127,14 @@ def top_hits_per_setting(index: Index, queries: QuerySet, k: int, grid: Sequence
 
 def _contenders(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -> DataFrame:
     """``query_id, setting, id, score`` for matching pages, among them the ``k`` best of each ranking."""
-    work = index.n_docs * queries.n_rows * len(grid)
-    if work > _WORK_PER_ROW * settings.rows_per_task(queries.terms.sparkSession):
-        impacts, requests = _impacts(index, queries, grid), _requests(index, queries)
-        return accumulators.best_of_each_shard(impacts, requests, k, index.total_len, queries.n_rows)
+    affordable = settings.rows_per_task(queries.terms.sparkSession) / len(grid)
+    if index.n_docs * queries.n_rows * _MATCH_RATE > affordable:
+        requests = checkpoint(_requests(index, queries))
+        n_matches = requests.agg(F.sum("n_matches")).first()[0] or 0
+        if n_matches > affordable:
+            n_postings = index.total_len if queries.vocabulary is None else min(n_matches, index.total_len)
+            impacts = _impacts(index, queries, grid)
+            return accumulators.best_of_each_shard(impacts, requests, k, n_postings, queries.n_rows)
     scores = F.array(*(total_score(index, params) for params in grid))
     scored = matches(index, queries).groupBy("query_id", "id").agg(scores.alias("scores"))
     return scored.selectExpr("query_id", "id", "posexplode_outer(scores) AS (setting, score)")
@@ -141,10 +146,14 @@ def _impacts(index: Index, queries: QuerySet, grid: Sequence[Bm25]) -> DataFrame
 
 
 def _requests(index: Index, queries: QuerySet) -> DataFrame:
-    """One row per query with a known term. Sorted terms make every shard add a score up in the same order."""
-    known = weigh_terms(index, queries).where("df > 0").groupBy("query_id")
-    lists = known.agg(F.max("base").alias("base"), F.expr("sort_array(collect_list(struct(term, weight))) AS entries"))
-    return lists.selectExpr("query_id", "base", "entries.term AS terms", "entries.weight AS weights")
+    """One row per query with a known term. Sorted terms make every shard add up a score in the same order."""
+    lists = weigh_terms(index, queries).where("df > 0").groupBy("query_id")
+    lists = lists.agg(
+        F.expr("max(base) AS base"),
+        F.expr("sum(df) AS n_matches"),
+        F.expr("sort_array(collect_list(struct(term, weight))) AS entries"),
+    )
+    return lists.selectExpr("query_id", "base", "n_matches", "entries.term AS terms", "entries.weight AS weights")
 
 
 def _fillers(index: Index, queries: QuerySet, k: int, n_settings: int) -> DataFrame:

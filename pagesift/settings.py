@@ -22,3 +22,10 @@ def rows_per_task(spark: SparkSession) -> int:
 def literal_keys(spark: SparkSession) -> int:
     """The most keys that are written into a plan as an ``IN`` list instead of being joined."""
     return min(10_000, broadcast_bytes(spark) // 1024)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Tasks for work that fans out to about ``n_rows``, which Spark would size by its input alone."""
+    cores, task_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
+    worth_starting = min(cores, 1 + 20 * n_rows // task_rows)
+    return min(max(worth_starting, n_rows // task_rows), 16 * cores)

@@ -60,7 +60,8 @@ def parse_json_dumps(dump_files: DataFrame, legacy: bool = False) -> DataFrame:
 def parse_xml_dumps(dump_files: DataFrame) -> DataFrame:
     """Dump records of files with ``<page>`` elements that have ``id``, ``title`` and ``revision/text``.
 
-    Each page is parsed on its own, so a damaged or cut-off page costs no other.
+    Each page is parsed on its own, so a damaged or cut-off page costs no other. Its record keeps
+    what was read before the damage, to help find it.
     """
     file_columns = dump_files.drop("body").columns
     elements = F.array_remove(F.regexp_extract_all("body", F.lit(_XML_PAGE_ELEMENT)), "")

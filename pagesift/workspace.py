@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -39,6 +39,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def session_with(spark: SparkSession, overrides: Mapping[str, Any]) -> SparkSession:
+    """A session with the settings of ``spark`` and some ``overrides``, which leaves ``spark`` as it is."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (inherited | dict(overrides)).items():
+        session.conf.set(key, value)
+    return session
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -66,3 +66,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return odd_wiki.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=[("spark", "sample_dir"), ("spark", "odd_dir"), ("cramped_spark", "odd_dir")], ids="-".join)
+def setup(request) -> tuple[SparkSession, str]:
+    """The arguments of a job: ordinary data, odd data, and odd data on the plans for large data."""
+    return tuple(map(request.getfixturevalue, request.param))

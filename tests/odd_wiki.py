@@ -23,7 +23,7 @@ _ARROW_TYPES = {
 }
 _WORDS = """river river river river stone stone bridge ferry ferries lantern lanterns observatory orchard winter harbor
     tion ersh oian glass bus toes the and of 1904 half-moon don't Café naïve ΟΔΟΣ ﬁord RIVER, (stone) mill weir""".split()
-_SEPARATORS = [" "] * 12 + ["  ", "\n\n", "\t", "\x0b", "\f", "\r\n", " "]
+_SEPARATORS = [" "] * 12 + ["  ", "\n\n", "\t", "\x0b", "\f", "\r\n", "\u00a0"]
 _ODD_TEXTS = [
     None,
     "",
