@@ -1,6 +1,6 @@
 """Work on one document's token list inside its row, so that no token has to be shuffled."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def _literal(value: str | int) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row however often or in whatever loop it is used."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def keep_where(words: Column | str, condition: str) -> Column:
     """The elements for which the SQL ``condition`` on ``word`` holds, in order, repeats kept."""
     return F.call_function("filter", words, F.expr(f"word -> {condition}"))
@@ -51,8 +56,7 @@ def occurrences(words: Column | str, word: str) -> Column:
 def term_counts(words: Column | str) -> Column:
     """Each distinct word with its count, as ``array<struct<term, tf>>`` in order of term.
 
-    The list is sorted and cut where the word changes. The one-element arrays only give names to
-    the sorted list and the cuts, so that each is computed once per row.
+    The list is sorted and cut where the word changes. The one-element arrays work like ``let``.
     """
     run_lengths = """
         sorted -> transform(

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagesift.functions.arrays import let
+
 # The syntax of wiki markup.
 _LINK = r"\[\[(?!Category:)([^\[\]]*+)\]\]"
 _CATEGORY_TAG = r"\[\[Category:([^\[\]|]++)(?:\|[^\[\]]*+)?\]\]"
@@ -63,4 +65,4 @@ def _without_templates(content: Column) -> Column:
         passes = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{\{")))
         return F.aggregate(passes, state(text, F.lit(-1)), peel)["text"]
 
-    return F.get(F.transform(F.array(content), peel_all), 0)
+    return let(content, peel_all)

@@ -46,7 +46,7 @@ class CorpusStore:
     def read(self, folder: str) -> DataFrame:
         """One of the folders. A damaged line is an error, not a page without text."""
         if not files.exists(self.spark, self.path(folder)):
-            raise FileNotFoundError(f"Nothing is stored at {self.path(folder)}; build the corpus by preprocessing first")
+            raise FileNotFoundError(f"Nothing is stored at {self.path(folder)}; run with preprocessing first")
         return self.spark.read.schema(_SCHEMAS[folder]).option("mode", "FAILFAST").json(self.path(folder))
 
     def _write(self, folder: str, rows: DataFrame) -> None:

@@ -66,9 +66,10 @@ def federated_hits(members: Mapping[str, Member], query: str, k: int = 10, param
     words = analyze_query(spark, query, STANDARD)
     statistics = concurrently(spark, *(partial(member.statistics, words) for member in members.values()))
     pooled_score = page_score(spark, words, reduce(operator.add, statistics), STANDARD, params)
+    holds_a_word = F.arrays_overlap("words_clean", F.lit(words).cast("array<string>"))
 
     def scored(name: str, own: QueryStatistics) -> DataFrame:
-        holding = members[name].read("tokens").where(F.arrays_overlap("words_clean", F.lit(words).cast("array<string>")))
+        holding = members[name].read("tokens").where(holds_a_word)
         local_score = page_score(spark, words, own, STANDARD, params)
         return count_words(holding, set(words)).select(
             F.lit(name).alias("member"), "id", pooled_score.alias("score"), local_score.alias("local_score")

@@ -116,7 +116,7 @@ class LiveCorpus:
 
     def corpus_stats(self) -> DataFrame:
         """One row with the number of pages ``n_docs`` and their number of terms ``total_len``."""
-        return self._read("corpus_stats").selectExpr(*(f"coalesce(sum({c}), 0) AS {c}" for c in ("n_docs", "total_len")))
+        return self._read("corpus_stats").selectExpr("sum(n_docs) AS n_docs", "sum(total_len) AS total_len").fillna(0)
 
     def vocabulary(self) -> DataFrame:
         """``term_stats`` with each term's ``idf``."""
@@ -125,7 +125,8 @@ class LiveCorpus:
     def index(self) -> Index:
         """The current state, ready for the ranking functions."""
         lengths = self.tokens().select("id", F.size(analysis.terms_of("words_clean")).alias("dl"))
-        return Index(analysis.STANDARD, lengths, self._current(POSTINGS), self.term_stats(), *self.corpus_stats().first())
+        n_docs, total_len = self.corpus_stats().first()
+        return Index(analysis.STANDARD, lengths, self._current(POSTINGS), self.term_stats(), n_docs, total_len)
 
     def term_changes(self) -> DataFrame:
         """``term, df_before, df_after, cf_before, cf_after`` where the snapshot and the present differ."""

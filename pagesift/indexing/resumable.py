@@ -85,5 +85,5 @@ class ResumableBuild:
         read = read.agg(F.count("*").alias("n_files"), F.count_if("unreadable").alias("n_bad_files"))
         stored = self._tables.read("tokens").groupBy("batch")
         stored = stored.agg(F.count("*").alias("n_pages"), F.sum(F.size("words_clean")).alias("total_len"))
-        day = F.expr("to_date(string(batch), 'yyyyMMdd') AS batch_day")
-        return read.join(stored, "batch", "left").fillna(0).select(day, "n_files", "n_bad_files", "n_pages", "total_len")
+        days = read.join(stored, "batch", "left").fillna(0)
+        return days.selectExpr("to_date(string(batch), 'yyyyMMdd') AS batch_day", "* EXCEPT (batch)")

@@ -21,14 +21,14 @@ from pagesift import settings
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A posting takes a few machine words in NumPy, so a task holds more of them than of Spark rows.
-_POSTINGS_PER_ROW = 8
+_POSTINGS_PER_ROW = 4
 
 
 def best_of_each_shard(impacts: DataFrame, requests: DataFrame, k: int, n_postings: int, n_terms: int) -> DataFrame:
     """``query_id, setting, id, score`` for each shard's ``k`` best pages per query and setting.
 
-    ``impacts`` has ``term, id`` and a list ``sats`` with one value per setting, in at most ``n_postings``
-    rows. ``requests`` has ``query_id, base`` and the lists ``terms, weights``, with ``n_terms`` in all.
+    ``impacts`` has ``term, id`` and a list ``sats`` with one value per setting, at most ``n_postings``
+    in all. ``requests`` has ``query_id, base`` and the lists ``terms, weights``, with ``n_terms`` in all.
     """
 
     def best(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -68,16 +68,17 @@ def ahead_in_each_shard(impacts: DataFrame, requests: DataFrame, n_postings: int
 def _per_cell(
     impacts: DataFrame, requests: DataFrame, n_postings: int, n_terms: int, work: Callable, schema: str
 ) -> DataFrame:
-    """Give each shard of pages and block of requests a task of its own."""
+    """Apply ``work`` to each shard of pages together with each block of requests."""
     spark = impacts.sparkSession
     task_rows = settings.rows_per_task(spark)
     n_shards = max(spark.sparkContext.defaultParallelism, 1 + n_postings // (_POSTINGS_PER_ROW * task_rows))
     n_blocks = 1 + n_terms // task_rows
+    n_tasks = settings.task_count(spark, n_shards * n_blocks * task_rows)
 
     def cells(rows: DataFrame, shard: str, block: str) -> GroupedData:
         placed = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block")
         numbered = placed.selectExpr(*rows.columns, f"shard * {n_blocks} + block AS cell")
-        return numbered.repartitionById(n_shards * n_blocks, "cell").groupBy("cell")
+        return numbered.repartitionById(n_tasks, "cell").groupBy("cell")
 
     shards = cells(impacts, f"pmod(hash(id), {n_shards})", f"explode(sequence(0, {n_blocks - 1}))")
     blocks = cells(requests, f"explode(sequence(0, {n_shards - 1}))", f"pmod(hash(*), {n_blocks})")
@@ -117,7 +118,8 @@ class _Scorer:
         """For each request and setting with a match here: the matching pages, as indexes into ``ids``, and scores."""
         totals, last_seen = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.int64)
         for request, base in enumerate(self._bases):
-            lists = [entry for entry in self._lists[self._ends[request] : self._ends[request + 1]] if entry[0] < entry[1]]
+            asked = self._lists[self._ends[request] : self._ends[request + 1]]
+            lists = [(start, stop, weight) for start, stop, weight in asked if start < stop]
             if not lists:
                 continue
             pages = np.concatenate([self._pages[start:stop] for start, stop, _ in lists])

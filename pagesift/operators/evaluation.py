@@ -81,7 +81,7 @@ def sweep(index: Index, queries: QuerySet, judged: DataFrame, grid: Sequence[Bm2
 
 def side_by_side(rankings: Mapping[str, DataFrame]) -> DataFrame:
     """One row per query and page in any of the named rankings, with a ``<name>_rank`` column for each."""
-    listed = union_all(hits.select("query_id", "id", "rank", F.lit(name).alias("run")) for name, hits in rankings.items())
+    listed = union_all(hits.withColumn("run", F.lit(name)) for name, hits in rankings.items())
     ranks = [F.min(F.when(F.col("run") == name, F.col("rank"))).alias(f"{name}_rank") for name in rankings]
     return listed.groupBy("query_id", "id").agg(*ranks)
 

@@ -45,9 +45,8 @@ class Index:
         if self.vocabulary is not None and (wanted is None or not wanted <= self.vocabulary):
             raise ValueError("This index was built for other queries and lacks some of these terms")
         condition = self._term_filter(sorted(wanted))
-        return replace(
-            self, postings=self.postings.where(condition), term_stats=self.term_stats.where(condition), vocabulary=wanted
-        )
+        postings, term_stats = self.postings.where(condition), self.term_stats.where(condition)
+        return replace(self, postings=postings, term_stats=term_stats, vocabulary=wanted)
 
     def _term_filter(self, terms: list[str]) -> str:
         return arrays.sql_in("term", terms)
@@ -79,6 +78,16 @@ def count_words(token_table: DataFrame, wanted: Collection[str] | WordFilter | N
     return counted.drop("words_clean")
 
 
+def without_empty_tokens(counted: DataFrame) -> DataFrame:
+    """Turn ``count_words`` of tokens, with the empty token among the wanted words, into that of terms."""
+    return counted.withColumns(
+        {
+            "dl": F.expr("int(dl - if(get(counts, 0).term = '', counts[0].tf, 0))"),
+            "counts": F.expr("filter(counts, entry -> entry.term != '')"),
+        }
+    )
+
+
 def index_counts(counted: DataFrame, mode: str, vocabulary: frozenset[str] | None = None) -> Index:
     """The index over the stored result of ``count_words``. Further columns go into the postings."""
     n_docs, total_len = counted.agg(F.count("*"), F.sum("dl")).first()
@@ -111,16 +120,10 @@ def prepare_both_modes(pages: DataFrame, queries: DataFrame) -> dict[str, tuple[
     """``prepare_search`` in ``compat`` and ``standard`` mode, from one pass over the text."""
     compat = QuerySet.analyze(queries, analysis.COMPAT)
     if compat.vocabulary is not None:
-        # The count of empty tokens is the difference between a page's two lengths.
         compat = replace(compat, vocabulary=compat.vocabulary | {""})
     standard = replace(compat, terms=compat.terms.where("term != ''").drop("m"))
     tokens = checkpoint(count_words(corpus.analyze(pages).drop("content"), compat.vocabulary))
-    terms = tokens.withColumns(
-        {
-            "dl": F.expr("int(dl - if(get(counts, 0).term = '', counts[0].tf, 0))"),
-            "counts": F.expr("filter(counts, entry -> entry.term != '')"),
-        }
-    )
+    terms = without_empty_tokens(tokens)
     return {
         analysis.COMPAT: (index_counts(tokens, analysis.COMPAT, compat.vocabulary), compat),
         analysis.STANDARD: (index_counts(terms, analysis.STANDARD, compat.vocabulary), standard),

@@ -1,11 +1,9 @@
 """The graphs in a wiki's markup: links, redirects and categories.
 
-Pages have ``id``, ``title`` and ``content``. Iterations are cut by reliable checkpoints, so a lost
-executor costs a few steps at most.
+Pages have ``id``, ``title`` and ``content``. Every iteration ends in a reliable checkpoint, so a lost
+executor costs one step at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def _resolve_titles(rows: DataFrame, pages: DataFrame, how: str = "inner") -> Da
 def page_links(pages: DataFrame) -> DataFrame:
     """``source, target, label`` for every link that leads to another page, repeats included."""
     links = corpus.unnest(pages, markup.links("content"), "inside", F.col("id").alias("source"))
-    links = links.select("source", markup.link_target("inside").alias("title"), markup.link_label("inside").alias("label"))
+    links = links.withColumns({"title": markup.link_target("inside"), "label": markup.link_label("inside")})
     return _resolve_titles(links, pages).where("source != target").select("source", "target", "label")
 
 
@@ -39,27 +37,32 @@ def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     Each iteration passes importance along the links, and shares the rest of the total, from random
     jumps and pages without links, evenly. That is linear, so the result is a weighted sum of what
-    reaches a page in 0, 1, 2, ... steps when every page starts with 1. The steps need no total in
-    between, so several run in one plan, each with one shuffle and a map-side sum for hot targets.
+    reaches a page in 0, 1, 2, ... steps when every page starts with 1. No step needs a total, so each
+    is a single shuffle, with a map-side sum for hot targets. The links themselves never move.
     """
     targets = page_links(pages).groupBy(F.col("source").alias("id")).agg(F.collect_set("target").alias("targets"))
     spark, n_pages = pages.sparkSession, max(pages.count(), 1)
     path = scratch_folder(spark, "links")
     targets = write_table(targets, path)
     walks = _walks(spark, path, settings.task_count(spark, n_pages * _LINKS_PER_PAGE), iterations, damping)
+    shares = _even_shares(dict(walks.groupBy("step").sum("amount").collect()), n_pages, iterations)
 
-    totals = dict(walks.groupBy("step").sum("amount").collect())
-    even_shares: list[float] = []
-    for _ in range(iterations + 1):
-        passed_on = sum(share * totals.get(step, 0.0) for step, share in enumerate(even_shares, 1))
-        even_shares.insert(0, (1 - passed_on) / n_pages)
-
-    shares = [
-        pages.select("id", F.lit(even_shares[0]).alias("importance"), F.lit(0).alias("n_inlinks")),
-        walks.select("id", F.col("amount") * F.get(F.lit(even_shares), "step"), F.lit(0)),
-        targets.selectExpr("explode(targets)", "0D", "1"),
+    parts = [
+        pages.select("id", F.lit(shares[0]).alias("importance")),
+        walks.select("id", (F.col("amount") * F.get(F.lit(shares), "step")).alias("importance")),
     ]
-    return reduce(DataFrame.union, shares).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("importance", "n_inlinks")))
+    importance = union_all(parts).groupBy("id").agg(F.sum("importance").alias("importance"))
+    inlinks = targets.selectExpr("explode(targets) AS id").groupBy("id").agg(F.count("*").alias("n_inlinks"))
+    return importance.join(inlinks, "id", "left").fillna({"n_inlinks": 0})
+
+
+def _even_shares(totals: dict[int, float], n_pages: int, iterations: int) -> list[float]:
+    """What each page got evenly 0, 1, 2, ... iterations before the end, so that importance always sums to 1."""
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        along_links = sum(share * totals.get(step, 0.0) for step, share in enumerate(shares, 1))
+        shares.insert(0, (1 - along_links) / n_pages)
+    return shares
 
 
 def _walks(spark: SparkSession, path: str, n_tasks: int, n_steps: int, damping: float) -> DataFrame:
@@ -82,7 +85,8 @@ def link_boosted_hits(index: Index, queries: QuerySet, ranks: DataFrame, k: int
     boosts = ranks.selectExpr("id", f"ln(1 + {index.n_docs}D * importance) AS boost")
     index = index.for_queries(queries)
     scores = ranking.match_scores(index.with_postings(index.postings.join(boosts, "id")), queries, keep=["boost"])
-    return ranking.best_per_query(scores.selectExpr("query_id", "id", "score + boost AS score", "score AS text_score"), k)
+    boosted = scores.selectExpr("query_id", "id", "score + boost AS score", "score AS text_score")
+    return ranking.best_per_query(boosted, k)
 
 
 def anchor_index(pages: DataFrame, queries: QuerySet | None = None) -> Index:
@@ -155,7 +159,7 @@ def pages_under(pages: DataFrame, root: str) -> DataFrame:
     edges = checkpoint(tags.where("child IS NOT NULL").select("category", "child").distinct())
 
     # Breadth first, so that each category is reached once and cycles end by themselves.
-    reached = pages.sparkSession.range(1, numPartitions=1).select(F.lit(root).alias("category"), F.lit(0).alias("depth"))
+    reached = pages.sparkSession.sql("SELECT :root AS category, 0 AS depth", {"root": root})
     depth = 0
     while frontier_bytes := size_in_bytes(frontier := reached.where(f"depth = {depth}")):
         children = lookup_join(edges, frontier, "category", table_bytes=frontier_bytes)

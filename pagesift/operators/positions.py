@@ -96,7 +96,8 @@ def collocations(token_table: DataFrame, min_count: int = 5, min_lift: int = 8)
 
     frequent = pairs.where(f"n >= {min_count}")
     for term, margin in (("first_term", "as_first"), ("second_term", "as_second")):
-        frequent = lookup_join(frequent, margins.where(f"{margin} >= {min_count}").selectExpr(f"term AS {term}", margin), term)
+        common = margins.where(f"{margin} >= {min_count}").selectExpr(f"term AS {term}", margin)
+        frequent = lookup_join(frequent, common, term)
     # Products of corpus-wide counts outgrow 64 bits.
     observed, expected = f"CAST(n AS DECIMAL(18)) * {total}L", "CAST(as_first AS DECIMAL(18)) * as_second"
     return frequent.where(f"{observed} >= {min_lift} * {expected}").selectExpr(

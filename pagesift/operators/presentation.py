@@ -1,9 +1,12 @@
 """What a results page needs beside the ranking: excerpts, facets, collapsing and variety."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions import analysis
+from pagesift.functions.arrays import let
 from pagesift.operators import corpus, ranking
 from pagesift.operators.joins import lookup_join, rows_with_ids
 from pagesift.operators.ordering import millionths, top_per_group
@@ -71,26 +74,28 @@ def diversify(candidates: DataFrame, pages: DataFrame, k: int = 10, novelty: flo
     lists = lookup_join(term_sets, candidates, "id").groupBy("query_id")
     lists = lists.agg(F.expr("collect_list(struct(id, score, terms)) AS pool"), F.expr("max(score) AS best"))
 
-    def queue(entries: str) -> str:
-        """Sort entries by marginal relevance to six places, descending, then by id."""
-        gain = f"{1 - novelty}D * coalesce(try_divide(e.score, best), 0D) - {novelty}D * e.alike"
-        return f"""sort_array(transform({entries}, e -> named_struct(
-            'loss', -floor(({gain}) * 1e6 + 0.5), 'id', e.id, 'score', e.score, 'alike', e.alike, 'terms', e.terms)))"""
-
-    def entry(alike: str) -> str:
-        return f"named_struct('id', c.id, 'score', c.score, 'terms', c.terms, 'alike', {alike})"
-
-    jaccard = """transform(array(size(array_intersect(c.terms, state.rest[0].terms))),
-        shared -> shared / (size(c.terms) + size(state.rest[0].terms) - shared))[0]"""
-    others = f"transform(slice(state.rest, 2, size(state.rest)), c -> {entry(f'greatest(c.alike, {jaccard})')})"
-    picks = f"""aggregate(
-        sequence(1, least({k}, size(pool))),
-        named_struct(
-            'picks', CAST(array() AS array<struct<rank: int, id: bigint, score: double>>),
-            'rest', {queue(f"transform(pool, c -> {entry('0D')})")}),
-        (state, turn) -> named_struct(
-            'picks', concat(state.picks, array(
-                named_struct('rank', turn, 'id', state.rest[0].id, 'score', state.rest[0].score))),
-            'rest', {queue(others)}),
-        state -> state.picks)"""
-    return lists.selectExpr("query_id", f"inline_outer({picks})")
+    def queue(pool: Column, likeness: Callable[[Column], Column]) -> Column:
+        """Sort candidates by marginal relevance to six places, descending, then by id."""
+
+        def entry(page: Column, alike: Column) -> Column:
+            relevance = F.coalesce(F.try_divide(page["score"], "best"), F.lit(0.0))
+            loss = -millionths((1 - novelty) * relevance - novelty * alike)
+            own = (page[field].alias(field) for field in ("id", "score", "terms"))
+            return F.struct(loss.alias("loss"), *own, alike.alias("alike"))
+
+        return F.sort_array(F.transform(pool, lambda page: let(likeness(page), lambda alike: entry(page, alike))))
+
+    def take_first(state: Column, rank: Column) -> Column:
+        pick, rest = F.get(state["waiting"], 0), F.slice(state["waiting"], 2, F.size(state["waiting"]))
+        waiting = queue(rest, lambda page: F.greatest(page["alike"], _jaccard(page["terms"], pick["terms"])))
+        hit = F.struct(rank.alias("rank"), pick["id"].alias("id"), pick["score"].alias("score"))
+        return F.struct(F.concat(state["picks"], F.array(hit)).alias("picks"), waiting.alias("waiting"))
+
+    no_picks = F.array().cast("array<struct<rank: int, id: bigint, score: double>>")
+    start = F.struct(no_picks.alias("picks"), queue(F.col("pool"), lambda _: F.lit(0.0)).alias("waiting"))
+    final = F.aggregate(F.expr(f"sequence(1, least({k}, size(pool)))"), start, take_first)
+    return lists.select("query_id", F.inline_outer(final["picks"]))
+
+
+def _jaccard(one: Column, other: Column) -> Column:
+    return let(F.size(F.array_intersect(one, other)), lambda shared: shared / (F.size(one) + F.size(other) - shared))

@@ -22,8 +22,7 @@ from pagesift.operators.ordering import in_rank_order, top_per_group
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
-_PAGE_FAN_OUT = 10
-_MAX_WAVES = 16
+_MATCHES_PER_PAGE = 50
 # A generous guess at the share of pages that hold a query term. It only spares small searches the
 # job that counts their matches.
 _MATCH_RATE = 0.15
@@ -40,14 +39,8 @@ def weigh_terms(index: Index, queries: QuerySet) -> DataFrame:
 
 
 def by_page(postings: DataFrame, n_docs: int) -> DataFrame:
-    """Partition postings by page, into tasks sized for the many matches that each page will have.
-
-    The number of tasks is explicit because Spark would size them by their input alone.
-    """
-    spark = postings.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    wanted = n_docs * _PAGE_FAN_OUT // settings.rows_per_task(spark)
-    return postings.repartition(min(max(wanted, cores), _MAX_WAVES * cores), "id")
+    """Partition postings by page, into tasks sized for the many matches that each page will have."""
+    return postings.repartition(settings.task_count(postings.sparkSession, n_docs * _MATCHES_PER_PAGE), "id")
 
 
 def match_terms(postings: DataFrame, terms: DataFrame, terms_bytes: int, n_docs: int) -> DataFrame:
@@ -134,7 +127,7 @@ def _contenders(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -
         if n_matches > affordable:
             n_postings = index.total_len if queries.vocabulary is None else min(n_matches, index.total_len)
             impacts = _impacts(index, queries, grid)
-            return accumulators.best_of_each_shard(impacts, requests, k, n_postings, queries.n_rows)
+            return accumulators.best_of_each_shard(impacts, requests, k, n_postings * len(grid), queries.n_rows)
     scores = F.array(*(total_score(index, params) for params in grid))
     scored = matches(index, queries).groupBy("query_id", "id").agg(scores.alias("scores"))
     return scored.selectExpr("query_id", "id", "posexplode_outer(scores) AS (setting, score)")
@@ -175,15 +168,19 @@ def ranks_of(pairs: DataFrame, index: Index, queries: QuerySet, params: Bm25 = B
     """
     scores = pair_matches(pairs, index, queries).groupBy("query_id", "id")
     scores = checkpoint(scores.agg(total_score(index, params).alias("score")))
-    parts = scores.groupBy("query_id").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_REQUEST}) AS n_parts"))
-    targets = lookup_join(scores, parts, "query_id", table_bytes=queries.n_bytes)
-    targets = targets.groupBy("query_id", F.expr("pmod(hash(id), n_parts)")).agg(F.expr("collect_list(struct(id, score)) AS t"))
-    targets = targets.selectExpr("query_id", "sort_array(t).id AS targets", "sort_array(t).score AS target_scores")
 
+    # A query with very many pairs is asked several times, for a part of them each.
+    parts = scores.groupBy("query_id").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_REQUEST}) AS n_parts"))
+    targets = (
+        lookup_join(scores, parts, "query_id", table_bytes=queries.n_bytes)
+        .groupBy("query_id", F.expr("pmod(hash(id), n_parts)"))
+        .agg(F.expr("sort_array(collect_list(struct(id, score))) AS part"))
+        .selectExpr("query_id", "part.id AS targets", "part.score AS target_scores")
+    )
     impacts, requests = _impacts(index, queries, [params]), _requests(index, queries).join(targets, "query_id")
     ahead = accumulators.ahead_in_each_shard(impacts, requests, index.total_len, queries.n_rows + scores.count())
-    ranks = scores.withColumn("n_ahead", F.lit(0)).unionByName(ahead, allowMissingColumns=True).groupBy("query_id", "id")
-    return ranks.agg(F.max("score").alias("score"), F.expr("1 + sum(n_ahead) AS rank"))
+    counted = scores.unionByName(ahead, allowMissingColumns=True).groupBy("query_id", "id")
+    return counted.agg(F.max("score").alias("score"), F.expr("1 + coalesce(sum(n_ahead), 0) AS rank"))
 
 
 def hit_lists(hits: DataFrame) -> DataFrame:

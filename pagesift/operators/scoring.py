@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions import arrays
-from pagesift.functions.analysis import COMPAT
+from pagesift.functions.analysis import COMPAT, STANDARD
 from pagesift.functions.bm25 import Bm25, query_term_columns
 from pagesift.operators import corpus
-from pagesift.operators.index import count_words
+from pagesift.operators.index import count_words, without_empty_tokens
 from pagesift.operators.joins import rows_with_ids
 from pagesift.operators.ordering import top_k
 from pagesift.operators.queries import analyze_query
@@ -70,13 +70,29 @@ def score_tokens(
     ``unique_ids`` promises that there are none and saves that shuffle. No words give no rows.
     """
     token_table = token_table.select("id", "words_clean").where(F.lit(bool(words)))
-    counted = checkpoint(count_words(token_table, set(words)))
-    score = page_score(counted.sparkSession, words, QueryStatistics.measure(counted), mode, params)
-    ranked = counted if mode == COMPAT else counted.where("size(counts) > 0")
-    scores = ranked.select("id", score.alias("score"))
+    return _score_counts(checkpoint(count_words(token_table, set(words))), words, mode, params, unique_ids)
+
+
+def _score_counts(counted: DataFrame, words: Sequence[str], mode: str, params: Bm25, unique_ids: bool) -> DataFrame:
+    formula = page_score(counted.sparkSession, words, QueryStatistics.measure(counted), mode, params)
+    ranked = counted.where(F.lit(bool(words)) if mode == COMPAT else F.size("counts") > 0)
+    scores = ranked.select("id", formula.alias("score"))
     return scores if unique_ids else scores.groupBy("id").agg(F.sum("score").alias("score"))
 
 
+def score_both_modes(
+    pages: DataFrame, query: str, params: Bm25 = Bm25(), unique_ids: bool = False
+) -> dict[str, DataFrame]:
+    """``score`` in ``compat`` and ``standard`` mode, from one pass over the text."""
+    words = analyze_query(pages.sparkSession, query)
+    tokens = checkpoint(count_words(corpus.analyze(pages).select("id", "words_clean"), {"", *words}))
+    terms = [word for word in words if word]
+    return {
+        COMPAT: _score_counts(tokens, words, COMPAT, params, unique_ids),
+        STANDARD: _score_counts(without_empty_tokens(tokens), terms, STANDARD, params, unique_ids),
+    }
+
+
 def score(
     pages: DataFrame, query: str, mode: str = COMPAT, params: Bm25 = Bm25(), unique_ids: bool = False
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries with operators on their words: ``+required``, ``-forbidden`` and ``prefix*``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions import analysis, arrays
@@ -11,6 +11,9 @@ from pagesift.operators.joins import lookup_join
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
+# A pattern tries its alternatives one by one, so beyond this many it is cheaper to index all terms.
+_MAX_ALTERNATIVES = 200
+
 
 def _pieces(queries: DataFrame) -> DataFrame:
     """One row per run of characters other than white space. A piece gives at most one term."""
@@ -59,13 +62,11 @@ def _term_lengths(wildcards: QuerySet) -> list[int]:
 
 def index_for_wildcards(pages: DataFrame, wildcards: QuerySet) -> Index:
     """Index the terms of ``pages`` that start with a word of ``wildcard_queries``."""
-    wanted = None
-    if wildcards.vocabulary:
-        starts = "|".join(sorted(wildcards.vocabulary))
 
-        def wanted(words: str):
-            return arrays.keep_where(words, f"word RLIKE '^(?:{starts})'")
+    def with_wanted_start(words: str) -> Column:
+        return arrays.keep_where(words, f"word RLIKE '^(?:{'|'.join(sorted(wildcards.vocabulary))})'")
 
+    wanted = with_wanted_start if wildcards.vocabulary and len(wildcards.vocabulary) <= _MAX_ALTERNATIVES else None
     counted = count_words(corpus.analyze(pages, analysis.STANDARD).drop("content"), wanted)
     return index_counts(checkpoint(counted), analysis.STANDARD)
 
@@ -82,7 +83,12 @@ def wildcard_hits(index: Index, wildcards: QuerySet, k: int = 10, params: Bm25 =
     prefixes = wildcards.terms.where("is_prefix").selectExpr("query_id", "term AS prefix")
     reached = lookup_join(heads, prefixes, "prefix", table_bytes=wildcards.n_bytes)
 
-    terms = reached.selectExpr("query_id", "term", "true AS is_prefix").unionByName(wildcards.terms.where("NOT is_prefix"))
-    expanded = QuerySet.of(terms.groupBy("query_id", "term").agg(F.expr("bool_or(is_prefix) AS reached"), F.expr("1L AS qtf")))
+    terms = (
+        reached.selectExpr("query_id", "term", "true AS is_prefix")
+        .unionByName(wildcards.terms.where("NOT is_prefix"))
+        .groupBy("query_id", "term")
+        .agg(F.expr("bool_or(is_prefix) AS reached"), F.expr("1L AS qtf"))
+    )
+    expanded = QuerySet.of(terms)
     sizes = expanded.terms.groupBy("query_id").agg(F.count_if("reached").alias("n_expanded"))
     return ranking.top_hits(index, expanded, k, params).join(sizes, "query_id")

@@ -31,7 +31,8 @@ def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct terms per month of revision and in total, to size an index."""
     token_table = corpus.analyze(read_articles(spark, data_dir, "revised_at"), STANDARD)
-    growth = sketches.vocabulary_growth(token_table.withColumn("month", F.trunc(clock.day("revised_at"), "month")), "month")
+    by_month = token_table.withColumn("month", F.trunc(clock.day("revised_at"), "month"))
+    growth = sketches.vocabulary_growth(by_month, "month")
     return growth.toDF("month_start", "n_articles", "month_terms", "total_terms")
 
 

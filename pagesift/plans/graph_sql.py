@@ -33,18 +33,21 @@ LINK_BOOSTED_SEARCH = f"""WITH
 
 ANCHOR_TEXT_SEARCH = rf"""WITH
     labels AS (SELECT target AS id, regexp_replace(inside, '^[^|]*\|', '') AS label FROM {_LINKS}),
-    anchors AS (SELECT id, flatten(list({terms("label")})) AS words FROM articles LEFT JOIN labels USING (id) GROUP BY id)
+    anchors AS (SELECT id, flatten(list({terms("label")})) AS words
+        FROM articles LEFT JOIN labels USING (id) GROUP BY id)
     SELECT query_id, rank, id, score FROM {top(scores("anchors", SAVED_TERMS))}"""
 
 RESOLVE_REDIRECTS = rf"""WITH RECURSIVE
     redirects AS (SELECT id, target FROM (
-            SELECT id, regexp_extract(content, '^(?i:#redirect) *\[\[([^\[\]|#]*)[^\[\]]*\]\]', 1) AS title FROM articles
+            SELECT id, regexp_extract(content, '^(?i:#redirect) *\[\[([^\[\]|#]*)[^\[\]]*\]\]', 1) AS title
+                FROM articles
             WHERE regexp_matches(content, '^(?i:#redirect) *\[\[[^\[\]]*\]\]'))
         LEFT JOIN {_TITLES} USING (title)),
     walks(id, path, target) AS (SELECT id, [id], target FROM redirects
         UNION ALL SELECT w.id, list_append(path, r.id), r.target FROM walks w JOIN redirects r ON r.id = w.target
         WHERE NOT list_contains(path, r.id))
-    SELECT id, CASE WHEN target IS NULL THEN 'broken' WHEN list_contains(path, target) THEN 'loop' ELSE 'ok' END AS status,
+    SELECT id, CASE WHEN target IS NULL THEN 'broken' WHEN list_contains(path, target) THEN 'loop'
+        ELSE 'ok' END AS status,
         CASE WHEN status = 'ok' THEN target END AS final_id, CASE WHEN status = 'ok' THEN len(path)::INT END AS hops
     FROM {top("walks", 1, "id", "len(path) DESC")}"""
 

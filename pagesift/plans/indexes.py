@@ -63,8 +63,8 @@ def apply_page_edits(spark: SparkSession, data_dir: str, output: str | None = No
 
 def refresh_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the articles, apply the edits in daily batches, and report the terms whose statistics changed."""
-    parts = [live_corpus.POSTINGS, live_corpus.STATISTICS]
-    live = LiveCorpus.open_or_create(read_table(spark, data_dir, "articles"), output or scratch_folder(spark, "live"), parts)
+    articles, parts = read_table(spark, data_dir, "articles"), [live_corpus.POSTINGS, live_corpus.STATISTICS]
+    live = LiveCorpus.open_or_create(articles, output or scratch_folder(spark, "live"), parts)
     live.apply(read_table(spark, data_dir, "page_edits"), batch_by=clock.day("received_at"))
     return live.term_changes()
 

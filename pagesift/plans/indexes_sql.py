@@ -14,7 +14,8 @@ POSITIONAL_INDEX = f"""SELECT term, id, count(*) AS tf, list(place::INT ORDER BY
     FROM (SELECT id, unnest(words) AS term, unnest(range(len(words))) AS place FROM {ARTICLE_TERMS}) GROUP BY ALL"""
 
 POSTING_BLOCKS = f"""WITH
-    cut AS (SELECT *, (row_number() OVER (PARTITION BY term ORDER BY id) - 1) // 128 AS block_no FROM {ARTICLE_POSTINGS}),
+    cut AS (SELECT *, (row_number() OVER (PARTITION BY term ORDER BY id) - 1) // 128 AS block_no
+        FROM {ARTICLE_POSTINGS}),
     coded AS (SELECT *, coalesce(id - lag(id) OVER (PARTITION BY term, block_no ORDER BY id), 0) AS gap FROM cut)
     SELECT term, block_no, min(id) AS first_id, max(id) AS last_id, list(gap ORDER BY id) AS gaps,
         list(tf ORDER BY id) AS tfs, max(sat) AS max_sat
@@ -26,12 +27,15 @@ APPLY_PAGE_EDITS = f"SELECT *, len({tokens()})::INT AS dl FROM {sql.edited_pages
 
 REFRESH_INDEX = f"""SELECT term, coalesce(b.df, 0) AS df_before, coalesce(a.df, 0) AS df_after,
         coalesce(b.cf, 0) AS cf_before, coalesce(a.cf, 0) AS cf_after
-    FROM {sql.term_stats(ARTICLE_TERMS)} b FULL JOIN {sql.term_stats(analyzed(sql.edited_pages(), terms()))} a USING (term)
+    FROM {sql.term_stats(ARTICLE_TERMS)} b
+        FULL JOIN {sql.term_stats(analyzed(sql.edited_pages(), terms()))} a USING (term)
     WHERE df_before != df_after OR cf_before != cf_after"""
 
 STALE_INDEX_REPORT = f"""SELECT id,
         CASE WHEN s.words IS NULL THEN 'missing' WHEN c.words IS NULL THEN 'orphan' ELSE 'stale' END AS status,
-        coalesce(list_unique(list_filter(c.words, lambda w: NOT list_contains(coalesce(s.words, []), w))), 0)::INT AS n_added,
-        coalesce(list_unique(list_filter(s.words, lambda w: NOT list_contains(coalesce(c.words, []), w))), 0)::INT AS n_removed
+        coalesce(list_unique(list_filter(c.words, lambda w: NOT list_contains(coalesce(s.words, []), w))), 0)::INT
+            AS n_added,
+        coalesce(list_unique(list_filter(s.words, lambda w: NOT list_contains(coalesce(c.words, []), w))), 0)::INT
+            AS n_removed
     FROM {ARTICLE_TOKENS} s FULL JOIN {analyzed(sql.edited_pages(), tokens())} c USING (id)
     WHERE s.words IS DISTINCT FROM c.words"""

@@ -77,8 +77,7 @@ def build_and_search(
 def search_entry_point(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay the dumps out as files and use the entry point on them: two rebuilds, then two plain searches."""
     root = output or scratch_folder(spark, "wiki")
-    folders = JSON_FOLDERS[1:]
-    export_dump_files(_dump_files(spark, data_dir, *folders), root, folders)
+    export_dump_files(read_spread(spark, data_dir, "dump_files"), root, JSON_FOLDERS)
     runs = [
         cli.run(spark, root, corpus=2, preprocess=True, query="winter harbor"),
         cli.run(spark, root, corpus=3, preprocess=True, partitions=48, query="winter harbor"),
@@ -88,7 +87,9 @@ def search_entry_point(spark: SparkSession, data_dir: str, output: str | None =
     return union_all(hits.select(F.lit(run_no).alias("run_no"), "*") for run_no, hits in enumerate(runs, 1))
 
 
-def federated_search(spark: SparkSession, data_dir: str, query: str = DUMP_QUERY, output: str | None = None) -> DataFrame:
+def federated_search(
+    spark: SparkSession, data_dir: str, query: str = DUMP_QUERY, output: str | None = None
+) -> DataFrame:
     """Store each JSON folder as a corpus of its own, and find the 30 best hits across them."""
     root = output or scratch_folder(spark, "federation")
     members = {folder: Member(spark, f"{root}/{folder}") for folder in JSON_FOLDERS}

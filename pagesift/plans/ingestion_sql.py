@@ -36,9 +36,11 @@ def _xml_text(element: str, name: str) -> str:
 
 _XML_PAGES = f"""(SELECT * FROM (
     SELECT folder, file_path, arrived_at,
-        try_cast(regexp_extract(regexp_replace(page, '(?s)<revision>.*</revision>', ''), '<id>(.*?)</id>', 1) AS BIGINT) AS id,
+        try_cast(regexp_extract(regexp_replace(page, '(?s)<revision>.*</revision>', ''), '<id>(.*?)</id>', 1)
+            AS BIGINT) AS id,
         {_xml_text("page", "title")} AS title, {_xml_text("page", "text")} AS content
-    FROM (SELECT *, unnest(regexp_extract_all(body, '(?s)<page>.*?</page>')) AS page FROM dump_files WHERE folder = 'xml'))
+    FROM (SELECT *, unnest(regexp_extract_all(body, '(?s)<page>.*?</page>')) AS page
+        FROM dump_files WHERE folder = 'xml'))
     WHERE id IS NOT NULL)"""
 
 
@@ -61,7 +63,8 @@ INGEST_XML_DUMPS = f"SELECT id, title, content FROM {_XML_PAGES}"
 
 VALIDATE_DUMPS = f"""WITH
     files AS (SELECT folder, count(*) AS n_files, count(*) FILTER (NOT good) AS n_bad_files,
-        count(*) FILTER (good AND len(pages) = 0) AS n_pageless_files FROM {_JSON_FILES} WHERE {_JSON_FOLDERS} GROUP BY ALL),
+        count(*) FILTER (good AND len(pages) = 0) AS n_pageless_files
+            FROM {_JSON_FILES} WHERE {_JSON_FOLDERS} GROUP BY ALL),
     entries AS MATERIALIZED {_JSON_ENTRIES},
     ids AS (SELECT folder, count(*) AS n, count(DISTINCT [title, content]) AS versions
         FROM entries WHERE id IS NOT NULL GROUP BY folder, id)

@@ -50,7 +50,8 @@ def _both_ranks(depth: int, compat_filter: str) -> str:
         SELECT query_id, id, c.rank AS compat_rank, s.rank AS standard_rank FROM c FULL JOIN s USING (query_id, id))"""
 
 
-COMPARE_MODES = f"""SELECT q.id AS query_id, count(compat_rank)::INT AS n_compat, count(standard_rank)::INT AS n_standard,
+COMPARE_MODES = f"""SELECT q.id AS query_id, count(compat_rank)::INT AS n_compat,
+        count(standard_rank)::INT AS n_standard,
         count(compat_rank + standard_rank)::INT AS n_shared,
         arg_min(r.id, compat_rank) = arg_min(r.id, standard_rank) AS same_first,
         sum(abs(coalesce(compat_rank, 11) - coalesce(standard_rank, 11)))::INT AS displacement

@@ -15,7 +15,7 @@ from pagesift.operators.index import index_pages, prepare_search
 from pagesift.operators.joins import union_all
 from pagesift.operators.links import category_tags
 from pagesift.operators.queries import QuerySet
-from pagesift.sources.tables import read_articles, read_queries, read_spread, read_table, write_table
+from pagesift.sources.tables import read_articles, read_documents, read_queries, read_spread, read_table, write_table
 
 RECENT_ARTICLES = "ns = 0 AND revised_at >= TIMESTAMP_NTZ '2024-01-01 00:00:00'"
 PAST_DAYS = (date(2025, 3, 6), date(2025, 3, 10), date(2025, 3, 14))
@@ -41,7 +41,7 @@ def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use whole passages as queries, and find the documents most relevant to each."""
-    documents = read_spread(spark, data_dir, "documents").selectExpr("doc_id AS id", "text AS content")
+    documents = read_documents(spark, data_dir)
     passages = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS id", "text AS content")
     return ranking.top_hits(*prepare_search(documents, passages)).toDF("item_id", "rank", "doc_id", "score")
 

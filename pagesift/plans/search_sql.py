@@ -25,7 +25,8 @@ def _counted(rows: str) -> str:
 
 
 def _hits_with_analyzer(words: str) -> str:
-    return f"SELECT {_HIT} FROM {top(scores(analyzed('articles', words), query_terms(analyzed('saved_queries', words))))}"
+    scored = scores(analyzed("articles", words), query_terms(analyzed("saved_queries", words)))
+    return f"SELECT {_HIT} FROM {top(scored)}"
 
 
 BATCH_SEARCH = f"SELECT {_HIT} FROM {top(sql.COMPAT_SCORES)}"
@@ -33,7 +34,8 @@ BATCH_SEARCH = f"SELECT {_HIT} FROM {top(sql.COMPAT_SCORES)}"
 BATCH_SEARCH_STANDARD = f"SELECT {_HIT}, n_matches FROM {top(_counted(STANDARD_SCORES))}"
 
 SCORE_BREAKDOWN = f"""SELECT query_id, id, term AS token, qtf, tf, dl, idf, sat, term_score
-    FROM {sql.term_scores(sql.ARTICLE_TOKENS, sql.SAVED_TOKENS, "compat")} SEMI JOIN ({BATCH_SEARCH}) USING (query_id, id)"""
+    FROM {sql.term_scores(sql.ARTICLE_TOKENS, sql.SAVED_TOKENS, "compat")}
+        SEMI JOIN ({BATCH_SEARCH}) USING (query_id, id)"""
 
 PASSAGE_SEARCH = f"""WITH passages AS (SELECT item_id AS id, text AS content FROM benchmark)
     SELECT query_id AS item_id, rank, id AS doc_id, score
@@ -49,7 +51,8 @@ BOOLEAN_SEARCH = f"""WITH
 
 PREFIX_SEARCH = f"""WITH
     prefixes AS (SELECT query_id, {sql.cleaned("piece")} AS head FROM {_PIECES} WHERE piece LIKE '%*' AND head != ''),
-    reached AS (SELECT DISTINCT query_id, term FROM prefixes JOIN {sql.term_stats(ARTICLE_TERMS)} ON starts_with(term, head)),
+    reached AS (SELECT DISTINCT query_id, term
+        FROM prefixes JOIN {sql.term_stats(ARTICLE_TERMS)} ON starts_with(term, head)),
     plain AS (SELECT query_id, unnest({terms("piece")}) FROM {_PIECES}
         WHERE piece NOT LIKE '%*' AND query_id IN (SELECT query_id FROM prefixes)),
     expanded AS (SELECT *, 1 AS qtf FROM (FROM reached UNION FROM plain))
@@ -57,7 +60,8 @@ PREFIX_SEARCH = f"""WITH
     FROM {top(scores(ARTICLE_TERMS, "expanded"))} hits"""
 
 PHRASE_SEARCH = f"""SELECT q.id AS query_id, a.id, count(*) AS occurrences, min(place) AS first_pos
-    FROM {analyzed("saved_queries", terms())} q JOIN {_PLACES} p ON p.term = q.words[1] JOIN {ARTICLE_TERMS} a ON a.id = p.id
+    FROM {analyzed("saved_queries", terms())} q JOIN {_PLACES} p ON p.term = q.words[1]
+        JOIN {ARTICLE_TERMS} a ON a.id = p.id
     WHERE len(q.words) > 1 AND a.words[place + 1 : place + len(q.words)] = q.words GROUP BY ALL"""
 
 PROXIMITY_SEARCH = f"""WITH
@@ -90,7 +94,8 @@ FIELDED_SEARCH = f"""WITH
 
 STEMMED_SEARCH = _hits_with_analyzer(
     f"""list_transform({terms()}, lambda t: CASE WHEN length(t) < 4 THEN t
-        WHEN regexp_matches(t, '[^ae]ies$') THEN t[:-4] || 'y' WHEN regexp_matches(t, '[^us]s$') THEN t[:-2] ELSE t END)"""
+        WHEN regexp_matches(t, '[^ae]ies$') THEN t[:-4] || 'y'
+            WHEN regexp_matches(t, '[^us]s$') THEN t[:-2] ELSE t END)"""
 )
 
 MARKUP_AWARE_SEARCH = rf"""WITH RECURSIVE
@@ -117,7 +122,8 @@ FEEDBACK_SEARCH = f"""WITH
         FROM {top(STANDARD_SCORES)} JOIN {ARTICLE_POSTINGS} USING (id) ANTI JOIN {SAVED_TERMS} USING (query_id, term)
         GROUP BY ALL),
     telling AS MATERIALIZED {top("weights", 5, "query_id", "round(weight, 6) DESC, term")},
-    expanded AS (SELECT query_id, term, qtf::DOUBLE AS qtf FROM {SAVED_TERMS} UNION ALL SELECT query_id, term, 0.5 FROM telling)
+    expanded AS (SELECT query_id, term, qtf::DOUBLE AS qtf FROM {SAVED_TERMS}
+        UNION ALL SELECT query_id, term, 0.5 FROM telling)
     SELECT {_HIT}, coalesce(added, []) AS added FROM {top(scores(ARTICLE_TERMS, "expanded"))}
     LEFT JOIN (SELECT query_id, list(term ORDER BY rank) AS added FROM telling GROUP BY ALL) USING (query_id)"""
 

@@ -1,7 +1,6 @@
 """Jobs that score a corpus against one query."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from pagesift.functions.analysis import COMPAT, STANDARD
 from pagesift.indexing import corpus_store
 from pagesift.operators import corpus, scoring
 from pagesift.operators.joins import rows_with_ids, union_all
-from pagesift.sources.tables import read_articles, read_spread, read_table, write_table
+from pagesift.operators.ordering import top_k
+from pagesift.sources.tables import read_articles, read_documents, read_table, write_table
 from pagesift.workspace import concurrently, scratch_folder
 
 SCORE_QUERY = "Stone bridge, stone 1904 zzyzzq"
@@ -45,13 +45,9 @@ def score_token_table(
 
 def search_text_table(spark: SparkSession, data_dir: str, query: str = TEXT_TABLE_QUERY) -> DataFrame:
     """The ten best rows of a plain table of ids and texts, in each of the two modes."""
-    documents = read_spread(spark, data_dir, "documents")
-
-    def search(mode: str) -> DataFrame:
-        hits = scoring.search(documents, query, mode=mode, id_column="doc_id", text_column="text", unique_ids=True)
-        return hits.select(F.lit(mode).alias("mode"), "*")
-
-    return union_all(concurrently(spark, partial(search, COMPAT), partial(search, STANDARD)))
+    scores = scoring.score_both_modes(read_documents(spark, data_dir), query, unique_ids=True)
+    hits = union_all(top_k(scored, 10).select(F.lit(mode).alias("mode"), "*") for mode, scored in scores.items())
+    return hits.withColumnRenamed("id", "doc_id")
 
 
 def scored_hits(spark: SparkSession, data_dir: str, query: str = HITS_QUERY) -> DataFrame:

@@ -16,7 +16,7 @@ MATRIX_QUERY = "Stone bridge, stone 1904 zzyzzq"
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first steps of analysis for each article: its cleaned ``text`` and its ``words``, stop words included."""
+    """The first steps of analysis: each article's cleaned ``text`` and its ``words``, stop words included."""
     articles = read_articles(spark, data_dir)
     return articles.select("id", analysis.clean("content").alias("text"), analysis.words("content").alias("words"))
 

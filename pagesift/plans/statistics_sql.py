@@ -31,7 +31,8 @@ QUERY_TERM_MATRIX = f"""SELECT id, dl, term AS token, qtf, tf
     FROM {sql.term_scores(ARTICLE_TOKENS, sql.one_query(MATRIX_QUERY, tokens()), "compat")}"""
 
 _KEYWORD_SUMS = ", ".join(
-    f"coalesce(sum(len(list_filter(words_clean, lambda w: w = '{word}'))), 0)::BIGINT AS cnt_{word}" for word in KEYWORDS
+    f"coalesce(sum(len(list_filter(words_clean, lambda w: w = '{word}'))), 0)::BIGINT AS cnt_{word}"
+    for word in KEYWORDS
 )
 KEYWORD_COUNTS = f"SELECT id, {_KEYWORD_SUMS} FROM token_lists WHERE id IS NOT NULL GROUP BY id"
 

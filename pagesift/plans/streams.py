@@ -18,7 +18,9 @@ from pagesift.streaming.searches import SearchAnswers, SearchSessions, TrendingT
 from pagesift.workspace import scratch_folder
 
 
-def stream_dump_ingest(spark: SparkSession, data_dir: str, folder: str = "input", output: str | None = None) -> DataFrame:
+def stream_dump_ingest(
+    spark: SparkSession, data_dir: str, folder: str = "input", output: str | None = None
+) -> DataFrame:
     """Watch a dump folder and append each new file's pages and tokens to the stored corpus."""
     root = output or scratch_folder(spark, "dump-stream")
     job = replay_dump_files(read_table(spark, data_dir, "dump_files"), folder, lambda: DumpIngest(spark, root))

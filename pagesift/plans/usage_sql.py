@@ -46,12 +46,14 @@ SPELLING_SUGGESTIONS = f"""WITH
 QUERY_COMPLETIONS = f"""WITH
     offered AS (SELECT query, count(DISTINCT user_id) AS n_users FROM {SEARCHES} JOIN {_COVERAGE} USING (query)
         WHERE n_known = n_terms GROUP BY query HAVING n_users >= 2),
-    typed AS (SELECT query[:n] AS prefix, query, n_users FROM (SELECT *, unnest(range(1, length(query) + 1)) AS n FROM offered))
+    typed AS (SELECT query[:n] AS prefix, query, n_users
+        FROM (SELECT *, unnest(range(1, length(query) + 1)) AS n FROM offered))
     SELECT prefix, rank, query, n_users FROM {top("typed", 5, "prefix", "n_users DESC, query")}"""
 
 RELATED_SEARCHES = f"""WITH
     steps AS (SELECT *, lead(query) OVER later AS next_query, lead(searched_at) OVER later AS next_at
-        FROM {SEARCHES} WHERE user_id IS NOT NULL WINDOW later AS (PARTITION BY user_id ORDER BY searched_at, search_id)),
+        FROM {SEARCHES} WHERE user_id IS NOT NULL
+            WINDOW later AS (PARTITION BY user_id ORDER BY searched_at, search_id)),
     rewordings AS (SELECT query, next_query, count(DISTINCT user_id) AS n_users FROM steps
         WHERE query != next_query AND next_at <= searched_at + INTERVAL 5 MINUTE GROUP BY ALL HAVING n_users >= 2)
     SELECT query, rank, next_query, n_users FROM {top("rewordings", 3, "query", "n_users DESC, next_query")}"""

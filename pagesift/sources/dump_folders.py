@@ -38,7 +38,8 @@ def read_dump_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
     listed = listed.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS path")
     empty = listed.join(scanned.selectExpr("substring_index(path, '/', -1) AS path"), "path", "left_anti")
-    return _as_dump_files(scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True), folder)
+    everything = scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return _as_dump_files(everything, folder)
 
 
 def watch_dump_folder(spark: SparkSession, root: str, folder: str, files_per_batch: int = 100_000) -> DataFrame:

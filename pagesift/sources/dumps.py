@@ -70,8 +70,8 @@ def parse_xml_dumps(dump_files: DataFrame) -> DataFrame:
     parsed = F.explode(F.array(F.from_xml("page", _XML_PAGE, _EXACT_XML)))
     records = records.select(*file_columns, "entry", parsed.alias("page"))
     page_id = "try_cast(page.id AS BIGINT)"
-    problem = f"CASE WHEN page._corrupt IS NOT NULL THEN '{MALFORMED_PAGE}' WHEN {page_id} IS NULL THEN '{MISSING_ID}' END"
-    return _records(records, file_columns, page_id, "page.revision.text", F.expr(problem))
+    problem = F.when(F.isnotnull("page._corrupt"), MALFORMED_PAGE).when(F.expr(f"{page_id} IS NULL"), MISSING_ID)
+    return _records(records, file_columns, page_id, "page.revision.text", problem)
 
 
 def _records(entries: DataFrame, file_columns: list[str], page_id: str, content: str, problem: Column) -> DataFrame:
@@ -114,7 +114,9 @@ def repeated_ids(records: DataFrame, *by: str) -> DataFrame:
     Versions are compared by SHA-256 digest, which keeps their text out of the shuffle.
     """
     digests = usable_pages(records, *by).withColumn("digest", F.expr("sha2(to_json(struct(title, content)), 256)"))
-    ids = digests.groupBy(*by, "id").agg(F.expr("count(*) AS n_pages"), F.expr("min(digest) != max(digest) AS conflicting"))
+    ids = digests.groupBy(*by, "id").agg(
+        F.expr("count(*) AS n_pages"), F.expr("min(digest) != max(digest) AS conflicting")
+    )
     return ids.where("n_pages > 1")
 
 

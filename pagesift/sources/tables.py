@@ -44,8 +44,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
     size = files.size(spark, f"{data_dir}/{name}.parquet")
     shares = min(cores, size // _SMALLEST_SHARE)
     if shares < 2 or size > cores * _LARGEST_SHARE:
@@ -60,6 +58,11 @@ def read_articles(spark: SparkSession, data_dir: str, *more_columns: str) -> Dat
     return read_spread(spark, data_dir, "articles").select("id", "content", *more_columns)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain text table ``documents``, as ``id`` and ``content``."""
+    return read_spread(spark, data_dir, "documents").selectExpr("doc_id AS id", "text AS content")
+
+
 def read_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``id`` and ``content`` of all saved queries."""
     return read_table(spark, data_dir, "saved_queries")

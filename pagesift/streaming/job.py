@@ -28,20 +28,19 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start consuming ``stream``, with the arguments of ``DataStreamWriter.trigger`` if any."""
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_offsets")
-        # Spark looks up a micro-batch's files in one task each unless told otherwise. A stream keeps
-        # the settings it was started with, so the session's own value can be put back at once.
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Consume what ``stream`` has now, then stop."""
+        # Spark would look up each file of a backlog in a task of its own, which takes longer than reading it.
         conf = stream.sparkSession.conf
         listing_tasks = conf.get(_LISTING_TASKS)
         conf.set(_LISTING_TASKS, min(int(listing_tasks), self.spark.sparkContext.defaultParallelism))
         try:
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            self.start(stream, availableNow=True).awaitTermination()
         finally:
             conf.set(_LISTING_TASKS, listing_tasks)
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Consume what ``stream`` has now, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
-
 
 class AppendingJob(StreamJob):
     """A job that turns each micro-batch into new rows of the tables in ``SCHEMAS``, exactly once."""

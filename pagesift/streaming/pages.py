@@ -51,7 +51,9 @@ class EditFollower(StreamJob):
 class QueryAlerts(AppendingJob):
     """Raises an alert for each incoming page version that holds all terms of one of the ``queries``."""
 
-    SCHEMAS = {"alerts": "query_id bigint, rev_id bigint, page_id bigint, occurrences bigint, received_at timestamp_ntz"}
+    SCHEMAS = {
+        "alerts": "query_id bigint, rev_id bigint, page_id bigint, occurrences bigint, received_at timestamp_ntz",
+    }
 
     def __init__(self, spark: SparkSession, root: str, queries: QuerySet):
         super().__init__(spark, root)

@@ -53,7 +53,7 @@ class TrendingTerms(AppendingJob):
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Store what the new searches add to each day's counts."""
-        searches = self.first_seen(batch.select("search_id", "received_at", "searched_at", "content"), "search_id", "seen")
+        searches = self.first_seen(batch.drop("user_id", "opened_id"), "search_id", "seen")
         day = clock.day("searched_at").alias("search_day")
         terms = corpus.unnest(searches, F.array_distinct(analysis.terms("content")), "term", day)
         return {
@@ -64,7 +64,8 @@ class TrendingTerms(AppendingJob):
     def trending(self, min_searches: int = 3, min_growth: float = 3) -> DataFrame:
         """``search_day, term, n_searches, n_before`` where demand is ``min_growth`` times the day before's."""
         two_days = self.tables.read("daily_counts").selectExpr(
-            "term", "stack(2, search_day, n_searches, 0L, search_day + 1, 0L, n_searches) AS (search_day, today, before)"
+            "term",
+            "stack(2, search_day, n_searches, 0L, search_day + 1, 0L, n_searches) AS (search_day, today, before)",
         )
         counts = two_days.groupBy("search_day", "term")
         counts = counts.agg(F.sum("today").alias("n_searches"), F.sum("before").alias("n_before"))
@@ -114,7 +115,9 @@ class SearchSessions(AppendingJob):
         pieces = pieces.withColumn("opens", F.col("first.at") - reached > self.gap)
         pieces = pieces.withColumn("session_no", F.count_if("opens").over(in_order))
         sessions = pieces.groupBy("user_id", "session_no").agg(
-            *_merged_summary(), F.expr("collect_list(stored_as) AS replaces"), F.expr("bool_or(stored_as IS NULL) AS grew")
+            *_merged_summary(),
+            F.expr("collect_list(stored_as) AS replaces"),
+            F.expr("bool_or(stored_as IS NULL) AS grew"),
         )
         return {
             "seen": searches.select("search_id", "received_at"),
@@ -125,7 +128,8 @@ class SearchSessions(AppendingJob):
         """The sessions not replaced since. One spans those it replaces, so a filter on time keeps it too."""
         stored = self.tables.read("sessions").where(overlapping)
         replaced = stored.select(F.inline("replaces"))
-        return stored.withColumn("first_search_id", F.col("first.search_id")).join(replaced, replaced.columns, "left_anti")
+        named = stored.withColumn("first_search_id", F.col("first.search_id"))
+        return named.join(replaced, ["batch", "first_search_id"], "left_anti")
 
     def sessions(self) -> DataFrame:
         """All sessions, open ones included. One is ``abandoned`` if its last search opened no page."""

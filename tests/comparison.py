@@ -32,11 +32,11 @@ def _spark_type(duckdb_type: str) -> str:
     return _SPARK_TYPES.get(duckdb_type, duckdb_type.lower())
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         return repr([value for value in row if not isinstance(value, float)]), [v for v in row if isinstance(v, float)]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
 def _same(one, other) -> bool:
@@ -47,7 +47,7 @@ def _same(one, other) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both have the same rows in any order, with floating-point values equal to nine digits."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got!r:.500}, expected {wanted!r:.500}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

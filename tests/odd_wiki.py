@@ -22,7 +22,8 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 _WORDS = """river river river river stone stone bridge ferry ferries lantern lanterns observatory orchard winter harbor
-    tion ersh oian glass bus toes the and of 1904 half-moon don't Café naïve ΟΔΟΣ ﬁord RIVER, (stone) mill weir""".split()
+    tion ersh oian glass bus toes the and of 1904 half-moon don't Café naïve ΟΔΟΣ ﬁord
+    RIVER, (stone) mill weir""".split()
 _SEPARATORS = [" "] * 12 + ["  ", "\n\n", "\t", "\x0b", "\f", "\r\n", "\u00a0"]
 _ODD_TEXTS = [
     None,
@@ -34,7 +35,8 @@ _ODD_TEXTS = [
     "river \n",
     "river river river river",
     f"{LONG_WORD} abcdefghijklmnopq abcdefghijklmnopqrs {'z' * 5000}",
-    "stone{{a|{{b|{{c|{{d}}}}}}ferry}}bridge {{open {{x}} <!-- lantern\n--> <ref>winter</ref> <!-- open <REF>harbor</REF>",
+    "stone{{a|{{b|{{c|{{d}}}}}}ferry}}bridge {{open {{x}}",
+    "mill<!-- lantern\n--> <ref>winter</ref> <!-- open <REF>harbor</REF>",
     "[[weir [[Category:Mills]] lantern]] [[[Page 3]]] [[Page 4|stone|bridge]] [[Page 5#Top|]] [[]] [[#x]] {{{mill}}}",
     "[[Category:Canals|key]][[Category:Canals]] [[category:Locks]] [[Category:]] [[Category: Canals]] river",
     "stone " + "mill " * 8 + "bridge " + "weir " * 30 + "bridge of the stone",
@@ -80,7 +82,8 @@ def _any_text(rng: random.Random) -> str | None:
 
 def _articles(rng: random.Random) -> list[tuple]:
     def link() -> str:
-        return f"[[Page {rng.choice([0, 0, rng.randrange(120)])}{rng.choice(['', '#Part', '|stone ferry', '|the river'])}]]"
+        ending = rng.choice(["", "#Part", "|stone ferry", "|the river"])
+        return f"[[Page {rng.choice([0, 0, rng.randrange(120)])}{ending}]]"
 
     def tag() -> str:
         return f"[[Category:{rng.choice(['Waterways', 'Canals', 'Locks', 'Gates', 'Mills', 'Étangs', 'Towns'])}]]"
@@ -92,12 +95,13 @@ def _articles(rng: random.Random) -> list[tuple]:
     pages += [("Ping", "#redirect[[Pong]]"), ("Pong", "#ReDirect  [[Ping]]"), ("Tail", "#REDIRECT [[Ping]]")]
     pages += [("Self", "#REDIRECT [[Self]]"), ("Lost", "#REDIRECT [[Nowhere]]"), ("To lost", "#REDIRECT [[Lost]]")]
     pages += [("No hop", " #REDIRECT [[Hop 1]]"), ("", "#REDIRECT\t[[Hop 1]]"), ("To blank", "#REDIRECT [[#Part]]")]
-    tree = [("Canals", "Waterways"), ("Locks", "Canals"), ("Gates", "Locks"), ("Canals", "Gates"), ("Waterways", "Gates")]
+    tree = [("Canals", "Waterways"), ("Locks", "Canals"), ("Gates", "Locks")]
+    tree += [("Canals", "Gates"), ("Waterways", "Gates")]
     pages += [(f"Category:{child}", f"river [[Category:{parent}]]") for child, parent in tree]
 
     ids = [-7, 0, 1, 2**32 + 1, 2**53 + 1, *range(10, 5 + len(pages))]
     rng.shuffle(ids)
-    days = [datetime(2024, 1, 1), datetime(2023, 12, 31, 23, 59, 59, 999999), datetime(2025, 2, 1), datetime(2019, 6, 30)]
+    days = [datetime(2024, 1, 1), datetime(2023, 12, 31, 23, 59, 59, 999999), START, datetime(2019, 6, 30)]
     return [
         (page_id, title, text, rng.choice([0, 0, 1, 14]), rng.choice([None, 1, 1, 2, page_id]), rng.choice(days))
         for page_id, (title, text) in zip(ids, pages, strict=True)
@@ -144,7 +148,8 @@ def xml_dump(pages: list[tuple]) -> str:
         return "" if value is None else f"<{name}>{text}</{name}>"
 
     entries = (
-        f"<page>{element('title', title)}{element('id', page_id)}<revision><id>5</id>{element('text', text)}</revision></page>"
+        f"<page>{element('title', title)}{element('id', page_id)}"
+        f"<revision><id>5</id>{element('text', text)}</revision></page>"
         for page_id, title, text in pages
     )
     return f"<mediawiki>\n{'\n'.join(entries)}\n</mediawiki>"
@@ -153,7 +158,8 @@ def xml_dump(pages: list[tuple]) -> str:
 def _dump_files(rng: random.Random) -> list[tuple]:
     def pages() -> list[tuple]:
         ids = [None, 3, 3, 3, 2**32 + 3, *range(4, 20)]
-        return [(rng.choice(ids), rng.choice([None, "", " T & <b> "]), _any_text(rng)) for _ in range(rng.randint(1, 8))]
+        titles = [None, "", " T & <b> "]
+        return [(rng.choice(ids), rng.choice(titles), _any_text(rng)) for _ in range(rng.randint(1, 8))]
 
     broken = ["", " ", json_dump(pages())[:-9], '{"mediawiki": {"page": {"id": 1}}}', "[]", json_dump(pages()) * 2]
     pageless = ["{}", '{"mediawiki": {"page": null}}', json_dump([])]

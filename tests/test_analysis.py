@@ -60,7 +60,8 @@ def test_tokens_equal_spark_ml(spark, texts):
 
 def test_stems(spark):
     text = "ferries ferry ties ies aies zeies stones bus virus glass toes gas thes"
-    assert evaluate(spark, analysis.stems, [text]) == ["ferry ferry ty ies aie zeie stone bus virus glass toe gas the".split()]
+    expected = "ferry ferry ty ies aie zeie stone bus virus glass toe gas the"
+    assert evaluate(spark, analysis.stems, [text]) == [expected.split()]
 
 
 def test_unicode_terms(spark):

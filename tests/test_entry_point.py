@@ -17,7 +17,8 @@ PAGES = [(2**32 + 7, "Bridge", "stone bridge"), (7, "Stone", "the ferry"), (8, N
 @pytest.fixture
 def root(tmp_path) -> Path:
     # The empty and the cut-off file are made up for the test.
-    files = {"input/a": json_dump(PAGES, indent=1), "input/empty": "", "input/cut": "{", "input2/b": json_dump(PAGES[2:3])}
+    files = {"input/a": json_dump(PAGES, indent=1), "input2/b": json_dump(PAGES[2:3])}
+    files |= {"input/empty": "", "input/cut": "{"}
     for name, body in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(body)
@@ -51,7 +52,7 @@ def test_search_reuses_the_corpus_and_a_build_replaces_it(spark, root):
 
     assert cli.run(spark, str(root), query="bridge").count() == 3
     assert parts(root, "wikidb") + parts(root, "idTitleTextDB") == stored
-    assert cli.run(spark, str(root), query="the").count() == len(lines(root, "scores")) == len(lines(root, "output")) == 0
+    assert cli.run(spark, str(root), query="the").collect() == lines(root, "scores") == lines(root, "output") == []
     assert_rows(cli.run(spark, str(root), corpus=2, preprocess=True), [(1, 8, 0.0)])
 
 
@@ -76,7 +77,9 @@ def test_search_before_any_build(spark, root):
         cli.run(spark, str(root), query="stone")
 
 
-@pytest.mark.parametrize("options", [{"corpus": 1}, {"corpus": 4}, {"preprocess": "true"}, {"partitions": 0}, {"size": 1}])
+@pytest.mark.parametrize(
+    "options", [{"corpus": 1}, {"corpus": 4}, {"preprocess": "true"}, {"partitions": 0}, {"size": 1}]
+)
 def test_bad_options(spark, root, options):
     with pytest.raises((ValueError, TypeError)):
         cli.run(spark, str(root), **options)

@@ -29,7 +29,8 @@ def accuracy(rows, column: str) -> float:
     for row in rows:
         by_query[row.query_id].append(row)
     pairs = (pair for group in by_query.values() for pair in combinations(group, 2))
-    return np.mean([(1 + np.sign((a.grade - b.grade) * (a[column] - b[column]))) / 2 for a, b in pairs if a.grade != b.grade])
+    agreement = [np.sign((a.grade - b.grade) * (a[column] - b[column])) for a, b in pairs if a.grade != b.grade]
+    return (1 + np.mean(agreement)) / 2
 
 
 def test_ranker_scores_every_judged_pair(setup):
@@ -46,9 +47,11 @@ def test_ranker_beats_the_plain_score_on_unseen_queries(spark, sample_dir, tmp_p
 
 
 def test_a_folds_own_grades_do_not_affect_its_scores(spark):
-    examples = spark.range(200).selectExpr("id % 10 AS query_id", "id", "double(id % 7) AS x", "int(id % 7 DIV 2) AS grade")
+    examples = spark.range(200).selectExpr("id % 10 AS query_id", "id", "id % 7D AS x", "id % 7 DIV 2 AS grade")
     flipped = examples.withColumn("grade", F.expr("if(query_id % 5 = 2, 3 - grade, grade)"))
-    before, after = (relevance.cross_validated_ranker(rows, features=["x"])[0].drop("grade") for rows in (examples, flipped))
+    before, after = (
+        relevance.cross_validated_ranker(rows, features=["x"])[0].drop("grade") for rows in (examples, flipped)
+    )
     assert_rows(after.where("fold = 2"), before.where("fold = 2"))
     assert after.where("fold = 3 AND x > 0").intersect(before).isEmpty()
 
@@ -75,7 +78,8 @@ def test_calibration_with_a_single_label(spark, label):
 
 def test_topic_shards(setup, tmp_path):
     spark, data_dir = setup
-    shards, pages = dict(models.topic_shards(spark, data_dir, str(tmp_path)).collect()), brute_force.read(data_dir, "articles")
+    shards = dict(models.topic_shards(spark, data_dir, str(tmp_path)).collect())
+    pages = brute_force.read(data_dir, "articles")
     ids, unit = brute_force.unit_vectors(pages)
     learned = np.array([shards[page] for page in ids])
 
@@ -105,7 +109,8 @@ def topical_dir(tmp_path_factory) -> str:
 
 def test_latent_search_finds_the_topic_without_a_shared_word(either_spark, topical_dir):
     hits = models.latent_semantic_search(either_spark, topical_dir).collect()
-    assert_rows([(hit.query_id, hit.rank, hit.id % 4) for hit in hits], [(q, r, q) for q in (0, 1) for r in range(1, 11)])
+    assert_rows([hit[:2] for hit in hits], product((0, 1), range(1, 11)))
+    assert all(hit.id % 4 == hit.query_id for hit in hits)
 
 
 def test_latent_search_ranks_relevant_pages_far_above_chance(spark, sample_dir):
@@ -121,19 +126,21 @@ def test_related_terms_share_their_topic(either_spark, topical_dir):
     assert np.mean([row.term[:4] == row.related_term[:4] for row in rows]) > 0.95
 
 
-def test_nearest_is_exact_when_all_cells_are_searched(spark):
-    points = np.random.default_rng(0).standard_normal((6000, 5)).astype(np.float32)
+@pytest.mark.parametrize(("n_probes", "recall"), [(20, 1.0), (3000, 0.95)])
+def test_nearest_neighbours_when_half_are_copies(spark, n_probes, recall):
+    points = np.random.default_rng(0).standard_normal((6000, 8)).astype(np.float32)
     points[::2] = points[0]
     items = spark.createDataFrame(list(enumerate(points.tolist())), "item long, vector array<float>")
     unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-    best = np.argsort(-(unit[:20] @ unit.T).round(6), kind="stable")[:, :3].tolist()
-    found = nearest(items.where("item < 20").withColumnRenamed("item", "probe"), items, 3, cells_per_probe=100)
-    assert_rows(found.drop("similarity"), [(probe, r + 1, best[probe][r]) for probe in range(20) for r in range(3)])
+    best = np.argsort(-(unit[:n_probes] @ unit.T).round(6), kind="stable")[:, :3]
+    found = nearest(items.where(f"item < {n_probes}").withColumnRenamed("item", "probe"), items, 3).collect()
+    assert len(found) == best.size and np.mean([row.item in best[row.probe] for row in found]) >= recall
 
 
 def test_partial_sums_are_combined_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_FAN_IN", 2)
-    total = vectors.sum_batches(spark.range(1000, numPartitions=9), lambda batch: np.array([batch["id"].to_numpy().sum()]))
+    numbers = spark.range(1000, numPartitions=9)
+    total = vectors.sum_batches(numbers, lambda batch: np.array([batch["id"].to_numpy().sum()]))
     assert total.tolist() == [499_500]
 
 

@@ -80,7 +80,9 @@ def test_postings_need_no_shuffle(spark, odd_dir, plan):
     assert "Exchange" not in plan(corpus.postings(analyze(read_articles(spark, odd_dir))))
 
 
-@pytest.mark.parametrize(("parse", "call"), [(dumps.parse_json_dumps, "from_json("), (dumps.parse_xml_dumps, "from_xml(")])
+@pytest.mark.parametrize(
+    ("parse", "call"), [(dumps.parse_json_dumps, "from_json("), (dumps.parse_xml_dumps, "from_xml(")]
+)
 def test_dumps_are_parsed_once(spark, odd_dir, plan, parse, call):
     assert plan(dumps.usable_pages(parse(read_table(spark, odd_dir, "dump_files")))).count(call) == 1
 

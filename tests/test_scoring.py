@@ -2,19 +2,24 @@
 
 import pytest
 
-from pagesift import Bm25, InvalidCorpusError, QuerySet, index_pages, prepare_search, score, score_tokens, search, top_hits
+from pagesift import Bm25, InvalidCorpusError, QuerySet, index_pages, prepare_search, top_hits
 from pagesift.operators import corpus
 from pagesift.operators.explain import explain_scores
+from pagesift.operators.scoring import score, score_tokens, search
 from pagesift.plans.search import diversify_results, unicode_search
 from pagesift.plans.single_query import score_token_table, search_text_table
-from pagesift.sources.tables import read_articles, read_queries
+from pagesift.sources.tables import read_articles, read_queries, read_table
 from tests import brute_force
 from tests.comparison import assert_rows
 
 CORPORA = {
     "twins": ["the document text", "the document text"],
-    "tools": ["hi heard spark think spark beautiful", "java java spark spark nosql sql", "logistic regression models neat spark"],
-    "rarity": ["common common common pad", "rare pad pad pad", "common pad pad pad", "common pad pad pad", "pad pad pad pad"],
+    "tools": [
+        "hi heard spark think spark beautiful",
+        "java java spark spark nosql sql",
+        "logistic regression models neat spark",
+    ],
+    "rarity": ["common common common pad", "rare pad pad pad", *["common pad pad pad"] * 2, "pad pad pad pad"],
     "blanks": ["alpha\n\nbeta", "alpha beta", "the of", "1837"],
     "wordless": ["the of", None],
 }
@@ -52,10 +57,10 @@ def test_known_rankings(spark, name, query, compat, standard):
 
 
 def test_known_ranking_of_the_sample_documents(spark, small_dir):
-    hits = search_text_table(spark, small_dir).where("rank IN (1, 2, 10)").selectExpr("mode", "doc_id", "round(score, 6)")
+    hits = search_text_table(spark, small_dir).where("rank IN (1, 2, 10)")
     compat = [("compat", 31, 12.606855), ("compat", 58, 12.423533), ("compat", 194, 11.971331)]
     standard = [("standard", 31, 6.059586), ("standard", 131, 5.405692), ("standard", 78, 3.591736)]
-    assert_rows(hits, compat + standard)
+    assert_rows(hits.selectExpr("mode", "doc_id", "round(score, 6)"), compat + standard)
 
 
 def test_rows_with_one_id_count_apart_and_score_together(spark):
@@ -102,12 +107,13 @@ def test_bad_arguments_are_rejected(spark):
 
 def test_token_lists_without_id_are_set_aside(spark, odd_dir, tmp_path):
     score_token_table(spark, odd_dir, output=str(tmp_path))
-    assert_rows(spark.read.parquet(str(tmp_path)), spark.read.parquet(f"{odd_dir}/token_lists.parquet").where("id IS NULL"))
+    assert_rows(spark.read.parquet(str(tmp_path)), read_table(spark, odd_dir, "token_lists").where("id IS NULL"))
 
 
 def test_unicode_search(setup):
     spark, data_dir = setup
-    pages, queries = (brute_force.read(data_dir, name, brute_force.unicode_terms) for name in ("articles", "saved_queries"))
+    pages = brute_force.read(data_dir, "articles", brute_force.unicode_terms)
+    queries = brute_force.read(data_dir, "saved_queries", brute_force.unicode_terms)
     rankings = brute_force.rankings(pages, queries).items()
     expected = [(query, rank, *hit) for query, hits in rankings for rank, hit in enumerate(hits[:10], 1)]
     assert_rows(unicode_search(spark, data_dir), expected)
