@@ -13,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from pagesift import settings
+from pagesift.operators.joins import stable_hash
 
 # Tasks receive these functions with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,13 +77,13 @@ def _per_cell(
     n_blocks = 1 + n_terms // task_rows
     n_tasks = settings.task_count(spark, n_shards * n_blocks * task_rows)
 
-    def cells(rows: DataFrame, shard: str, block: str) -> GroupedData:
-        placed = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block")
+    def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        placed = rows.select("*", shard.alias("shard"), block.alias("block"))
         numbered = placed.selectExpr(*rows.columns, f"shard * {n_blocks} + block AS cell")
         return numbered.repartitionById(n_tasks, "cell").groupBy("cell")
 
-    shards = cells(impacts, f"pmod(hash(id), {n_shards})", f"explode(sequence(0, {n_blocks - 1}))")
-    blocks = cells(requests, f"explode(sequence(0, {n_shards - 1}))", f"pmod(hash(*), {n_blocks})")
+    shards = cells(impacts, F.pmod(F.hash("id"), n_shards), F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+    blocks = cells(requests, F.expr(f"explode(sequence(0, {n_shards - 1}))"), F.pmod(stable_hash(requests), n_blocks))
     return shards.cogroup(blocks).applyInArrow(work, schema)
 
 

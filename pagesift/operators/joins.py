@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from pagesift import settings
 from pagesift.functions.arrays import sql_in
@@ -29,6 +29,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def stable_hash(rows: DataFrame) -> Column:
+    """A hash that sends a row to the same task again when it is recomputed after an executor is lost.
+
+    It leaves out floating-point and list columns, which can depend on the order of an aggregation.
+    """
+    return F.hash(*(field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The size of each row in memory, strings and arrays included."""
     return F.expr(" + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in rows.schema)]))
@@ -99,7 +107,7 @@ def cut_hot_keys(
         sized = rows.withColumn("_key", key_hash).join(F.broadcast(grids), "_key", "left")
         return sized.select(
             *rows.columns,
-            F.pmod(F.hash(*rows.columns), F.coalesce(f"{own}s", F.lit(1))).alias(own),
+            F.pmod(stable_hash(rows), F.coalesce(f"{own}s", F.lit(1))).alias(own),
             F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"),
         )
 

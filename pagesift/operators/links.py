@@ -12,6 +12,7 @@ from pagesift.functions import analysis, arrays, markup
 from pagesift.operators import corpus, ranking
 from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join, row_bytes, size_in_bytes, union_all
+from pagesift.operators.ordering import best_row
 from pagesift.operators.queries import QuerySet
 from pagesift.sources.tables import write_table
 from pagesift.workspace import checkpoint, scratch_folder, session_with
@@ -146,6 +147,18 @@ def resolve_redirects(pages: DataFrame) -> DataFrame:
     )
 
 
+def redirected_hits(scores: DataFrame, redirects: DataFrame, k: int = 10) -> DataFrame:
+    """Rank real pages only, each by the best of its own score and those of the redirects that lead to it.
+
+    ``matched_id`` is the page that earned the score. Broken and looping ``redirects`` are left out.
+    """
+    pages = lookup_join(scores, redirects.select("id", "status", "final_id"), "id", "left")
+    targets = pages.where("status IS NULL OR status = 'ok'").withColumn("target", F.coalesce("final_id", "id"))
+    targets = targets.groupBy("query_id", "target").agg(best_row().alias("best"))
+    credited = targets.selectExpr("query_id", "target AS id", "best.score", "best.id AS matched_id")
+    return ranking.best_per_query(credited, k)
+
+
 def category_tags(pages: DataFrame, *keep: str) -> DataFrame:
     """``id, category`` for each page and distinct category that it is tagged with."""
     return corpus.unnest(pages, markup.categories("content"), "category", "id", *keep)

@@ -21,6 +21,11 @@ def best_first(score: str = "score", ties: Sequence[str] = ("id",)) -> Order:
     return [F.desc(millionths(score)), *ties]
 
 
+def best_row() -> Column:
+    """Aggregate a group to a struct with the ``id`` and ``score`` of its first row by ``best_first``."""
+    return F.min(F.struct((-millionths("score")).alias("deficit"), "id", "score"))
+
+
 def _check_size(k: int) -> None:
     if k < 1:
         raise ValueError(f"The number of results must be at least 1, got {k}")

@@ -9,7 +9,7 @@ from pagesift.functions import analysis
 from pagesift.functions.arrays import let
 from pagesift.operators import corpus, ranking
 from pagesift.operators.joins import lookup_join, rows_with_ids
-from pagesift.operators.ordering import millionths, top_per_group
+from pagesift.operators.ordering import best_row, millionths, top_per_group
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
@@ -56,8 +56,7 @@ def collapse(scores: DataFrame, group: str, k: int = 10) -> DataFrame:
     A page without a value stands for itself.
     """
     alone = F.expr(f"if({group} IS NULL, id, NULL)")
-    best = F.min(F.struct((-millionths("score")).alias("deficit"), "id", "score"))
-    groups = scores.groupBy("query_id", group, alone).agg(best.alias("best"), F.expr("count(*) - 1 AS n_hidden"))
+    groups = scores.groupBy("query_id", group, alone).agg(best_row().alias("best"), F.expr("count(*) - 1 AS n_hidden"))
     return ranking.best_per_query(groups.select("query_id", "best.id", "best.score", group, "n_hidden"), k)
 
 

@@ -173,9 +173,9 @@ def ranks_of(pairs: DataFrame, index: Index, queries: QuerySet, params: Bm25 = B
     parts = scores.groupBy("query_id").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_REQUEST}) AS n_parts"))
     targets = (
         lookup_join(scores, parts, "query_id", table_bytes=queries.n_bytes)
-        .groupBy("query_id", F.expr("pmod(hash(id), n_parts)"))
+        .groupBy("query_id", F.expr("pmod(hash(id), n_parts) AS part_no"))
         .agg(F.expr("sort_array(collect_list(struct(id, score))) AS part"))
-        .selectExpr("query_id", "part.id AS targets", "part.score AS target_scores")
+        .selectExpr("query_id", "part_no", "part.id AS targets", "part.score AS target_scores")
     )
     impacts, requests = _impacts(index, queries, [params]), _requests(index, queries).join(targets, "query_id")
     ahead = accumulators.ahead_in_each_shard(impacts, requests, index.total_len, queries.n_rows + scores.count())

@@ -46,7 +46,7 @@ class QueryStatistics:
 def page_score(
     spark: SparkSession, words: Sequence[str], statistics: QueryStatistics, mode: str, params: Bm25 = Bm25()
 ) -> Column:
-    """The score for the query ``words`` of a row of ``count_words``."""
+    """The score for the query ``words`` of a row of ``count_words``, which may count other words too."""
     qtf = Counter(words)
     if not qtf:
         return F.lit(0.0)
@@ -55,10 +55,11 @@ def page_score(
     weighted = literal_rows.withColumns(query_term_columns(mode, statistics.n_docs)).collect()
     weights = F.create_map(*(F.lit(x) for term, row in zip(qtf, weighted, strict=True) for x in (term, row.weight)))
     norm = params.length_norm(F.col("dl"), statistics.total_len / max(statistics.n_docs, 1))
-    gain = F.aggregate(
-        "counts", F.lit(0.0), lambda total, entry: total + weights[entry["term"]] * params.saturate(entry["tf"], norm)
-    )
-    return F.coalesce(gain, F.lit(0.0)) + sum(row.base for row in weighted)
+
+    def add_gain(total: Column, entry: Column) -> Column:
+        return total + F.coalesce(weights[entry["term"]], F.lit(0.0)) * params.saturate(entry["tf"], norm)
+
+    return F.aggregate(F.coalesce("counts", F.array()), F.lit(0.0), add_gain) + sum(row.base for row in weighted)
 
 
 def score_tokens(

@@ -70,3 +70,16 @@ def suggestions(words: DataFrame, term_stats: DataFrame) -> DataFrame:
     best = pairs.where(f"distance BETWEEN 1 AND {_ALLOWED_EDITS}").groupBy("term")
     best = best.agg(F.expr("min(struct(distance, -df AS rarity, suggestion, df)) AS best"))
     return unknown.join(best, "term", "left").select(*words.columns, "best.suggestion", "best.distance", "best.df")
+
+
+def corrected_queries(queries: DataFrame, term_stats: DataFrame) -> DataFrame:
+    """Add to distinct normal forms ``query`` their ``corrected`` form and its number of edits ``n_edits``.
+
+    Each unknown term is replaced by its suggestion, if it has one. Unchanged queries are left out.
+    """
+    terms = checkpoint(queries.selectExpr("*", "posexplode(split(query, ' ')) AS (position, term)"))
+    fixes = checkpoint(suggestions(terms.select("term").distinct(), term_stats).where("suggestion IS NOT NULL"))
+    in_order = "sort_array(collect_list(struct(position, coalesce(suggestion, term) AS word))).word"
+    fixed = lookup_join(terms, fixes, "term", "left").groupBy(*queries.columns)
+    fixed = fixed.agg(F.expr(f"array_join({in_order}, ' ') AS corrected"), F.sum("distance").alias("n_edits"))
+    return fixed.where("n_edits > 0")

@@ -38,6 +38,16 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.resolve_redirects(read_table(spark, data_dir, "articles"))
 
 
+def redirect_aware_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search so that a matching redirect counts for the article it leads to, and is never a hit itself."""
+    redirects, search = concurrently(
+        spark,
+        lambda: resolve_redirects(spark, data_dir),
+        lambda: prepare_search(read_articles(spark, data_dir), read_queries(spark, data_dir)),
+    )
+    return links.redirected_hits(ranking.match_scores(*search), redirects)
+
+
 def category_tree_search(spark: SparkSession, data_dir: str, category: str = ROOT_CATEGORY) -> DataFrame:
     """Search within one category and all below it; ``depth`` is how far below a hit is tagged."""
     scope, (index, queries) = concurrently(

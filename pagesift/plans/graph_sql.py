@@ -51,6 +51,12 @@ RESOLVE_REDIRECTS = rf"""WITH RECURSIVE
         CASE WHEN status = 'ok' THEN target END AS final_id, CASE WHEN status = 'ok' THEN len(path)::INT END AS hops
     FROM {top("walks", 1, "id", "len(path) DESC")}"""
 
+REDIRECT_AWARE_SEARCH = f"""WITH
+    led AS (SELECT query_id, id, score, coalesce(final_id, id) AS page
+        FROM {STANDARD_SCORES} LEFT JOIN ({RESOLVE_REDIRECTS}) USING (id) WHERE coalesce(status, 'ok') = 'ok'),
+    credited AS (SELECT query_id, page AS id, score, id AS matched_id FROM {top("led", 1, "query_id, page")})
+    SELECT query_id, rank, id, score, matched_id FROM {top("credited")}"""
+
 CATEGORY_TREE_SEARCH = f"""WITH RECURSIVE
     tags AS MATERIALIZED {CATEGORY_TAGS},
     below(category, depth) AS (SELECT '{ROOT_CATEGORY}', 0

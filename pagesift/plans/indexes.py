@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagesift.functions import clock
 from pagesift.functions.analysis import STANDARD
 from pagesift.functions.bm25 import Bm25
-from pagesift.indexing import live_corpus, stored_index
+from pagesift.indexing import live_corpus, stored_index, verification
 from pagesift.indexing.live_corpus import LiveCorpus
 from pagesift.operators import corpus, edits, exports, positions
 from pagesift.operators.index import index_pages
@@ -37,6 +37,14 @@ def search_stored_index(
     return write_table(hits.select("rank", "id", "score", "title"), f"{root}/hits")
 
 
+def verify_index(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
+    """Count the inconsistencies in the index at ``index_root``, or else in a new index of the articles."""
+    if index_root:
+        return verification.verify(stored_index.load_index(spark, index_root))
+    articles = read_articles(spark, data_dir, "title")
+    return verification.verify(stored_index.build_index(articles, scratch_folder(spark, "index")))
+
+
 def positional_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store where each term occurs in each article. Each file covers some articles and is sorted by term."""
     postings = positions.positional_postings(corpus.analyze(read_articles(spark, data_dir), STANDARD))

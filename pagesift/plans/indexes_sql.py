@@ -10,6 +10,10 @@ SEARCH_STORED_INDEX = f"""SELECT rank, id, score, title
     FROM {top(sql.scores(ARTICLE_TERMS, sql.one_query(INDEX_QUERY, terms()), k1=1.2, b=0.5), 100)}
     JOIN articles USING (id)"""
 
+VERIFY_INDEX = f"""SELECT 'pages' AS subject, count(*) AS n_checked, 0::BIGINT AS n_faulty FROM articles
+    UNION ALL SELECT 'terms', count(*), 0 FROM {sql.term_stats(ARTICLE_TERMS)}
+    UNION ALL SELECT 'corpus', 1, 0"""
+
 POSITIONAL_INDEX = f"""SELECT term, id, count(*) AS tf, list(place::INT ORDER BY place) AS positions
     FROM (SELECT id, unnest(words) AS term, unnest(range(len(words))) AS place FROM {ARTICLE_TERMS}) GROUP BY ALL"""
 

@@ -10,17 +10,12 @@ from pagesift.operators import evaluation, ranking
 from pagesift.operators.index import Index, prepare_both_modes
 from pagesift.operators.joins import union_all
 from pagesift.operators.queries import QuerySet
+from pagesift.plans.labels import read_judged_pairs
 from pagesift.sources.tables import read_articles, read_queries, read_table
 
 GRID = tuple(Bm25(k1, b) for k1 in (1.2, 1.5, 2.0) for b in (0.25, 0.5, 0.75, 1.0))
 
 
-def read_judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best grade of each judged pair of saved query and article."""
-    tables = (read_table(spark, data_dir, name) for name in ("judgments", "saved_queries", "articles"))
-    return evaluation.judged_pairs(*tables)
-
-
 def _searches(spark: SparkSession, data_dir: str) -> dict[str, tuple[Index, QuerySet]]:
     return prepare_both_modes(read_articles(spark, data_dir), read_queries(spark, data_dir))
 

@@ -43,6 +43,14 @@ SPELLING_SUGGESTIONS = f"""WITH
     SELECT term, n_searches, suggestion, distance, df
     FROM typos LEFT JOIN {top("candidates", 1, "term", "distance, df DESC, suggestion")} USING (term)"""
 
+DID_YOU_MEAN = f"""WITH
+    fixes AS (SELECT term, suggestion, distance FROM ({SPELLING_SUGGESTIONS})),
+    typed AS (SELECT query, count(*) AS n_searches, unnest(words) AS term, unnest(range(len(words))) AS place
+        FROM {SEARCHES} GROUP BY query, words)
+    SELECT query, n_searches, string_agg(coalesce(suggestion, term), ' ' ORDER BY place) AS corrected,
+        sum(distance)::BIGINT AS n_edits
+    FROM typed LEFT JOIN fixes USING (term) GROUP BY ALL HAVING n_edits > 0"""
+
 QUERY_COMPLETIONS = f"""WITH
     offered AS (SELECT query, count(DISTINCT user_id) AS n_users FROM {SEARCHES} JOIN {_COVERAGE} USING (query)
         WHERE n_known = n_terms GROUP BY query HAVING n_users >= 2),

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from pagesift import CorpusStore, cli, search
+from pagesift.plans import catalog
 from pagesift.sources.dump_folders import read_dump_folder
 from pagesift.sources.tables import read_articles
 from tests.comparison import assert_rows
@@ -99,3 +100,17 @@ def test_command_line_defaults():
 def test_command_line_prints_the_hits(spark, root, capsys):
     cli.main([f"-f={root}", "-p=true", "-i=2", "-c=3", "-q=-stone bridge"])
     assert capsys.readouterr().out == "1\t8\t0.000000\n"
+
+
+def test_any_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
+    catalog.main(["scored_hits", odd_dir, "--query=salt marsh", f"--result={tmp_path}"])
+    assert spark.read.parquet(str(tmp_path)).where("rank = 1").first().content.startswith("salt marsh")
+    with pytest.raises(SystemExit):
+        catalog.main(["link_rank", odd_dir, "--query=salt"])
+
+
+def test_help_describes_every_job(capsys):
+    with pytest.raises(SystemExit):
+        catalog.main(["--help"])
+    text = capsys.readouterr().out
+    assert all(name in text and job.__doc__ in text for name, job in catalog.JOBS.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagesift import InvalidCorpusError, LiveCorpus, QuerySet, build_index, index_pages, load_index, search, top_hits
 from pagesift.functions import clock
-from pagesift.indexing import segments
+from pagesift.indexing import segments, verification
 from pagesift.indexing.resumable import ResumableBuild
 from pagesift.plans import ingestion_sql
 from pagesift.plans.indexes import posting_blocks
@@ -68,6 +68,14 @@ def test_unfinished_index_cannot_be_loaded(spark, tmp_path):
         load_index(spark, str(tmp_path))
 
 
+def test_verification_finds_tables_from_different_builds(spark, tmp_path):
+    build_index(pages(spark, (1, "T", "mill weir"), (2, "T", "weir"), (3, "T", None)), f"{tmp_path}/new")
+    old = build_index(pages(spark, (1, "T", "mill weir"), (4, "T", "lock")), f"{tmp_path}/old")
+    old.postings.write.parquet(f"{tmp_path}/new/postings", "overwrite")
+    report = verification.verify(load_index(spark, f"{tmp_path}/new"))
+    assert_rows(report, [("pages", 4, 2), ("terms", 3, 2), ("corpus", 1, 0)])
+
+
 def test_posting_blocks_are_stored_in_order(cramped_spark, odd_dir, tmp_path):
     posting_blocks(cramped_spark, odd_dir, str(tmp_path))
     files = sorted(tmp_path.glob("part-*"))

@@ -2,18 +2,18 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from pagesift.plans import catalog
 from tests.comparison import assert_matches_sql
 
-AREAS = ("ingestion", "single_query", "statistics", "indexes", "search", "quality", "usage", "graph", "streams")
-
 JOBS = {
-    name: (job, getattr(import_module(f"pagesift.plans.{area}_sql"), name.upper()))
-    for area in AREAS
-    for name, job in vars(import_module(f"pagesift.plans.{area}")).items()
-    if callable(job) and hasattr(import_module(f"pagesift.plans.{area}_sql"), name.upper())
+    name: (job, statement)
+    for name, job in catalog.JOBS.items()
+    if find_spec(f"{job.__module__}_sql")
+    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
 SETUPS = {
