@@ -6,43 +6,42 @@ from pyspark.sql import functions as F
 from pagesift.operators import corpus
 from pagesift.sources import dumps
 from pagesift.sources.tables import write_table
-from pagesift.workspace import cached, checkpoint, concurrently
+from pagesift.workspace import checkpoint, concurrently
 
 
 def store_pages(records: DataFrame, root: str, *keep: str) -> DataFrame:
-    """Replace ``<root>/documents`` and ``<root>/quarantine``, and return the stored documents."""
-    with cached(records) as records:
-        documents, _ = concurrently(
-            records.sparkSession,
-            lambda: write_table(dumps.usable_pages(records, *keep), f"{root}/documents"),
-            lambda: write_table(dumps.quarantine(records), f"{root}/quarantine"),
-        )
-    return documents
+    """Replace the store ``<root>/pages``, and return its documents.
+
+    One pass writes both of its folders, ``part=documents`` and ``part=quarantine``. Every row names
+    the ``file_path`` and ``entry`` that it came from.
+    """
+    routed = records.where(f"NOT problem <=> '{dumps.NO_PAGES}'")
+    routed = routed.withColumn("part", F.expr("if(problem IS NULL, 'documents', 'quarantine')"))
+    stored = write_table(routed, f"{root}/pages", "part")
+    return stored.where("part = 'documents'").select(*keep, "id", "title", "content")
 
 
 def store_newest_pages(records: DataFrame, root: str) -> DataFrame:
-    """Like ``store_pages``, with only the newest version of each id. Ids are checked before publishing."""
-    with cached(records) as records:
-        newest, _ = concurrently(
-            records.sparkSession,
-            lambda: checkpoint(dumps.newest_versions(records)),
-            lambda: write_table(dumps.quarantine(records), f"{root}/quarantine"),
-        )
+    """Keep all versions as ``store_pages`` does, and publish the newest of each id as ``<root>/documents``.
+
+    The ids are checked before an earlier store is replaced.
+    """
+    newest = checkpoint(dumps.newest_versions(store_pages(records, root, "arrived_at", "file_path")))
     corpus.check_ids(newest)
     return write_table(newest.select("id", "title", "content", "file_path", "n_versions"), f"{root}/documents")
 
 
 def audit(records: DataFrame, root: str) -> DataFrame:
     """Count each folder's defects, and list them in ``<root>/bad_files`` and ``<root>/repeated_ids``."""
-    with cached(records) as records:
-        bad_files = records.where(f"problem = '{dumps.UNREADABLE_FILE}'").select("folder", "file_path")
-        counts, repeated, _ = concurrently(
-            records.sparkSession,
-            lambda: checkpoint(dumps.file_counts(records, "folder")),
-            lambda: write_table(dumps.repeated_ids(records, "folder"), f"{root}/repeated_ids"),
-            lambda: write_table(bad_files, f"{root}/bad_files"),
-        )
+    # A digest tells versions apart as well as their text does, and is far smaller.
+    records = checkpoint(records.withColumn("content", F.sha2("content", 256)))
+    bad_files = records.where(f"problem = '{dumps.UNREADABLE_FILE}'").select("folder", "file_path")
+    repeated, _ = concurrently(
+        records.sparkSession,
+        lambda: write_table(dumps.repeated_ids(records, "folder"), f"{root}/repeated_ids"),
+        lambda: write_table(bad_files, f"{root}/bad_files"),
+    )
     repeats = repeated.groupBy("folder").agg(
         F.count("*").alias("n_repeated_ids"), F.count_if("conflicting").alias("n_conflicting_ids")
     )
-    return counts.join(repeats, "folder", "left").fillna(0)
+    return dumps.file_counts(records, "folder").join(repeats, "folder", "left").fillna(0)

@@ -27,7 +27,7 @@ STATISTICS = "term_stats"
 # that an older edit that arrives late cannot bring it back.
 _SCHEMAS = {
     "tokens": "id bigint, edited_at timestamp_ntz, rev_id bigint, words_clean array<string>",
-    DOCUMENTS: "id bigint, title string, content string",
+    DOCUMENTS: "id bigint, title string, content string, rev_id bigint, dl int",
     POSTINGS: "term string, id bigint, tf bigint, dl int",
     STATISTICS: "term string, df bigint, cf bigint",
     "corpus_stats": "n_docs bigint, total_len bigint",
@@ -106,7 +106,7 @@ class LiveCorpus:
         return self._current("tokens").where("words_clean IS NOT NULL")
 
     def documents(self) -> DataFrame:
-        """``id, title, content`` of the pages that exist."""
+        """``id, title, content`` of the pages that exist, with their last edit ``rev_id`` and token count ``dl``."""
         return self._current(DOCUMENTS)
 
     def term_stats(self) -> DataFrame:
@@ -155,7 +155,7 @@ def _batch_tables(changes: DataFrame, parts: Collection[str]) -> dict[str, DataF
     existing = changes.where("words_clean IS NOT NULL")
     tables = {"tokens": changes.select("batch", "id", "edited_at", "rev_id", "words_clean")}
     if DOCUMENTS in parts:
-        tables[DOCUMENTS] = existing.select("batch", "id", "title", "content")
+        tables[DOCUMENTS] = existing.selectExpr("batch", "id", "title", "content", "rev_id", "size(words_clean) AS dl")
     if POSTINGS in parts:
         terms = existing.withColumn("words_clean", analysis.terms_of("words_clean"))
         tables[POSTINGS] = corpus.postings(terms, "batch").sortWithinPartitions("term")

@@ -24,7 +24,8 @@ def write_segments(records: DataFrame, root: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("segment_day").parquet(f"{root}/{name}")
 
-    newest = dumps.newest_versions(records.withColumn("segment_day", clock.day("arrived_at")), "segment_day")
+    versions = dumps.usable_pages(records, "arrived_at", "file_path")
+    newest = dumps.newest_versions(versions.withColumn("segment_day", clock.day("arrived_at")), "segment_day")
     newest = newest.select("id", "title", "content", "segment_day").hint("rebalance", "segment_day")
     pages = checkpoint(corpus.analyze(newest, analysis.STANDARD))
     concurrently(

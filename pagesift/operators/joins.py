@@ -76,6 +76,13 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted`` if that takes no shuffle, and else keep all of them."""
+    if can_broadcast(wanted, size_in_bytes(wanted)):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which hot keys are cut into parts.
 

@@ -4,6 +4,8 @@ Pages have ``id``, ``title`` and ``content``. Every iteration ends in a reliable
 executor costs one step at most.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pagesift.operators.joins import lookup_join, row_bytes, size_in_bytes, unio
 from pagesift.operators.ordering import best_row
 from pagesift.operators.queries import QuerySet
 from pagesift.sources.tables import write_table
-from pagesift.workspace import checkpoint, scratch_folder, session_with
+from pagesift.workspace import checkpoint, concurrently, scratch_folder, session_with
 
 _LINKS_PER_PAGE = 10
 
@@ -23,14 +25,16 @@ _LINKS_PER_PAGE = 10
 def _resolve_titles(rows: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``target``, the least id of the pages with each row's ``title``."""
     owners = pages.where("title IS NOT NULL").groupBy("title").agg(F.min("id").alias("target"))
-    return lookup_join(rows, checkpoint(owners), "title", how)
+    # The search for hot titles reads both sides again, and must not go back to the pages' text.
+    rows, owners = concurrently(pages.sparkSession, partial(checkpoint, rows), partial(checkpoint, owners))
+    return lookup_join(rows, owners, "title", how)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """``source, target, label`` for every link that leads to another page, repeats included."""
     links = corpus.unnest(pages, markup.links("content"), "inside", F.col("id").alias("source"))
     links = links.withColumns({"title": markup.link_target("inside"), "label": markup.link_label("inside")})
-    return _resolve_titles(links, pages).where("source != target").select("source", "target", "label")
+    return _resolve_titles(links.drop("inside"), pages).where("source != target").select("source", "target", "label")
 
 
 def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -159,16 +163,11 @@ def redirected_hits(scores: DataFrame, redirects: DataFrame, k: int = 10) -> Dat
     return ranking.best_per_query(credited, k)
 
 
-def category_tags(pages: DataFrame, *keep: str) -> DataFrame:
-    """``id, category`` for each page and distinct category that it is tagged with."""
-    return corpus.unnest(pages, markup.categories("content"), "category", "id", *keep)
-
-
 def pages_under(pages: DataFrame, root: str) -> DataFrame:
     """``id, depth`` for the pages in category ``root`` or any below it, at their least depth."""
     prefix = markup.CATEGORY_PREFIX
     named = pages.withColumn("child", F.expr(f"if(title LIKE '{prefix}%', substr(title, {len(prefix) + 1}), NULL)"))
-    tags = checkpoint(category_tags(named, "child"))
+    tags = checkpoint(corpus.unnest(named, markup.categories("content"), "category", "id", "child"))
     edges = checkpoint(tags.where("child IS NOT NULL").select("category", "child").distinct())
 
     # Breadth first, so that each category is reached once and cycles end by themselves.

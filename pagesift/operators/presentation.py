@@ -42,10 +42,10 @@ def snippets(hits: DataFrame, pages: DataFrame, queries: QuerySet, width: int =
     return chosen.selectExpr("query_id", "id", "start_word", f"{excerpt} AS snippet")
 
 
-def facet_counts(matching: DataFrame, tags: DataFrame, k: int = 5) -> DataFrame:
-    """Each query's ``k`` largest categories among all its ``matching`` pages, from ``id, category`` tags."""
-    counts = lookup_join(matching, checkpoint(tags), "id").groupBy("query_id", "category")
-    counts = counts.agg(F.count("*").alias("n_articles"))
+def facet_counts(matching: DataFrame, k: int = 5) -> DataFrame:
+    """Each query's ``k`` largest categories among all its ``matching`` pages, which list their ``categories``."""
+    tagged = matching.select("query_id", F.explode("categories").alias("category"))
+    counts = tagged.groupBy("query_id", "category").agg(F.count("*").alias("n_articles"))
     largest = top_per_group(counts, ["query_id"], k, [F.desc("n_articles"), "category"])
     return largest.select("query_id", "rank", "category", "n_articles")
 

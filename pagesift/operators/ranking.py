@@ -75,11 +75,11 @@ def match_scores(index: Index, queries: QuerySet, params: Bm25 = Bm25(), keep: S
     return matches(index, queries).groupBy("query_id", "id", *keep).agg(total_score(index, params).alias("score"))
 
 
-def matching_pages(index: Index, queries: QuerySet) -> DataFrame:
-    """``query_id, id`` for each page that holds a term of a query."""
-    postings = index.for_queries(queries).postings.select("term", "id")
+def matching_pages(index: Index, queries: QuerySet, keep: Sequence[str] = ()) -> DataFrame:
+    """``query_id, id`` for each page that holds a term of a query, with its ``keep`` columns."""
+    postings = index.for_queries(queries).postings.select("term", "id", *keep)
     pairs = match_terms(postings, queries.terms.select("query_id", "term"), queries.n_bytes, index.n_docs)
-    return pairs.select("query_id", "id").distinct()
+    return pairs.select("query_id", "id", *keep).distinct()
 
 
 def best_per_query(scores: DataFrame, k: int = 10) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that store an index of the articles, search it, and keep it current through edits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagesift.functions import clock
 from pagesift.functions.analysis import STANDARD
@@ -66,7 +65,7 @@ def apply_page_edits(spark: SparkSession, data_dir: str, output: str | None = No
     articles = read_table(spark, data_dir, "articles")
     live = LiveCorpus.open_or_create(articles, output or scratch_folder(spark, "live"), [live_corpus.DOCUMENTS])
     live.apply(read_table(spark, data_dir, "page_edits"))
-    return live.documents().join(live.tokens().select("id", "rev_id", F.size("words_clean").alias("dl")), "id")
+    return live.documents()
 
 
 def refresh_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

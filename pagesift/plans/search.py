@@ -13,7 +13,6 @@ from pagesift.operators.explain import explain_scores
 from pagesift.operators.fields import fielded_hits
 from pagesift.operators.index import index_pages, prepare_search
 from pagesift.operators.joins import union_all
-from pagesift.operators.links import category_tags
 from pagesift.operators.queries import QuerySet
 from pagesift.sources.tables import read_articles, read_documents, read_queries, read_spread, read_table, write_table
 
@@ -117,9 +116,9 @@ def feedback_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five categories with the most matching articles for each saved query."""
-    articles = read_articles(spark, data_dir)
-    matching = ranking.matching_pages(*prepare_search(articles, read_queries(spark, data_dir)))
-    return presentation.facet_counts(matching, category_tags(articles))
+    articles = read_articles(spark, data_dir).withColumn("categories", markup.categories("content"))
+    index, queries = prepare_search(articles, read_queries(spark, data_dir))
+    return presentation.facet_counts(ranking.matching_pages(index, queries, keep=["categories"]))
 
 
 def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _follow_edits(spark: SparkSession, data_dir: str, output: str | None, part:
 def stream_page_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep documents and tokens current from the stream of edits, and list the state of each edited page."""
     live = _follow_edits(spark, data_dir, output, live_corpus.DOCUMENTS)
-    edited = live.versions().where("rev_id IS NOT NULL").join(live.documents(), "id", "left")
+    edited = live.versions().where("rev_id IS NOT NULL").join(live.documents(), ["id", "rev_id"], "left")
     return edited.selectExpr("id AS page_id", "rev_id", "deleted", "title", "words_clean")
 
 

@@ -109,25 +109,19 @@ def file_counts(records: DataFrame, *by: str) -> DataFrame:
 
 
 def repeated_ids(records: DataFrame, *by: str) -> DataFrame:
-    """Each ``id`` on more than one page, its ``n_pages``, and whether they are ``conflicting``.
-
-    Versions are compared by SHA-256 digest, which keeps their text out of the shuffle.
-    """
-    digests = usable_pages(records, *by).withColumn("digest", F.expr("sha2(to_json(struct(title, content)), 256)"))
-    ids = digests.groupBy(*by, "id").agg(
-        F.expr("count(*) AS n_pages"), F.expr("min(digest) != max(digest) AS conflicting")
-    )
+    """Each ``id`` on more than one page, its ``n_pages``, and whether they are ``conflicting``."""
+    conflicting = F.expr("min(struct(title, content)) != max(struct(title, content)) AS conflicting")
+    ids = usable_pages(records, *by).groupBy(*by, "id").agg(F.count("*").alias("n_pages"), conflicting)
     return ids.where("n_pages > 1")
 
 
-def newest_versions(records: DataFrame, *by: str) -> DataFrame:
+def newest_versions(pages: DataFrame, *by: str) -> DataFrame:
     """One page per id: ``id, arrived_at, file_path, content, title`` and its number of ``n_versions``.
 
     The greatest values of those columns win, in that order, so the result doesn't depend on the
     order in which files were read.
     """
-    versions = usable_pages(records, "arrived_at", "file_path", *by).groupBy(*by, "id")
-    newest = versions.agg(
+    newest = pages.groupBy(*by, "id").agg(
         F.expr("max(struct(arrived_at, file_path, content, title)) AS newest"), F.expr("count(*) AS n_versions")
     )
     return newest.select(*by, "id", "newest.*", "n_versions")

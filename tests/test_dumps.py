@@ -107,7 +107,7 @@ def test_ingest_accounts_for_all_that_the_audit_finds(spark, odd_dir, small_dir,
     ingestion.ingest_json_dumps(spark, small_dir, str(tmp_path))
     stored = ingestion.ingest_json_dumps(spark, odd_dir, str(tmp_path))
     audit = ingestion.validate_dumps(spark, odd_dir, str(tmp_path)).toPandas().sum()
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    quarantine = spark.read.parquet(f"{tmp_path}/pages/part=quarantine")
 
     assert stored.count() == audit.n_pages - audit.n_null_ids
     expected = [(dumps.MISSING_ID, audit.n_null_ids), (dumps.UNREADABLE_FILE, audit.n_bad_files)]

@@ -9,6 +9,7 @@ from pagesift import InvalidCorpusError, LiveCorpus, QuerySet, build_index, inde
 from pagesift.functions import clock
 from pagesift.indexing import segments, verification
 from pagesift.indexing.resumable import ResumableBuild
+from pagesift.operators.corpus import analyze
 from pagesift.plans import ingestion_sql
 from pagesift.plans.indexes import posting_blocks
 from pagesift.plans.sql_fragments import edited_pages
@@ -94,7 +95,8 @@ def test_live_corpus_equals_a_fresh_index(spark, odd_dir, tmp_path):
     fresh, queries = index_pages(final.drop("title")), QuerySet.analyze(read_queries(spark, odd_dir), "standard")
     assert_rows(top_hits(live.index(), queries), top_hits(fresh, queries))
     for state in (live, live.compact(f"{tmp_path}/compact")):
-        assert_rows(state.documents(), final)
+        assert_rows(state.documents().select(final.columns), final)
+        assert_rows(state.tokens().select("id", "words_clean"), analyze(final).select("id", "words_clean"))
         assert_same_index(state.index(), fresh)
 
 
@@ -136,7 +138,8 @@ def test_segments_can_be_written_in_any_order(spark, odd_dir, tmp_path):
     for days in ("arrived_at >= '2025-03-04'", "arrived_at < '2025-03-05'"):
         segments.write_segments(records.where(days), f"{tmp_path}/segments")
     merged = segments.merge_segments(spark, f"{tmp_path}/segments", f"{tmp_path}/index")
-    assert_same_index(merged, index_pages(dumps.newest_versions(records).select("id", "content")))
+    newest = dumps.newest_versions(dumps.usable_pages(records, "arrived_at", "file_path"))
+    assert_same_index(merged, index_pages(newest.select("id", "content")))
 
 
 @pytest.mark.parametrize("n_finished", [0, 3])

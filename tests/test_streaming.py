@@ -48,7 +48,7 @@ def test_edit_follower(spark, odd_dir, tmp_path, deliver_badly):
     LiveCorpus.open_or_create(read_table(spark, odd_dir, "articles"), str(tmp_path))
     job = deliver_badly("page_edits", lambda: EditFollower(spark, str(tmp_path)))
     assert_rows(job.corpus.vocabulary(), sql_rows(odd_dir, streams_sql.STREAM_TERM_STATS))
-    edited = job.corpus.versions().where("rev_id IS NOT NULL").join(job.corpus.documents(), "id", "left")
+    edited = job.corpus.versions().where("rev_id IS NOT NULL").join(job.corpus.documents(), ["id", "rev_id"], "left")
     expected = sql_rows(odd_dir, streams_sql.STREAM_PAGE_UPSERTS)
     assert_rows(edited.select("id", "rev_id", "deleted", "title", "words_clean"), expected)
 
