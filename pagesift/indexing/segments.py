@@ -21,7 +21,7 @@ def write_segments(records: DataFrame, root: str) -> None:
     """
 
     def write(name: str, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy("segment_day").parquet(f"{root}/{name}")
 
     versions = dumps.usable_pages(records, "arrived_at", "file_path")

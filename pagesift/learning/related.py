@@ -27,7 +27,7 @@ def related_pages(index: Index, k: int = 5, width: int = 16, min_quality: float
     """
     # A term of a single page adds to that page's length but to no dot product.
     shared = "filter(arrays_zip(keys, weights, dfs), entry -> entry.dfs > 1) AS entries"
-    vectors = page_vectors(index.with_idf(index.postings)).selectExpr("id", shared)
+    vectors = page_vectors(index.weighted_postings()).selectExpr("id", shared)
     vectors = checkpoint(vectors.select("id", "entries.keys", "entries.weights")).where("size(keys) > 0")
 
     related, truth = concurrently(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pagesift.learning.kernels import HashedRows, to_lists, to_matrix, unit_rows
 from pagesift.learning.vectors import page_vectors, sum_batches
 from pagesift.operators import corpus
-from pagesift.operators.joins import lookup_join
 from pagesift.sources.tables import write_table
 from pagesift.workspace import checkpoint, concurrently
 
@@ -67,7 +66,7 @@ def split_into_shards(
 
 
 def _vectors(token_table: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    vectors = page_vectors(lookup_join(corpus.postings(token_table), vocabulary, "term"))
+    vectors = page_vectors(corpus.with_term_statistics(corpus.postings(token_table), vocabulary))
     return checkpoint(vectors.select("id", "keys", "weights"))
 
 

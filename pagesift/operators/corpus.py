@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
+from pagesift import settings
 from pagesift.functions import analysis, arrays, bm25
+from pagesift.operators.joins import can_broadcast, row_bytes, salted_join
+from pagesift.workspace import checkpoint
 
 
 class InvalidCorpusError(ValueError):
@@ -66,6 +69,22 @@ def term_statistics(posting_rows: DataFrame) -> DataFrame:
     return posting_rows.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
 
 
+def with_term_statistics(posting_rows: DataFrame, term_stats: DataFrame) -> DataFrame:
+    """Join postings with their terms' rows of ``term_stats``, moving as few postings as possible.
+
+    If the vocabulary is too large to broadcast, its common terms still are: those whose share of the
+    postings is at least their share of the size limit. Only the rare terms' postings are shuffled.
+    """
+    n_bytes, n_postings = term_stats.agg(F.sum(row_bytes(term_stats)), F.sum("df")).first()
+    if can_broadcast(term_stats, n_bytes or 0):
+        return posting_rows.join(F.broadcast(term_stats), "term")
+    bytes_per_posting = settings.broadcast_bytes(term_stats.sparkSession) / n_postings
+    is_common = row_bytes(term_stats) <= F.col("df") * bytes_per_posting
+    common = F.broadcast(checkpoint(term_stats.where(is_common)))
+    rare = salted_join(posting_rows.join(common, "term", "left_anti"), term_stats.where(~is_common), ["term"])
+    return posting_rows.join(common, "term").unionByName(rare)
+
+
 def vocabulary(token_table: DataFrame) -> DataFrame:
     """``term, df, cf, idf`` for every word of the corpus."""
     return term_statistics(postings(token_table)).withColumn("idf", bm25.idf(token_table.count()))

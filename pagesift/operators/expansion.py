@@ -6,6 +6,7 @@ These look at arbitrary terms of a page, so they need an index of the whole voca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.functions import bm25
 from pagesift.operators import ranking
 from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join, rows_with_ids
@@ -16,7 +17,7 @@ from pagesift.workspace import checkpoint
 
 def keywords(index: Index, k: int = 10) -> DataFrame:
     """``id, rank, term, weight`` for the ``k`` terms of each page with the greatest ``tf * idf``."""
-    weighted = index.with_idf(index.postings.select("id", "term", "tf")).selectExpr("id", "term", "tf * idf AS weight")
+    weighted = index.weighted_postings().selectExpr("id", "term", "tf * idf AS weight")
     return top_per_group(weighted, ["id"], k, best_first("weight", ["term"])).select("id", "rank", "term", "weight")
 
 
@@ -38,7 +39,7 @@ def feedback_hits(
     first_hits = checkpoint(ranking.top_hits(index, queries, n_pages).select("query_id", "id"))
     shares = lookup_join(index.postings, first_hits, "id").groupBy("query_id", "term")
     shares = shares.agg(F.expr("sum(tf / dl) AS share")).join(queries.terms, ["query_id", "term"], "left_anti")
-    weighted = index.with_idf(shares).selectExpr("query_id", "term", "idf * share AS weight")
+    weighted = index.with_df(shares).withColumn("weight", bm25.idf(index.n_docs) * F.col("share"))
     added = checkpoint(top_per_group(weighted, ["query_id"], n_terms, best_first("weight", ["term"])))
 
     own = queries.terms.selectExpr("query_id", "term", "double(qtf) AS qtf")

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions import analysis, arrays, bm25
 from pagesift.operators import corpus
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import lookup_join, size_in_bytes
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
@@ -51,15 +52,21 @@ class Index:
     def _term_filter(self, terms: list[str]) -> str:
         return arrays.sql_in("term", terms)
 
+    @cached_property
+    def _frequencies_bytes(self) -> int:
+        if self.vocabulary is None:
+            return size_in_bytes(self.term_stats.select("term", "df"))
+        return sum(len(term.encode()) + 32 for term in self.vocabulary)
+
     def with_df(self, rows: DataFrame) -> DataFrame:
         """Add the ``df`` of each row's ``term``, 0 for a term that no page holds."""
-        frequencies = self.term_stats.select("term", "df")
-        bound = None if self.vocabulary is None else sum(len(term.encode()) + 32 for term in self.vocabulary)
-        return lookup_join(rows, frequencies, "term", "left", bound).withColumn("df", F.expr("coalesce(df, 0)"))
+        found = lookup_join(rows, self.term_stats.select("term", "df"), "term", "left", self._frequencies_bytes)
+        return found.withColumn("df", F.expr("coalesce(df, 0)"))
 
-    def with_idf(self, rows: DataFrame) -> DataFrame:
-        """Add the ``df`` and the smoothed ``idf`` of each row's ``term``."""
-        return self.with_df(rows).withColumn("idf", bm25.idf(self.n_docs))
+    def weighted_postings(self) -> DataFrame:
+        """The postings with their term's ``df`` and smoothed ``idf``."""
+        counted = corpus.with_term_statistics(self.postings, self.term_stats.select("term", "df"))
+        return counted.withColumn("idf", bm25.idf(self.n_docs))
 
     def with_postings(self, postings: DataFrame) -> "Index":
         """Search fewer or annotated postings, under the statistics of the whole corpus."""

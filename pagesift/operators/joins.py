@@ -76,9 +76,9 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrowed(rows: DataFrame, wanted: DataFrame, wanted_bytes: int) -> DataFrame:
     """Drop the rows whose key is not in ``wanted`` if that takes no shuffle, and else keep all of them."""
-    if can_broadcast(wanted, size_in_bytes(wanted)):
+    if can_broadcast(wanted, wanted_bytes):
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
     return rows
 

@@ -17,7 +17,7 @@ from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25, query_term_columns
 from pagesift.operators import accumulators
 from pagesift.operators.index import Index
-from pagesift.operators.joins import can_broadcast, lookup_join, salted_join
+from pagesift.operators.joins import can_broadcast, lookup_join, narrowed, salted_join
 from pagesift.operators.ordering import in_rank_order, top_per_group
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
@@ -135,7 +135,8 @@ def _contenders(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -
 
 def _impacts(index: Index, queries: QuerySet, grid: Sequence[Bm25]) -> DataFrame:
     sats = F.array(*(params.sat(index.avgdl) for params in grid))
-    return index.for_queries(queries).postings.select("term", "id", sats.alias("sats"))
+    impacts = index.for_queries(queries).postings.select("term", "id", sats.alias("sats"))
+    return narrowed(impacts, queries.terms.select("term"), queries.n_bytes) if queries.vocabulary is None else impacts
 
 
 def _requests(index: Index, queries: QuerySet) -> DataFrame:

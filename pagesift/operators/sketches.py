@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.operators import corpus
-from pagesift.operators.joins import lookup_join, narrowed
+from pagesift.operators.joins import lookup_join, narrowed, size_in_bytes
 from pagesift.workspace import checkpoint
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8% and counts small sets almost exactly.
@@ -22,7 +22,7 @@ def estimate_matches(forms: DataFrame, token_table: DataFrame) -> DataFrame:
     """
     terms = checkpoint(forms.selectExpr("query", "explode(array_distinct(split(query, ' '))) AS term"))
     held = corpus.unnest(token_table, "words_clean", "term", "id")
-    searched = narrowed(held, terms.select("term"))
+    searched = narrowed(held, terms.select("term"), size_in_bytes(terms.select("term")))
     sketches = checkpoint(searched.groupBy("term").agg(F.hll_sketch_agg("id", _HLL_BITS).alias("pages")))
     # Grouping a query's terms before they meet their sketches keeps broadcast sketches out of the shuffle.
     by_query = terms.repartition(terms.sparkSession.sparkContext.defaultParallelism, "query")

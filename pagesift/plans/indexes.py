@@ -18,7 +18,7 @@ INDEX_QUERY = "orchard observatory, orchard ferry"
 def build_inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the inverted index, and list its postings with each term's document frequency."""
     index = stored_index.build_index(read_articles(spark, data_dir, "title"), output or scratch_folder(spark, "index"))
-    return index.with_df(index.postings).select("term", "id", "tf", "dl", "df")
+    return index.weighted_postings().select("term", "id", "tf", "dl", "df")
 
 
 def search_stored_index(

@@ -107,7 +107,7 @@ def merge_index_segments(spark: SparkSession, data_dir: str, output: str | None
     segments.write_segments(_json_records(spark, data_dir), f"{root}/segments")
     index = segments.merge_segments(spark, f"{root}/segments", f"{root}/index")
     postings = segments.postings_with_origin(spark, f"{root}/index")
-    return index.with_df(postings).select("term", "id", "tf", "df", "segment_day")
+    return index.with_postings(postings).weighted_postings().select("term", "id", "tf", "df", "segment_day")
 
 
 def resume_index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ class BatchTables:
             # A batch that has no rows this time would otherwise keep those of a failed attempt.
             for folder in {f"batch={batch}" for batch in batches}.intersection(files.names(self.spark, path)):
                 empty_table(self.spark, self.schemas[name]).write.parquet(f"{path}/{folder}", "overwrite")
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "batch")
+            rows.write.option("partitionOverwriteMode", "DYNAMIC").parquet(path, "overwrite", "batch")
 
         concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
 

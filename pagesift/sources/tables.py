@@ -76,7 +76,7 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str | None = None, *folders_by: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier table, or in scratch space, and read them back."""
     path = path or scratch_folder(rows.sparkSession, "table")
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(folders_by) or None)
+    rows.write.option("partitionOverwriteMode", "STATIC").parquet(path, "overwrite", list(folders_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift import QuerySet, analyze, build_index, prepare_search, search, top_hits, workspace
+from pagesift import QuerySet, analyze, build_index, index_pages, prepare_search, search, settings, top_hits, workspace
 from pagesift.operators import corpus, joins
 from pagesift.operators.ordering import rank_in_group
 from pagesift.plans import estimates, statistics
@@ -47,6 +47,14 @@ def test_a_large_table_is_not_broadcast(cramped_spark, plan):
     assert "SortMergeJoin" in plan(joined)
 
 
+def test_only_the_common_terms_of_a_large_vocabulary_are_broadcast(spark, small_dir):
+    session = workspace.session_with(spark, {settings.BROADCAST_BYTES: 20_000})
+    index = index_pages(read_articles(session, small_dir))
+    joined = corpus.with_term_statistics(index.postings, index.term_stats)
+    assert_rows(joined, index.postings.join(index.term_stats, "term"))
+    assert settings.broadcast_bytes(spark) > joins.size_in_bytes(index.term_stats) > 20_000
+
+
 def test_size_counts_strings_inside_arrays_and_structs(spark):
     rows = spark.range(10).selectExpr("array(struct(repeat('é', 500), id), NULL) AS nested", "string(NULL) AS nothing")
     assert 10_000 < joins.size_in_bytes(rows) < 12_000
