@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pagesift import settings
 from pagesift.functions import analysis, arrays
 from pagesift.functions.bm25 import Bm25
-from pagesift.operators import corpus, ranking
+from pagesift.operators import corpus
 from pagesift.operators.index import Index
-from pagesift.operators.queries import QuerySet
-from pagesift.operators.scoring import with_pages
+from pagesift.operators.scoring import search_index, with_pages
 from pagesift.sources import files
 from pagesift.sources.tables import empty_table, write_table
 from pagesift.workspace import concurrently
@@ -48,9 +47,7 @@ class StoredIndex(Index):
 
     def search(self, query: str, k: int = 10, params: Bm25 = Bm25()) -> DataFrame:
         """``rank, id, score, title, content`` for one query, analyzed in the mode of the index."""
-        spark = self.documents.sparkSession
-        queries = QuerySet.analyze(spark.range(1, numPartitions=1).withColumn("content", F.lit(query)), self.mode)
-        return with_pages(ranking.top_hits(self, queries, k, params).drop("query_id"), self.documents)
+        return with_pages(search_index(self, query, k, params), self.documents)
 
 
 def _write_by_term(rows: DataFrame, path: str, n_buckets: int) -> DataFrame:

@@ -22,15 +22,18 @@ from pagesift.operators.joins import stable_hash
 # Tasks receive these functions with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A posting takes a few machine words in NumPy, so a task holds more of them than of Spark rows.
+# Postings and hits take a few machine words in NumPy, so a task holds more of them than of Spark rows.
 _POSTINGS_PER_ROW = 4
+_HITS_PER_ROW = 10
 
 
-def best_of_each_shard(impacts: DataFrame, requests: DataFrame, k: int, n_postings: int, n_terms: int) -> DataFrame:
+def best_of_each_shard(
+    impacts: DataFrame, requests: DataFrame, k: int, n_postings: int, n_terms: int, n_settings: int
+) -> DataFrame:
     """``query_id, setting, id, score`` for each shard's ``k`` best pages per query and setting.
 
-    ``impacts`` has ``term, id`` and a list ``sats`` with one value per setting, at most ``n_postings``
-    in all. ``requests`` has ``query_id, base`` and the lists ``terms, weights``, with ``n_terms`` in all.
+    ``impacts`` has at most ``n_postings`` rows of ``term, id`` and a list ``sats`` of ``n_settings``
+    values. ``requests`` has ``query_id, base`` and the lists ``terms, weights``, with ``n_terms`` in all.
     """
 
     def best(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -44,7 +47,10 @@ def best_of_each_shard(impacts: DataFrame, requests: DataFrame, k: int, n_postin
         query_id, setting = np.repeat(np.array(heads, np.int64).reshape(-1, 2), [len(i) for i in ids], axis=0).T
         return pa.table({"query_id": query_id, "setting": setting, "id": _joined(ids), "score": _joined(scores, float)})
 
-    return _per_cell(impacts, requests, n_postings, n_terms, best, "query_id long, setting long, id long, score double")
+    # A block of requests must have room for its hits as well as its terms.
+    request_rows = max(n_terms, n_terms * n_settings * k // _HITS_PER_ROW)
+    schema = "query_id long, setting long, id long, score double"
+    return _per_cell(impacts, requests, n_postings * n_settings, request_rows, best, schema)
 
 
 def ahead_in_each_shard(impacts: DataFrame, requests: DataFrame, n_postings: int, n_terms: int) -> DataFrame:
@@ -68,13 +74,13 @@ def ahead_in_each_shard(impacts: DataFrame, requests: DataFrame, n_postings: int
 
 
 def _per_cell(
-    impacts: DataFrame, requests: DataFrame, n_postings: int, n_terms: int, work: Callable, schema: str
+    impacts: DataFrame, requests: DataFrame, n_postings: int, request_rows: int, work: Callable, schema: str
 ) -> DataFrame:
     """Apply ``work`` to each shard of pages together with each block of requests."""
     spark = impacts.sparkSession
     task_rows = settings.rows_per_task(spark)
     n_shards = max(spark.sparkContext.defaultParallelism, 1 + n_postings // (_POSTINGS_PER_ROW * task_rows))
-    n_blocks = 1 + n_terms // task_rows
+    n_blocks = 1 + request_rows // task_rows
     n_tasks = settings.task_count(spark, n_shards * n_blocks * task_rows)
 
     def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:

@@ -40,7 +40,10 @@ class Index:
 
     def for_queries(self, queries: QuerySet) -> "Index":
         """The part of the index that ``queries`` need."""
-        wanted = queries.vocabulary
+        return self.for_terms(queries.vocabulary)
+
+    def for_terms(self, wanted: frozenset[str] | None) -> "Index":
+        """The index filtered to some terms, in the scan if it is stored. None asks for all terms."""
         if wanted == self.vocabulary:
             return self
         if self.vocabulary is not None and (wanted is None or not wanted <= self.vocabulary):

@@ -127,7 +127,7 @@ def _contenders(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -
         if n_matches > affordable:
             n_postings = index.total_len if queries.vocabulary is None else min(n_matches, index.total_len)
             impacts = _impacts(index, queries, grid)
-            return accumulators.best_of_each_shard(impacts, requests, k, n_postings * len(grid), queries.n_rows)
+            return accumulators.best_of_each_shard(impacts, requests, k, n_postings, queries.n_rows, len(grid))
     scores = F.array(*(total_score(index, params) for params in grid))
     scored = matches(index, queries).groupBy("query_id", "id").agg(scores.alias("scores"))
     return scored.selectExpr("query_id", "id", "posexplode_outer(scores) AS (setting, score)")
@@ -168,7 +168,10 @@ def ranks_of(pairs: DataFrame, index: Index, queries: QuerySet, params: Bm25 = B
     query's matches are ever gathered or sorted together.
     """
     scores = pair_matches(pairs, index, queries).groupBy("query_id", "id")
-    scores = checkpoint(scores.agg(total_score(index, params).alias("score")))
+    # Added up in order of term, as in the shards, a page's score is the same there to the last bit.
+    gains = F.sort_array(F.collect_list(F.struct("term", (F.col("weight") * params.sat(index.avgdl)).alias("gain"))))
+    total = F.aggregate(gains["gain"], F.lit(0.0), lambda so_far, gain: so_far + gain) + F.max("base")
+    scores = checkpoint(scores.agg(total.alias("score")))
 
     # A query with very many pairs is asked several times, for a part of them each.
     parts = scores.groupBy("query_id").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_REQUEST}) AS n_parts"))

@@ -16,7 +16,7 @@ from pagesift.functions import arrays
 from pagesift.functions.analysis import COMPAT, STANDARD
 from pagesift.functions.bm25 import Bm25, query_term_columns
 from pagesift.operators import corpus
-from pagesift.operators.index import count_words, without_empty_tokens
+from pagesift.operators.index import Index, count_words, without_empty_tokens
 from pagesift.operators.joins import rows_with_ids
 from pagesift.operators.ordering import top_k
 from pagesift.operators.queries import analyze_query
@@ -42,24 +42,30 @@ class QueryStatistics:
     def __add__(self, other: "QueryStatistics") -> "QueryStatistics":
         return QueryStatistics(self.n_docs + other.n_docs, self.total_len + other.total_len, self.df + other.df)
 
+    def weigh(self, spark: SparkSession, words: Sequence[str], mode: str) -> tuple[Column, float]:
+        """A literal map from each of a query's ``words`` to its weight, and the query's base score."""
+        qtf = Counter(words)
+        if not qtf:
+            return F.create_map().cast("map<string, double>"), 0.0
+        # Catalyst evaluates the formulas on literal rows while planning, so this starts no job.
+        values = ", ".join(f"({count}L, {self.df[term]}L, {len(words)}L)" for term, count in qtf.items())
+        terms = spark.sql(f"VALUES {values} AS query (qtf, df, m)")
+        rows = terms.withColumns(query_term_columns(mode, self.n_docs)).collect()
+        weights = F.map_from_arrays(F.lit(list(qtf)), F.lit([row.weight for row in rows]))
+        return weights, sum(row.base for row in rows)
+
 
 def page_score(
     spark: SparkSession, words: Sequence[str], statistics: QueryStatistics, mode: str, params: Bm25 = Bm25()
 ) -> Column:
     """The score for the query ``words`` of a row of ``count_words``, which may count other words too."""
-    qtf = Counter(words)
-    if not qtf:
-        return F.lit(0.0)
-    rows = ", ".join(f"({count}L, {statistics.df[term]}L, {len(words)}L)" for term, count in qtf.items())
-    literal_rows = spark.sql(f"VALUES {rows} AS query (qtf, df, m)")
-    weighted = literal_rows.withColumns(query_term_columns(mode, statistics.n_docs)).collect()
-    weights = F.create_map(*(F.lit(x) for term, row in zip(qtf, weighted, strict=True) for x in (term, row.weight)))
+    weights, base = statistics.weigh(spark, words, mode)
     norm = params.length_norm(F.col("dl"), statistics.total_len / max(statistics.n_docs, 1))
 
     def add_gain(total: Column, entry: Column) -> Column:
         return total + F.coalesce(weights[entry["term"]], F.lit(0.0)) * params.saturate(entry["tf"], norm)
 
-    return F.aggregate(F.coalesce("counts", F.array()), F.lit(0.0), add_gain) + sum(row.base for row in weighted)
+    return F.aggregate(F.coalesce("counts", F.array()), F.lit(0.0), add_gain) + base
 
 
 def score_tokens(
@@ -117,6 +123,20 @@ def search(
     return top_k(score(pages, query, mode, params, unique_ids), k).withColumnRenamed("id", id_column)
 
 
+def search_index(index: Index, query: str, k: int = 10, params: Bm25 = Bm25()) -> DataFrame:
+    """``search`` in an index, of which it reads only the postings of the query's words."""
+    spark = index.postings.sparkSession
+    words = analyze_query(spark, query, index.mode)
+    index = index.for_terms(frozenset(words))
+    df = Counter(dict(index.term_stats.select("term", "df").collect()))
+    weights, base = QueryStatistics(index.n_docs, index.total_len, df).weigh(spark, words, index.mode)
+    gains = index.postings.select("id", (weights[F.col("term")] * params.sat(index.avgdl)).alias("gain"))
+    if index.mode == COMPAT and words and max(df.values(), default=0) < k:
+        # Unmatched pages tie at the base score, so the least ids fill the spare places.
+        gains = gains.union(index.pages.select("id", F.lit(0.0)).orderBy("id").limit(k))
+    return top_k(gains.groupBy("id").agg((F.sum("gain") + base).alias("score")), k)
+
+
 def with_pages(hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the columns of ``pages`` to a list of hits, reading only the pages that were hit."""
     hits = checkpoint(hits)

@@ -1,6 +1,7 @@
 """Scratch space on shared storage, lineage cuts, and helpers for jobs with several outputs."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master))
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if current is None or (configured and posixpath.normpath(urlparse(configured).path or "/") not in current):
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

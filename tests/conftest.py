@@ -36,7 +36,7 @@ def cramped_spark(spark) -> SparkSession:
     """A session in which small tables count as huge: nothing may be broadcast and hot keys are split."""
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "0")
-    session.conf.set(settings.ROWS_PER_TASK, "20")
+    session.conf.set(settings.ROWS_PER_TASK, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

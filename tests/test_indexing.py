@@ -10,6 +10,7 @@ from pagesift.functions import clock
 from pagesift.indexing import segments, verification
 from pagesift.indexing.resumable import ResumableBuild
 from pagesift.operators.corpus import analyze
+from pagesift.operators.scoring import search_index
 from pagesift.plans import ingestion_sql
 from pagesift.plans.indexes import posting_blocks
 from pagesift.plans.sql_fragments import edited_pages
@@ -39,11 +40,17 @@ def test_stored_search_equals_search_of_raw_text(either_spark, odd_dir, tmp_path
     assert_rows(hits.select("rank", "id", "score"), search(articles, query, 25, mode))
 
 
-def test_large_index_is_searched_by_bucket_and_can_be_replaced(spark, cramped_spark, small_dir, tmp_path):
-    index = build_index(read_articles(cramped_spark, small_dir, "title"), str(tmp_path))
+@pytest.mark.parametrize("query", ["salt marsh", "zzyzzq", "the", ""])
+def test_unmatched_pages_fill_a_search_of_the_index(spark, odd_dir, query):
+    articles = read_articles(spark, odd_dir)
+    assert_rows(search_index(index_pages(articles, "compat"), query), search(articles, query))
+
+
+def test_large_index_is_searched_by_bucket_and_can_be_replaced(spark, cramped_spark, sample_dir, tmp_path):
+    index = build_index(read_articles(cramped_spark, sample_dir, "title"), str(tmp_path))
     assert len(list(tmp_path.glob("postings/bucket=*"))) == index.n_buckets > 1
     hits = load_index(spark, str(tmp_path)).search("river stone bridge").select("rank", "id", "score")
-    assert_rows(hits, search(read_articles(spark, small_dir), "river stone bridge", mode="standard"))
+    assert_rows(hits, search(read_articles(spark, sample_dir), "river stone bridge", mode="standard"))
 
     rebuilt = build_index(pages(spark, (1, "T", "weir weir"), (2, None, None)), str(tmp_path))
     assert_rows(rebuilt.postings.select(*POSTING), [("weir", 1, 2, 2)])

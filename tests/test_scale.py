@@ -100,8 +100,8 @@ def test_single_search_neither_sorts_nor_joins_the_corpus(spark, odd_dir, plan):
     assert "TakeOrderedAndProject" in text and not re.search("Exchange|Join|Sort", text)
 
 
-def test_batch_search_shuffles_only_each_tasks_best_matches(spark, odd_dir, plan):
-    text = plan(top_hits(*prepare_search(read_articles(spark, odd_dir), read_queries(spark, odd_dir))))
+def test_batch_search_shuffles_only_each_tasks_best_matches(spark, sample_dir, plan):
+    text = plan(top_hits(*prepare_search(read_articles(spark, sample_dir), read_queries(spark, sample_dir))))
     assert "row_number(), 10, Partial" in text
     assert not re.search(r"hashpartitioning\(query_id#\d+L, id#|NestedLoop|Cartesian|Python", text)
 
