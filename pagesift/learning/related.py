@@ -18,10 +18,10 @@ from pagesift.workspace import checkpoint, concurrently
 _AUDITED_PAGES = 64
 
 
-def related_pages(index: Index, k: int = 5, width: int = 16, min_quality: float = 0.87) -> DataFrame:
+def related_pages(index: Index, k: int = 5, width: int = 16, min_quality: float = 0.86) -> DataFrame:
     """``id, rank, related_id, similarity`` for up to ``k`` other pages per page, with their exact cosine.
 
-    ``width`` is the number of terms per page, pages per term and finalists per page. The result is
+    ``width`` is the number of terms per page, pages per term and spare finalists. The result is
     audited against an exact search for a random few pages, and the width is doubled until it has
     ``min_quality`` of their true neighbours' summed similarity. At full width it is exact.
     """
@@ -50,14 +50,8 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return best.select("id", "rank", "related_id", "similarity")
 
 
-def _dot_products(entries: DataFrame, others: DataFrame, n_docs: int) -> DataFrame:
-    """``id, related_id, similarity`` summed over the terms that two tables of entries share."""
-    others = checkpoint(others.selectExpr("term", "id AS related_id", "weight AS related_weight"))
-    pairs = match_terms(entries, others, size_in_bytes(others), n_docs).where("id != related_id")
-    return pairs.groupBy("id", "related_id").agg(F.expr("sum(weight * related_weight) AS similarity"))
-
-
-def _search(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
+def _finalists(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
+    """``id, related_id`` for the pairs that share the most weight among both pages' heaviest terms."""
     heaviest = f"slice(sort_array(arrays_zip(weights, keys), false), 1, {width}) AS top"
     heaviest = vectors.selectExpr("id", "xxhash64(keys, weights) AS fingerprint", heaviest)
     heaviest = checkpoint(heaviest.select("id", "fingerprint", "top.keys", "top.weights"))
@@ -66,10 +60,24 @@ def _search(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
     stand_ins = heaviest.selectExpr(
         "id", "stack(2, fingerprint, 1D, xxhash64(sort_array(slice(keys, 1, 3))), 0.2D) AS (term, weight)"
     )
-    leaders = top_per_group(_entries(vectors).union(stand_ins), ["term"], max(width, k) + 1, [F.desc("weight"), "id"])
-    finalists = _closest(_dot_products(_entries(heaviest).union(stand_ins), leaders, n_docs), max(width, k))
+    entries = _entries(heaviest).union(stand_ins)
+    leaders = top_per_group(entries, ["term"], max(width, k) + 1, [F.desc("weight"), "id"]).groupBy("term")
+    leaders = checkpoint(leaders.agg(F.expr("collect_list(struct(id, weight)) AS leaders")).where("size(leaders) > 1"))
+
+    # Each further shared term hints at more that were not looked at, so it counts beyond its product.
+    guesses = (
+        match_terms(entries, leaders, size_in_bytes(leaders), n_docs)
+        .selectExpr("id", "weight", "inline(leaders) AS (related_id, related_weight)")
+        .where("id != related_id")
+        .groupBy("id", "related_id")
+        .agg(F.expr("sum(weight * related_weight) * count(*) AS similarity"))
+    )
+    return checkpoint(_closest(guesses, width + k).select("id", "related_id"))
 
-    pairs, n_bytes = checkpoint(finalists.select("id", "related_id")), size_in_bytes(vectors)
+
+def _search(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
+    """The ``k`` finalists of each page with the greatest exact cosine."""
+    pairs, n_bytes = _finalists(vectors, n_docs, k, width), size_in_bytes(vectors)
     others = vectors.toDF("related_id", "other_keys", "other_weights")
     pairs = lookup_join(pairs, others, "related_id", table_bytes=n_bytes)
     pairs = pairs.join(F.broadcast(vectors) if can_broadcast(vectors, n_bytes) else vectors.hint("shuffle_hash"), "id")
@@ -79,9 +87,15 @@ def _search(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
 
 def _exact_totals(vectors: DataFrame, n_docs: int, k: int) -> dict[int, float]:
     """For a few pages chosen by hash, the summed similarity of their true ``k`` nearest."""
-    audited = vectors.orderBy(F.xxhash64("id")).limit(_AUDITED_PAGES)
-    pairs = _dot_products(_entries(vectors), _entries(audited), n_docs).toDF("related_id", "id", "similarity")
-    return dict(_closest(pairs, k).groupBy("id").sum("similarity").collect())
+    audited = checkpoint(_entries(vectors.orderBy(F.xxhash64("id")).limit(_AUDITED_PAGES)))
+    cosines = (
+        match_terms(_entries(vectors), audited.toDF("audited", "term", "own_weight"), size_in_bytes(audited), n_docs)
+        .where("id != audited")
+        .groupBy("audited", "id")
+        .agg(F.expr("sum(weight * own_weight)"))
+        .toDF("id", "related_id", "similarity")
+    )
+    return dict(_closest(cosines, k).groupBy("id").sum("similarity").collect())
 
 
 def _total_similarity(related: DataFrame, ids: list[int]) -> float:

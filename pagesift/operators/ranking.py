@@ -44,10 +44,13 @@ def by_page(postings: DataFrame, n_docs: int) -> DataFrame:
 
 
 def match_terms(postings: DataFrame, terms: DataFrame, terms_bytes: int, n_docs: int) -> DataFrame:
-    """Pair each posting with the rows of ``terms``, of at most ``terms_bytes``, that ask for its term."""
+    """Pair each posting with the rows of ``terms``, of at most ``terms_bytes``, that ask for its term.
+
+    The pairs are partitioned by page, so aggregating them per page needs no further shuffle.
+    """
     if can_broadcast(terms, terms_bytes):
         return by_page(postings, n_docs).join(F.broadcast(terms), "term")
-    return salted_join(postings, terms, ["term"])
+    return by_page(salted_join(postings, terms, ["term"]), n_docs)
 
 
 def matches(index: Index, queries: QuerySet) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagesift import settings
 from pagesift.operators import corpus
 from pagesift.operators.joins import lookup_join, narrowed, size_in_bytes
 from pagesift.workspace import checkpoint
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8% and counts small sets almost exactly.
 _HLL_BITS = 14
+_SKETCH_BYTES = 2**_HLL_BITS + 256
 
 
 def estimate_matches(forms: DataFrame, token_table: DataFrame) -> DataFrame:
@@ -20,14 +22,31 @@ def estimate_matches(forms: DataFrame, token_table: DataFrame) -> DataFrame:
     Each term gets one sketch of its pages, and a query unites those of its terms, so no query is
     ever paired with a page.
     """
+    spark = forms.sparkSession
     terms = checkpoint(forms.selectExpr("query", "explode(array_distinct(split(query, ' '))) AS term"))
     held = corpus.unnest(token_table, "words_clean", "term", "id")
     searched = narrowed(held, terms.select("term"), size_in_bytes(terms.select("term")))
     sketches = checkpoint(searched.groupBy("term").agg(F.hll_sketch_agg("id", _HLL_BITS).alias("pages")))
-    # Grouping a query's terms before they meet their sketches keeps broadcast sketches out of the shuffle.
-    by_query = terms.repartition(terms.sparkSession.sparkContext.defaultParallelism, "query")
-    united = lookup_join(by_query, sketches, "term", "left").groupBy("query")
-    return united.agg(F.hll_sketch_estimate(F.hll_union_agg("pages", True)).alias("n_matches"))
+
+    # The most used sketches meet their queries only after the last shuffle, by broadcast.
+    shared = _most_used(sketches, terms).withColumnRenamed("pages", "shared_pages")
+    others = sketches.join(F.broadcast(shared.select("term")), "term", "left_anti")
+    return (
+        lookup_join(terms, others, "term", "left")
+        .repartition(spark.sparkContext.defaultParallelism, "query")
+        .join(F.broadcast(shared), "term", "left")
+        .groupBy("query")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("pages", "shared_pages"), True)).alias("n_matches"))
+    )
+
+
+def _most_used(sketches: DataFrame, terms: DataFrame) -> DataFrame:
+    """The sketches that would cost most to shuffle once per use; as many as can be broadcast at full size."""
+    sizes = sketches.selectExpr("term", "octet_length(term) + octet_length(pages) AS n_bytes")
+    used = sizes.where(f"n_bytes <= {_SKETCH_BYTES}").join(terms.groupBy("term").count(), "term")
+    room = settings.broadcast_bytes(sketches.sparkSession) // _SKETCH_BYTES
+    chosen = used.orderBy(F.expr("count * n_bytes").desc()).limit(room).select("term")
+    return checkpoint(sketches.join(F.broadcast(chosen), "term"))
 
 
 def vocabulary_growth(token_table: DataFrame, period: str) -> DataFrame:
