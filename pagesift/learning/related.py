@@ -52,8 +52,8 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
 
 def _finalists(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
     """``id, related_id`` for the pairs that share the most weight among both pages' heaviest terms."""
-    heaviest = f"slice(sort_array(arrays_zip(weights, keys), false), 1, {width}) AS top"
-    heaviest = vectors.selectExpr("id", "xxhash64(keys, weights) AS fingerprint", heaviest)
+    top = f"slice(sort_array(arrays_zip(weights, keys), false), 1, {width}) AS top"
+    heaviest = vectors.selectExpr("id", "xxhash64(keys, weights) AS fingerprint", top)
     heaviest = checkpoint(heaviest.select("id", "fingerprint", "top.keys", "top.weights"))
     # Copies and near copies of a page made of common words lead in none of its terms. Two stand-in
     # terms, for the whole vector and for its three heaviest terms, bring them together anyway.

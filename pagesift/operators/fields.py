@@ -28,6 +28,7 @@ def fielded_hits(
         share = boost * F.col("tf") / params.length_norm(F.col("dl"), index.avgdl)
         shares.append(index.postings.select("term", "id", share.alias("tf")))
 
+    # The blend is an index whose counts are already normalized, so it is ranked without regard to length.
     blended = union_all(shares).groupBy("term", "id").agg(F.sum("tf").alias("tf"), F.lit(0).alias("dl"))
     blended = checkpoint(blended)
     combined = Index(STANDARD, index.pages, blended, corpus.term_statistics(blended), index.n_docs, 0, index.vocabulary)

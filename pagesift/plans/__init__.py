@@ -2,5 +2,5 @@
 
 Each job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something take an
 ``output`` folder too, and write to scratch space under ``spark.checkpoint.dir`` without one.
-Beside each module, a ``*_sql`` module states the same results in plain SQL, for the tests.
+The ``*_sql`` modules state the results in plain SQL where that is possible, for the tests.
 """

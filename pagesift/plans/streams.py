@@ -23,7 +23,8 @@ def stream_dump_ingest(
 ) -> DataFrame:
     """Watch a dump folder and append each new file's pages and tokens to the stored corpus."""
     root = output or scratch_folder(spark, "dump-stream")
-    job = replay_dump_files(read_table(spark, data_dir, "dump_files"), folder, lambda: DumpIngest(spark, root))
+    dump_files = read_table(spark, data_dir, "dump_files")
+    job = replay_dump_files(dump_files, lambda: DumpIngest(spark, root, f"{root}/inbox", folder))
     return job.pages().select(original_path("file_path").alias("file_path"), "id", "title", "words_clean")
 
 

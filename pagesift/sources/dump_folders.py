@@ -28,21 +28,32 @@ def _as_dump_files(scanned: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_dump_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """All files of ``<root>/<folder>``. ``arrived_at`` is the modification time, null for an empty file."""
-    path = f"{root}/{folder}"
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no dump folder at {path}")
-    scanned = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(path)
-    # Spark lists empty files but doesn't scan them. They are failed uploads and must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+def _scan(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    if not files.exists(spark, f"{root}/{folder}"):
+        raise FileNotFoundError(f"There is no dump folder at {root}/{folder}")
+    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(f"{root}/{folder}")
+
+
+def _unscanned(scanned: DataFrame) -> DataFrame:
+    """Rows for the empty files, which Spark lists but doesn't scan. They are failed uploads."""
+    listed = scanned.sparkSession.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
     listed = listed.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS path")
     empty = listed.join(scanned.selectExpr("substring_index(path, '/', -1) AS path"), "path", "left_anti")
-    everything = scanned.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return _as_dump_files(everything, folder)
+    return empty.selectExpr("path", "timestamp(NULL) AS modificationTime", "0L AS length", "X'' AS content")
+
+
+def read_dump_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """All files of ``<root>/<folder>``. ``arrived_at`` is the modification time, null for an empty file."""
+    scanned = _scan(spark, root, folder)
+    return _as_dump_files(scanned.unionByName(_unscanned(scanned)), folder)
+
+
+def empty_dump_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Only the empty files of ``<root>/<folder>``, for which a stream gives no row. Reads no content."""
+    return _as_dump_files(_unscanned(_scan(spark, root, folder)), folder)
 
 
-def watch_dump_folder(spark: SparkSession, root: str, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def watch_dump_folder(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
     """The files of ``<root>/<folder>`` as a stream that takes each file once, however old it is."""
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     stream = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(f"{root}/{folder}")

@@ -10,12 +10,13 @@ from pagesift.operators.index import count_words
 from pagesift.operators.queries import QuerySet
 from pagesift.operators.ranking import match_terms
 from pagesift.sources import dumps
+from pagesift.sources.dump_folders import empty_dump_files, watch_dump_folder
 from pagesift.streaming.job import AppendingJob, StreamJob
 from pagesift.workspace import checkpoint
 
 
 class DumpIngest(AppendingJob):
-    """Appends the pages and tokens of each new JSON dump file to a corpus. Bad input goes to quarantine."""
+    """Appends the pages and tokens of each new JSON dump in ``<dump_root>/<folder>``, and quarantines bad input."""
 
     SCHEMAS = {
         "documents": "file_path string, entry int, id bigint, title string, content string",
@@ -23,9 +24,20 @@ class DumpIngest(AppendingJob):
         "quarantine": dumps.QUARANTINE_SCHEMA,
     }
 
+    def __init__(self, spark: SparkSession, root: str, dump_root: str, folder: str):
+        super().__init__(spark, root)
+        self.dump_root = dump_root
+        self.folder = folder
+
+    def stream(self, files_per_batch: int = 100_000) -> DataFrame:
+        """The stream to start this job with."""
+        return watch_dump_folder(self.spark, self.dump_root, self.folder, files_per_batch)
+
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """Parse the files once for all three tables."""
-        records = checkpoint(dumps.parse_json_dumps(batch.select("file_path", "body")))
+        """Parse the new files, and any empty ones not yet reported, once for all three tables."""
+        empty = empty_dump_files(self.spark, self.dump_root, self.folder)
+        new_files = batch.unionByName(empty.join(self.tables.read("quarantine"), "file_path", "left_anti"))
+        records = checkpoint(dumps.parse_json_dumps(new_files.select("file_path", "body")))
         pages = dumps.usable_pages(records, "file_path", "entry")
         token_table = corpus.analyze(pages).drop("title", "content")
         return {"documents": pages, "tokens": token_table, "quarantine": dumps.quarantine(records)}
@@ -60,7 +72,7 @@ class QueryAlerts(AppendingJob):
         self.queries = queries
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """Match the edits that have raised no alert yet. The counts of the terms found sum to ``m`` if all are."""
+        """Match the edits that have raised no alert yet. All terms are found if their ``qtf`` sum to ``m``."""
         puts = batch.where("edit_kind != 'delete'").select("rev_id", "page_id", "received_at", "content")
         versions = self.first_seen(puts, "rev_id", "alerts").withColumnRenamed("rev_id", "id")
         counted = count_words(corpus.analyze(versions, STANDARD), self.queries.vocabulary)

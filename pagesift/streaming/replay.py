@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions import clock
-from pagesift.sources.dump_folders import export_dump_files, watch_dump_folder
+from pagesift.sources.dump_folders import export_dump_files
 from pagesift.streaming.job import StreamJob
+from pagesift.streaming.pages import DumpIngest
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -36,10 +37,10 @@ def replay_events(events: DataFrame, new_job: Callable[[], Job], n_deliveries: i
     return new_job()
 
 
-def replay_dump_files(dump_files: DataFrame, folder: str, new_job: Callable[[], Job], n_deliveries: int = 3) -> Job:
-    """Stream the dump files of one folder by their ``arrived_at``, as real files, and return the job."""
-    inbox = f"{new_job().root}/inbox"
-    for delivery in deliveries(dump_files.where(F.col("folder") == folder), "arrived_at", n_deliveries):
-        export_dump_files(delivery, inbox, [folder])
-        new_job().catch_up(watch_dump_folder(dump_files.sparkSession, inbox, folder))
+def replay_dump_files(dump_files: DataFrame, new_job: Callable[[], DumpIngest], n_deliveries: int = 3) -> DumpIngest:
+    """Put dump files into the folder that the job watches, by their ``arrived_at``, and return the job."""
+    for delivery in deliveries(dump_files.where(F.col("folder") == new_job().folder), "arrived_at", n_deliveries):
+        job = new_job()
+        export_dump_files(delivery, job.dump_root, [job.folder])
+        job.catch_up(job.stream())
     return new_job()

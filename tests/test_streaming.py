@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pagesift import LiveCorpus, QuerySet, index_pages
 from pagesift.plans import streams_sql
 from pagesift.sources.batches import BatchTables
-from pagesift.sources.dump_folders import watch_dump_folder
 from pagesift.sources.tables import SCHEMAS, read_articles, read_queries, read_table
 from pagesift.streaming.pages import DumpIngest, EditFollower, QueryAlerts
 from pagesift.streaming.searches import SearchAnswers, SearchSessions, TrendingTerms
@@ -92,8 +91,9 @@ def test_running_dump_stream_takes_old_and_bad_files(spark, tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
     (folder / "new.json").write_text(json_dump([(1, "T", "mill")]))
-    job = DumpIngest(spark, f"{tmp_path}/corpus")
-    query = job.start(watch_dump_folder(spark, str(tmp_path), "input", files_per_batch=1))
+    (folder / "empty.json").touch()
+    job = DumpIngest(spark, f"{tmp_path}/corpus", str(tmp_path), "input")
+    query = job.start(job.stream(files_per_batch=1))
     try:
         query.processAllAvailable()
         # The cut-off file is made up for the test.
@@ -105,4 +105,4 @@ def test_running_dump_stream_takes_old_and_bad_files(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(job.pages(), [("input/new.json", 1, "T", "mill", ["mill"]), ("input/old.json", 1, "T", None, [])])
-    assert_rows(job.tables.read("quarantine").select("file_path"), [("input/cut.json",)])
+    assert_rows(job.tables.read("quarantine").select("file_path"), [("input/cut.json",), ("input/empty.json",)])
