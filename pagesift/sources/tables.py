@@ -31,18 +31,18 @@ _SPLIT_SHARE = 2**22
 _LARGEST_SHARE = 2**27
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its usual columns or those of ``schema``."""
+    return spark.read.schema(schema or SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """``read_table`` for text that is about to be parsed or analyzed.
 
     That costs far more than reading it, so a small table with too few row groups to occupy the cores
     is spread over them. A large table is never shuffled.
     """
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name, schema)
     cores = spark.sparkContext.defaultParallelism
     size = files.size(spark, f"{data_dir}/{name}.parquet")
     shares = min(cores, size // _SMALLEST_SHARE)

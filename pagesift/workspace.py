@@ -8,14 +8,20 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders that ``checkpoint`` has made in this process, which are the only ones that ``release`` removes.
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -54,7 +60,31 @@ def session_with(spark: SparkSession, overrides: Mapping[str, Any]) -> SparkSess
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _checkpoint_folders[kept] = kept._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    if (scope := _scope.get()) is not None:
+        scope.append(kept)
+    return kept
+
+
+def release(*checkpoints: DataFrame) -> None:
+    """Remove the files of results of ``checkpoint`` that nothing will read again. Other tables are left alone."""
+    for kept in checkpoints:
+        if folder := _checkpoint_folders.pop(kept, None):
+            location = kept.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+            location.getFileSystem(kept.sparkSession._jsc.hadoopConfiguration()).delete(location, True)
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Release every checkpoint made inside the block at its end, by when its results must have been stored."""
+    made: list[DataFrame] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*made)
 
 
 @contextmanager
@@ -73,5 +103,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Returns their results in order. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
