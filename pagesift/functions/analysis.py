@@ -19,8 +19,8 @@ STANDARD = "standard"
 STEMMED = "stemmed"
 UNICODE = "unicode"
 
-# Character classes list their members: Java looks those up in a bit set, which is about ten times
-# faster on a busy executor than testing ranges such as a-z.
+# Character classes list their members: Java looks those up in a bit set, which is faster than
+# testing ranges such as a-z.
 _LETTERS = string.ascii_letters
 _LINE_SPACE = r"\t\n\x0B\f\r"
 WHITE_SPACE = f"[ {_LINE_SPACE}]"

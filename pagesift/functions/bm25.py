@@ -38,7 +38,12 @@ class Bm25:
 
     def sat(self, avgdl: float) -> Column:
         """The saturated frequency of a posting, from its ``tf`` and ``dl`` columns."""
-        return self.saturate(F.col("tf"), self.length_norm(F.col("dl"), avgdl))
+        return F.expr(self.sat_sql("tf", avgdl))
+
+    def sat_sql(self, tf: str, avgdl: float) -> str:
+        """``sat`` as SQL, for any expression ``tf``. It names that only once, since it may be a costly lookup."""
+        length_norm = f"(dl / {avgdl or 1.0}D * {self.b}D + {1 - self.b}D)"
+        return f"({self.k1 + 1}D / (1 + try_divide({length_norm} * {self.k1}D, {tf})))"
 
 
 def idf(n_docs: int) -> Column:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.operators import ranking
+from pagesift.operators import matching, ranking
 from pagesift.operators.index import Index, index_pages
 from pagesift.operators.joins import lookup_join
 from pagesift.operators.queries import QuerySet
@@ -60,9 +60,9 @@ def describe_pairs(pairs: DataFrame, index: Index, queries: QuerySet) -> DataFra
     ``score`` is 0 for a page that doesn't match. ``relative_score`` divides it by the query's total
     weight, ``coverage`` is the share of the query's distinct terms found, and ``m`` the query's length.
     """
-    found = ranking.pair_matches(pairs, index, queries).groupBy("query_id", "id")
+    found = matching.pair_matches(pairs, index, queries).groupBy("query_id", "id")
     found = found.agg(ranking.total_score(index).alias("score"), F.count("*").alias("n_found"))
-    asked = ranking.weigh_terms(index, queries).groupBy("query_id")
+    asked = matching.weigh_terms(index, queries).groupBy("query_id")
     asked = asked.agg(F.sum("qtf").alias("m"), F.count("*").alias("n_asked"), F.sum("weight").alias("total_weight"))
 
     rows = pairs.join(found, ["query_id", "id"], "left")

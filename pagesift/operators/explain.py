@@ -7,8 +7,8 @@ from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25
 from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join, rows_with_ids
+from pagesift.operators.matching import weigh_terms
 from pagesift.operators.queries import QuerySet
-from pagesift.operators.ranking import weigh_terms
 from pagesift.workspace import checkpoint
 
 
@@ -20,8 +20,8 @@ def explain_scores(pairs: DataFrame, index: Index, queries: QuerySet, params: Bm
     """
     index = index.for_queries(queries)
     pairs = checkpoint(pairs.select("query_id", "id"))
-    lengths = rows_with_ids(index.pages.select("id", "dl"), pairs)
-    counts = rows_with_ids(index.postings.select("id", "term", "tf"), pairs)
+    lengths = checkpoint(rows_with_ids(index.pages.select("id", "dl"), pairs))
+    counts = checkpoint(rows_with_ids(index.postings.select("id", "term", "tf"), pairs))
 
     rows = lookup_join(pairs, lengths, "id")
     rows = lookup_join(rows, weigh_terms(index, queries), "query_id", table_bytes=queries.weights_bytes)

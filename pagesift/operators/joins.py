@@ -76,6 +76,14 @@ def lookup_join(
     return salted_join(rows, table, keys, how)
 
 
+def adaptive_join(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for ``rows`` that are too costly to compute again for a sample of their keys.
+
+    If the stored ``table`` is too large to broadcast, adaptive execution splits the skewed partitions.
+    """
+    return rows.join(F.broadcast(table) if can_broadcast(table, size_in_bytes(table)) else table, on, how)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, wanted_bytes: int) -> DataFrame:
     """Drop the rows whose key is not in ``wanted`` if that takes no shuffle, and else keep all of them."""
     if can_broadcast(wanted, wanted_bytes):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions import arrays
 from pagesift.operators import corpus
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import adaptive_join, lookup_join
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
@@ -45,7 +45,7 @@ def phrase_matches(token_table: DataFrame, queries: DataFrame) -> DataFrame:
         "id AS query_id", "size(words_clean) - 1 AS n_bigrams", f"posexplode_outer({_BIGRAMS}) AS (shift, bigram)"
     ).where("bigram IS NOT NULL")
     seen = token_table.selectExpr("id", f"posexplode_outer({_BIGRAMS}) AS (position, bigram)")
-    votes = lookup_join(seen, wanted, "bigram").withColumn("start", F.expr("position - shift"))
+    votes = adaptive_join(seen, checkpoint(wanted), "bigram").withColumn("start", F.expr("position - shift"))
     starts = votes.groupBy("query_id", "id", "start", "n_bigrams").count().where("count = n_bigrams")
     return starts.groupBy("query_id", "id").agg(F.count("*").alias("occurrences"), F.min("start").alias("first_pos"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagesift.functions import analysis
 from pagesift.functions.arrays import let
 from pagesift.operators import corpus, ranking
-from pagesift.operators.joins import lookup_join, rows_with_ids
+from pagesift.operators.joins import adaptive_join, lookup_join, rows_with_ids
 from pagesift.operators.ordering import best_row, millionths, top_per_group
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
@@ -27,7 +27,7 @@ def snippets(hits: DataFrame, pages: DataFrame, queries: QuerySet, width: int =
         "id", F.split(spaced, " ").alias("words"), F.split(analysis.clean(spaced), " ").alias("cleaned")
     )
     query_terms = queries.terms.groupBy("query_id").agg(F.collect_list("term").alias("terms"))
-    rows = lookup_join(texts, hits.join(query_terms, "query_id"), "id")
+    rows = adaptive_join(texts, checkpoint(hits.join(query_terms, "query_id")), "id")
 
     matching = "filter(sequence(0, size(words) - 1), i -> array_contains(terms, cleaned[i]))"
     windows = f"""transform(found, (last, n) ->

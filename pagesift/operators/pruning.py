@@ -1,76 +1,123 @@
-"""Top-k without scoring every match, after MaxScore (Turtle and Flood, "Query evaluation").
+"""Exact scores of only the pages that reach a floor, after MaxScore (Turtle and Flood, "Query evaluation").
 
-Exhaustive ranking sums and sorts a score for every page that shares a term with a query, and most
-of those hold only its commonest term. Here each query first gets a floor that ``k`` pages are known
-to reach, and only postings that could lift a page to that floor are followed up.
+Most pages that match a query hold nothing but its commonest terms, and stay far below its best hits.
+Each term has a *ceiling*, the most that it adds to any page. A page earns at most the ceilings of the
+terms commoner than its rarest one, and needs the rest of the floor from that one. So only the strongest
+postings of a common term are followed up. What such a term adds to a page that was found through a
+rarer one is looked up in the page's own row.
+
+The plan is the same at every size, runs in the JVM, and shuffles each posting's ``tf`` and ``dl`` once,
+however many queries and BM25 settings there are.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.analysis import COMPAT
 from pagesift.functions.bm25 import Bm25
-from pagesift.operators import ranking
 from pagesift.operators.index import Index
-from pagesift.operators.joins import can_broadcast, lookup_join, size_in_bytes
+from pagesift.operators.joins import lookup_join, narrowed, row_bytes
+from pagesift.operators.matching import by_page, match_terms, weigh_terms
 from pagesift.operators.ordering import top_per_group
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
 # Scores this close to the floor can round to a tie with it and then win by id.
 _TIE_MARGIN = 2e-6
+# So many of a query's commonest terms are looked up. All postings of its other terms are added up as rows.
+_LOOKED_UP_TERMS = 3
+# Spark searches a map from its start, so a page's terms are dealt into this many short maps.
+_MAPS_PER_PAGE = 16
+_MAP_NUMBER = f"pmod(hash(term), {_MAPS_PER_PAGE})"
+
+_COMMONEST_FIRST = "PARTITION BY query_id, setting ORDER BY df DESC, term"
+_COMMONER = f"({_COMMONEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_WHOLE_QUERY = f"({_COMMONEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
+
+@dataclass(frozen=True)
+class PrunedSearch:
+    """Searches ``index`` for ``queries`` under each ``setting``, a position in ``grid``."""
+
+    index: Index
+    queries: QuerySet
+    grid: Sequence[Bm25]
+
+    def _postings(self) -> DataFrame:
+        postings = self.index.for_queries(self.queries).postings.select("term", "id", "tf", "dl")
+        if self.queries.vocabulary is None:
+            postings = narrowed(postings, self.queries.terms.select("term"), self.queries.n_bytes)
+        # Spark would infer some of these filters for one use of the postings only, and then shuffle them twice.
+        return postings.where(" AND ".join(f"{column} IS NOT NULL" for column in postings.columns))
+
+    def _sat(self, tf: str = "tf") -> str:
+        sats = [params.sat_sql(tf, self.index.avgdl) for params in self.grid]
+        cases = " ".join(f"WHEN {setting} THEN {sat}" for setting, sat in enumerate(sats))
+        return f"CASE setting {cases} END" if len(sats) > 1 else sats[0]
 
+    def _bounded_terms(self, k: int) -> DataFrame:
+        """``weigh_terms`` per setting, with each term's ``ceiling`` and the ``kth_gain`` that ``k`` pages reach."""
+        impacts = self._postings().selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS setting")
+        impacts = impacts.selectExpr("term", "setting", f"{self._sat()} AS sat")
+        strongest = top_per_group(impacts, ["term", "setting"], k, [F.desc("sat")]).groupBy("term", "setting")
+        bounds = strongest.agg(F.expr("max(sat) AS best"), F.expr(f"if(count(*) = {k}, min(sat), 0D) AS kth"))
+        n_bytes = len(self.grid) * self.queries.weights_bytes
+        terms = lookup_join(weigh_terms(self.index, self.queries), bounds, "term", table_bytes=n_bytes)
+        return terms.selectExpr("*", "weight * best AS ceiling", "weight * kth AS kth_gain")
 
-def pruned_top_hits(
-    index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25(), tolerance: float = 0.0
-) -> DataFrame:
-    """The result of ``ranking.top_hits``, at a cost that depends little on a query's common terms.
-
-    A ``tolerance`` above 0 also skips pages that could beat the floor only by less than that share.
-    Every returned score is still exact, and at least ``1 / (1 + tolerance)`` of the true one at its rank.
-    A query set too large to broadcast is ranked by ``top_hits``, which is built for that.
-    """
-    if index.mode == COMPAT:
-        raise ValueError("Pruning ranks matching pages only; use top_hits in compat mode")
-    impacts = index.for_queries(queries).postings.select("term", "id", params.sat(index.avgdl).alias("sat"))
-    champions = top_per_group(impacts, ["term"], k, [F.desc("sat"), "id"])
-    weights = ranking.weigh_terms(index, queries).select("query_id", "term", "df", "weight")
-    seeds = checkpoint(lookup_join(champions, weights, "term", table_bytes=queries.weights_bytes))
-    openers = checkpoint(_openers(seeds, k, tolerance))
-    if not can_broadcast(openers, size_in_bytes(openers)):
-        return ranking.top_hits(index, queries, k, params)
-
-    pages = ranking.by_page(impacts, index.n_docs).groupBy("id")
-    pages = pages.agg(F.expr("map_from_entries(collect_list(struct(term, sat))) AS sats"))
-    candidates = pages.selectExpr("*", "explode(sats) AS (term, sat)").join(F.broadcast(openers), "term")
-    score = "aggregate(weights, 0D, (sum, entry) -> sum + entry.weight * coalesce(sats[entry.term], 0D))"
-    scores = candidates.where("weight * sat >= needed").selectExpr("query_id", "id", "floor", f"{score} AS score")
-    return ranking.best_per_query(scores.where("score >= floor").drop("floor").distinct(), k)
-
-
-def _openers(seeds: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """The query terms through which a page can qualify, and the gain ``needed`` from the term for that.
-
-    ``seeds`` pairs each query term with the ``k`` pages in which it is strongest. What those earn from
-    such terms alone gives the ``floor``. A page earns at most the ceilings of the terms commoner than
-    its rarest one, and needs the rest from that one. Each row carries all ``weights`` of its query.
-    """
-    partial = seeds.groupBy("query_id", "id").agg(F.expr("sum(weight * sat) AS score"))
-    floors = top_per_group(partial, ["query_id"], k, [F.desc("score")]).where(f"rank = {k}")
-    floors = floors.selectExpr("query_id", f"score - {_TIE_MARGIN}D AS floor")
-
-    terms = seeds.groupBy("query_id", "term", "df", "weight")
-    terms = terms.agg(F.expr("max(weight * sat) AS ceiling"), F.expr("min(weight * sat) AS weakest_seed"))
-    in_order = Window.partitionBy("query_id").orderBy(F.desc("df"), "term")
-    commoner = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_query = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    terms = terms.join(floors, "query_id", "left").withColumns(
-        {
-            "floor": F.expr("coalesce(floor, 0D)"),
-            "from_commoner": F.coalesce(F.sum("ceiling").over(commoner), F.lit(0.0)),
-            "weights": F.expr("collect_list(struct(term, weight))").over(whole_query),
-        }
+    def plan_top(self, k: int, tolerance: float = 0.0) -> DataFrame:
+        """A plan for ``scores`` whose floors ``k`` pages are known to reach through one term alone.
+
+        It passes over the pages that could beat the floor only by less than the share ``tolerance``,
+        but never over a term's own ``k`` strongest.
+        """
+        terms = self._bounded_terms(k).selectExpr("*", f"max(kth_gain) OVER {_WHOLE_QUERY} AS floor")
+        return _plan(terms, f"least(floor * {1 + tolerance}D - from_commoner, kth_gain)")
+
+    def plan_above(self, floors: DataFrame) -> DataFrame:
+        """A plan for ``scores`` that covers each ``query_id`` of ``floors`` down to its ``least_score``."""
+        terms = self._bounded_terms(1).join(floors, "query_id").selectExpr("*", "least_score - base AS floor")
+        return _plan(terms, "floor - from_commoner")
+
+    def scores(self, plan: DataFrame) -> DataFrame:
+        """``query_id, setting, id, score`` of the matching pages that reach their floor, partitioned by page."""
+        n_bytes, n_matches = plan.agg(F.sum(row_bytes(plan)), F.sum("df")).fillna(0).first()
+        postings, gain = self._postings(), f"weight * {self._sat()}"
+        openers = plan.where("needed <= ceiling").drop("df", "ceiling")
+        found = match_terms(postings, openers, n_bytes, n_matches, f"{gain} >= needed")
+
+        entries = F.expr(f"collect_list(struct({_MAP_NUMBER} AS number, struct(term, tf) AS entry)) AS entries")
+        maps = f"""transform(sequence(0, {_MAPS_PER_PAGE - 1}),
+            n -> map_from_entries(filter(entries, dealt -> dealt.number = n).entry))"""
+        pages = by_page(postings, n_matches).groupBy("id").agg(entries).selectExpr("id", f"{maps} AS counts")
+
+        lookups = (f"get(common, {place})" for place in range(_LOOKED_UP_TERMS))
+        common = (f"coalesce({t}.weight * {self._sat(f'counts[{t}.number][{t}.term]')}, 0D)" for t in lookups)
+        gains = found.join(pages.hint("merge"), "id").selectExpr(
+            "*", f"if(is_common, 0D, {gain}) AS own", f"{' + '.join(common)} AS from_common"
+        )
+        totals = gains.where("own + from_common + from_others >= floor").groupBy("query_id", "setting", "id")
+        totals = totals.agg(*map(F.expr, ["sum(own) + max(from_common) total", "max(floor) floor", "max(base) base"]))
+        return totals.where("total >= floor").selectExpr("query_id", "setting", "id", "total + base AS score")
+
+
+def _plan(terms: DataFrame, needed: str) -> DataFrame:
+    """Store each query term with the gain ``needed`` from a posting, and with its query's ``common`` terms."""
+    placed = terms.selectExpr(
+        "*",
+        f"coalesce(sum(ceiling) OVER {_COMMONER}, 0D) AS from_commoner",
+        f"count(*) OVER {_COMMONER} < {_LOOKED_UP_TERMS} AS is_common",
+    )
+    rare_ceiling = "if(is_common, 0D, ceiling)"
+    lookup = f"if(is_common, struct({_MAP_NUMBER} AS number, term, weight), NULL)"
+    return checkpoint(
+        placed.selectExpr(
+            *"query_id setting term df weight base ceiling is_common".split(),
+            f"floor - {_TIE_MARGIN}D AS floor",
+            f"if(is_common, {needed}, 0D) - {_TIE_MARGIN}D AS needed",
+            f"sum({rare_ceiling}) OVER {_WHOLE_QUERY} - {rare_ceiling} AS from_others",
+            f"collect_list({lookup}) OVER {_WHOLE_QUERY} AS common",
+        )
     )
-    # The tolerance never shuts out a term's own seeds, which guarantee the k results.
-    needed = f"least(floor * {1 + tolerance}D - from_commoner, weakest_seed) AS needed"
-    return terms.selectExpr("query_id", "term", "weight", "weights", "floor", needed)

@@ -54,9 +54,11 @@ class QuerySet:
         literal = F.expr(f"if(octet_length(term) <= {_LONGEST_LITERAL_TERM}, term, NULL)")
         head = terms.select(literal, row_bytes(terms)).take(limit + 1)
         vocabulary = frozenset(term for term, _ in head)
-        if len(head) > limit or None in vocabulary:
-            return cls(terms, *terms.agg(F.count("*"), F.sum(row_bytes(terms))).first(), None)
-        return cls(terms, len(head), sum(size for _, size in head), vocabulary)
+        n_rows, n_bytes = len(head), sum(size for _, size in head)
+        if n_rows > limit:
+            n_rows, n_bytes = terms.agg(F.count("*"), F.sum(row_bytes(terms))).first()
+            vocabulary = frozenset(term for (term,) in terms.select(literal).distinct().take(limit + 1))
+        return cls(terms, n_rows, n_bytes, None if len(vocabulary) > limit or None in vocabulary else vocabulary)
 
     @property
     def weights_bytes(self) -> int:

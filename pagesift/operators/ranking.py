@@ -1,70 +1,27 @@
 """Rank an index for many queries at once.
 
-Work is divided by page, not by term or query, so neither a common term nor a popular query makes a
-hot task. Postings are partitioned by page id and meet the broadcast query terms there. A page's
-scores are then complete within its task, and only each query's best pages per task are shuffled.
-A query set too large to broadcast is joined by a salted shuffle instead. Plain rankings with more
-matches than are worth making rows for go through ``accumulators``, with the same result.
+A page's scores are complete within its task, so only each query's best pages per task are shuffled.
+Plain rankings skip the pages that cannot win, by ``pruning``. ``match_scores`` scores every match, for
+rankings that go on to boost, group or filter the pages.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift import settings
 from pagesift.functions.analysis import COMPAT
-from pagesift.functions.bm25 import Bm25, query_term_columns
-from pagesift.operators import accumulators
+from pagesift.functions.bm25 import Bm25
 from pagesift.operators.index import Index
-from pagesift.operators.joins import can_broadcast, lookup_join, narrowed, salted_join
-from pagesift.operators.ordering import in_rank_order, top_per_group
+from pagesift.operators.joins import adaptive_join
+from pagesift.operators.matching import MATCHES_PER_PAGE, match_terms, matches, pair_matches
+from pagesift.operators.ordering import best_first, in_rank_order, millionths, rank_in_group, top_per_group
+from pagesift.operators.pruning import PrunedSearch
 from pagesift.operators.queries import QuerySet
 from pagesift.workspace import checkpoint
 
-_MATCHES_PER_PAGE = 50
-# A generous guess at the share of pages that hold a query term. It only spares small searches the
-# job that counts their matches.
-_MATCH_RATE = 0.15
-_TARGETS_PER_REQUEST = 4096
-
-
-def weigh_terms(index: Index, queries: QuerySet) -> DataFrame:
-    """The query terms with their ``df``, ``idf`` and ``weight``, and their query's ``base`` score."""
-    weighted = index.for_queries(queries).with_df(queries.terms)
-    weighted = weighted.withColumns(query_term_columns(index.mode, index.n_docs))
-    if index.mode != COMPAT:
-        return weighted
-    return weighted.withColumn("base", F.sum("base").over(Window.partitionBy("query_id")))
-
-
-def by_page(postings: DataFrame, n_docs: int) -> DataFrame:
-    """Partition postings by page, into tasks sized for the many matches that each page will have."""
-    return postings.repartition(settings.task_count(postings.sparkSession, n_docs * _MATCHES_PER_PAGE), "id")
-
-
-def match_terms(postings: DataFrame, terms: DataFrame, terms_bytes: int, n_docs: int) -> DataFrame:
-    """Pair each posting with the rows of ``terms``, of at most ``terms_bytes``, that ask for its term.
-
-    The pairs are partitioned by page, so aggregating them per page needs no further shuffle.
-    """
-    if can_broadcast(terms, terms_bytes):
-        return by_page(postings, n_docs).join(F.broadcast(terms), "term")
-    return by_page(salted_join(postings, terms, ["term"]), n_docs)
-
-
-def matches(index: Index, queries: QuerySet) -> DataFrame:
-    """Each posting of a query term, beside that term's row of ``weigh_terms``."""
-    index = index.for_queries(queries)
-    return match_terms(index.postings, weigh_terms(index, queries), queries.weights_bytes, index.n_docs)
-
-
-def pair_matches(pairs: DataFrame, index: Index, queries: QuerySet) -> DataFrame:
-    """The ``matches`` of given distinct pairs of ``query_id`` and ``id``, without forming any others."""
-    index = index.for_queries(queries)
-    weights = weigh_terms(index, queries).select("query_id", "term", "weight", "base")
-    wanted = lookup_join(pairs.select("query_id", "id"), weights, "query_id", table_bytes=queries.weights_bytes)
-    return lookup_join(index.postings, checkpoint(wanted), ["id", "term"])
+# Up to this many pages of one query are ranked by comparing each with the others, and more of them by sorting.
+_MOST_COUNTED_TARGETS = 32
 
 
 def total_score(index: Index, params: Bm25 = Bm25()) -> Column:
@@ -81,7 +38,8 @@ def match_scores(index: Index, queries: QuerySet, params: Bm25 = Bm25(), keep: S
 def matching_pages(index: Index, queries: QuerySet, keep: Sequence[str] = ()) -> DataFrame:
     """``query_id, id`` for each page that holds a term of a query, with its ``keep`` columns."""
     postings = index.for_queries(queries).postings.select("term", "id", *keep)
-    pairs = match_terms(postings, queries.terms.select("query_id", "term"), queries.n_bytes, index.n_docs)
+    terms = queries.terms.select("query_id", "term")
+    pairs = match_terms(postings, terms, queries.n_bytes, index.n_docs * MATCHES_PER_PAGE)
     return pairs.select("query_id", "id", *keep).distinct()
 
 
@@ -106,88 +64,63 @@ def top_hits(index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25()
     return top_hits_per_setting(index, queries, k, [params]).drop("setting")
 
 
-def top_matches(index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25()) -> DataFrame:
-    """``top_hits`` without any page that holds no term of the query."""
-    return best_per_query(_contenders(index, queries, k, [params]).drop("setting"), k)
+def top_matches(
+    index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25(), tolerance: float = 0.0
+) -> DataFrame:
+    """``top_hits`` without any page that holds no term of the query.
+
+    A ``tolerance`` above 0 also skips pages that could make the list only narrowly. Every returned score
+    is still exact, and at least ``1 / (1 + tolerance)`` of the true one at its rank.
+    """
+    search = PrunedSearch(index, queries, [params])
+    return best_per_query(search.scores(search.plan_top(k, tolerance)).drop("setting"), k)
 
 
 def top_hits_per_setting(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -> DataFrame:
-    """``top_hits`` under each ``setting``, a position in ``grid``, from one pass over the postings."""
-    keys = ["query_id", "setting"]
-    hits = top_per_group(_contenders(index, queries, k, grid), keys, k)
+    """``top_hits`` under each ``setting``, a position in ``grid``."""
+    keys, search = ["query_id", "setting"], PrunedSearch(index, queries, grid)
+    plan = search.plan_top(k)
+    hits = top_per_group(search.scores(plan), keys, k)
     if index.mode == COMPAT:
-        candidates = hits.drop("rank").unionByName(_fillers(index, queries, k, len(grid))).repartition(*keys)
+        candidates = hits.drop("rank").unionByName(_fillers(search, plan, k)).repartition(*keys)
         hits = top_per_group(candidates.groupBy(*keys, "id").agg(F.max("score").alias("score")), keys, k)
     return hits.select(*keys, "rank", "id", "score")
 
 
-def _contenders(index: Index, queries: QuerySet, k: int, grid: Sequence[Bm25]) -> DataFrame:
-    """``query_id, setting, id, score`` for matching pages, among them the ``k`` best of each ranking."""
-    affordable = settings.rows_per_task(queries.terms.sparkSession) / len(grid)
-    if index.n_docs * queries.n_rows * _MATCH_RATE > affordable:
-        requests = checkpoint(_requests(index, queries))
-        n_matches = requests.agg(F.sum("n_matches")).first()[0] or 0
-        if n_matches > affordable:
-            n_postings = index.total_len if queries.vocabulary is None else min(n_matches, index.total_len)
-            impacts = _impacts(index, queries, grid)
-            return accumulators.best_of_each_shard(impacts, requests, k, n_postings, queries.n_rows, len(grid))
-    scores = F.array(*(total_score(index, params) for params in grid))
-    scored = matches(index, queries).groupBy("query_id", "id").agg(scores.alias("scores"))
-    return scored.selectExpr("query_id", "id", "posexplode_outer(scores) AS (setting, score)")
-
-
-def _impacts(index: Index, queries: QuerySet, grid: Sequence[Bm25]) -> DataFrame:
-    sats = F.array(*(params.sat(index.avgdl) for params in grid))
-    impacts = index.for_queries(queries).postings.select("term", "id", sats.alias("sats"))
-    return narrowed(impacts, queries.terms.select("term"), queries.n_bytes) if queries.vocabulary is None else impacts
-
-
-def _requests(index: Index, queries: QuerySet) -> DataFrame:
-    """One row per query with a known term. Sorted terms make every shard add up a score in the same order."""
-    lists = weigh_terms(index, queries).where("df > 0").groupBy("query_id")
-    lists = lists.agg(
-        F.expr("max(base) AS base"),
-        F.expr("sum(df) AS n_matches"),
-        F.expr("sort_array(collect_list(struct(term, weight))) AS entries"),
-    )
-    return lists.selectExpr("query_id", "base", "n_matches", "entries.term AS terms", "entries.weight AS weights")
-
-
-def _fillers(index: Index, queries: QuerySet, k: int, n_settings: int) -> DataFrame:
-    """The pages that could fill a ranking's spare places, at the base score of its query.
+def _fillers(search: PrunedSearch, plan: DataFrame, k: int) -> DataFrame:
+    """The pages that could fill a ranking's spare places, at its base score, which is 0 without a known term.
 
     Unmatched pages tie and the least id wins, so only the ``k`` least ids of the corpus can be needed.
     """
-    least_ids = [row.id for row in index.pages.select("id").orderBy("id").take(k)]
-    bases = weigh_terms(index, queries).groupBy("query_id").agg(F.max("base").alias("score"))
-    fillers = bases.withColumn("setting", F.expr(f"explode(sequence(0, {n_settings - 1}))"))
-    return fillers.withColumn("id", F.explode(F.lit(least_ids).cast("array<bigint>")))
+    least_ids = [row.id for row in search.index.pages.select("id").orderBy("id").take(k)]
+    unplanned = search.queries.terms.selectExpr("query_id", f"explode(sequence(0, {len(search.grid) - 1}))", "0D")
+    bases = plan.selectExpr("query_id", "setting", "base AS score").union(unplanned)
+    return bases.withColumn("id", F.explode(F.lit(least_ids).cast("array<bigint>")))
 
 
 def ranks_of(pairs: DataFrame, index: Index, queries: QuerySet, params: Bm25 = Bm25()) -> DataFrame:
     """``query_id, id, score, rank`` for those distinct ``pairs`` that match, however deep their rank.
 
-    A rank is one more than the number of pages ahead, which each shard counts on its own, so no
-    query's matches are ever gathered or sorted together.
+    Only pages that score at least as much as a query's weakest pair are looked at. Each task counts those
+    of its pages that are ahead of a pair, so they are not shuffled unless the query has many pairs.
     """
-    scores = pair_matches(pairs, index, queries).groupBy("query_id", "id")
-    # Added up in order of term, as in the shards, a page's score is the same there to the last bit.
-    gains = F.sort_array(F.collect_list(F.struct("term", (F.col("weight") * params.sat(index.avgdl)).alias("gain"))))
-    total = F.aggregate(gains["gain"], F.lit(0.0), lambda so_far, gain: so_far + gain) + F.max("base")
-    scores = checkpoint(scores.agg(total.alias("score")))
-
-    # A query with very many pairs is asked several times, for a part of them each.
-    parts = scores.groupBy("query_id").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_REQUEST}) AS n_parts"))
-    targets = (
-        lookup_join(scores, parts, "query_id", table_bytes=queries.n_bytes)
-        .groupBy("query_id", F.expr("pmod(hash(id), n_parts) AS part_no"))
-        .agg(F.expr("sort_array(collect_list(struct(id, score))) AS part"))
-        .selectExpr("query_id", "part_no", "part.id AS targets", "part.score AS target_scores")
-    )
-    impacts, requests = _impacts(index, queries, [params]), _requests(index, queries).join(targets, "query_id")
-    ahead = accumulators.ahead_in_each_shard(impacts, requests, index.total_len, queries.n_rows + scores.count())
-    counted = scores.unionByName(ahead, allowMissingColumns=True).groupBy("query_id", "id")
-    return counted.agg(F.max("score").alias("score"), F.expr("1 + coalesce(sum(n_ahead), 0) AS rank"))
+    targets = pair_matches(pairs, index, queries).groupBy("query_id", "id")
+    targets = checkpoint(targets.agg(total_score(index, params).alias("score")))
+    is_crowded = (F.count("*") > _MOST_COUNTED_TARGETS).alias("crowded")
+    floors = checkpoint(targets.groupBy("query_id").agg(F.min("score").alias("least_score"), is_crowded))
+    search = PrunedSearch(index, queries, [params])
+    plan, crowded = search.plan_above(floors), floors.where("crowded")
+
+    few = checkpoint(targets.join(crowded, "query_id", "left_anti"))
+    rivals = search.scores(checkpoint(plan.join(crowded, "query_id", "left_anti")))
+    compared = adaptive_join(rivals.selectExpr("query_id", "id AS rival", "score AS rival_score"), few, "query_id")
+    lead = millionths("rival_score") - millionths("score")
+    ahead = compared.where("rival != id").where((lead > 0) | ((lead == 0) & (F.col("rival") < F.col("id"))))
+    counted = ahead.select(*few.columns).union(few).groupBy(*few.columns).agg(F.count("*").alias("rank"))
+
+    in_order = search.scores(checkpoint(plan.join(crowded, "query_id", "left_semi"))).drop("setting")
+    in_order = rank_in_group(checkpoint(in_order), ["query_id"], best_first(), largest_group=index.n_docs)
+    return counted.unionByName(in_order.join(targets, ["query_id", "id"], "left_semi"))
 
 
 def hit_lists(hits: DataFrame) -> DataFrame:

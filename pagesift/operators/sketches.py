@@ -22,22 +22,20 @@ def estimate_matches(forms: DataFrame, token_table: DataFrame) -> DataFrame:
     Each term gets one sketch of its pages, and a query unites those of its terms, so no query is
     ever paired with a page.
     """
-    spark = forms.sparkSession
     terms = checkpoint(forms.selectExpr("query", "explode(array_distinct(split(query, ' '))) AS term"))
     held = corpus.unnest(token_table, "words_clean", "term", "id")
     searched = narrowed(held, terms.select("term"), size_in_bytes(terms.select("term")))
     sketches = checkpoint(searched.groupBy("term").agg(F.hll_sketch_agg("id", _HLL_BITS).alias("pages")))
 
-    # The most used sketches meet their queries only after the last shuffle, by broadcast.
-    shared = _most_used(sketches, terms).withColumnRenamed("pages", "shared_pages")
-    others = sketches.join(F.broadcast(shared.select("term")), "term", "left_anti")
-    return (
-        lookup_join(terms, others, "term", "left")
-        .repartition(spark.sparkContext.defaultParallelism, "query")
-        .join(F.broadcast(shared), "term", "left")
-        .groupBy("query")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("pages", "shared_pages"), True)).alias("n_matches"))
-    )
+    # The most used sketches meet their queries only after the last shuffle, by broadcast. The others are
+    # united by each task before it, and a query's first row takes their union along.
+    shared = F.broadcast(_most_used(sketches, terms))
+    others = lookup_join(terms, checkpoint(sketches.join(shared, "term", "left_anti")), "term")
+    others = others.groupBy("query").agg(F.hll_union_agg("pages").alias("others"))
+    parts = terms.select("query").distinct().join(others.hint("merge"), "query", "left")
+    parts = parts.selectExpr("*", "explode(array_prepend(array_distinct(split(query, ' ')), NULL)) AS term")
+    united = F.hll_union_agg(F.expr("if(term IS NULL, others, pages)"), True)
+    return parts.join(shared, "term", "left").groupBy("query").agg(F.hll_sketch_estimate(united).alias("n_matches"))
 
 
 def _most_used(sketches: DataFrame, terms: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Two words are compared only if they share a signature, and any two within the di
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift import settings
 from pagesift.functions import analysis
 from pagesift.operators import corpus
 from pagesift.operators.joins import lookup_join
@@ -19,6 +20,7 @@ from pagesift.workspace import checkpoint
 _MAX_EDITS = 2
 _ONE_EDIT_UP_TO = 4
 _LONGEST_SHORT_WORD = 17
+_SIGNATURES_PER_WORD = 50
 _ALLOWED_EDITS = f"if(length(term) <= {_ONE_EDIT_UP_TO}, 1, {_MAX_EDITS})"
 
 
@@ -47,6 +49,11 @@ def _segments(words: DataFrame, slack: int) -> DataFrame:
     return cuts.select(*words.columns, F.expr(f"xxhash64(size, part, {segment}) AS signature"))
 
 
+def _spread(words: DataFrame) -> DataFrame:
+    """Words are tiny but have dozens of signatures each, so Spark would give them too few tasks."""
+    return words.repartition(settings.task_count(words.sparkSession, words.count() * _SIGNATURES_PER_WORD))
+
+
 def suggestions(words: DataFrame, term_stats: DataFrame) -> DataFrame:
     """The rows of ``words`` whose ``term`` no page holds, with a ``suggestion``, its ``distance`` and ``df``.
 
@@ -56,12 +63,10 @@ def suggestions(words: DataFrame, term_stats: DataFrame) -> DataFrame:
     known = checkpoint(term_stats.select("term", "df"))
     unknown = checkpoint(words.join(known, "term", "left_anti"))
 
-    # Words are tiny but have dozens of signatures each, so Spark would give them too few tasks.
-    cores = words.sparkSession.sparkContext.defaultParallelism
-    known = known.repartition(cores)
+    known = _spread(known)
     short_known = known.where(f"length(term) <= {_LONGEST_SHORT_WORD}")
     offered = _deletions(short_known, str(_MAX_EDITS)).union(_segments(known, 0))
-    typos = unknown.select("term").repartition(cores)
+    typos = _spread(unknown.select("term"))
     short_typos = typos.where(f"length(term) <= {_LONGEST_SHORT_WORD + _MAX_EDITS}")
     sought = checkpoint(_deletions(short_typos, _ALLOWED_EDITS).union(_segments(typos, _MAX_EDITS)))
 

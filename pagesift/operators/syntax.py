@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions import analysis, arrays
 from pagesift.functions.bm25 import Bm25
-from pagesift.operators import corpus, ranking
+from pagesift.operators import corpus, matching, ranking
 from pagesift.operators.index import Index, count_words, index_counts
 from pagesift.operators.joins import lookup_join
 from pagesift.operators.queries import QuerySet
@@ -34,7 +34,7 @@ def boolean_queries(queries: DataFrame) -> QuerySet:
 
 def boolean_hits(index: Index, queries: QuerySet, k: int = 10, params: Bm25 = Bm25()) -> DataFrame:
     """The best pages with all required and no forbidden terms of ``boolean_queries``, with ``n_matches``."""
-    pages = ranking.matches(index, queries).groupBy("query_id", "id")
+    pages = matching.matches(index, queries).groupBy("query_id", "id")
     pages = pages.agg(
         ranking.total_score(index, params).alias("score"),
         F.expr("count_if(required) = max(n_required) AND NOT bool_or(forbidden) AS accepted"),

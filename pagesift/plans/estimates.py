@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pagesift.functions import clock
 from pagesift.functions.analysis import STANDARD
 from pagesift.learning.related import related_pages
-from pagesift.operators import corpus, search_log, sketches
+from pagesift.operators import corpus, ranking, search_log, sketches
 from pagesift.operators.index import index_pages, prepare_search
-from pagesift.operators.pruning import pruned_top_hits
 from pagesift.sources.tables import read_articles, read_queries, read_table
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -19,7 +18,7 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 def approx_top_hits(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Ten hits per saved query, with exact scores, skipping articles that could gain less than ``tolerance``."""
     index, queries = prepare_search(read_articles(spark, data_dir), read_queries(spark, data_dir))
-    return pruned_top_hits(index, queries, tolerance=tolerance)
+    return ranking.top_matches(index, queries, tolerance=tolerance)
 
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

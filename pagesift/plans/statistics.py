@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.functions import analysis
 from pagesift.functions.analysis import COMPAT, STANDARD
-from pagesift.operators import corpus, expansion, positions, ranking, scoring
+from pagesift.operators import corpus, expansion, matching, positions, scoring
 from pagesift.operators.index import index_pages, prepare_search
 from pagesift.operators.queries import analyze_query
 from pagesift.sources.tables import read_articles, read_queries, read_table
@@ -45,7 +45,7 @@ def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct token of each saved query, with the counts behind its ``compat`` IDF."""
     index, queries = prepare_search(read_articles(spark, data_dir), read_queries(spark, data_dir), COMPAT)
-    return ranking.weigh_terms(index, queries).selectExpr("query_id", "term AS token", "qtf", "m", "df", "idf")
+    return matching.weigh_terms(index, queries).selectExpr("query_id", "term AS token", "qtf", "m", "df", "idf")
 
 
 def query_term_matrix(spark: SparkSession, data_dir: str, query: str = MATRIX_QUERY) -> DataFrame:

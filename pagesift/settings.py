@@ -25,7 +25,10 @@ def literal_keys(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Tasks for work that fans out to about ``n_rows``, which Spark would size by its input alone."""
+    """Tasks for work that fans out to about ``n_rows``, which Spark would size by its input alone.
+
+    The number grows with the rows, without limit. The cores only raise it for work too small to occupy them.
+    """
     cores, task_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
     worth_starting = min(cores, 1 + 20 * n_rows // task_rows)
-    return min(max(worth_starting, n_rows // task_rows), 16 * cores)
+    return max(worth_starting, n_rows // task_rows)
