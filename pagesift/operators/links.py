@@ -6,20 +6,18 @@ executor costs one step at most.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift import settings
 from pagesift.functions import analysis, arrays, markup
 from pagesift.operators import corpus, ranking
 from pagesift.operators.index import Index
-from pagesift.operators.joins import lookup_join, row_bytes, size_in_bytes, union_all
+from pagesift.operators.joins import adaptive_join, lookup_join, row_bytes, size_in_bytes
 from pagesift.operators.ordering import best_row
 from pagesift.operators.queries import QuerySet
-from pagesift.sources.tables import write_table
-from pagesift.workspace import checkpoint, concurrently, scratch_folder, session_with
-
-_LINKS_PER_PAGE = 10
+from pagesift.sources.tables import empty_table, write_table
+from pagesift.workspace import cached, checkpoint, concurrently, release
 
 
 def _resolve_titles(rows: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
@@ -40,49 +38,30 @@ def page_links(pages: DataFrame) -> DataFrame:
 def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank (Page et al., 1999) after exactly ``iterations``: ``id, importance, n_inlinks``.
 
-    Each iteration passes importance along the links, and shares the rest of the total, from random
-    jumps and pages without links, evenly. That is linear, so the result is a weighted sum of what
-    reaches a page in 0, 1, 2, ... steps when every page starts with 1. No step needs a total, so each
-    is a single shuffle, with a map-side sum for hot targets. The links themselves never move.
+    Each iteration passes importance along the links, with a map-side sum for hot targets. The rest of
+    the total, from random jumps and pages without links, is shared evenly, so it is a single number.
+    The links are partitioned once and never move again, and only the latest iteration is kept.
     """
     targets = page_links(pages).groupBy(F.col("source").alias("id")).agg(F.collect_set("target").alias("targets"))
-    spark, n_pages = pages.sparkSession, max(pages.count(), 1)
-    path = scratch_folder(spark, "links")
-    targets = write_table(targets, path)
-    walks = _walks(spark, path, settings.task_count(spark, n_pages * _LINKS_PER_PAGE), iterations, damping)
-    shares = _even_shares(dict(walks.groupBy("step").sum("amount").collect()), n_pages, iterations)
-
-    parts = [
-        pages.select("id", F.lit(shares[0]).alias("importance")),
-        walks.select("id", (F.col("amount") * F.get(F.lit(shares), "step")).alias("importance")),
-    ]
-    importance = union_all(parts).groupBy("id").agg(F.sum("importance").alias("importance"))
-    inlinks = targets.selectExpr("explode(targets) AS id").groupBy("id").agg(F.count("*").alias("n_inlinks"))
-    return importance.join(inlinks, "id", "left").fillna({"n_inlinks": 0})
-
+    targets, n_pages = write_table(targets), max(pages.count(), 1)
+    n_tasks = settings.task_count(pages.sparkSession, targets.agg(F.sum(F.size("targets"))).first()[0] or 0)
+    received, even_share = empty_table(pages.sparkSession, "id bigint, amount double"), 1 / n_pages
+
+    def with_importance(rows: DataFrame) -> DataFrame:
+        # Inside an array the share is data to the generated code, which is then compiled once for all iterations.
+        share = F.get(F.lit([even_share]), F.isnull("id").cast("int"))
+        return rows.join(received, "id", "left").withColumn("importance", F.coalesce("amount", F.lit(0.0)) + share)
+
+    with cached(targets.repartition(n_tasks, "id").sortWithinPartitions("id")) as sources:
+        for _ in range(iterations):
+            flows = with_importance(sources).selectExpr(f"{damping}D * importance / size(targets) AS flow", "targets")
+            arriving = flows.selectExpr("explode(targets) AS id", "flow").groupBy("id")
+            previous, received = received, checkpoint(arriving.agg(F.sum("flow").alias("amount")))
+            release(previous)
+            even_share = (1 - (received.agg(F.sum("amount")).first()[0] or 0)) / n_pages
 
-def _even_shares(totals: dict[int, float], n_pages: int, iterations: int) -> list[float]:
-    """What each page got evenly 0, 1, 2, ... iterations before the end, so that importance always sums to 1."""
-    shares: list[float] = []
-    for _ in range(iterations + 1):
-        along_links = sum(share * totals.get(step, 0.0) for step, share in enumerate(shares, 1))
-        shares.insert(0, (1 - along_links) / n_pages)
-    return shares
-
-
-def _walks(spark: SparkSession, path: str, n_tasks: int, n_steps: int, damping: float) -> DataFrame:
-    """``step, id, amount``: what reaches each page along paths of ``step`` links, damped at each link."""
-    # Only without adaptive execution does a checkpoint keep its partitioning, and so save two shuffles a step.
-    fixed = session_with(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": n_tasks})
-    targets = checkpoint(fixed.read.schema("id bigint, targets array<bigint>").parquet(path).repartition("id"))
-    steps, holders = [], targets.withColumn("amount", F.lit(1.0))
-    for step in range(1, n_steps + 1):
-        flows = holders.selectExpr(f"{damping}D * amount / size(targets) AS flow", "targets")
-        amounts = flows.selectExpr("explode(targets) AS id", "flow").groupBy("id").agg(F.expr("sum(flow) AS amount"))
-        amounts = checkpoint(amounts)
-        steps.append(amounts.selectExpr(f"{step} AS step", "*"))
-        holders = targets.join(amounts.hint("shuffle_hash"), "id")
-    return write_table(union_all(steps).coalesce(n_tasks))
+    inlinks = targets.selectExpr("explode(targets) AS id").groupBy("id").agg(F.count("*").alias("n_inlinks"))
+    return with_importance(pages.select("id")).drop("amount").join(inlinks, "id", "left").fillna({"n_inlinks": 0})
 
 
 def link_boosted_hits(index: Index, queries: QuerySet, ranks: DataFrame, k: int = 10) -> DataFrame:
@@ -143,7 +122,8 @@ def resolve_redirects(pages: DataFrame) -> DataFrame:
             "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
-        chains = checkpoint(chains.where("ended").union(followed).hint("rebalance"))
+        previous, chains = chains, checkpoint(chains.where("ended").union(followed).hint("rebalance"))
+        release(previous)
 
     status = "CASE WHEN NOT ended THEN 'loop' WHEN target IS NULL THEN 'broken' ELSE 'ok' END"
     return chains.withColumn("status", F.expr(status)).selectExpr(
@@ -156,7 +136,7 @@ def redirected_hits(scores: DataFrame, redirects: DataFrame, k: int = 10) -> Dat
 
     ``matched_id`` is the page that earned the score. Broken and looping ``redirects`` are left out.
     """
-    pages = lookup_join(scores, redirects.select("id", "status", "final_id"), "id", "left")
+    pages = adaptive_join(scores, redirects.select("id", "status", "final_id"), "id", "left")
     targets = pages.where("status IS NULL OR status = 'ok'").withColumn("target", F.coalesce("final_id", "id"))
     targets = targets.groupBy("query_id", "target").agg(best_row().alias("best"))
     credited = targets.selectExpr("query_id", "target AS id", "best.score", "best.id AS matched_id")
@@ -176,6 +156,7 @@ def pages_under(pages: DataFrame, root: str) -> DataFrame:
     while frontier_bytes := size_in_bytes(frontier := reached.where(f"depth = {depth}")):
         children = lookup_join(edges, frontier, "category", table_bytes=frontier_bytes)
         candidates = reached.union(children.selectExpr("child", "depth + 1"))
-        reached = checkpoint(candidates.groupBy("category").agg(F.min("depth").alias("depth")))
+        previous, reached = reached, checkpoint(candidates.groupBy("category").agg(F.min("depth").alias("depth")))
+        release(previous)
         depth += 1
     return lookup_join(tags, reached, "category").groupBy("id").agg(F.min("depth").alias("depth"))

@@ -1,7 +1,8 @@
 """The shared Spark session and data folders."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,6 +49,14 @@ def either_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def count_checkpoints(spark) -> Callable[[], int]:
+    """Counts the checkpoints on disk that have been made since the test began."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    return lambda: len(set(shared.glob("*/rdd-*")) - before)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

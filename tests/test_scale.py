@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift import QuerySet, analyze, build_index, index_pages, prepare_search, search, settings, top_hits, workspace
-from pagesift.operators import corpus, joins
+from pagesift.functions.bm25 import Bm25
+from pagesift.operators import corpus, joins, links
 from pagesift.operators.ordering import rank_in_group
+from pagesift.operators.pruning import PrunedSearch
 from pagesift.plans import estimates, statistics
 from pagesift.sources import dumps
-from pagesift.sources.tables import read_articles, read_queries, read_table
+from pagesift.sources.tables import read_articles, read_queries, read_table, write_table
 from tests.comparison import assert_rows
 
 
@@ -48,7 +50,8 @@ def test_a_large_table_is_not_broadcast(cramped_spark, plan):
 
 
 def test_only_the_common_terms_of_a_large_vocabulary_are_broadcast(spark, small_dir):
-    session = workspace.session_with(spark, {settings.BROADCAST_BYTES: 20_000})
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES, 20_000)
     index = index_pages(read_articles(session, small_dir))
     joined = corpus.with_term_statistics(index.postings, index.term_stats)
     assert_rows(joined, index.postings.join(index.term_stats, "term"))
@@ -106,6 +109,41 @@ def test_batch_search_shuffles_only_each_tasks_best_matches(spark, sample_dir, p
     assert not re.search(r"hashpartitioning\(query_id#\d+L, id#|NestedLoop|Cartesian|Python", text)
 
 
+def test_batch_search_stays_in_the_jvm_however_large(cramped_spark, odd_dir, plan):
+    text = plan(top_hits(*prepare_search(read_articles(cramped_spark, odd_dir), read_queries(cramped_spark, odd_dir))))
+    assert not re.search("NestedLoop|Cartesian|Python|Arrow", text)
+
+
+def test_pruning_follows_few_postings_of_a_common_term(spark, sample_dir):
+    queries = spark.sql("VALUES (1, 'river'), (2, 'river observatory') AS queries (id, content)")
+    index, queries = prepare_search(read_articles(spark, sample_dir), queries)
+    matches = index.postings.join(PrunedSearch(index, queries, [Bm25()]).plan_top(10), "term").where("term = 'river'")
+    assert 20 * matches.where(F.col("weight") * Bm25().sat(index.avgdl) >= F.col("needed")).count() < matches.count()
+
+
+def test_tasks_grow_with_the_rows_and_not_with_the_cores(spark):
+    assert [settings.task_count(spark, 10**n) for n in (2, 6, 9, 12)] == [1, 4, 1000, 1_000_000]
+
+
+def test_many_queries_over_few_terms_keep_their_term_filter(spark):
+    queries = QuerySet.analyze(spark.range(12_000).selectExpr("id", "'stone bridge' AS content"), "standard")
+    assert (queries.n_rows, queries.vocabulary) == (24_000, {"stone", "bridge"})
+
+
+def test_iterations_release_their_checkpoints(spark, odd_dir, count_checkpoints):
+    links.link_rank(read_articles(spark, odd_dir, "title"), iterations=6).collect()
+    assert count_checkpoints() == 3
+
+
+def test_only_checkpoints_made_inside_a_scope_are_released(spark, tmp_path, count_checkpoints):
+    kept, stored = workspace.checkpoint(spark.range(3)), write_table(spark.range(2), str(tmp_path))
+    with workspace.temporary_checkpoints():
+        workspace.concurrently(spark, lambda: workspace.checkpoint(kept))
+        workspace.release(stored, kept.where("true"))
+        assert count_checkpoints() == 2
+    assert (count_checkpoints(), kept.count(), stored.count()) == (1, 3, 2)
+
+
 def test_stored_index_filters_in_the_scan(spark, odd_dir, tmp_path, plan):
     index = build_index(read_table(spark, odd_dir, "articles"), str(tmp_path))
     queries = QuerySet.analyze(spark.sql("SELECT 1 AS id, 'stone bridge' AS content"), "standard")
