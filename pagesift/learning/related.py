@@ -4,99 +4,75 @@ A cosine comes mostly from terms that are heavy in both pages. So a page meets o
 its own heaviest terms are heaviest, and the most promising of those are then compared in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.learning.kernels import sparse_dots
 from pagesift.learning.vectors import page_vectors
 from pagesift.operators.index import Index
-from pagesift.operators.joins import can_broadcast, lookup_join, size_in_bytes
+from pagesift.operators.joins import lookup_join, size_in_bytes
+from pagesift.operators.matching import match_terms
 from pagesift.operators.ordering import best_first, top_per_group
-from pagesift.operators.ranking import match_terms
-from pagesift.workspace import checkpoint, concurrently
+from pagesift.workspace import checkpoint, release
 
-_AUDITED_PAGES = 64
 
-
-def related_pages(index: Index, k: int = 5, width: int = 16, min_quality: float = 0.86) -> DataFrame:
+def related_pages(index: Index, k: int = 5, coverage: float = 0.6, width: int = 12) -> DataFrame:
     """``id, rank, related_id, similarity`` for up to ``k`` other pages per page, with their exact cosine.
 
-    ``width`` is the number of terms per page, pages per term and spare finalists. The result is
-    audited against an exact search for a random few pages, and the width is doubled until it has
-    ``min_quality`` of their true neighbours' summed similarity. At full width it is exact.
+    A page looks through its heaviest terms, as many as make up ``coverage`` of its squared length, and
+    through all of them if that finds it fewer than ``k`` pages. ``width`` is the number of pages met per
+    term, and of spare finalists per page.
     """
     # A term of a single page adds to that page's length but to no dot product.
     shared = "filter(arrays_zip(keys, weights, dfs), entry -> entry.dfs > 1) AS entries"
     vectors = page_vectors(index.weighted_postings()).selectExpr("id", shared)
     vectors = checkpoint(vectors.select("id", "entries.keys", "entries.weights")).where("size(keys) > 0")
 
-    related, truth = concurrently(
-        vectors.sparkSession,
-        lambda: _search(vectors, index.n_docs, k, width),
-        lambda: _exact_totals(vectors, index.n_docs, k),
-    )
-    while truth and _total_similarity(related, list(truth)) < min_quality * sum(truth.values()) - 1e-3:
-        width *= 2
-        related = _search(vectors, index.n_docs, k, width)
-    return related
-
-
-def _entries(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("id", "inline(arrays_zip(keys, weights)) AS (term, weight)")
+    pairs, n_bytes = _finalists(vectors, k, coverage, max(width, k)), size_in_bytes(vectors)
+    pairs = lookup_join(pairs, vectors, "id", table_bytes=n_bytes)
+    pairs = lookup_join(pairs, vectors.toDF("other", "other_keys", "other_weights"), "other", table_bytes=n_bytes)
+    cosine = F.arrow_udf(sparse_dots, "double")("keys", "weights", "other_keys", "other_weights")
+    both_ways = pairs.select("id", "other", cosine.alias("similarity"))
+    both_ways = both_ways.selectExpr("stack(2, id, other, other, id) AS (id, related_id)", "similarity")
+    return _closest(both_ways, k).select("id", "rank", "related_id", "similarity")
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(pairs, ["id"], k, best_first("similarity", ["related_id"]))
-    return best.select("id", "rank", "related_id", "similarity")
+    return top_per_group(pairs, ["id"], k, best_first("similarity", ["related_id"]))
 
 
-def _finalists(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
-    """``id, related_id`` for the pairs that share the most weight among both pages' heaviest terms."""
-    top = f"slice(sort_array(arrays_zip(weights, keys), false), 1, {width}) AS top"
-    heaviest = vectors.selectExpr("id", "xxhash64(keys, weights) AS fingerprint", top)
-    heaviest = checkpoint(heaviest.select("id", "fingerprint", "top.keys", "top.weights"))
+def _entries(vectors: DataFrame, coverage: float) -> DataFrame:
+    """``id, term, weight``, and whether the term is among the ``heavy`` ones that cover its page."""
+    in_order = Window.partitionBy("id").orderBy(F.desc("weight"), "term")
+    heavier = F.sum(F.expr("weight * weight")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    measured = vectors.selectExpr("*", "aggregate(weights, 0D, (sum, weight) -> sum + weight * weight) AS total")
+    entries = measured.selectExpr("id", "inline(arrays_zip(keys, weights)) AS (term, weight)", "total")
+    entries = entries.withColumn("heavy", F.coalesce(heavier, F.lit(0.0)) < coverage * F.col("total")).drop("total")
     # Copies and near copies of a page made of common words lead in none of its terms. Two stand-in
     # terms, for the whole vector and for its three heaviest terms, bring them together anyway.
-    stand_ins = heaviest.selectExpr(
-        "id", "stack(2, fingerprint, 1D, xxhash64(sort_array(slice(keys, 1, 3))), 0.2D) AS (term, weight)"
-    )
-    entries = _entries(heaviest).union(stand_ins)
-    leaders = top_per_group(entries, ["term"], max(width, k) + 1, [F.desc("weight"), "id"]).groupBy("term")
-    leaders = checkpoint(leaders.agg(F.expr("collect_list(struct(id, weight)) AS leaders")).where("size(leaders) > 1"))
-
-    # Each further shared term hints at more that were not looked at, so it counts beyond its product.
-    guesses = (
-        match_terms(entries, leaders, size_in_bytes(leaders), n_docs)
-        .selectExpr("id", "weight", "inline(leaders) AS (related_id, related_weight)")
-        .where("id != related_id")
-        .groupBy("id", "related_id")
-        .agg(F.expr("sum(weight * related_weight) * count(*) AS similarity"))
-    )
-    return checkpoint(_closest(guesses, width + k).select("id", "related_id"))
+    top_three = "sort_array(slice(sort_array(arrays_zip(weights, keys), false), 1, 3).keys)"
+    stand_ins = f"stack(2, xxhash64(keys, weights), 1D, xxhash64({top_three}), 0.2D)"
+    return entries.union(vectors.selectExpr("id", stand_ins, "true"))
 
 
-def _search(vectors: DataFrame, n_docs: int, k: int, width: int) -> DataFrame:
-    """The ``k`` finalists of each page with the greatest exact cosine."""
-    pairs, n_bytes = _finalists(vectors, n_docs, k, width), size_in_bytes(vectors)
-    others = vectors.toDF("related_id", "other_keys", "other_weights")
-    pairs = lookup_join(pairs, others, "related_id", table_bytes=n_bytes)
-    pairs = pairs.join(F.broadcast(vectors) if can_broadcast(vectors, n_bytes) else vectors.hint("shuffle_hash"), "id")
-    cosine = F.arrow_udf(sparse_dots, "double")("keys", "weights", "other_keys", "other_weights")
-    return checkpoint(_closest(pairs.select("id", "related_id", cosine.alias("similarity")), k))
-
-
-def _exact_totals(vectors: DataFrame, n_docs: int, k: int) -> dict[int, float]:
-    """For a few pages chosen by hash, the summed similarity of their true ``k`` nearest."""
-    audited = checkpoint(_entries(vectors.orderBy(F.xxhash64("id")).limit(_AUDITED_PAGES)))
-    cosines = (
-        match_terms(_entries(vectors), audited.toDF("audited", "term", "own_weight"), size_in_bytes(audited), n_docs)
-        .where("id != audited")
-        .groupBy("audited", "id")
-        .agg(F.expr("sum(weight * own_weight)"))
-        .toDF("id", "related_id", "similarity")
-    )
-    return dict(_closest(cosines, k).groupBy("id").sum("similarity").collect())
-
-
-def _total_similarity(related: DataFrame, ids: list[int]) -> float:
-    return related.where(F.col("id").isin(ids)).agg(F.sum("similarity")).first()[0] or 0.0
+def _finalists(vectors: DataFrame, k: int, coverage: float, width: int) -> DataFrame:
+    """``id, other`` for each pair, once, that is among the most promising of either of its pages."""
+    entries = checkpoint(_entries(vectors, coverage))
+    leaders = top_per_group(entries, ["term"], width + 1, [F.desc("weight"), "id"]).groupBy("term")
+    leaders = checkpoint(leaders.agg(F.expr("collect_list(struct(id, weight)) AS leaders")).where("size(leaders) > 1"))
+    leaders_bytes = size_in_bytes(leaders)
+
+    def promising(looking: DataFrame) -> DataFrame:
+        met = match_terms(looking, leaders, leaders_bytes, looking.count() * width)
+        met = met.selectExpr("id", "weight", "inline(leaders) AS (related_id, related_weight)").where("id != related_id")
+        # Each further shared term hints at more that were not looked at, so it counts beyond its product.
+        guesses = met.groupBy("id", "related_id").agg(F.expr("sum(weight * related_weight) * count(*) AS similarity"))
+        return checkpoint(_closest(guesses, width + k))
+
+    found = promising(entries.where("heavy"))
+    short = checkpoint(vectors.select("id").join(found.where(f"rank = {k}"), "id", "left_anti"))
+    widened = promising(lookup_join(entries, short, "id", "left_semi"))
+    pairs = found.union(widened).selectExpr("least(id, related_id) AS id", "greatest(id, related_id) AS other")
+    pairs = checkpoint(pairs.distinct())
+    release(entries, leaders, found, short, widened)
+    return pairs

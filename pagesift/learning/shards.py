@@ -1,64 +1,81 @@
 """Topical shards by spherical k-means (Dhillon and Modha, "Concept decompositions")."""
 
-from collections.abc import Callable
+import math
+from collections import Counter
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.learning.kernels import HashedRows, to_lists, to_matrix, unit_rows
-from pagesift.learning.vectors import page_vectors, sum_batches
+from pagesift.learning.vectors import matrix_entries, page_vectors, random_vector
 from pagesift.operators import corpus
-from pagesift.sources.tables import write_table
-from pagesift.workspace import checkpoint, concurrently
+from pagesift.operators.joins import lookup_join
+from pagesift.sources.tables import empty_table, write_table
+from pagesift.workspace import checkpoint, concurrently, release
 
 _MIN_GAIN = 0.004
-_MAX_SHARE = 0.5
-_HANDICAP_STEPS = 0.002 * 2.0 ** np.arange(10)
+# The pages of a shard fall into this many lots by a hash of their term lists.
+_N_LOTS = 4096
+_SCHEMAS = {
+    "vocabulary": "term string, df bigint, idf double",
+    "centroids": "key bigint, vector array<float>",
+    "moves": "closest int, lot int, shard int",
+}
 
 
 @dataclass(frozen=True)
 class ShardModel:
-    """All that is needed to assign a page: each term's ``idf``, and a centroid and handicap per shard.
+    """All that is needed to assign a page, as tables.
 
-    A page belongs to the shard with the greatest cosine to its centroid, less the handicap.
+    ``vocabulary`` has each term's ``idf``, and ``centroids`` a ``vector`` of its weight in each shard. A
+    page belongs to the ``closest`` shard by cosine, unless ``moves`` gives its ``lot`` there another one.
     """
 
     vocabulary: DataFrame
-    centroids: np.ndarray
-    handicaps: np.ndarray
+    centroids: DataFrame
+    moves: DataFrame
+    n_shards: int
 
     def assign(self, token_table: DataFrame) -> DataFrame:
         """Add each page's ``shard``, which is null if it has no known term of any weight."""
-        return _with_shards(token_table, _vectors(token_table, self.vocabulary), self)
+        return self._moved(token_table, self._closest(_vectors(token_table, self.vocabulary)))
+
+    def _closest(self, vectors: DataFrame) -> DataFrame:
+        # Sums of integers don't depend on their order, so equal pages always choose alike.
+        sums = ", ".join(f"sum(bigint(weight * vector[{shard}] * 1e12))" for shard in range(self.n_shards))
+        pages = lookup_join(matrix_entries(vectors), self.centroids, "key").groupBy("id")
+        cosines = pages.agg(F.expr(f"array({sums}) AS cosines"))
+        return checkpoint(cosines.selectExpr("id", "int(array_position(cosines, array_max(cosines)) - 1) AS closest"))
+
+    def _moved(self, token_table: DataFrame, closest: DataFrame) -> DataFrame:
+        # There is at most one move per lot.
+        placed = _with_lots(token_table, closest).join(F.broadcast(self.moves), ["closest", "lot"], "left")
+        return placed.select(*token_table.columns, F.coalesce("shard", "closest").alias("shard"))
 
     def save(self, root: str) -> None:
-        """Store the model as the Parquet tables ``shards`` and ``vocabulary``."""
-        shards = {"shard": range(len(self.centroids)), "centroid": to_lists(self.centroids), "handicap": self.handicaps}
-        write_table(self.vocabulary.sparkSession.createDataFrame(pa.table(shards)), f"{root}/shards")
-        write_table(self.vocabulary, f"{root}/vocabulary")
+        """Store the three tables under ``root``."""
+        for name in _SCHEMAS:
+            write_table(getattr(self, name), f"{root}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "ShardModel":
         """Read what ``save`` stored."""
-        shards = spark.read.schema("shard bigint, centroid array<float>, handicap double").parquet(f"{root}/shards")
-        shards = shards.toArrow().sort_by("shard")
-        vocabulary = spark.read.schema("term string, df bigint, idf double").parquet(f"{root}/vocabulary")
-        return cls(vocabulary, to_matrix(shards["centroid"]), shards["handicap"].to_numpy())
+        tables = {name: spark.read.schema(schema).parquet(f"{root}/{name}") for name, schema in _SCHEMAS.items()}
+        any_term = tables["centroids"].first()
+        return cls(**tables, n_shards=len(any_term.vector) if any_term else 1)
 
 
-def split_into_shards(
-    token_table: DataFrame, root: str, n_shards: int = 16, n_features: int = 2**14, max_iterations: int = 15
-) -> DataFrame:
-    """Learn shards and store ``<root>/model`` and ``<root>/tokens``, with a folder per shard; return the latter."""
+def split_into_shards(token_table: DataFrame, root: str, n_shards: int = 16, max_iterations: int = 15) -> DataFrame:
+    """Learn shards and store ``<root>/model`` and ``<root>/tokens``, with a folder per shard; return the latter.
+
+    Pages with equal term lists share a shard. No shard gets more than half of the pages, unless one lot has.
+    """
     spark = token_table.sparkSession
     token_table = checkpoint(token_table.select("id", "words_clean"))
-    vocabulary = checkpoint(corpus.vocabulary(token_table).drop("cf"))
-    vectors = _vectors(token_table, vocabulary)
-    model = _fit(vectors, vocabulary, n_shards, n_features, max_iterations)
-    sharded = _with_shards(token_table, vectors, model).hint("rebalance", "shard")
+    model, closest = _fit(token_table, n_shards, max_iterations)
+    model = replace(model, moves=_balancing_moves(_with_lots(token_table, closest), n_shards))
+    sharded = model._moved(token_table, closest).hint("rebalance", "shard")
     stored, _ = concurrently(
         spark, lambda: write_table(sharded, f"{root}/tokens", "shard"), lambda: model.save(f"{root}/model")
     )
@@ -66,56 +83,50 @@ def split_into_shards(
 
 
 def _vectors(token_table: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    vectors = page_vectors(corpus.with_term_statistics(corpus.postings(token_table), vocabulary))
-    return checkpoint(vectors.select("id", "keys", "weights"))
-
-
-def _chooser(model: ShardModel) -> Callable[[HashedRows], np.ndarray]:
-    centroids, handicaps = model.centroids, model.handicaps
-    return lambda rows: (rows.project(centroids) - handicaps[:, None]).argmax(axis=0)
-
+    return checkpoint(page_vectors(corpus.with_term_statistics(corpus.postings(token_table), vocabulary)).drop("dfs"))
 
-def _with_shards(token_table: DataFrame, vectors: DataFrame, model: ShardModel) -> DataFrame:
-    choose, n_features = _chooser(model), model.centroids.shape[1]
 
-    @F.arrow_udf("int")
-    def shard(keys: pa.Array, weights: pa.Array) -> pa.Array:
-        return pa.array(choose(HashedRows(keys, weights, n_features)), pa.int32())
+def _with_lots(token_table: DataFrame, closest: DataFrame) -> DataFrame:
+    return token_table.withColumn("lot", F.expr(f"pmod(hash(words_clean), {_N_LOTS})")).join(closest, "id", "left")
 
-    return token_table.join(vectors.select("id", shard("keys", "weights").alias("shard")), "id", "left")
 
-
-def _shard_totals(vectors: DataFrame, model: ShardModel) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: each shard's summed vectors and number of pages under ``model``."""
-    choose, (n_shards, n_features) = _chooser(model), model.centroids.shape
-
-    def totals(batch: pa.RecordBatch) -> np.ndarray:
-        rows = HashedRows(batch["keys"], batch["weights"], n_features)
-        members = choose(rows) == np.arange(n_shards)[:, None]
-        return np.column_stack([rows.combine(members), members.sum(axis=1)]).astype(np.float32)
-
-    summed = sum_batches(vectors, totals)
-    summed = np.zeros((n_shards, n_features + 1), np.float32) if summed is None else summed
-    return summed[:, :-1], summed[:, -1]
-
-
-def _fit(vectors: DataFrame, vocabulary: DataFrame, n_shards: int, n_features: int, max_iterations: int) -> ShardModel:
+def _fit(token_table: DataFrame, n_shards: int, max_iterations: int) -> tuple[ShardModel, DataFrame]:
+    """A model without moves, and each page's ``closest`` shard under it."""
+    vocabulary = checkpoint(corpus.vocabulary(token_table).drop("cf"))
+    vectors, no_moves = _vectors(token_table, vocabulary), empty_table(token_table.sparkSession, _SCHEMAS["moves"])
     # Random directions make an even first split, which ends in more even shards than seeding with pages.
-    directions = np.random.default_rng(0).standard_normal((n_shards, n_features), np.float32)
-    model = ShardModel(vocabulary, unit_rows(directions), np.zeros(n_shards))
-    sums, sizes = _shard_totals(vectors, model)
+    sums = checkpoint(vocabulary.select(F.xxhash64("term").alias("key"), random_vector("term", n_shards)))
+    model, cohesion = ShardModel(vocabulary, sums, no_moves, n_shards), 0.0
+    closest, shards = model._closest(vectors), range(n_shards)
     for _ in range(max_iterations):
-        cohesion = np.linalg.norm(sums, axis=1).sum()
-        model = replace(model, centroids=unit_rows(sums))
-        sums, sizes = _shard_totals(vectors, model)
-        if np.linalg.norm(sums, axis=1).sum() <= cohesion * (1 + _MIN_GAIN):
+        earlier = sums, closest
+        totals = ", ".join(f"sum(if(closest = {shard}, weight, 0D))" for shard in shards)
+        members = matrix_entries(vectors.join(closest, "id"), "closest")
+        sums = checkpoint(members.groupBy("key").agg(F.expr(f"array({totals}) AS vector")))
+        squares = sums.selectExpr(*(f"sum(vector[{shard}] * vector[{shard}])" for shard in shards)).first()
+        lengths = [math.sqrt(square or 0) for square in squares]
+        scales = f"array({', '.join(f'{1 / (length or 1)!r}D' for length in lengths)})"
+        unit = F.expr(f"zip_with(vector, {scales}, (total, scale) -> float(total * scale))")
+        model = replace(model, centroids=sums.withColumn("vector", unit))
+        closest = model._closest(vectors)
+        release(*earlier)
+        if sum(lengths) <= cohesion * (1 + _MIN_GAIN):
             break
-
-    # A shard with most of the corpus saves a search nothing, so it is made to give up its fringe.
-    balanced = model
-    for step in _HANDICAP_STEPS:
-        if sizes.max() <= _MAX_SHARE * sizes.sum():
-            return balanced
-        balanced = replace(balanced, handicaps=balanced.handicaps + step * (sizes == sizes.max()))
-        _, sizes = _shard_totals(vectors, balanced)
-    return model
+        cohesion = sum(lengths)
+    return model, closest
+
+
+def _balancing_moves(pages: DataFrame, n_shards: int) -> DataFrame:
+    """Make a shard with over half of the pages, which saves a search nothing, give lots to the smallest shards."""
+    sizes = Counter(dict(pages.where("closest IS NOT NULL").groupBy("closest").count().collect()))
+    half, moves = sizes.total() / 2, []
+    for crowded in [shard for shard, size in sizes.items() if size > half]:
+        sizes[crowded] = 0
+        lots = pages.where(F.col("closest") == crowded).groupBy("lot").count().collect()
+        for lot, size in sorted(lots, key=lambda row: (-row["count"], row["lot"])):
+            stays = not sizes[crowded] or sizes[crowded] + size <= half
+            shard = crowded if stays else min(range(n_shards), key=sizes.__getitem__)
+            sizes[shard] += size
+            moves.append({"closest": crowded, "lot": lot, "shard": shard})
+    schema = pa.schema((name, pa.int32()) for name in ("closest", "lot", "shard"))
+    return pages.sparkSession.createDataFrame(pa.Table.from_pylist(moves, schema)).where("shard != closest")

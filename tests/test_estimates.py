@@ -5,9 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pagesift import index_pages, prepare_search, top_hits
+from pagesift import index_pages, prepare_search, settings, top_hits
 from pagesift.learning.related import related_pages
-from pagesift.operators.pruning import pruned_top_hits
+from pagesift.operators.ranking import best_per_query, match_scores
 from pagesift.plans import estimates
 from pagesift.plans import sql_fragments as sql
 from pagesift.plans.usage_sql import SEARCHES
@@ -31,7 +31,15 @@ def test_top_hits(setup):
 @pytest.mark.parametrize("k", [1, 10])
 def test_pruning_without_tolerance_is_exact(setup, k):
     index, queries = prepare_search(read_articles(*setup), read_queries(*setup))
-    assert_rows(pruned_top_hits(index, queries, k), top_hits(index, queries, k))
+    assert_rows(top_hits(index, queries, k), best_per_query(match_scores(index, queries), k))
+
+
+def test_a_tolerance_gives_the_same_hits_at_any_broadcast_limit(spark, sample_dir):
+    never_broadcast = spark.newSession()
+    never_broadcast.conf.set(settings.BROADCAST_BYTES, 0)
+    hits = estimates.approx_top_hits(spark, sample_dir, tolerance=0.3).collect()
+    assert_rows(estimates.approx_top_hits(never_broadcast, sample_dir, tolerance=0.3), hits)
+    assert {hit[:3] for hit in hits} != {hit[:3] for hit in estimates.approx_top_hits(spark, sample_dir, 0).collect()}
 
 
 def test_hit_counts(setup):
@@ -93,5 +101,7 @@ def test_related_articles(setup):
     assert_good_neighbours(estimates.approx_related_articles(*setup), setup[1])
 
 
-def test_too_narrow_a_search_for_related_pages_is_widened(spark, small_dir):
-    assert_good_neighbours(related_pages(index_pages(read_articles(spark, small_dir)), width=1), small_dir)
+def test_a_page_that_finds_too_few_related_pages_looks_through_all_its_terms(spark):
+    texts = ["weir " * 9 + "mill", "weir", "mill " + "lock " * 9, "lock", "pond", "ford"]
+    index = index_pages(spark.createDataFrame(list(enumerate(texts)), "id long, content string"))
+    assert_rows(related_pages(index, k=2).where("id = 0").select("rank", "related_id"), [(1, 1), (2, 2)])
