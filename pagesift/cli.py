@@ -21,19 +21,20 @@ def run(
     root: str,
     corpus: int | None = None,
     preprocess: bool = False,
-    partitions: int = 6,
+    partitions: int | None = 6,
     query: str = "",
 ) -> DataFrame:
     """Search the corpus stored under ``<root>/output``, write the results there and return the ten hits.
 
     With ``preprocess``, first rebuild it in ``partitions`` parts from the JSON dumps in
     ``<root>/input``, or in ``input2`` or ``input3`` for ``corpus`` 2 or 3. Otherwise no dump is read.
+    With ``partitions=None`` the pages stay where they were parsed, which saves a shuffle of all text.
     """
     if corpus not in CORPUS_FOLDERS:
         raise ValueError(f"The corpus must be 2 or 3, or be left out for the default one, got {corpus!r}")
     if not isinstance(preprocess, bool):
         raise ValueError(f"The preprocess flag must be True or False, got {preprocess!r}")
-    if type(partitions) is not int or partitions < 1:
+    if partitions is not None and (type(partitions) is not int or partitions < 1):
         raise ValueError(f"The partition count must be an integer of at least 1, got {partitions!r}")
 
     store = CorpusStore(spark, root)
@@ -42,16 +43,20 @@ def run(
     return store.search(query)
 
 
+def _partition_count(argument: str) -> int | None:
+    return None if argument == "auto" else int(argument)
+
+
 def parse_options(arguments: Sequence[str] | None = None) -> dict:
     """The keyword arguments of ``run`` for a command line such as ``-f=/wiki -p=true -q="stone bridge"``."""
     parser = argparse.ArgumentParser(prog="pagesift", description=__doc__, allow_abbrev=False)
     parser.add_argument("-f", "--root", required=True, help="folder that holds the dumps and receives output/")
     parser.add_argument("-i", "--corpus", type=int, choices=(2, 3), help="read input2 or input3 instead of input")
     parser.add_argument("-p", "--preprocess", choices=("true", "false"), default="false", help="rebuild the corpus")
-    parser.add_argument("-c", "--partitions", type=int, default=6, help="number of tasks and files of a rebuild")
+    parser.add_argument("-c", "--partitions", type=_partition_count, default=6, help="tasks of a rebuild, or auto")
     parser.add_argument("-q", "--query", default="", help="the words to search for")
     options = parser.parse_args(arguments)
-    if options.partitions < 1:
+    if options.partitions is not None and options.partitions < 1:
         parser.error("the partition count must be at least 1")
     return vars(options) | {"preprocess": options.preprocess == "true"}
 

@@ -1,12 +1,12 @@
 """A corpus and its latest search results as JSON Lines folders, which any tool can read."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from pagesift.functions import analysis
 from pagesift.functions.bm25 import Bm25
+from pagesift.indexing.ingest import report_files
 from pagesift.operators import corpus
 from pagesift.operators.joins import rows_with_ids
 from pagesift.operators.ordering import top_k
@@ -15,14 +15,14 @@ from pagesift.operators.scoring import score_tokens
 from pagesift.sources import dumps, files
 from pagesift.workspace import cached, checkpoint, concurrently
 
-_log = logging.getLogger(__name__)
-
 # The folders under <root>/output and the fields of their lines. Consumers rely on these names.
 DOCUMENTS = "idTitleTextDB"
 TOKENS = "wikidb"
 SCORES = "scores"
 WINNING_PAGES = "output"
 QUARANTINE = "quarantine"
+# This file holds a note from the start of a build, and is emptied at its end.
+_BUILD_NOTE = "_build"
 _SCHEMAS = {
     DOCUMENTS: "id bigint, title string, content string",
     TOKENS: "id bigint, words_clean array<string>",
@@ -54,24 +54,33 @@ class CorpusStore:
 
     def store(self, pages: DataFrame) -> None:
         """Replace the corpus by ``pages``, which have ``id, title, content``, and their tokens."""
+        files.touch(self.spark, self.path(_BUILD_NOTE), "A rebuild has started and not finished.\n")
         concurrently(
             self.spark,
             lambda: self._write(TOKENS, corpus.analyze(pages).select("id", "words_clean")),
             lambda: self._write(DOCUMENTS, pages.select("id", "title", "content")),
         )
+        files.touch(self.spark, self.path(_BUILD_NOTE))
+
+    def _check_finished(self) -> None:
+        note = self.path(_BUILD_NOTE)
+        if files.exists(self.spark, note) and files.size(self.spark, note):
+            raise FileNotFoundError(f"The last build under {self.root} did not finish; run with preprocessing first")
 
     def build(self, dump_files: DataFrame, partitions: int | None = 6) -> Row:
         """Replace the corpus by the pages of JSON dumps, and return their ``dumps.file_counts``.
 
         The pages are spread over ``partitions`` tasks and files, which evens out dumps of unequal
-        size. None leaves them where they were parsed and saves that shuffle.
+        size. None leaves them where they were parsed and saves that shuffle. If not one file is
+        readable, an earlier corpus stays and ``InvalidCorpusError`` is raised.
         """
         if partitions is not None and partitions < 1:
             raise ValueError(f"The partition count must be at least 1, got {partitions}")
         records = dumps.parse_json_dumps(dump_files.select("file_path", "body"))
         with cached(records.repartition(partitions) if partitions else records) as records:
-            counts = dumps.file_counts(records).first()
-            _log.info("Read %d dump files (%d bad) with %d pages", counts.n_files, counts.n_bad_files, counts.n_pages)
+            counts = report_files(records)
+            if 0 < counts.n_files == counts.n_bad_files and files.exists(self.spark, self.path(TOKENS)):
+                raise corpus.InvalidCorpusError(f"No dump file is readable, so the corpus under {self.root} is kept")
             concurrently(
                 self.spark,
                 lambda: self.store(dumps.usable_pages(records)),
@@ -83,6 +92,7 @@ class CorpusStore:
         """Rank the stored tokens, replace the scores and winning pages, and return ``rank, id, score``."""
         if mode not in (analysis.COMPAT, analysis.STANDARD):
             raise ValueError(f"Stored tokens can be searched in compat or standard mode, not {mode!r}")
+        self._check_finished()
         token_table, documents = self.read(TOKENS), self.read(DOCUMENTS)
         if mode == analysis.STANDARD:
             token_table = token_table.withColumn("words_clean", analysis.terms_of("words_clean"))

@@ -1,12 +1,20 @@
 """From dump records to a document store, with a quarantine and an audit beside it."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.operators import corpus
+from pagesift.operators.joins import union_all
 from pagesift.sources import dumps
+from pagesift.sources.dump_folders import read_dump_folder
 from pagesift.sources.tables import write_table
-from pagesift.workspace import checkpoint, concurrently
+from pagesift.sources.xml_exports import read_xml_export
+from pagesift.workspace import cached, checkpoint, concurrently
+
+_log = logging.getLogger(__name__)
 
 
 def store_pages(records: DataFrame, root: str, *keep: str) -> DataFrame:
@@ -21,6 +29,34 @@ def store_pages(records: DataFrame, root: str, *keep: str) -> DataFrame:
     return stored.where("part = 'documents'").select(*keep, "id", "title", "content")
 
 
+def store_corpus(records: DataFrame, root: str, *keep: str) -> DataFrame:
+    """``store_pages``, and replace their token table ``<root>/tokens``. Returns the pages with their length ``dl``."""
+    analyzed = corpus.analyze(store_pages(records, root, *keep))
+    write_table(analyzed.select("id", "words_clean"), f"{root}/tokens")
+    return analyzed.withColumn("dl", F.size("words_clean")).drop("words_clean")
+
+
+def store_dump_folders(spark: SparkSession, dump_root: str, folders: Sequence[str], root: str) -> DataFrame:
+    """``store_corpus`` for folders of JSON dumps in any mix of compressions and encodings, which the pages name."""
+    dump_files = union_all(read_dump_folder(spark, dump_root, folder) for folder in folders)
+    with cached(dumps.parse_json_dumps(dump_files)) as records:
+        report_files(records)
+        return store_corpus(records, root, "file_path", "compression", "encoding")
+
+
+def store_xml_export(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """``store_corpus`` for an XML export file of any size."""
+    return store_corpus(read_xml_export(spark, path), root)
+
+
+def report_files(records: DataFrame) -> Row:
+    """Log how many files were read, with a warning if any was bad, and return their ``dumps.file_counts``."""
+    counts = dumps.file_counts(records).first()
+    level = logging.WARNING if counts.n_bad_files else logging.INFO
+    _log.log(level, "Read %d dump files (%d bad) with %d pages", counts.n_files, counts.n_bad_files, counts.n_pages)
+    return counts
+
+
 def store_newest_pages(records: DataFrame, root: str) -> DataFrame:
     """Keep all versions as ``store_pages`` does, and publish the newest of each id as ``<root>/documents``.
 

@@ -74,6 +74,18 @@ def rank_in_group(rows: DataFrame, keys: Sequence[str], order: Order, largest_gr
     return sliced.join(shifts, [*keys, "_slice"]).select(*rows.columns, F.expr("_row + _shift AS rank"))
 
 
+def with_running_total(rows: DataFrame, key: str, amount: Column, name: str) -> DataFrame:
+    """Add, as ``name``, the summed ``amount`` of all rows with a smaller unique ``key``.
+
+    The rows are sorted into slices, and only one total per slice meets the others.
+    """
+    sliced = checkpoint(rows.repartitionByRange(key).withColumns({"_slice": F.spark_partition_id(), "_amount": amount}))
+    totals = sliced.groupBy("_slice").agg(F.sum("_amount").alias("n"))
+    shifts = totals.selectExpr("_slice", "sum(n) OVER (ORDER BY _slice) - n AS _shift")
+    before = F.expr(f"_shift + sum(_amount) OVER (PARTITION BY _slice ORDER BY {key}) - _amount AS {name}")
+    return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, before)
+
+
 def in_rank_order(column: str) -> Column:
     """Aggregate a group that ``top_per_group`` has trimmed into a list of ``column``, best first."""
     return F.expr(f"sort_array(collect_list(struct(rank, {column}))).{column}")

@@ -11,9 +11,9 @@ from pagesift.indexing.federation import Member, federated_hits
 from pagesift.indexing.resumable import ResumableBuild
 from pagesift.operators.joins import union_all
 from pagesift.sources import dumps
-from pagesift.sources.dump_folders import export_dump_files
-from pagesift.sources.tables import read_spread
-from pagesift.workspace import concurrently, scratch_folder
+from pagesift.sources.dump_folders import export_dump_files, replace_dump_folder
+from pagesift.sources.tables import read_spread, read_table
+from pagesift.workspace import checkpoint, concurrently, scratch_folder
 
 JSON_FOLDERS = tuple(cli.CORPUS_FOLDERS.values())
 LEGACY_FOLDER = "legacy"
@@ -63,6 +63,15 @@ def consolidate_dumps(spark: SparkSession, data_dir: str, output: str | None = N
     return ingest.store_newest_pages(records, output or scratch_folder(spark, "consolidated"))
 
 
+def export_json_dumps(
+    spark: SparkSession, data_dir: str, file_bytes: int = 500_000, output: str | None = None
+) -> DataFrame:
+    """Write the articles as evenly sized JSON dumps into ``<output>/input``, where a build can read them."""
+    dump_files = checkpoint(dumps.as_json_dumps(read_table(spark, data_dir, "articles"), file_bytes))
+    replace_dump_folder(dump_files, f"{output or scratch_folder(spark, 'export')}/{JSON_FOLDERS[0]}")
+    return dump_files.withColumn("body", F.concat("body", F.lit("\n")))
+
+
 def build_and_search(
     spark: SparkSession, data_dir: str, query: str = DUMP_QUERY, partitions: int | None = 6, output: str | None = None
 ) -> DataFrame:

@@ -1,56 +1,53 @@
-"""Dump files in folders under a root, as rows of ``file_path, folder, arrived_at, body``.
+"""Dump files in folders under a root, as rows of ``file_path, folder, arrived_at, compression, encoding, body``.
 
-A dump is one JSON value or XML document, so a file is the unit of work: prefer many files of up to
-some hundred megabytes to a few huge ones.
+Files may be plain or compressed with gzip or bzip2, and in UTF-8, UTF-16 or UTF-32. A dump is one JSON
+value or XML document, so a file is the unit of work: prefer many files of up to some hundred megabytes
+to a few huge ones.
 """
 
 import uuid
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions import clock
 from pagesift.sources import files
+from pagesift.sources.decoding import decode_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PLAIN_NAME = "^[A-Za-z0-9][A-Za-z0-9_.-]*[A-Za-z0-9]\\z"
 
 
 def _as_dump_files(scanned: DataFrame, folder: str) -> DataFrame:
-    return scanned.select(
-        F.concat(F.lit(f"{folder}/"), F.substring_index("path", "/", -1)).alias("file_path"),
-        F.lit(folder).alias("folder"),
-        clock.utc_clock("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("body"),
+    return decode_files(
+        scanned.select(
+            F.concat(F.lit(f"{folder}/"), F.substring_index("path", "/", -1)).alias("file_path"),
+            F.lit(folder).alias("folder"),
+            clock.utc_clock("modificationTime").alias("arrived_at"),
+            "content",
+        )
     )
 
 
-def _scan(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    if not files.exists(spark, f"{root}/{folder}"):
-        raise FileNotFoundError(f"There is no dump folder at {root}/{folder}")
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(f"{root}/{folder}")
-
+def with_empty_files(dump_files: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
+    """Add a row for each file that is ``listed`` by its URI but was not scanned.
 
-def _unscanned(scanned: DataFrame) -> DataFrame:
-    """Rows for the empty files, which Spark lists but doesn't scan. They are failed uploads."""
-    listed = scanned.sparkSession.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    listed = listed.selectExpr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS path")
-    empty = listed.join(scanned.selectExpr("substring_index(path, '/', -1) AS path"), "path", "left_anti")
-    return empty.selectExpr("path", "timestamp(NULL) AS modificationTime", "0L AS length", "X'' AS content")
+    Those are the empty files, which Spark skips. They are failed uploads, and should be reported.
+    """
+    name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))")
+    listed = listed.toDF("uri").select(F.concat(F.lit(f"{folder}/"), name).alias("file_path"))
+    empty = listed.join(dump_files, "file_path", "left_anti").withColumns({"folder": F.lit(folder), "body": F.lit("")})
+    return dump_files.unionByName(empty, allowMissingColumns=True)
 
 
 def read_dump_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """All files of ``<root>/<folder>``. ``arrived_at`` is the modification time, null for an empty file."""
-    scanned = _scan(spark, root, folder)
-    return _as_dump_files(scanned.unionByName(_unscanned(scanned)), folder)
-
-
-def empty_dump_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Only the empty files of ``<root>/<folder>``, for which a stream gives no row. Reads no content."""
-    return _as_dump_files(_unscanned(_scan(spark, root, folder)), folder)
+    if not files.exists(spark, f"{root}/{folder}"):
+        raise FileNotFoundError(f"There is no dump folder at {root}/{folder}")
+    scanned = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(f"{root}/{folder}")
+    return with_empty_files(_as_dump_files(scanned, folder), files.listing_of(scanned), folder)
 
 
 def watch_dump_folder(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -60,6 +57,14 @@ def watch_dump_folder(spark: SparkSession, root: str, folder: str, files_per_bat
     return _as_dump_files(stream, folder)
 
 
+def replace_dump_folder(bodies: DataFrame, folder: str) -> None:
+    """Write each ``body``, followed by a line feed, as a file of its own, in place of all files in ``folder``."""
+    # Spark writes an empty file for a first partition without rows, so it is given the first dump.
+    n_tasks = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = bodies.repartitionById(n_tasks, F.expr(f"int(file_no % {n_tasks})"))
+    dealt.select("body").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+
+
 def export_dump_files(dump_files: DataFrame, root: str, folders: Sequence[str]) -> None:
     """Create ``folders`` under ``root``, and have the executors write each of their rows as a file.
 

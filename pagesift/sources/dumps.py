@@ -6,9 +6,13 @@ one for a file without any, so nothing that was read goes unaccounted for. ``ent
 records from 0, and ``problem`` is null for a usable page.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.operators.ordering import with_running_total
+
 UNREADABLE_FILE = "unreadable_file"
 NO_PAGES = "no_pages"
 MALFORMED_PAGE = "malformed_page"
@@ -16,17 +20,35 @@ MISSING_ID = "missing_id"
 
 QUARANTINE_SCHEMA = "file_path string, entry int, problem string, title string, content string"
 
+# About what the id and the field names add to a page in a JSON dump.
+_MARKUP_BYTES = 100
 _ENTRIES = "array<struct<id: bigint, title: string, content: string, problem: string>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-
-_XML_PAGE = "id string, title string, revision struct<text: string>, _corrupt string"
-_EXACT_XML = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_corrupt"}
+# A field name that no file can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": str(2**31 - 1),
+}
+
+XML_PAGE = "id string, title string, revision struct<text: string>, _corrupt string"
+EXACT_XML = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_corrupt"}
 _XML_OPAQUE = r"<!--.*?(?:-->|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
-# A page runs to its end tag or, if it was cut off, to the next page or the end of the file.
-# Tags inside comments and CDATA sections don't count.
-_XML_PAGE_ELEMENT = (
-    rf"(?s){_XML_OPAQUE}|(<page(?:\s[^<>]*)?/>|<page[\s>](?:[^<]++|{_XML_OPAQUE}|<(?!/?page[\s/>]))*+(?:</page\s*>)?)"
-)
+# A page in which other elements named "page" nest deeper than this is reported as malformed.
+_DEEPEST_INNER_PAGE = 8
+
+
+def _xml_page_pattern() -> str:
+    """A page runs to its own end tag or, if it was cut off, to the next page or the end of the file.
+
+    Tags inside comments and CDATA sections don't count.
+    """
+    empty, other = r"<page(?:\s[^<>]*)?/>", rf"[^<]++|{_XML_OPAQUE}|<(?!/?page[\s/>])"
+    complete = empty
+    for _ in range(1 + _DEEPEST_INNER_PAGE):
+        complete = rf"{empty}|<page[\s>](?:{other}|{complete})*+</page\s*>"
+    return rf"(?s){_XML_OPAQUE}|({complete}|<page[\s>](?:{other})*+)"
 
 
 def parse_json_dumps(dump_files: DataFrame, legacy: bool = False) -> DataFrame:
@@ -36,20 +58,26 @@ def parse_json_dumps(dump_files: DataFrame, legacy: bool = False) -> DataFrame:
     A file that is empty, cut off or of another shape is unreadable as a whole.
     """
     leaves = ["content", "__text"] if legacy else ["content"]
-    text = ", ".join(f"{leaf}: string" for leaf in leaves)
-    page = f"struct<id: bigint, title: string, revision: struct<text: struct<{text}>>>"
-    # Spark stops after the first JSON value and ignores the rest of a file. Inside an envelope,
-    # whatever follows that value is either a second dump or a syntax error.
-    envelope = F.concat(F.lit('{"dumps": ['), F.ltrim("body", F.lit("\ufeff")), F.lit('], "complete": true}'))
-    schema = f"dumps array<struct<mediawiki: struct<page: array<{page}>>>>, complete boolean, corrupt string"
+    # As a string, a field would accept an object or an array too. As a variant it shows what it was.
+    text = ", ".join(f"{leaf}: variant" for leaf in leaves)
+    page = f"struct<id: bigint, title: variant, revision: struct<text: struct<{text}>>>"
+    # Spark stops after the first JSON value and ignores the rest of a file. So the value is put in a list
+    # that is named after, and ends with, a seal. Whatever else the file holds displaces that or is an error.
+    opening, closing = F.lit(f'{{"{_SEAL}": ['), F.lit(f', {{"{_SEAL}": true}}]}}')
+    envelope = F.concat(opening, F.ltrim("body", F.lit("\ufeff")), closing)
+    schema = f"{_SEAL} array<struct<mediawiki: struct<page: array<{page}>>, {_SEAL}: boolean>>, corrupt string"
     parsed = dump_files.withColumn("body", F.from_json(envelope, schema, _STRICT_JSON))
 
-    content = f"coalesce({', '.join(f'page.revision.text.{leaf}' for leaf in leaves)})"
-    readable = F.expr("body.corrupt IS NULL AND body.complete AND size(body.dumps) = 1 AND body.dumps[0] IS NOT NULL")
-    pages = F.expr(
-        f"""transform(body.dumps[0].mediawiki.page,
-            page -> struct(page.id, page.title, {content}, if(page.id IS NULL, '{MISSING_ID}', NULL)))"""
+    listed = f"get(body.{_SEAL}, 0).mediawiki.page"
+    fields = ["page.title", *(f"page.revision.text.{leaf}" for leaf in leaves)]
+    is_nested = " OR ".join(f"schema_of_variant({field}) RLIKE '^(OBJECT|ARRAY)'" for field in fields)
+    readable = F.expr(
+        f"""body.corrupt IS NULL AND get(body.{_SEAL}, 1).{_SEAL} AND get(body.{_SEAL}, 0) IS NOT NULL
+            AND exists({listed}, page -> {is_nested}) IS NOT TRUE"""
     )
+    title, *texts = (f"string({field})" for field in fields)
+    problem = f"if(page.id IS NULL, '{MISSING_ID}', NULL)"
+    pages = F.expr(f"transform({listed}, page -> struct(page.id, {title}, coalesce({', '.join(texts)}), {problem}))")
     unreadable = F.expr(f"array(struct(NULL, NULL, NULL, '{UNREADABLE_FILE}'))")
     entries = F.when(readable, pages.cast(_ENTRIES)).otherwise(unreadable.cast(_ENTRIES))
     file_columns = dump_files.drop("body").columns
@@ -61,17 +89,37 @@ def parse_xml_dumps(dump_files: DataFrame) -> DataFrame:
     """Dump records of files with ``<page>`` elements that have ``id``, ``title`` and ``revision/text``.
 
     Each page is parsed on its own, so a damaged or cut-off page costs no other. Its record keeps
-    what was read before the damage, to help find it.
+    what was read before the damage, to help find it. ``xml_exports`` reads files too large for a row.
     """
     file_columns = dump_files.drop("body").columns
-    elements = F.array_remove(F.regexp_extract_all("body", F.lit(_XML_PAGE_ELEMENT)), "")
+    elements = F.array_remove(F.regexp_extract_all("body", F.lit(_xml_page_pattern())), "")
     records = dump_files.select(*file_columns, F.posexplode_outer(elements).alias("entry", "page"))
     # As the output of a generator, the page is parsed once however its fields are filtered later.
-    parsed = F.explode(F.array(F.from_xml("page", _XML_PAGE, _EXACT_XML)))
-    records = records.select(*file_columns, "entry", parsed.alias("page"))
+    parsed = F.explode(F.array(F.from_xml("page", XML_PAGE, EXACT_XML)))
+    return xml_records(records.select(*file_columns, "entry", parsed.alias("page")))
+
+
+def xml_records(parsed: DataFrame) -> DataFrame:
+    """Dump records of rows that have an ``entry`` and a ``page`` of the type ``XML_PAGE``."""
     page_id = "try_cast(page.id AS BIGINT)"
     problem = F.when(F.isnotnull("page._corrupt"), MALFORMED_PAGE).when(F.expr(f"{page_id} IS NULL"), MISSING_ID)
-    return _records(records, file_columns, page_id, "page.revision.text", problem)
+    return _records(parsed, parsed.drop("entry", "page").columns, page_id, "page.revision.text", problem)
+
+
+def as_json_dumps(pages: DataFrame, file_bytes: int) -> DataFrame:
+    """``file_no, n_pages, first_id, last_id, body``: pages with unique ids as dumps of about ``file_bytes``.
+
+    Pages are in order of id, and each goes to the file in which it would start. Numbers may be skipped.
+    """
+    size = F.expr(f"{_MARKUP_BYTES}L + coalesce(octet_length(title), 0) + coalesce(octet_length(content), 0)")
+    placed = with_running_total(pages.select("id", "title", "content"), "id", size, "start")
+    page = "struct(id, title, struct(struct(content) AS text) AS revision)"
+    return placed.groupBy(F.expr(f"start DIV {file_bytes} AS file_no")).agg(
+        F.count("*").alias("n_pages"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.expr(f"to_json(struct(struct(sort_array(collect_list({page})) AS page, 0.1D AS version) AS mediawiki)) body"),
+    )
 
 
 def _records(entries: DataFrame, file_columns: list[str], page_id: str, content: str, problem: Column) -> DataFrame:

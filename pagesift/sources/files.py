@@ -1,6 +1,6 @@
 """Markers and listings on whatever file system Spark is configured for. Nothing here deletes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,13 +32,22 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def listing_of(scanned: DataFrame) -> DataFrame:
+    """One column with the URIs that Spark has listed for a scan, which never pass through Python."""
+    spark, jvm = scanned.sparkSession, scanned.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file and its folders."""
+def touch(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create or overwrite a marker file, and create its folders."""
     system, location = _locate(spark, path)
-    system.create(location, True).close()
+    stream = system.create(location, True)
+    stream.write(note.encode())
+    stream.close()

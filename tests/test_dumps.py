@@ -1,13 +1,20 @@
 """Parsing dump files. The damaged files here are made up for the tests."""
 
+import bz2
+import gzip
+import json
+from itertools import accumulate, product
+
 import pytest
 
+from pagesift.indexing import ingest
 from pagesift.plans import ingestion
 from pagesift.sources import dumps
 from pagesift.sources.dump_folders import export_dump_files, original_path, read_dump_folder
 from pagesift.sources.tables import read_table
+from pagesift.sources.xml_exports import read_xml_export
 from tests.comparison import assert_rows
-from tests.odd_wiki import json_dump
+from tests.odd_wiki import json_dump, xml_dump
 
 GOOD = json_dump([(1, "T", "text")])
 PAGE = [(1, "T", "text", None)]
@@ -34,6 +41,12 @@ JSON_FILES = {
     GOOD + GOOD: UNREADABLE,
     f"{GOOD},{GOOD}": UNREADABLE,
     GOOD + "]}": UNREADABLE,
+    GOOD + '], "x": [1': UNREADABLE,
+    f'1], "dumps": [{GOOD}': UNREADABLE,
+    GOOD + ', {"seal": ""}], "x": [1': UNREADABLE,
+    json_dump([(1, {"nested": "T"}, "text")]): UNREADABLE,
+    json_dump([(1, "T", ["text"])]): UNREADABLE,
+    json_dump([(1, "[]", '{"a": 1}')]): [(1, "[]", '{"a": 1}', None)],
     f"[{GOOD}]": UNREADABLE,
     GOOD.replace('"', "'"): UNREADABLE,
     '{"mediawiki": {"page": {"id": 1}}}': UNREADABLE,
@@ -57,6 +70,7 @@ XML_FILES = {
         (1, None, "<b> " * 40_000, None)
     ],
     f"<!-- {XML_PAGE} -->{XML_PAGE}": PAGE,
+    XML_PAGE.replace("<id>1", "<extra><page>3<page/></page></extra><id>1") * 2: PAGE * 2,
     XML_PAGE + XML_PAGE[:-3]: PAGE + MALFORMED,
     XML_PAGE[:20] + XML_PAGE: MALFORMED + PAGE,
     XML_PAGE.replace("text<", "a & b<") + XML_PAGE: [(1, "T", None, dumps.MALFORMED_PAGE), *PAGE],
@@ -98,6 +112,57 @@ def test_files_survive_export_and_reading(spark, odd_dir, tmp_path):
     assert [path.name for path in root.iterdir()] == ["input"]
 
 
+def test_a_page_may_be_longer_than_the_json_parsers_usual_limit(spark):
+    dump_files = spark.range(1).selectExpr(f"replace('{json_dump([(1, 'T', '#')])}', '#', repeat(id, 21000000)) body")
+    assert dumps.parse_json_dumps(dump_files).selectExpr("length(content)").first()[0] == 21_000_000
+
+
+def test_compression_and_encoding_change_no_page(spark, tmp_path):
+    body, folder = json_dump([(1, " é😀\n", "mill weir")], ensure_ascii=False), tmp_path / "input"
+    compressors, expected = {"none": bytes, "gzip": gzip.compress, "bzip2": bz2.compress}, []
+    folder.mkdir()
+    encodings = ["UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE"]
+    for compression, encoding, mark in product(compressors, encodings, ["\ufeff", ""]):
+        (folder / f"{len(expected)}").write_bytes(compressors[compression]((mark + body).encode(encoding)))
+        expected.append((f"input/{len(expected)}", compression, encoding, 1, " é😀\n", "mill weir", 2))
+    damaged = [gzip.compress(body.encode())[:-9], b"BZh9 and no more", body.encode("UTF-16")[:-1], gzip.compress(b"")]
+    for n, content in enumerate(damaged):
+        (folder / f"damaged{n}").write_bytes(content)
+
+    assert_rows(ingest.store_dump_folders(spark, str(tmp_path), ["input"], f"{tmp_path}/corpus"), expected)
+    assert spark.read.parquet(f"{tmp_path}/corpus/pages/part=quarantine").count() == len(damaged)
+    assert_rows(spark.read.parquet(f"{tmp_path}/corpus/tokens"), [(1, ["mill", "weir"])] * len(expected))
+
+
+@pytest.mark.parametrize(
+    "extra", ["", "<!-- <page><id>0</id></page> -->", "<x><![CDATA[<page>]]></x>", "<extra><page>3</page></extra>"]
+)
+def test_an_xml_export_is_read_page_by_page(spark, tmp_path, extra):
+    pages = [(2**40 + n, [None, "", " T "][n % 3], f"\r\n</page> &nbsp; é{n}" * (n % 50)) for n in range(600)]
+    (tmp_path / "export.xml").write_text(xml_dump(pages).replace("<revision>", f"{extra}<revision>", 1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    records = read_xml_export(session, str(tmp_path / "export.xml"))
+    assert_rows(records.select("id", "title", "content", "problem"), [(*page, None) for page in pages])
+    assert (records.selectExpr("spark_partition_id()").distinct().count() > 5) == (not extra)
+
+
+def test_exported_dumps_give_back_every_article_and_replace_earlier_ones(either_spark, odd_dir, tmp_path):
+    ingestion.export_json_dumps(either_spark, odd_dir, 900, str(tmp_path))
+    listed = sorted(ingestion.export_json_dumps(either_spark, odd_dir, 2000, str(tmp_path)).collect())
+    articles = sorted(read_table(either_spark, odd_dir, "articles").select("id", "title", "content").collect())
+    files = read_dump_folder(either_spark, str(tmp_path), "input")
+    assert_rows(dumps.usable_pages(dumps.parse_json_dumps(files)), articles)
+    assert_rows(files.select("body"), [(file.body,) for file in listed])
+
+    sizes = (100 + len(f"{title or ''}{content or ''}".encode()) for _, title, content in articles)
+    expected = [(start // 2000, page.id) for start, page in zip(accumulate(sizes, initial=0), articles, strict=False)]
+    ids = {file.file_no: [page["id"] for page in json.loads(file.body)["mediawiki"]["page"]] for file in listed}
+    assert [(file_no, page_id) for file_no in ids for page_id in ids[file_no]] == expected
+    assert [file[:4] for file in listed] == [(file_no, len(own), own[0], own[-1]) for file_no, own in ids.items()]
+    assert {json.loads(file.body)["mediawiki"]["version"] for file in listed} == {0.1}
+
+
 def test_missing_dump_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no dump folder"):
         read_dump_folder(spark, str(tmp_path), "input")

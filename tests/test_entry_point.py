@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pagesift import CorpusStore, cli, search
+from pagesift import CorpusStore, InvalidCorpusError, cli, search
 from pagesift.plans import catalog
 from pagesift.sources.dump_folders import read_dump_folder
 from pagesift.sources.tables import read_articles
@@ -73,6 +73,26 @@ def test_stored_tokens_can_be_searched_in_standard_mode(spark, odd_dir, tmp_path
     assert_rows(store.search("mill 1904", mode="standard"), search(articles, "mill 1904", mode="standard"))
 
 
+def test_unreadable_dumps_do_not_replace_a_good_corpus(spark, root, caplog):
+    hits = cli.run(spark, str(root), preprocess=True, partitions=None, query="stone").collect()
+    assert [record.levelname for record in caplog.records if "(2 bad)" in record.message] == ["WARNING"]
+    (root / "input/a").write_text("no dump")
+    with pytest.raises(InvalidCorpusError, match="is kept"):
+        cli.run(spark, str(root), preprocess=True)
+    assert_rows(cli.run(spark, str(root), query="stone"), hits)
+
+
+def test_a_half_built_corpus_cannot_be_searched(spark, tmp_path):
+    store, pages = CorpusStore(spark, str(tmp_path)), spark.sql("SELECT 1L AS id, 'T' AS title, 'mill' AS content")
+    store.store(pages)
+    with pytest.raises(Exception, match="disk full"):
+        store.store(pages.selectExpr("id", "string(raise_error('disk full')) AS title", "content"))
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        store.search("mill")
+    store.store(pages)
+    assert store.search("mill").count() == 1
+
+
 def test_search_before_any_build(spark, root):
     with pytest.raises(FileNotFoundError, match="preprocessing first"):
         cli.run(spark, str(root), query="stone")
@@ -95,6 +115,7 @@ def test_bad_command_lines(argument):
 def test_command_line_defaults():
     defaults = {"root": "/wiki", "corpus": None, "preprocess": False, "partitions": 6, "query": ""}
     assert cli.parse_options(["-f=/wiki"]) == cli.parse_options(["--root", "/wiki", "-q="]) == defaults
+    assert cli.parse_options(["-f=/wiki", "-c=auto"]) == defaults | {"partitions": None}
 
 
 def test_command_line_prints_the_hits(spark, root, capsys):
