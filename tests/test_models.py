@@ -1,7 +1,7 @@
 """Learned models, by held-out accuracy, optimality conditions and planted structure."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations, product
 
@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagesift import analyze
-from pagesift.learning import relevance, vectors
-from pagesift.learning.neighbours import nearest
-from pagesift.learning.shards import ShardModel
-from pagesift.plans import estimates, models, search
+from pagesift import QuerySet, analyze, index_pages
+from pagesift.learning import relevance
+from pagesift.learning.latent import LatentSpace
+from pagesift.learning.neighbours import CellTree
+from pagesift.learning.shards import ShardModel, split_into_shards
+from pagesift.plans import estimates, ingestion, models, search
 from pagesift.plans.quality_sql import JUDGED_PAIRS
 from pagesift.plans.sql_fragments import STANDARD_SCORES
 from pagesift.sources.tables import read_articles
@@ -95,6 +96,35 @@ def test_topic_shards(setup, tmp_path):
     assert_rows(assigned.select("id", "shard"), shards.items())
 
 
+def test_a_crowd_of_near_copies_is_split_between_shards(spark, small_dir, tmp_path):
+    crowd = spark.range(-600, 0).selectExpr("id", "repeat('zeppelin hangar ', 30) || repeat('q', 2 + pmod(id, 6))")
+    token_table = analyze(read_articles(spark, small_dir).union(crowd), "standard")
+    stored = split_into_shards(token_table, str(tmp_path), max_iterations=2)
+    sizes = Counter(row.shard for row in stored.dropna().collect())
+    assert max(sizes.values()) <= sizes.total() / 2
+    assert stored.where("id < 0").select("words_clean", "shard").distinct().count() == 6
+    assigned = ShardModel.load(spark, f"{tmp_path}/model").assign(token_table)
+    assert_rows(assigned.select("id", "shard"), stored.select("id", "shard"))
+
+
+def test_selective_search(setup, tmp_path):
+    spark, data_dir = setup
+    found = defaultdict(list)
+    for hit in sorted(models.selective_search(spark, data_dir, str(tmp_path)).collect()):
+        found[hit.query_id].append(hit)
+    shards = dict(spark.read.parquet(f"{tmp_path}/tokens").select("id", "shard").collect())
+    exact = brute_force.rankings(brute_force.read(data_dir, "articles"), brute_force.read(data_dir, "saved_queries"))
+    assert found.keys() == {query for query, ranking in exact.items() if ranking}
+    for query, hits in found.items():
+        chosen = hits[0].shards
+        expected = [(page, score, shards[page]) for page, score in exact[query] if shards[page] in chosen][:10]
+        assert_rows([hit[1:5] for hit in hits], [(rank, *hit) for rank, hit in enumerate(expected, 1)])
+        assert len(chosen) <= 4 and hits[0].n_searched == sum(shard in chosen for shard in shards.values())
+        assert 2 * hits[0].n_searched <= len(shards)
+    best_total = sum(score for ranking in exact.values() for _, score in ranking[:10])
+    assert sum(hit.score for hits in found.values() for hit in hits) >= 0.85 * best_total
+
+
 @pytest.fixture(scope="module")
 def topical_dir(tmp_path_factory) -> str:
     """Page n uses only the made-up words of topic n modulo 4. One page has the rare word ``skiff``."""
@@ -120,28 +150,32 @@ def test_latent_search_ranks_relevant_pages_far_above_chance(spark, sample_dir):
     assert sum((hit.query_id, hit.id) in relevant for hit in hits) > 10 * by_chance
 
 
-def test_related_terms_share_their_topic(either_spark, topical_dir):
+def test_latent_hits_are_the_same_alone_and_among_thousands_of_queries(spark, sample_dir):
+    space = LatentSpace.learn(index_pages(read_articles(spark, sample_dir)), dimensions=8, passes=1)
+    terms = space.index.term_stats.orderBy("term").limit(3000)
+    queries = spark.createDataFrame(list(enumerate(row.term for row in terms.collect())), "id long, content string")
+    alone, among = (space.search(QuerySet.analyze(rows, "standard")) for rows in (queries.where("id = 7"), queries))
+    assert alone.count() == 10
+    assert_rows(among.where("query_id = 7"), alone)
+
+
+def test_every_term_gets_related_terms_of_its_topic(either_spark, topical_dir):
     rows = models.learn_related_terms(either_spark, topical_dir).collect()
-    assert len(rows) == 80 * 10 and all(row.term != row.related_term for row in rows)
+    assert len(rows) == 81 * 10 and all(row.term != row.related_term for row in rows)
     assert np.mean([row.term[:4] == row.related_term[:4] for row in rows]) > 0.95
 
 
-@pytest.mark.parametrize(("n_probes", "recall"), [(20, 1.0), (3000, 0.95)])
-def test_nearest_neighbours_when_half_are_copies(spark, n_probes, recall):
-    points = np.random.default_rng(0).standard_normal((6000, 8)).astype(np.float32)
+def test_nearest_neighbours_when_half_are_copies(spark):
+    points = np.random.default_rng(0).standard_normal((6000, 6)).astype(np.float32)
     points[::2] = points[0]
     items = spark.createDataFrame(list(enumerate(points.tolist())), "item long, vector array<float>")
     unit = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-    best = np.argsort(-(unit[:n_probes] @ unit.T).round(6), kind="stable")[:, :3]
-    found = nearest(items.where(f"item < {n_probes}").withColumnRenamed("item", "probe"), items, 3).collect()
-    assert len(found) == best.size and np.mean([row.item in best[row.probe] for row in found]) >= recall
-
-
-def test_partial_sums_are_combined_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "_FAN_IN", 2)
-    numbers = spark.range(1000, numPartitions=9)
-    total = vectors.sum_batches(numbers, lambda batch: np.array([batch["id"].to_numpy().sum()]))
-    assert total.tolist() == [499_500]
+    best = np.argsort(-(unit[:3000] @ unit.T).round(6), kind="stable")[:, :3]
+    tree, probes = CellTree.build(items, cell_size=16), items.withColumnRenamed("item", "probe")
+    assert len(tree.levels) == 2
+    for n_probes, n_cells, recall in [(3000, 8, 0.95), (20, 10_000, 1.0)]:
+        found = tree.nearest(probes.where(f"probe < {n_probes}"), 3, n_cells).collect()
+        assert len(found) == 3 * n_probes and np.mean([row.item in best[row.probe] for row in found]) >= recall
 
 
 @pytest.mark.parametrize(
@@ -156,6 +190,8 @@ def test_partial_sums_are_combined_in_a_tree(spark, monkeypatch):
         models.learn_to_rank,
         models.calibrate_scores,
         models.topic_shards,
+        models.selective_search,
+        ingestion.export_json_dumps,
         models.latent_semantic_search,
         models.learn_related_terms,
         search.unicode_search,
