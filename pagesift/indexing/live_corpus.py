@@ -6,6 +6,8 @@ last batch and sums the statistics; ``compact`` folds all batches into a new sna
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pagesift.workspace import checkpoint
 DOCUMENTS = "documents"
 POSTINGS = "postings"
 STATISTICS = "term_stats"
+_RETIRED = "_retired"
 
 # The token table also records each page's version. A deleted page stays in it, with null words, so
 # that an older edit that arrives late cannot bring it back.
@@ -42,6 +45,11 @@ class LiveCorpus:
         if not self._tables.is_finished(0):
             raise FileNotFoundError(f"There is no corpus at {root}; store one with LiveCorpus.open_or_create")
         self._parts = set(files.names(spark, root))
+        self._check_in_use()
+
+    def _check_in_use(self) -> None:
+        if files.exists(self._tables.spark, f"{self._tables.root}/{_RETIRED}"):
+            raise FileNotFoundError(f"The corpus at {self._tables.root} was folded into a later snapshot")
 
     @classmethod
     def open_or_create(
@@ -64,7 +72,8 @@ class LiveCorpus:
         Such a backlog is stored just as if its batches had come one by one, but the snapshot is
         searched only once. The outcome depends neither on the batches and their order nor on repeats.
         """
-        first = len(self._tables.finished())
+        self._check_in_use()
+        first = self._tables.n_finished()
         if batch_by is None:
             batches, number = [first], F.lit(first)
         else:
@@ -88,8 +97,10 @@ class LiveCorpus:
 
     def _current(self, table: str) -> DataFrame:
         """The rows of a per-page table that no later batch has replaced."""
-        edited = self._tables.read("tokens").where("batch > 0").groupBy("id").agg(F.max("batch").alias("last_batch"))
-        rows = lookup_join(self._read(table), edited, "id", "left")
+        changes = self._tables.read("tokens").where("batch > 0")
+        edited = changes.groupBy("id").agg(F.max("batch").alias("last_batch"))
+        # Parquet knows the number of changes, which bounds the size without computing the aggregate twice.
+        rows = lookup_join(self._read(table), edited, "id", "left", table_bytes=24 * changes.count())
         return rows.where("batch = coalesce(last_batch, 0)").drop("batch", "last_batch")
 
     def _read(self, table: str) -> DataFrame:
@@ -131,8 +142,8 @@ class LiveCorpus:
     def term_changes(self) -> DataFrame:
         """``term, df_before, df_after, cf_before, cf_after`` where the snapshot and the present differ."""
         sums = [
-            F.expr(f"coalesce(sum({count}) FILTER (WHERE {batches}), 0) AS {count}_{moment}")
-            for count in ("df", "cf")
+            F.expr(f"coalesce(sum({column}) FILTER (WHERE {batches}), 0) AS {column}_{moment}")
+            for column in ("df", "cf")
             for moment, batches in (("before", "batch = 0"), ("after", "true"))
         ]
         return self._read(STATISTICS).groupBy("term").agg(*sums).where("df_before != df_after OR cf_before != cf_after")
@@ -140,7 +151,7 @@ class LiveCorpus:
     def compact(self, root: str) -> "LiveCorpus":
         """Copy the current state, remembered deletions included, to a new folder as a single batch."""
         copy = BatchTables(self._tables.spark, root, _SCHEMAS)
-        if copy.finished():
+        if copy.is_finished(0):
             raise FileExistsError(f"There is already a corpus at {root}")
         readers = {STATISTICS: self.term_stats, "corpus_stats": self.corpus_stats}
         kept = self._parts.intersection(_SCHEMAS)
@@ -149,6 +160,42 @@ class LiveCorpus:
         return LiveCorpus(self._tables.spark, root)
 
 
+@dataclass(frozen=True)
+class Snapshots:
+    """A live corpus under ``root`` that is folded from time to time, into ``snapshot=1``, ``snapshot=2`` and so on."""
+
+    spark: SparkSession
+    root: str
+
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/snapshot={number}"
+
+    def _is_complete(self, number: int) -> bool:
+        return BatchTables(self.spark, self._folder(number), _SCHEMAS).is_finished(0)
+
+    def start(self, pages: DataFrame) -> None:
+        """Store ``pages`` as snapshot 0, unless that has been done."""
+        if not self._is_complete(0):
+            LiveCorpus.open_or_create(pages, self._folder(0))
+
+    def latest(self) -> int:
+        """The number of the last complete snapshot. One that is still being written doesn't count."""
+        return next(number for number in count() if not self._is_complete(number + 1))
+
+    def current(self) -> LiveCorpus:
+        """The corpus to search and to apply edits to: the latest snapshot and its batches."""
+        return LiveCorpus(self.spark, self._folder(self.latest()))
+
+    def fold(self, number: int) -> None:
+        """Fold the snapshot before ``number`` and its batches into that one, and retire them.
+
+        No page is analyzed again. A fold that has succeeded changes nothing when it is repeated.
+        """
+        if not self._is_complete(number):
+            LiveCorpus(self.spark, self._folder(number - 1)).compact(self._folder(number))
+        files.touch(self.spark, f"{self._folder(number - 1)}/{_RETIRED}")
+
+
 def _batch_tables(changes: DataFrame, parts: Collection[str]) -> dict[str, DataFrame]:
     """What to store for page versions whose ``words_clean`` take the place of the ``replaced`` words."""
     changes = checkpoint(changes if DOCUMENTS in parts else changes.drop("title", "content"))

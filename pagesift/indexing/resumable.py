@@ -1,12 +1,14 @@
 """A corpus build in daily batches that can stop at any point and be finished later."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.operators import corpus
+from pagesift.operators.joins import adaptive_join
 from pagesift.sources import dumps, files
 from pagesift.sources.batches import BatchTables
 from pagesift.workspace import cached
@@ -15,41 +17,48 @@ _SCHEMAS = {
     "documents": "id bigint, title string, content string",
     "tokens": "id bigint, words_clean array<string>",
     "quarantine": dumps.QUARANTINE_SCHEMA,
-    "receipts": "file_path string, unreadable boolean",
+    "receipts": "file_path string, batch_day date, unreadable boolean",
 }
-_DAY_NUMBER = "bigint(date_format(CAST(arrived_at AS DATE), 'yyyyMMdd'))"
+# An empty file in a folder has no known time of arrival.
+_DAY = "coalesce(CAST(arrived_at AS DATE), DATE '1970-01-01') AS batch_day"
 
 
 class ResumableBuild:
-    """Document and token tables under ``root``, with a batch per day of arrival, such as 20250303.
+    """Document and token tables under ``root``, built in one batch per day of arrival.
 
-    A finished day is never read again, so pass only days whose files have all arrived.
+    Each finished batch keeps a receipt for every file, and such a file is never read again. Files that
+    turn up after their day was finished make a further batch of that day.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._tables = BatchTables(spark, root, _SCHEMAS)
 
-    def pending(self, dump_files: DataFrame) -> list[int]:
-        """The days of ``dump_files`` that are not recorded as finished, oldest first."""
-        days = {day for (day,) in dump_files.selectExpr(_DAY_NUMBER).distinct().collect()}
-        return sorted(days.difference(self._tables.finished()))
-
-    def stage(self, dump_files: DataFrame, days: Sequence[int]) -> None:
-        """Write the batches of ``days``, over any unfinished attempt, without recording them."""
-        chosen = dump_files.selectExpr(f"{_DAY_NUMBER} AS batch", "file_path", "body", "arrived_at")
-        # The range lets the scan skip other days, which the test on the day number alone would not.
-        first, last = (F.to_timestamp_ntz(F.lit(str(day)), F.lit("yyyyMMdd")) for day in (min(days), max(days)))
-        in_range = F.col("arrived_at").between(first, last + F.expr("INTERVAL 1 DAY"))
-        with cached(dumps.parse_json_dumps(chosen.where(in_range & F.col("batch").isin(*days)))) as records:
+    def _unread(self, dump_files: DataFrame) -> DataFrame:
+        receipts = self._tables.read("receipts").select("file_path")
+        return adaptive_join(dump_files, receipts, "file_path", "left_anti").selectExpr("file_path", _DAY, "body")
+
+    def pending(self, dump_files: DataFrame) -> list[date]:
+        """The days that have a file without a receipt, oldest first."""
+        return sorted(day for (day,) in self._unread(dump_files).select("batch_day").distinct().collect())
+
+    def stage(self, dump_files: DataFrame, days: Sequence[date]) -> range:
+        """Write the next batches, one per day, over any unfinished attempt, and return their unrecorded numbers."""
+        first = self._tables.n_finished()
+        # The range lets the scan skip other days, which the test on the day alone would not.
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days) + timedelta(days=1)))
+        chosen = self._unread(dump_files.where(F.col("arrived_at").between(start, end) | F.isnull("arrived_at")))
+        chosen = chosen.withColumn("batch", F.array_position(F.lit(list(days)), F.col("batch_day")) + (first - 1))
+        with cached(dumps.parse_json_dumps(chosen.where(F.col("batch") >= first))) as records:
             pages = dumps.usable_pages(records, "batch")
-            unreadable = f"problem <=> '{dumps.UNREADABLE_FILE}' AS unreadable"
+            receipt = ["batch", "file_path", "batch_day", f"problem <=> '{dumps.UNREADABLE_FILE}' AS unreadable"]
             self._tables.stage(
-                days,
+                batches := range(first, first + len(days)),
                 tokens=corpus.analyze(pages).select("batch", "id", "words_clean"),
                 documents=pages,
                 quarantine=dumps.quarantine(records, "batch").hint("rebalance"),
-                receipts=records.where("entry = 0").selectExpr("batch", "file_path", unreadable).hint("rebalance"),
+                receipts=records.where("entry = 0").selectExpr(*receipt).hint("rebalance"),
             )
+        return batches
 
     def run(self, dump_files: DataFrame, max_days: int | None = None, days_per_job: int = 7) -> bool:
         """Build the pending days, or the first ``max_days`` of them, and tell whether none is left.
@@ -59,15 +68,14 @@ class ResumableBuild:
         pending = self.pending(dump_files)
         chosen = pending[:max_days]
         for days in batched(chosen, days_per_job):
-            self.stage(dump_files, days)
-            self._tables.record(days)
+            self._tables.record(self.stage(dump_files, days))
         if chosen == pending:
             files.touch(self._tables.spark, self._searchable_marker())
         return chosen == pending
 
     def _searchable_marker(self) -> str:
         # The marker names the number of batches, so it lapses when a later build adds some.
-        return f"{self._tables.root}/_searchable/{len(self._tables.finished())}"
+        return f"{self._tables.root}/_searchable/{self._tables.n_finished()}"
 
     def is_searchable(self) -> bool:
         """Whether the last run that added a batch went on to finish all of them."""
@@ -80,10 +88,10 @@ class ResumableBuild:
         return self._tables.read(table).drop("batch")
 
     def progress(self) -> DataFrame:
-        """``batch_day, n_files, n_bad_files, n_pages, total_len`` as stored for each finished batch."""
-        read = self._tables.read("receipts").groupBy("batch")
+        """``batch_day, n_files, n_bad_files, n_pages, total_len`` as stored for each day."""
+        read = self._tables.read("receipts").groupBy("batch", "batch_day")
         read = read.agg(F.count("*").alias("n_files"), F.count_if("unreadable").alias("n_bad_files"))
         stored = self._tables.read("tokens").groupBy("batch")
         stored = stored.agg(F.count("*").alias("n_pages"), F.sum(F.size("words_clean")).alias("total_len"))
-        days = read.join(stored, "batch", "left").fillna(0)
-        return days.selectExpr("to_date(string(batch), 'yyyyMMdd') AS batch_day", "* EXCEPT (batch)")
+        batches = read.join(stored, "batch", "left").fillna(0)
+        return batches.groupBy("batch_day").agg(*(F.sum(count).alias(count) for count in batches.columns[2:]))

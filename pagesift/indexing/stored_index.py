@@ -36,9 +36,10 @@ _MAX_BUCKETS = 4096
 
 @dataclass(frozen=True, kw_only=True)
 class StoredIndex(Index):
-    """An ``Index`` on storage, with the ``documents`` to show for its hits."""
+    """An ``Index`` on storage, with the ``documents`` to show for its hits and the ``tokens`` behind it."""
 
     documents: DataFrame
+    tokens: DataFrame
     n_buckets: int
 
     def _term_filter(self, terms: list[str]) -> str:
@@ -112,5 +113,6 @@ def load_index(spark: SparkSession, root: str) -> StoredIndex:
         n_docs=summary.n_docs,
         total_len=summary.total_len,
         documents=table("documents"),
+        tokens=table("tokens"),
         n_buckets=summary.n_buckets,
     )

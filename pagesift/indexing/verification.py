@@ -8,24 +8,34 @@ from pagesift.operators import corpus
 from pagesift.operators.joins import union_all
 
 
+def _page_digests(postings: DataFrame, name: str) -> DataFrame:
+    """For each page, the number of its postings and a hash of them that doesn't depend on their order."""
+    return postings.groupBy("id").agg(F.expr(f"array(count(*), bit_xor(xxhash64(term, tf, dl))) AS {name}"))
+
+
 def verify(index: StoredIndex) -> DataFrame:
     """``subject, n_checked, n_faulty`` for the index's pages, terms and corpus statistics.
 
-    A page must be in both the document and the token table, and its postings must add up to its
-    length. A term's statistics must be those of its postings, and the corpus's those of its pages.
+    A page must be once in the document table and once in the token table. Its tokens must be those of its
+    text, and its postings those of its tokens. A term must have one row of statistics, those of its
+    postings, and the corpus's statistics must be those of its pages.
     """
-    posted = index.postings.groupBy("id").agg(
-        F.sum("tf").alias("n_posted"), F.min("dl").alias("least_dl"), F.max("dl").alias("greatest_dl")
+    words = "max(xxhash64(words_clean))"
+    documents = corpus.analyze(index.documents, index.mode).groupBy("id")
+    documents = documents.agg(F.expr("count(*) AS n_documents"), F.expr(f"{words} AS analyzed"))
+    tokens = index.tokens.groupBy("id").agg(
+        F.expr("count(*) = 1 AND every(dl = size(words_clean)) AS listed"), F.expr(f"{words} AS stored")
     )
-    documents = index.documents.selectExpr("id", "true AS stored")
-    pages = documents.join(index.pages, "id", "full").join(posted, "id", "full").fillna(0, posted.columns[1:])
+    pages = documents.join(tokens, "id", "full").join(_page_digests(index.postings, "posted"), "id", "full")
+    pages = pages.join(_page_digests(corpus.postings(index.tokens), "counted"), "id", "full")
     recounted = corpus.term_statistics(index.postings).toDF("term", "true_df", "true_cf")
-    terms = index.term_stats.join(recounted, "term", "full")
+    stated = index.term_stats.groupBy("term").agg(*map(F.expr, ["count(*) AS n_rows", "max(df) df", "max(cf) cf"]))
+    terms = stated.join(recounted, "term", "full")
     totals = index.pages.selectExpr("count(*) AS n_docs", "coalesce(sum(dl), 0) AS total_len")
 
     checks = {
-        "pages": (pages, "stored AND n_posted = dl AND least_dl = dl AND greatest_dl = dl"),
-        "terms": (terms, "df = true_df AND cf = true_cf"),
+        "pages": (pages, "n_documents = 1 AND listed AND analyzed = stored AND posted <=> counted"),
+        "terms": (terms, "n_rows = 1 AND df = true_df AND cf = true_cf"),
         "corpus": (totals, f"n_docs = {index.n_docs}L AND total_len = {index.total_len}L"),
     }
     return union_all(

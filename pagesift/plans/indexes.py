@@ -1,18 +1,25 @@
 """Jobs that store an index of the articles, search it, and keep it current through edits."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.functions import clock
 from pagesift.functions.analysis import STANDARD
 from pagesift.functions.bm25 import Bm25
 from pagesift.indexing import live_corpus, stored_index, verification
-from pagesift.indexing.live_corpus import LiveCorpus
-from pagesift.operators import corpus, edits, exports, positions
+from pagesift.indexing.live_corpus import LiveCorpus, Snapshots
+from pagesift.operators import corpus, edits, exports, positions, ranking
 from pagesift.operators.index import index_pages
-from pagesift.sources.tables import read_articles, read_table, write_sorted, write_table
-from pagesift.workspace import scratch_folder
+from pagesift.operators.joins import union_all
+from pagesift.operators.queries import QuerySet
+from pagesift.operators.scoring import with_pages
+from pagesift.sources.tables import read_articles, read_queries, read_table, write_sorted, write_table
+from pagesift.workspace import checkpoint, scratch_folder
 
 INDEX_QUERY = "orchard observatory, orchard ferry"
+FOLD_DAY = date(2025, 3, 16)
 
 
 def build_inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,6 +83,25 @@ def refresh_index(spark: SparkSession, data_dir: str, output: str | None = None)
     return live.term_changes()
 
 
+def compact_live_index(
+    spark: SparkSession, data_dir: str, fold_day: date = FOLD_DAY, output: str | None = None
+) -> DataFrame:
+    """Apply the edits day by day, fold the index before ``fold_day`` and at the end, and search both snapshots."""
+    snapshots = Snapshots(spark, output or scratch_folder(spark, "snapshots"))
+    snapshots.start(read_table(spark, data_dir, "articles"))
+    feed, queries = read_table(spark, data_dir, "page_edits"), QuerySet.analyze(read_queries(spark, data_dir), STANDARD)
+    is_early, answers = F.col("received_at") < F.lit(fold_day).cast("timestamp_ntz"), []
+    for number, received in enumerate([is_early, ~is_early], snapshots.latest() + 1):
+        snapshots.current().apply(feed.where(received), batch_by=clock.day("received_at"))
+        snapshots.fold(number)
+        folded = snapshots.current()
+        index = folded.index()
+        hits = ranking.with_match_counts(ranking.top_hits(index, queries), ranking.matching_pages(index, queries))
+        hits = hits.select(F.lit(number).alias("snapshot_no"), "*")
+        answers.append(checkpoint(with_pages(hits, folded.documents().select("id", "rev_id"))))
+    return union_all(answers)
+
+
 def stale_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that the edit feed has made missing, orphaned or stale in an index of the articles."""
     return edits.stale_pages(corpus.analyze(read_articles(spark, data_dir)), read_table(spark, data_dir, "page_edits"))

@@ -1,7 +1,7 @@
 """The results of the ``indexes`` jobs in DuckDB SQL."""
 
 from pagesift.plans import sql_fragments as sql
-from pagesift.plans.indexes import INDEX_QUERY
+from pagesift.plans.indexes import FOLD_DAY, INDEX_QUERY
 from pagesift.plans.sql_fragments import ARTICLE_POSTINGS, ARTICLE_TERMS, ARTICLE_TOKENS, analyzed, terms, tokens, top
 
 BUILD_INVERTED_INDEX = f"SELECT term, id, tf, dl, df FROM {ARTICLE_POSTINGS}"
@@ -35,6 +35,18 @@ REFRESH_INDEX = f"""SELECT term, coalesce(b.df, 0) AS df_before, coalesce(a.df,
         FULL JOIN {sql.term_stats(analyzed(sql.edited_pages(), terms()))} a USING (term)
     WHERE df_before != df_after OR cf_before != cf_after"""
 
+
+def _snapshot_hits(number: int, feed: str) -> str:
+    pages = sql.edited_pages(feed)
+    scored = sql.scores(analyzed(pages, terms()), sql.SAVED_TERMS)
+    counted = f"(SELECT *, count(*) OVER (PARTITION BY query_id) AS n_matches FROM {scored})"
+    return f"""SELECT {number} AS snapshot_no, query_id, rank, id, score, n_matches, rev_id
+        FROM {top(counted)} JOIN {pages} USING (id)"""
+
+
+COMPACT_LIVE_INDEX = f"""{_snapshot_hits(1, f"(FROM page_edits WHERE received_at < '{FOLD_DAY}')")}
+    UNION ALL {_snapshot_hits(2, "page_edits")}"""
+
 STALE_INDEX_REPORT = f"""SELECT id,
         CASE WHEN s.words IS NULL THEN 'missing' WHEN c.words IS NULL THEN 'orphan' ELSE 'stale' END AS status,
         coalesce(list_unique(list_filter(c.words, lambda w: NOT list_contains(coalesce(s.words, []), w))), 0)::INT

@@ -1,5 +1,6 @@
 """Parquet tables that grow by numbered batches, each of which counts exactly once."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,26 +16,36 @@ from pagesift.workspace import concurrently
 class BatchTables:
     """The tables ``<root>/<name>/batch=<n>`` with the given ``schemas``, and a record of finished batches.
 
-    A batch is recorded only after all of its tables are written, and readers see recorded batches
-    only. After a crash the batch is written again, over whatever the first attempt left.
+    Batches count up from 0. One is recorded only after all of its tables are written, and readers see
+    recorded batches only. After a crash the batch is written again, over whatever the first attempt left.
     There must be one writer at a time.
+
+    After batch 0, every ``fan_in`` batches are copied into one folder under ``<root>/_merged``, every
+    ``fan_in`` of those into another, and so on. So a reader opens a few folders per power of ``fan_in``.
     """
 
     spark: SparkSession
     root: str
     schemas: Mapping[str, str]
-
-    def finished(self) -> list[int]:
-        """The recorded batches, in ascending order."""
-        return sorted(int(name) for name in files.names(self.spark, f"{self.root}/_finished") if name.isdigit())
+    fan_in: int = 16
 
     def is_finished(self, batch: int) -> bool:
         """Whether ``batch`` is recorded."""
         return files.exists(self.spark, f"{self.root}/_finished/{batch}")
 
+    def n_finished(self) -> int:
+        """The number of recorded batches, found by bisection instead of a listing."""
+        beyond = 1
+        while self.is_finished(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda batch: not self.is_finished(batch))
+
     def record(self, batches: Iterable[int]) -> None:
-        """Make batches that are completely written visible."""
+        """Make the next batches, which are completely written, visible."""
         for batch in batches:
+            if self._span(batch) > 1:
+                written = [name for name in self.schemas if files.exists(self.spark, f"{self.root}/{name}")]
+                concurrently(self.spark, *(partial(self._merge, name, batch) for name in written))
             files.touch(self.spark, f"{self.root}/_finished/{batch}")
 
     def append(self, batch: int, **tables: DataFrame) -> None:
@@ -51,17 +62,42 @@ class BatchTables:
                 rows.drop("batch").write.parquet(f"{path}/batch={batches[0]}", "overwrite")
                 return
             # A batch that has no rows this time would otherwise keep those of a failed attempt.
-            for folder in {f"batch={batch}" for batch in batches}.intersection(files.names(self.spark, path)):
-                empty_table(self.spark, self.schemas[name]).write.parquet(f"{path}/{folder}", "overwrite")
+            for folder in filter(partial(files.exists, self.spark), (f"{path}/batch={batch}" for batch in batches)):
+                empty_table(self.spark, self.schemas[name]).write.parquet(folder, "overwrite")
             rows.write.option("partitionOverwriteMode", "DYNAMIC").parquet(path, "overwrite", "batch")
 
         concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
     def read(self, name: str) -> DataFrame:
         """The rows of all recorded batches of one table, each with its ``batch``."""
+        return self._read(name, self._cover(0, self.n_finished() - 1))
+
+    def _span(self, batch: int) -> int:
+        """How many batches are read from the folder that ends with this one."""
+        span = 1
+        while batch and batch % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _cover(self, first: int, last: int) -> list[tuple[int, int]]:
+        """The first and last batch of each of the fewest folders that hold a range."""
+        runs = []
+        while last >= first:
+            runs.append((last - self._span(last) + 1, last))
+            last = runs[-1][0] - 1
+        return runs
+
+    def _merge(self, name: str, last: int) -> None:
+        first = last - self._span(last) + 1
+        rows = self._read(name, [(last, last), *self._cover(first, last - 1)])
+        rows.write.parquet(f"{self.root}/_merged/{name}/{first}-{last}", "overwrite")
+
+    def _read(self, name: str, runs: list[tuple[int, int]]) -> DataFrame:
         schema, path = f"{self.schemas[name]}, batch bigint", f"{self.root}/{name}"
-        recorded = {f"batch={batch}" for batch in self.finished()}
-        folders = [f"{path}/{folder}" for folder in files.names(self.spark, path) if folder in recorded]
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        rows = empty_table(self.spark, schema)
+        single = (f"{path}/batch={last}" for first, last in runs if first == last)
+        if single := [folder for folder in single if files.exists(self.spark, folder)]:
+            rows = self.spark.read.schema(schema).option("basePath", path).parquet(*single)
+        if merged := [f"{self.root}/_merged/{name}/{first}-{last}" for first, last in runs if first < last]:
+            rows = rows.union(self.spark.read.schema(schema).parquet(*merged))
+        return rows

@@ -1,6 +1,7 @@
 """Stored indexes, live corpora, segments and resumable builds."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pagesift import InvalidCorpusError, LiveCorpus, QuerySet, build_index, index_pages, load_index, search, top_hits
 from pagesift.functions import clock
 from pagesift.indexing import segments, verification
+from pagesift.indexing.live_corpus import Snapshots
 from pagesift.indexing.resumable import ResumableBuild
 from pagesift.operators.corpus import analyze
 from pagesift.operators.scoring import search_index
@@ -18,7 +20,9 @@ from pagesift.sources import dumps
 from pagesift.sources.batches import BatchTables
 from pagesift.sources.tables import SCHEMAS, read_articles, read_queries, read_table
 from tests.comparison import assert_rows, sql_rows
+from tests.odd_wiki import json_dump
 
+EDITS = SCHEMAS["page_edits"]
 POSTING = ("term", "id", "tf", "dl")
 
 
@@ -84,6 +88,21 @@ def test_verification_finds_tables_from_different_builds(spark, tmp_path):
     assert_rows(report, [("pages", 4, 2), ("terms", 3, 2), ("corpus", 1, 0)])
 
 
+@pytest.mark.parametrize(
+    ("table", "damage", "faults"),
+    [
+        ("documents", lambda rows: rows.union(rows), (2, 0)),
+        ("documents", lambda rows: rows.replace("weir", "lock"), (1, 0)),
+        ("tokens", lambda rows: rows.withColumn("words_clean", F.transform("words_clean", F.reverse)), (2, 0)),
+        ("term_stats", lambda rows: rows.union(rows), (0, 2)),
+    ],
+)
+def test_verification_finds_repeated_rows_and_foreign_words(spark, tmp_path, table, damage, faults):
+    index = build_index(pages(spark, (1, "T", "mill weir"), (2, "T", "weir")), str(tmp_path))
+    report = verification.verify(replace(index, **{table: damage(getattr(index, table))}))
+    assert_rows(report, [("pages", 2, faults[0]), ("terms", 2, faults[1]), ("corpus", 1, 0)])
+
+
 def test_posting_blocks_are_stored_in_order(cramped_spark, odd_dir, tmp_path):
     posting_blocks(cramped_spark, odd_dir, str(tmp_path))
     files = sorted(tmp_path.glob("part-*"))
@@ -120,7 +139,7 @@ def test_backlog_is_stored_like_single_batches(spark, odd_dir, tmp_path):
 def test_late_edit_does_not_revive_a_page_after_compaction(spark, tmp_path):
     def edit(rev_id: int, kind: str, hour: int):
         time = datetime(2025, 3, 3, hour)
-        return spark.createDataFrame([(rev_id, 1, kind, "T", "weir", time, time)], SCHEMAS["page_edits"])
+        return spark.createDataFrame([(rev_id, 1, kind, "T", "weir", time, time)], EDITS)
 
     live = LiveCorpus.open_or_create(pages(spark, (1, "T", "mill")), f"{tmp_path}/live")
     live.apply(edit(1, "delete", 12))
@@ -131,13 +150,41 @@ def test_late_edit_does_not_revive_a_page_after_compaction(spark, tmp_path):
         compacted.compact(f"{tmp_path}/live")
 
 
+def test_searches_switch_only_to_a_complete_snapshot_and_old_batches_retire(spark, tmp_path, monkeypatch):
+    snapshots, time = Snapshots(spark, str(tmp_path)), datetime(2025, 3, 3)
+    snapshots.start(pages(spark, (1, "T", "mill")))
+    first, edit = snapshots.current(), spark.createDataFrame([(7, 1, "put", "T", "weir", time, time)], EDITS)
+    first.apply(edit)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BatchTables, "record", lambda tables, batches: 1 / 0)
+        snapshots.fold(1)
+    assert snapshots.latest() == 0
+
+    snapshots.fold(1)
+    folded = set(tmp_path.glob("snapshot=1/**/part-*"))
+    snapshots.fold(1)
+    assert snapshots.latest() == 1 and folded == set(tmp_path.glob("snapshot=1/**/part-*"))
+    assert_rows(snapshots.current().documents(), [(1, "T", "weir", 7, 1)])
+    with pytest.raises(FileNotFoundError, match="later snapshot"):
+        first.apply(edit)
+
+
 def test_unrecorded_batches_are_invisible_and_replaced(spark, tmp_path):
     tables = BatchTables(spark, str(tmp_path), {"rows": "id bigint"})
-    tables.stage([1, 2], rows=spark.createDataFrame([(10, 1), (20, 2)], "id long, batch long"))
+    tables.stage([0, 1], rows=spark.createDataFrame([(10, 0), (20, 1)], "id long, batch long"))
     assert tables.read("rows").isEmpty()
-    tables.stage([1, 2], rows=spark.createDataFrame([(11, 1)], "id long, batch long"))
-    tables.record([1, 2])
-    assert_rows(tables.read("rows"), [(11, 1)])
+    tables.stage([0, 1], rows=spark.createDataFrame([(11, 0)], "id long, batch long"))
+    tables.record([0, 1])
+    assert_rows(tables.read("rows"), [(11, 0)])
+
+
+def test_batches_are_merged_into_few_folders(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path), {"rows": "id bigint", "unused": "id bigint"}, fan_in=3)
+    tables.stage(range(29), rows=spark.range(29, numPartitions=1).where("id % 5 > 0").selectExpr("id", "id AS batch"))
+    for n_batches, n_folders in [(4, 1), (9, 4), (10, 1), (28, 1), (29, 2)]:
+        tables.record(range(tables.n_finished(), n_batches))
+        assert_rows(tables.read("rows"), [(n, n) for n in range(n_batches) if n % 5])
+        assert len({file.rpartition("/")[0] for file in tables.read("rows").inputFiles()}) == n_folders
 
 
 def test_segments_can_be_written_in_any_order(spark, odd_dir, tmp_path):
@@ -164,3 +211,12 @@ def test_resumed_build_skips_finished_days(spark, odd_dir, tmp_path, n_finished)
     assert finished_files <= set(tmp_path.glob("tokens/*/part-*"))
     assert_rows(resumed.progress(), sql_rows(odd_dir, ingestion_sql.RESUME_INDEX_BUILD))
     assert_rows(resumed.read("documents"), dumps.usable_pages(dumps.parse_json_dumps(dump_files)))
+
+
+def test_a_file_that_arrives_after_its_day_was_finished_is_stored(spark, tmp_path):
+    rows = [(f"input/{n}", "input", datetime(2025, 3, 3, n), json_dump([(n, "T", "mill")])) for n in (1, 2)]
+    build = ResumableBuild(spark, str(tmp_path))
+    for n_arrived in (1, 2, 2):
+        assert build.run(spark.createDataFrame(rows[:n_arrived], SCHEMAS["dump_files"]))
+    assert_rows(build.read("documents"), [(1, "T", "mill"), (2, "T", "mill")])
+    assert_rows(build.progress(), [(date(2025, 3, 3), 2, 0, 2, 2)])
