@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.sources.batches import BatchTables
-from pagesift.workspace import checkpoint
+from pagesift.workspace import checkpoint, temporary_checkpoints
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -20,6 +20,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.offsets = f"{root}/_offsets"
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +28,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start consuming ``stream``, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_offsets")
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_checkpoints():
+                self.process(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", self.offsets)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -7,12 +7,12 @@ from pagesift.functions.analysis import STANDARD
 from pagesift.indexing.live_corpus import LiveCorpus
 from pagesift.operators import corpus
 from pagesift.operators.index import count_words
+from pagesift.operators.matching import MATCHES_PER_PAGE, match_terms
 from pagesift.operators.queries import QuerySet
-from pagesift.operators.ranking import match_terms
-from pagesift.sources import dumps
-from pagesift.sources.dump_folders import empty_dump_files, watch_dump_folder
+from pagesift.sources import dumps, files
+from pagesift.sources.dump_folders import watch_dump_folder, with_empty_files
 from pagesift.streaming.job import AppendingJob, StreamJob
-from pagesift.workspace import checkpoint
+from pagesift.workspace import cached, checkpoint
 
 
 class DumpIngest(AppendingJob):
@@ -33,11 +33,17 @@ class DumpIngest(AppendingJob):
         """The stream to start this job with."""
         return watch_dump_folder(self.spark, self.dump_root, self.folder, files_per_batch)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take the micro-batch together with its empty files, which only the stream's log of files names."""
+        log = f"{self.offsets}/sources/0/{batch_id}"
+        log = log if files.exists(self.spark, log) else f"{log}.compact"
+        listed = self.spark.read.schema("path string, batchId bigint").json(log).where(F.col("batchId") == batch_id)
+        with cached(batch):
+            super().process(with_empty_files(batch, listed.select("path"), self.folder), batch_id)
+
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """Parse the new files, and any empty ones not yet reported, once for all three tables."""
-        empty = empty_dump_files(self.spark, self.dump_root, self.folder)
-        new_files = batch.unionByName(empty.join(self.tables.read("quarantine"), "file_path", "left_anti"))
-        records = checkpoint(dumps.parse_json_dumps(new_files.select("file_path", "body")))
+        """Parse the new files once for all three tables."""
+        records = checkpoint(dumps.parse_json_dumps(batch.select("file_path", "body")))
         pages = dumps.usable_pages(records, "file_path", "entry")
         token_table = corpus.analyze(pages).drop("title", "content")
         return {"documents": pages, "tokens": token_table, "quarantine": dumps.quarantine(records)}
@@ -77,7 +83,7 @@ class QueryAlerts(AppendingJob):
         versions = self.first_seen(puts, "rev_id", "alerts").withColumnRenamed("rev_id", "id")
         counted = count_words(corpus.analyze(versions, STANDARD), self.queries.vocabulary)
         postings = corpus.unnest_counts(counted, "counts", "id", "page_id", "received_at")
-        found = match_terms(postings, self.queries.terms, self.queries.n_bytes, versions.count())
+        found = match_terms(postings, self.queries.terms, self.queries.n_bytes, versions.count() * MATCHES_PER_PAGE)
         found = found.groupBy("query_id", F.col("id").alias("rev_id"), "page_id", "received_at")
         found = found.agg(F.sum("tf").alias("occurrences"), F.expr("sum(qtf) = max(m) AS complete"))
         return {"alerts": found.where("complete").drop("complete")}

@@ -14,32 +14,36 @@ from pagesift.streaming.job import AppendingJob
 from pagesift.workspace import checkpoint
 
 _SEEN = "search_id bigint, received_at timestamp_ntz"
+_ANSWER = "hit_ids array<bigint>, top_score double"
 
 
 class SearchAnswers(AppendingJob):
     """Answers each search request with its ``k`` best pages from a fixed index."""
 
-    SCHEMAS = {"answers": f"{_SEEN}, hit_ids array<bigint>, top_score double"}
+    SCHEMAS = {"answers": f"{_SEEN}, {_ANSWER}", "rankings": f"words_clean array<string>, {_ANSWER}"}
 
-    def __init__(self, spark: SparkSession, root: str, index: Index, k: int = 10):
+    def __init__(self, spark: SparkSession, root: str, index: Index, k: int = 10, remembered_batches: int = 4):
         super().__init__(spark, root)
         self.index = index
         self.k = k
+        self.remembered_batches = remembered_batches
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """Rank each distinct bag of words once, however many requests ask for it."""
+        """Rank each distinct bag of words once, and not at all if one of the last few micro-batches asked for it."""
         requests = self.first_seen(batch.select("search_id", "received_at", "content"), "search_id", "answers")
         bag = F.sort_array(analysis.analyzer(self.index.mode)("content"))
         requests = requests.select("search_id", "received_at", bag.alias("words_clean"))
-        bags = checkpoint(requests.select("words_clean").distinct().withColumn("id", F.monotonically_increasing_id()))
-        hits = ranking.hit_lists(ranking.top_hits(self.index, QuerySet.from_tokens(bags), self.k))
-        answers = checkpoint(bags.withColumnRenamed("id", "query_id").join(hits, "query_id"))
-        answered = lookup_join(requests, answers, "words_clean", "left")
-        return {
-            "answers": answered.selectExpr(
-                "search_id", "received_at", "coalesce(hit_ids, array()) AS hit_ids", "top_score"
-            )
-        }
+        is_recent = F.col("batch") >= self.tables.n_finished() - self.remembered_batches
+        recent = self.tables.read("rankings").where(is_recent).drop("batch").distinct()
+        bags = requests.select("words_clean").distinct().join(recent, "words_clean", "left")
+        bags = checkpoint(bags.withColumn("id", F.monotonically_increasing_id()))
+
+        new = bags.where("hit_ids IS NULL").select("id", "words_clean")
+        hits = ranking.hit_lists(ranking.top_hits(self.index, QuerySet.from_tokens(new), self.k))
+        ranked = new.join(hits.withColumnRenamed("query_id", "id"), "id", "left")
+        ranked = ranked.withColumn("hit_ids", F.expr("coalesce(hit_ids, array())"))
+        rankings = checkpoint(bags.where("hit_ids IS NOT NULL").unionByName(ranked).drop("id"))
+        return {"answers": lookup_join(requests, rankings, "words_clean").drop("words_clean"), "rankings": rankings}
 
     def answers(self) -> DataFrame:
         """``search_id, hit_ids, top_score``; an empty list and null where nothing matched."""

@@ -87,6 +87,17 @@ def test_late_search_joins_two_sessions(spark, tmp_path):
     assert_rows(job.sessions(), [(1, 0, 3, 0, 3_600_000_000, True)])
 
 
+def test_many_small_batches_leave_no_checkpoints_and_few_folders_to_read(spark, tmp_path, count_checkpoints):
+    (tmp_path / "input").mkdir()
+    for n in range(19):
+        (tmp_path / f"input/{n}.json").write_text(json_dump([(n, "T", "mill")]) if n % 3 else "")
+    job = DumpIngest(spark, f"{tmp_path}/corpus", str(tmp_path), "input")
+    job.catch_up(job.stream(files_per_batch=1))
+    assert (job.tables.n_finished(), job.pages().count(), job.tables.read("quarantine").count()) == (19, 12, 7)
+    assert len({file.rpartition("/")[0] for file in job.tables.read("documents").inputFiles()}) == 4
+    assert count_checkpoints() == 0
+
+
 def test_running_dump_stream_takes_old_and_bad_files(spark, tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
