@@ -29,6 +29,15 @@ REPLAY_SEARCH_LOG = f"""WITH
     SELECT query, opened_id, n_searches, opened_rank, score
     FROM opened LEFT JOIN ranked ON query_id = query AND id = opened_id"""
 
+PAGE_FINDABILITY = f"""WITH
+    forms AS MATERIALIZED (SELECT query AS id, words, count(*) AS n FROM {SEARCHES} GROUP BY ALL),
+    scored AS MATERIALIZED {scores(ARTICLE_TERMS, query_terms("forms"))},
+    hits AS (SELECT h.id, rank, n FROM {top("scored")} h JOIN forms ON forms.id = query_id)
+    SELECT id, CASE WHEN count(rank) > 0 THEN 'found' WHEN id IN (SELECT id FROM scored) THEN 'outranked'
+            WHEN max(len(words)) > 0 THEN 'unasked' ELSE 'empty' END AS status,
+        count(rank) AS n_queries, coalesce(sum(n), 0)::BIGINT AS n_searches, min(rank) AS best_rank
+    FROM {ARTICLE_TERMS} LEFT JOIN hits USING (id) GROUP BY id"""
+
 ZERO_HIT_QUERIES = f"""SELECT query, count(*) AS n_searches, count(DISTINCT user_id) AS n_users,
         max(searched_at)::DATE AS last_day
     FROM {SEARCHES} JOIN {_COVERAGE} USING (query) WHERE n_known = 0 GROUP BY query"""
