@@ -16,7 +16,7 @@ from pagesift.llm.words import bounds_of, cut, ranges, run_starts, slices, utf8
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # The more text is tokenized together, the more of its words are repeats.
-_BATCH_BYTES = 2**25
+_BATCH_BYTES = 2**24
 # The tokenizer is fastest on strings of about this size, and is given this many bytes of them per call.
 _STRING_BYTES, _CALL_BYTES = 2**12, 2**18
 
@@ -49,6 +49,23 @@ def _is_word_break(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (data[at] == 0x20) & (((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF)))
 
 
+def _coded_words(parts: list[pa.RecordBatch]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """The texts of all parts cut at their word breaks, and for each part the bounds of its texts' words."""
+    words, word_bounds = [], []
+    for part in parts:
+        data, bounds = utf8(part["text"])
+        is_start = np.append(data == 0x20, False)
+        spaces = np.flatnonzero(is_start)
+        is_start[spaces] = _is_word_break(data, spaces)
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        words.append(cut(data, starts))
+        word_bounds.append(np.searchsorted(starts, bounds))
+    # Arrow can't make a dictionary of no words, so one follows that belongs to no text.
+    words.append(pa.array([" "], pa.large_string()))
+    return pa.chunked_array(words).dictionary_encode().combine_chunks(), word_bounds
+
+
 class BatchEncoder:
     """Gives the ids of a ``tokenizers`` file for many texts, encoding each distinct word once where that is exact."""
 
@@ -78,19 +95,21 @@ class BatchEncoder:
         ids, _ = self._encode_each(cut(data, np.append(starts[is_cut], len(data))))
         return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the bounds of each text's ids. A null is empty."""
-        if self._token_bytes is None:
-            return self._encode_each(texts)
-        data, bounds = utf8(texts)
-        is_start = np.append(data == 0x20, False)
-        spaces = np.flatnonzero(is_start)
-        is_start[spaces] = _is_word_break(data, spaces)
-        is_start[bounds] = True
-        starts = np.flatnonzero(is_start)
-        words = cut(data, starts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(starts, bounds)]
+    def encode(self, docs: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slice by slice: the rows, the ids of their ``text``s in a row, and each text's bounds. A null is empty.
+
+        The slices share one dictionary of words, but only one slice's ids are held at a time.
+        """
+        parts = list(slices([docs]))
+        if self._token_bytes is None or not parts:
+            yield from ((part, *self._encode_each(part["text"])) for part in parts)
+            return
+        words, bounds_by_part = _coded_words(parts)
+        dictionary, first = self._encode_words(words.dictionary), 0
+        for part, bounds in zip(parts, bounds_by_part, strict=True):
+            encoded = dictionary.take(words.indices.slice(first, bounds[-1]))
+            first += bounds[-1]
+            yield part, encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -108,8 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for part in slices(batches, _BATCH_BYTES):
-            ids, bounds = encoder.value.encode(part["text"])
+        for part, ids, bounds in chain.from_iterable(map(encoder.value.encode, slices(batches, _BATCH_BYTES))):
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-sizes // capacity)
             owners, numbers = np.repeat(np.arange(len(part)), n_pieces), ranges(np.zeros_like(sizes), n_pieces)

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,16 @@ def expected_pieces(rows, capacity: int) -> list[tuple]:
     return pieces
 
 
+def test_slices_of_a_large_batch_share_one_dictionary():
+    definition = Path(default_tokenizer()).read_text("utf-8")
+    texts = ["river  lantern\n" * 75_000, "lantern river", "observatory " * 90_000, None, ""]
+    parts = list(BatchEncoder(definition).encode(pa.record_batch([pa.array(texts)], ["text"])))
+    found = [ids[start:end].tolist() for _, ids, bounds in parts for start, end in pairwise(bounds)]
+    expected = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert len(parts) == 3
+    assert found == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batch_encoder_gives_the_ids_of_the_tokenizer(name):
     definition = Path(default_tokenizer()).with_name(name).read_text("utf-8")
@@ -40,7 +51,7 @@ def test_batch_encoder_gives_the_ids_of_the_tokenizer(name):
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1))
     def check(texts):
-        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        [(_, ids, bounds)] = encoder.encode(pa.record_batch([pa.array(texts, pa.string())], ["text"]))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
