@@ -57,6 +57,15 @@ def count_checkpoints(spark) -> Callable[[], int]:
     return lambda: len(set(shared.glob("*/rdd-*")) - before)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys) -> Callable[[], str]:
+    """Gives the plans of the checkpoints made, and any explained, since the test began or last asked."""
+    frame = type(spark.range(0))
+    store = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or store(rows))
+    return lambda: capsys.readouterr().out
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -38,3 +38,8 @@ def test_terms_with_equal_vectors_share_one_search(spark, monkeypatch):
     related = LatentSpace.learn(index_pages(pages(spark)), dimensions=5, passes=1).related_terms(1).collect()
     assert probed == [7] and len(related) == 8
     assert {("arch", "pier"), ("pier", "arch")} <= {(row.term, row.related_term) for row in related}
+
+
+def test_shards_are_learned_without_a_centroid_per_posting(spark, tmp_path, stored_plans):
+    assert split_into_shards(analyze(pages(spark), "standard"), str(tmp_path), 2, 1).dropna().count() == len(TEXTS)
+    assert not re.search(PRODUCT_PER_POSTING, stored_plans())
