@@ -43,3 +43,8 @@ def test_terms_with_equal_vectors_share_one_search(spark, monkeypatch):
 def test_shards_are_learned_without_a_centroid_per_posting(spark, tmp_path, stored_plans):
     assert split_into_shards(analyze(pages(spark), "standard"), str(tmp_path), 2, 1).dropna().count() == len(TEXTS)
     assert not re.search(PRODUCT_PER_POSTING, stored_plans())
+
+
+def test_a_sharded_corpus_is_built_without_a_centroid_per_posting(spark, tmp_path, stored_plans):
+    assert ShardedCorpus.build(pages(spark), str(tmp_path)).index.n_docs == len(TEXTS)
+    assert not re.search(PRODUCT_PER_POSTING, stored_plans())
