@@ -48,3 +48,10 @@ def test_shards_are_learned_without_a_centroid_per_posting(spark, tmp_path, stor
 def test_a_sharded_corpus_is_built_without_a_centroid_per_posting(spark, tmp_path, stored_plans):
     assert ShardedCorpus.build(pages(spark), str(tmp_path)).index.n_docs == len(TEXTS)
     assert not re.search(PRODUCT_PER_POSTING, stored_plans())
+
+
+def test_the_latent_space_is_learned_without_a_vector_per_posting(spark, stored_plans):
+    space = LatentSpace.learn(index_pages(pages(spark)), dimensions=5, passes=2)
+    assert not re.search(PRODUCT_PER_POSTING, stored_plans())
+    _, unit = brute_force.unit_vectors(dict(enumerate(map(str.split, TEXTS))))
+    assert np.allclose(space.singular_values[::-1], np.linalg.svd(unit)[1], atol=1e-4)
