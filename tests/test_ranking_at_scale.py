@@ -22,3 +22,9 @@ def test_queries_too_many_to_broadcast_go_to_the_blocks_of_pages(spark, cramped_
     assert re.search(r"ShuffledHashJoin \[block#\d+, term#", plan)
     assert not re.search(r"hashpartitioning\((id|block)#", plan)
     assert_rows(hits, top_hits(*searched(spark, small_dir)))
+
+
+def test_a_large_table_of_nothing_but_lists_and_scores_can_be_joined(cramped_spark):
+    requests = cramped_spark.sql("VALUES (1, array('mill')), (2, array('pier')) AS requests (id, words)")
+    rankings = cramped_spark.sql("SELECT array('mill') AS words, array(7L) AS hit_ids, 0.5D AS top_score")
+    assert_rows(joins.lookup_join(requests, rankings, "words"), [(["mill"], 1, [7], 0.5)])
