@@ -4,13 +4,15 @@ A cosine comes mostly from terms that are heavy in both pages. So a page meets o
 its own heaviest terms are heaviest, and the most promising of those are then compared in full.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift import settings
 from pagesift.learning.kernels import sparse_dots
-from pagesift.learning.vectors import page_vectors
+from pagesift.learning.matrix import page_pieces
+from pagesift.learning.vectors import unit_vectors
 from pagesift.operators.index import Index
-from pagesift.operators.joins import lookup_join, size_in_bytes
+from pagesift.operators.joins import in_page_blocks, lookup_join, size_in_bytes
 from pagesift.operators.matching import match_terms
 from pagesift.operators.ordering import best_first, top_per_group
 from pagesift.workspace import checkpoint, release
@@ -24,30 +26,52 @@ def related_pages(index: Index, k: int = 5, coverage: float = 0.6, width: int =
     term, and of spare finalists per page.
     """
     # A term of a single page adds to that page's length but to no dot product.
-    shared = "filter(arrays_zip(keys, weights, dfs), entry -> entry.dfs > 1) AS entries"
-    vectors = page_vectors(index.weighted_postings()).selectExpr("id", shared)
-    vectors = checkpoint(vectors.select("id", "entries.keys", "entries.weights")).where("size(keys) > 0")
-
-    pairs, n_bytes = _finalists(vectors, k, coverage, max(width, k)), size_in_bytes(vectors)
-    pairs = lookup_join(pairs, vectors, "id", table_bytes=n_bytes)
-    pairs = lookup_join(pairs, vectors.toDF("other", "other_keys", "other_weights"), "other", table_bytes=n_bytes)
-    cosine = F.arrow_udf(sparse_dots, "double")("keys", "weights", "other_keys", "other_weights")
-    both_ways = pairs.select("id", "other", cosine.alias("similarity"))
+    pieces, n_entries = page_pieces(index.weighted_postings(), "int(if(df > 1, tf, 0)) AS tfs")
+    n_tasks = settings.task_count(pieces.sparkSession, n_entries)
+    shared = "filter(arrays_zip(keys, weights, tfs), entry -> entry.tfs > 0) AS entries"
+    vectors = unit_vectors(in_page_blocks(pieces, n_tasks)).selectExpr("id", "length", shared)
+    vectors = checkpoint(vectors.select("id", "length", "entries.keys", "entries.weights", "entries.tfs"))
+    vectors = vectors.where("size(keys) > 0")
+    release(pieces)
+
+    both_ways = _cosines(_finalists(vectors, k, coverage, max(width, k)), vectors, n_tasks)
     both_ways = both_ways.selectExpr("stack(2, id, other, other, id) AS (id, related_id)", "similarity")
     return _closest(both_ways, k).select("id", "rank", "related_id", "similarity")
 
 
+def _cosines(pairs: DataFrame, vectors: DataFrame, n_tasks: int) -> DataFrame:
+    """``id, other, similarity`` for each pair, in either order.
+
+    The page with fewer terms travels to the other one, and takes its counts instead of its weights, which
+    are far larger. The idf of a shared term is known at both ends.
+    """
+    sizes = checkpoint(vectors.selectExpr("id", "size(keys) AS n"))
+    sized = lookup_join(lookup_join(pairs, sizes, "id"), sizes.toDF("other", "other_n"), "other")
+    trips = sized.selectExpr("if(n <= other_n, id, other) AS id", "if(n <= other_n, other, id) AS other")
+    guests = vectors.select("id", "length", "keys", "tfs").repartition(n_tasks, "id")
+    times_idf = "zip_with(weights, tfs, (weight, tf) -> weight * (weight * length / tf))"
+    hosts = vectors.selectExpr("id AS other", "keys AS other_keys", f"{times_idf} AS factors")
+    sent = trips.repartition(n_tasks, "id").join(guests.hint("shuffle_hash"), "id").repartition(n_tasks, "other")
+    met = sent.join(hosts.repartition(n_tasks, "other").hint("shuffle_hash"), "other")
+    dot = F.arrow_udf(sparse_dots, "double")("keys", "tfs", "other_keys", "factors")
+    return met.select("id", "other", (dot / F.col("length")).alias("similarity"))
+
+
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["id"], k, best_first("similarity", ["related_id"]))
 
 
 def _entries(vectors: DataFrame, coverage: float) -> DataFrame:
     """``id, term, weight``, and whether the term is among the ``heavy`` ones that cover its page."""
-    in_order = Window.partitionBy("id").orderBy(F.desc("weight"), "term")
-    heavier = F.sum(F.expr("weight * weight")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    measured = vectors.selectExpr("*", "aggregate(weights, 0D, (sum, weight) -> sum + weight * weight) AS total")
-    entries = measured.selectExpr("id", "inline(arrays_zip(keys, weights)) AS (term, weight)", "total")
-    entries = entries.withColumn("heavy", F.coalesce(heavier, F.lit(0.0)) < coverage * F.col("total")).drop("total")
+    measured = vectors.selectExpr(
+        "id",
+        "sort_array(zip_with(weights, keys, (weight, term) -> struct(-weight AS lack, term AS term))) AS in_order",
+        f"{coverage!r}D * aggregate(weights, 0D, (sum, weight) -> sum + weight * weight) AS enough",
+    )
+    n_heavy = """aggregate(in_order.lack, struct(0D AS sum, 0 AS n),
+        (seen, lack) -> struct(seen.sum + lack * lack AS sum, seen.n + int(seen.sum < enough) AS n)).n AS n_heavy"""
+    entries = measured.selectExpr("*", n_heavy).selectExpr("id", "n_heavy", "posexplode_outer(in_order) AS (place, e)")
+    entries = entries.selectExpr("id", "e.term", "-e.lack AS weight", "place < n_heavy AS heavy")
     # Copies and near copies of a page made of common words lead in none of its terms. Two stand-in
     # terms, for the whole vector and for its three heaviest terms, bring them together anyway.
     top_three = "sort_array(slice(sort_array(arrays_zip(weights, keys), false), 1, 3).keys)"

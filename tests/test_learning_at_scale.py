@@ -55,3 +55,11 @@ def test_the_latent_space_is_learned_without_a_vector_per_posting(spark, stored_
     assert not re.search(PRODUCT_PER_POSTING, stored_plans())
     _, unit = brute_force.unit_vectors(dict(enumerate(map(str.split, TEXTS))))
     assert np.allclose(space.singular_values[::-1], np.linalg.svd(unit)[1], atol=1e-4)
+
+
+def test_related_pages_weigh_their_terms_within_the_row(either_spark, stored_plans):
+    related = related_pages(index_pages(pages(either_spark))).collect()
+    assert not re.search(r"windowspecdefinition\(id#\d+L, weight", stored_plans())
+    _, unit = brute_force.unit_vectors(dict(enumerate(map(str.split, TEXTS))))
+    assert len(related) == 8
+    assert np.allclose([row.similarity for row in related], [unit[row.id] @ unit[row.related_id] for row in related])
