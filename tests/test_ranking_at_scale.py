@@ -28,3 +28,12 @@ def test_a_large_table_of_nothing_but_lists_and_scores_can_be_joined(cramped_spa
     requests = cramped_spark.sql("VALUES (1, array('mill')), (2, array('pier')) AS requests (id, words)")
     rankings = cramped_spark.sql("SELECT array('mill') AS words, array(7L) AS hit_ids, 0.5D AS top_score")
     assert_rows(joins.lookup_join(requests, rankings, "words"), [(["mill"], 1, [7], 0.5)])
+
+
+def test_deep_ranks_are_counted_without_sorting_the_pairs(either_spark, small_dir, capsys):
+    index, queries = searched(either_spark, small_dir)
+    deep = ranking.best_per_query(ranking.match_scores(index, queries), 15).where("rank IN (2, 15)")
+    ranks = ranking.ranks_of(deep, index, queries)
+    ranks.explain()
+    assert not re.search(PAIRS_SORTED_BY_PAGE, capsys.readouterr().out)
+    assert_rows(ranks.select(deep.columns), deep)
