@@ -18,6 +18,7 @@ from pagesift.sources.decoding import decode_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PLAIN_NAME = "^[A-Za-z0-9][A-Za-z0-9_.-]*[A-Za-z0-9]\\z"
+_FILE_BYTES_PER_TASK = 2**24
 
 
 def _as_dump_files(scanned: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +39,9 @@ def with_empty_files(dump_files: DataFrame, listed: DataFrame, folder: str) -> D
     """
     name = F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))")
     listed = listed.toDF("uri").select(F.concat(F.lit(f"{folder}/"), name).alias("file_path"))
-    empty = listed.join(dump_files, "file_path", "left_anti").withColumns({"folder": F.lit(folder), "body": F.lit("")})
+    # A broadcast would take the name of every file through the driver.
+    empty = listed.join(dump_files.select("file_path").hint("merge"), "file_path", "left_anti")
+    empty = empty.withColumns({"folder": F.lit(folder), "body": F.lit("")})
     return dump_files.unionByName(empty, allowMissingColumns=True)
 
 
@@ -47,7 +50,9 @@ def read_dump_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     if not files.exists(spark, f"{root}/{folder}"):
         raise FileNotFoundError(f"There is no dump folder at {root}/{folder}")
     scanned = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(f"{root}/{folder}")
-    return with_empty_files(_as_dump_files(scanned, folder), files.listing_of(scanned), folder)
+    # Spark gives a task some thirty files, however small, and every task of every later step reports to the driver.
+    n_tasks = max(spark.sparkContext.defaultParallelism, files.size(spark, f"{root}/{folder}") // _FILE_BYTES_PER_TASK)
+    return with_empty_files(_as_dump_files(scanned.coalesce(n_tasks), folder), files.listing_of(scanned), folder)
 
 
 def watch_dump_folder(spark: SparkSession, root: str, folder: str, files_per_batch: int) -> DataFrame:
