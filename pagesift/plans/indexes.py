@@ -53,7 +53,8 @@ def verify_index(spark: SparkSession, data_dir: str, index_root: str | None = No
 
 def positional_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store where each term occurs in each article. Each file covers some articles and is sorted by term."""
-    postings = positions.positional_postings(corpus.analyze(read_articles(spark, data_dir), STANDARD))
+    articles = corpus.in_even_tasks(read_table(spark, data_dir, "articles").select("id", "content"))
+    postings = positions.positional_postings(corpus.analyze(articles, STANDARD))
     return write_table(postings.sortWithinPartitions("term", "id"), output)
 
 

@@ -14,3 +14,11 @@ def test_small_dump_files_share_tasks(spark, tmp_path):
     dump_files = read_dump_folder(spark, str(tmp_path), "input")
     assert dump_files.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert_rows(dump_files.groupBy("body").count(), [("", 1), ("{}", 999)])
+
+
+def test_positions_of_one_input_file_are_sorted_in_bounded_parts(cramped_spark, tmp_path):
+    articles = cramped_spark.range(200, numPartitions=1).selectExpr("id", "'lantern orchard harbour ferries' content")
+    articles.write.parquet(f"{tmp_path}/articles.parquet")
+    stored = indexes.positional_index(cramped_spark, str(tmp_path))
+    sizes = [size for _, size in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 800 and max(sizes) <= 200
