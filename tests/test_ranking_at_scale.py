@@ -37,3 +37,12 @@ def test_deep_ranks_are_counted_without_sorting_the_pairs(either_spark, small_di
     ranks.explain()
     assert not re.search(PAIRS_SORTED_BY_PAGE, capsys.readouterr().out)
     assert_rows(ranks.select(deep.columns), deep)
+
+
+def test_a_grid_is_scored_without_a_branch_per_setting(spark, small_dir, capsys):
+    (index, queries), grid = searched(spark, small_dir), [Bm25(), Bm25(1.2, 0.25), Bm25(2.0, 1.0)]
+    hits = ranking.top_hits_per_setting(index, queries, 10, grid)
+    hits.explain()
+    assert "WHEN (setting" not in capsys.readouterr().out
+    expected = ranking.best_per_query(ranking.match_scores(index, queries, grid[2]))
+    assert_rows(hits.where("setting = 2").drop("setting"), expected)
