@@ -6,6 +6,9 @@ Two words are compared only if they share a signature, and any two within the di
   similarity search in large dictionaries").
 * Long words, for which there would be too many deletions: two edits leave one of a word's three
   segments intact and move it by two letters at most (Li et al., "Pass-Join").
+
+Most typos are one edit from a term, so only the others are sought at two. The vocabulary's signatures
+are checked against a bit set of the sought ones where they are made, and few of them are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -14,14 +17,15 @@ from pyspark.sql import functions as F
 from pagesift import settings
 from pagesift.functions import analysis
 from pagesift.operators import corpus
-from pagesift.operators.joins import lookup_join
-from pagesift.workspace import checkpoint
+from pagesift.operators.joins import lookup_join, salted_join
+from pagesift.workspace import checkpoint, release
 
 _MAX_EDITS = 2
 _ONE_EDIT_UP_TO = 4
 _LONGEST_SHORT_WORD = 17
 _SIGNATURES_PER_WORD = 50
-_ALLOWED_EDITS = f"if(length(term) <= {_ONE_EDIT_UP_TO}, 1, {_MAX_EDITS})"
+# The bit set has at most this many rows of 64 bits, however many words are sought.
+_BIT_SET_ROWS = 2**20
 
 
 def searched_terms(log: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def searched_terms(log: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count("*").alias("n_searches"))
 
 
-def _deletions(words: DataFrame, n_edits: str) -> DataFrame:
+def _deletions(words: DataFrame, n_edits: int) -> DataFrame:
     """Signatures of ``term`` without its letters ``i`` and ``j``, where 0 stands for no letter."""
     pairs = words.withColumn("j", F.expr("explode(sequence(0, length(term)))"))
     pairs = pairs.withColumn("i", F.expr(f"explode(sequence(0, if({n_edits} > 1, greatest(j - 1, 0), 0)))"))
@@ -54,6 +58,30 @@ def _spread(words: DataFrame) -> DataFrame:
     return words.repartition(settings.task_count(words.sparkSession, words.count() * _SIGNATURES_PER_WORD))
 
 
+def _possibly_sought(offered: DataFrame, sought: DataFrame) -> DataFrame:
+    """The rows of ``offered`` whose ``signature`` is ``sought``, and a few others that share its bit."""
+    n_rows = min(1 + sought.count() // 2, _BIT_SET_ROWS)
+    slot, bit = F.expr(f"pmod(shiftright(signature, 6), {n_rows})"), "shiftleft(1L, int(signature & 63))"
+    bit_set = sought.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    checked = offered.withColumn("slot", slot).join(F.broadcast(bit_set), "slot")
+    return checked.where(f"bits & {bit} != 0").select(offered.columns)
+
+
+def _best_within(typos: DataFrame, known: DataFrame, n_edits: int) -> DataFrame:
+    """Each ``term`` of ``typos`` that is at most ``n_edits`` from a known one, with the ``best`` of those."""
+    typos = _spread(typos.select("term"))
+    short_typos = typos.where(f"length(term) <= {_LONGEST_SHORT_WORD + n_edits}")
+    sought = checkpoint(_deletions(short_typos, n_edits).union(_segments(typos, n_edits)))
+    offered = _deletions(known.where(f"length(term) <= {_LONGEST_SHORT_WORD}"), n_edits).union(_segments(known, 0))
+    offered = checkpoint(_possibly_sought(offered.withColumnRenamed("term", "suggestion"), sought))
+
+    pairs = salted_join(offered, sought, ["signature"])
+    pairs = pairs.withColumn("distance", F.levenshtein("term", "suggestion", n_edits)).where("distance > 0")
+    best = checkpoint(pairs.groupBy("term").agg(F.expr("min(struct(distance, -df AS rarity, suggestion, df)) AS best")))
+    release(sought, offered)
+    return best
+
+
 def suggestions(words: DataFrame, term_stats: DataFrame) -> DataFrame:
     """The rows of ``words`` whose ``term`` no page holds, with a ``suggestion``, its ``distance`` and ``df``.
 
@@ -64,16 +92,9 @@ def suggestions(words: DataFrame, term_stats: DataFrame) -> DataFrame:
     unknown = checkpoint(words.join(known, "term", "left_anti"))
 
     known = _spread(known)
-    short_known = known.where(f"length(term) <= {_LONGEST_SHORT_WORD}")
-    offered = _deletions(short_known, str(_MAX_EDITS)).union(_segments(known, 0))
-    typos = _spread(unknown.select("term"))
-    short_typos = typos.where(f"length(term) <= {_LONGEST_SHORT_WORD + _MAX_EDITS}")
-    sought = checkpoint(_deletions(short_typos, _ALLOWED_EDITS).union(_segments(typos, _MAX_EDITS)))
-
-    pairs = lookup_join(offered.withColumnRenamed("term", "suggestion"), sought, "signature")
-    pairs = pairs.withColumn("distance", F.levenshtein("term", "suggestion", _MAX_EDITS))
-    best = pairs.where(f"distance BETWEEN 1 AND {_ALLOWED_EDITS}").groupBy("term")
-    best = best.agg(F.expr("min(struct(distance, -df AS rarity, suggestion, df)) AS best"))
+    near = _best_within(unknown, known, 1)
+    others = checkpoint(unknown.where(f"length(term) > {_ONE_EDIT_UP_TO}").join(near, "term", "left_anti"))
+    best = near.union(_best_within(others, known, _MAX_EDITS))
     return unknown.join(best, "term", "left").select(*words.columns, "best.suggestion", "best.distance", "best.df")
 
 
