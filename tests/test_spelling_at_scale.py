@@ -28,3 +28,9 @@ def test_suggestions_shuffle_few_signatures(cramped_spark, term_stats, shuffled)
     expected = [("lanten", "lantern", 1, 1), ("ocrhard", "orchard", 2, 1), ("qzi", None, None, None)]
     assert_rows(spelling.suggestions(typos, term_stats), expected)
     assert sum(shuffled) < 3000
+
+
+def test_corrected_queries_shuffle_few_signatures(cramped_spark, term_stats, shuffled):
+    corrected = spelling.corrected_queries(cramped_spark.sql("SELECT 'lanten ocrhard' AS query"), term_stats)
+    assert_rows(corrected, [("lanten ocrhard", "lantern orchard", 3)])
+    assert sum(shuffled) < 3000
