@@ -62,7 +62,13 @@ class LiveCorpus:
             by_id = pages.select("id", "title", "content").repartitionByRange("id").sortWithinPartitions("id")
             unset = {"edited_at": "timestamp_ntz", "rev_id": "bigint", "replaced": "array<string>"}
             unedited = corpus.analyze(by_id).withColumns({name: F.lit(None).cast(kind) for name, kind in unset.items()})
-            tables.append(0, **_batch_tables(unedited.withColumn("batch", F.lit(0)), parts))
+            unwritten = _batch_tables(unedited.withColumn("batch", F.lit(0)), parts)
+            if POSTINGS in parts and STATISTICS in parts:
+                # Nothing is replaced yet, so the stored postings give the statistics without a second count.
+                del unwritten[STATISTICS]
+                tables.stage([0], **unwritten)
+                unwritten = {STATISTICS: corpus.term_statistics(tables.staged(POSTINGS, 0))}
+            tables.append(0, **unwritten)
         return cls(pages.sparkSession, root)
 
     def apply(self, edits: DataFrame, batch_by: Column | None = None) -> None:

@@ -96,7 +96,8 @@ def compact_live_index(
         snapshots.current().apply(feed.where(received), batch_by=clock.day("received_at"))
         snapshots.fold(number)
         folded = snapshots.current()
-        index = folded.index()
+        index = folded.index().for_queries(queries)
+        index = index.with_postings(checkpoint(index.postings))
         hits = ranking.with_match_counts(ranking.top_hits(index, queries), ranking.matching_pages(index, queries))
         hits = hits.select(F.lit(number).alias("snapshot_no"), "*")
         answers.append(checkpoint(with_pages(hits, folded.documents().select("id", "rev_id"))))

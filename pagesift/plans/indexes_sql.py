@@ -37,11 +37,12 @@ REFRESH_INDEX = f"""SELECT term, coalesce(b.df, 0) AS df_before, coalesce(a.df,
 
 
 def _snapshot_hits(number: int, feed: str) -> str:
-    pages = sql.edited_pages(feed)
-    scored = sql.scores(analyzed(pages, terms()), sql.SAVED_TERMS)
+    # As a subquery of the join, the pages would take the rank of the hit for that of their own edits.
+    scored = sql.scores(analyzed("snapshot_pages", terms()), sql.SAVED_TERMS)
     counted = f"(SELECT *, count(*) OVER (PARTITION BY query_id) AS n_matches FROM {scored})"
-    return f"""SELECT {number} AS snapshot_no, query_id, rank, id, score, n_matches, rev_id
-        FROM {top(counted)} JOIN {pages} USING (id)"""
+    return f"""(WITH snapshot_pages AS MATERIALIZED {sql.edited_pages(feed)}
+        SELECT {number} AS snapshot_no, query_id, rank, id, score, n_matches, rev_id
+        FROM {top(counted)} JOIN snapshot_pages USING (id))"""
 
 
 COMPACT_LIVE_INDEX = f"""{_snapshot_hits(1, f"(FROM page_edits WHERE received_at < '{FOLD_DAY}')")}

@@ -68,6 +68,10 @@ class BatchTables:
 
         concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
+    def staged(self, name: str, batch: int) -> DataFrame:
+        """The rows that ``stage`` has written for one batch of a table, recorded or not."""
+        return self._read(name, [(batch, batch)])
+
     def read(self, name: str) -> DataFrame:
         """The rows of all recorded batches of one table, each with its ``batch``."""
         return self._read(name, self._cover(0, self.n_finished() - 1))

@@ -22,3 +22,11 @@ def test_positions_of_one_input_file_are_sorted_in_bounded_parts(cramped_spark,
     stored = indexes.positional_index(cramped_spark, str(tmp_path))
     sizes = [size for _, size in stored.groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == 800 and max(sizes) <= 200
+
+
+def test_a_new_live_corpus_takes_its_statistics_from_its_postings(spark, tmp_path, monkeypatch):
+    counted, term_counts = iter([True]), arrays.term_counts
+    # Any count after the first one finds no words.
+    monkeypatch.setattr(arrays, "term_counts", lambda w: term_counts(arrays.keep_where(w, str(next(counted, False)))))
+    pages = spark.sql("VALUES (1L, 'A', 'mill  mill pier'), (2L, 'B', 'mill'), (3L, 'C', NULL) t (id, title, content)")
+    assert_rows(LiveCorpus.open_or_create(pages, str(tmp_path)).term_stats(), [("mill", 2, 3), ("pier", 1, 1)])
