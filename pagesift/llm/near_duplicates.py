@@ -128,18 +128,37 @@ def _home_tiles(placed: DataFrame) -> DataFrame:
 def _open_tiles(docs: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
     """Seat each document in the tiles in which it meets the other components of its open buckets.
 
-    A large component gets blocks of its own, which never have to meet each other.
+    A large component gets blocks of its own, which never have to meet each other. The small components
+    around it share blocks, so that its documents are seated once for a whole block of them.
     """
+    members = checkpoint(members.join(docs.select("id", "component"), "id"))
     weights = docs.groupBy("component").agg(F.sum("weight").alias("total")).where(F.col("total") > block_size)
-    homed = lookup_join(docs, checkpoint(weights), "component", "left")
-    homed = homed.withColumn("home", F.expr("if(total IS NULL, home, xxhash64(component))"))
-    members = checkpoint(members.join(_home_blocks(homed, block_size).select("id", "component", "block"), "id"))
-    present = members.groupBy("bucket", F.col("block").alias("other")).agg(
+    weighed = lookup_join(members, checkpoint(weights), "component", "left")
+    largest = weighed.where("total IS NOT NULL").groupBy("bucket").agg(F.expr("max(struct(total, component)) AS near"))
+    around = lookup_join(weighed, checkpoint(largest), "bucket", "left").groupBy("id", "total")
+    home = """CASE WHEN total IS NOT NULL THEN xxhash64(component)
+        WHEN near IS NOT NULL THEN xxhash64(near.component, 'around') ELSE home END"""
+    homed = docs.join(around.agg(F.max("near").alias("near")), "id").withColumn("home", F.expr(home))
+    members = checkpoint(members.join(_home_blocks(checkpoint(homed), block_size).select("id", "block"), "id"))
+    tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
+    return _meetings(members).selectExpr("id", "component", tile, "block > other AS guest")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """``id, component, block`` and, once, each ``other`` block that has another component in one of its buckets.
+
+    The blocks to meet are worked out per component of a bucket, not per member.
+    """
+    present = members.groupBy("bucket", "block").agg(
         F.expr("if(min(component) = max(component), min(component), NULL) AS only_component")
     )
-    meetings = lookup_join(members, checkpoint(present), "bucket").where("NOT component <=> only_component")
-    tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
-    return meetings.selectExpr("id", "component", tile, "block > other AS guest").distinct()
+    present = checkpoint(present.groupBy("bucket").agg(F.expr("collect_list(struct(block, only_component)) AS blocks")))
+    others = "filter(blocks, other -> NOT other.only_component <=> component).block AS others"
+    parties = lookup_join(members.select("bucket", "component").distinct(), present, "bucket")
+    parties = checkpoint(parties.selectExpr("bucket", "component", others))
+    listed = lookup_join(members, parties, ["bucket", "component"]).groupBy("id", "component", "block")
+    seats = listed.agg(F.expr("array_distinct(flatten(collect_set(others))) AS others"))
+    return seats.selectExpr("id", "component", "block", "explode(others) AS other")
 
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: _Similarity, block_size: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from pagesift.llm import jobs, jobs_sql, setsketch
 from pagesift.llm.components import connected_components
-from pagesift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from pagesift.llm.near_duplicates import _open_tiles, drop_near_duplicates, near_duplicate_groups
 from pagesift.llm.words import mix
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.made_up import ODD_TEXTS, edited, prose, table, words_of
@@ -94,3 +94,13 @@ def test_likelihood_estimates_the_similarity_and_never_rules_it_out(n_own):
 
 def test_job_matches_sql(spark, sample_dir):
     assert_matches_sql(jobs.group_near_duplicates(spark, sample_dir), sample_dir, jobs_sql.GROUP_NEAR_DUPLICATES)
+
+
+def test_a_crowd_meets_the_loners_around_it_in_one_seat_each(spark):
+    docs = spark.range(1020).selectExpr("id", "if(id < 1000, 0, id) AS component", "component AS home")
+    docs = docs.selectExpr("*", "1 AS centrality", "1 AS weight")
+    seats = _open_tiles(docs, docs.selectExpr("id", "explode(array(1L, 2L, 3L)) AS bucket"), 100).collect()
+    crowd = [seat for seat in seats if seat.id < 1000]
+    assert sorted(seat.id for seat in crowd) == list(range(1000))
+    for loner in range(1000, 1020):
+        assert {(s.tile, s.guest) for s in crowd} <= {(s.tile, not s.guest) for s in seats if s.id == loner}
