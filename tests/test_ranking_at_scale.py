@@ -5,6 +5,7 @@ import re
 from pagesift import prepare_search, top_hits
 from pagesift.functions.bm25 import Bm25
 from pagesift.operators import joins, ranking
+from pagesift.operators.pruning import PrunedSearch
 from pagesift.sources.tables import read_articles, read_queries
 from tests.comparison import assert_rows
 
@@ -46,3 +47,10 @@ def test_a_grid_is_scored_without_a_branch_per_setting(spark, small_dir, capsys)
     assert "WHEN (setting" not in capsys.readouterr().out
     expected = ranking.best_per_query(ranking.match_scores(index, queries, grid[2]))
     assert_rows(hits.where("setting = 2").drop("setting"), expected)
+
+
+def test_deep_scores_name_each_matching_page_once(cramped_spark, small_dir):
+    index, queries = searched(cramped_spark, small_dir)
+    search = PrunedSearch(index, queries, [Bm25()])
+    plan = search.plan_above(queries.terms.selectExpr("query_id", "0D AS least_score").distinct())
+    assert_rows(search.deep_scores(plan).drop("setting"), ranking.match_scores(index, queries))
