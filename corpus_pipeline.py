@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagesift.llm.decontamination import find_contamination
 from pagesift.llm.jobs import packing_manifest, read_input
 from pagesift.llm.language import fit_language_model, identify_languages
+from pagesift.llm.memory import small_batches
 from pagesift.llm.near_duplicates import drop_near_duplicates
 from pagesift.llm.rows import unwrap, wrap
 from pagesift.llm.substrings import remove_repeated_passages
@@ -55,7 +56,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece its place in a sequence of 2,048 tokens."""
-    return packing_manifest(docs)
+    # The earlier stages have filled the executors' heaps, which leaves little room beside the tokenizers.
+    with small_batches(spark):
+        return packing_manifest(docs)
 
 
 STAGES = [

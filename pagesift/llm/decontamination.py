@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.llm.memory import frugal
 from pagesift.llm.rows import broadcast, unwrap, wrap
 from pagesift.llm.words import WHITE_SPACE, Words, bounds_of, ranges, run_starts, slices
 from pagesift.operators.joins import lookup_join, union_all
@@ -225,7 +226,7 @@ def _scan(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
             yield from index.value.scan(part)
 
     keyed = wrap(docs, text=F.col("text").cast("string"), **_row_key()).drop("row")
-    matches = checkpoint(keyed.mapInArrow(scan, f"key_1 bigint, key_2 bigint, {_MATCH}"))
+    matches = checkpoint(keyed.mapInArrow(frugal(scan), f"key_1 bigint, key_2 bigint, {_MATCH}"))
     index.unpersist()
     return matches
 

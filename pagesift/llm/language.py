@@ -8,7 +8,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise, product
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.arrays import sql_in
+from pagesift.llm.memory import frugally
 from pagesift.llm.rows import broadcast, unwrap, wrap
 from pagesift.llm.words import bounds_of, padded, slices, utf8
 from pagesift.operators.ordering import top_per_group
@@ -219,7 +220,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts, min_score)
+        return frugally(partial(shared.value.predict, min_score=min_score), texts)
 
     # Otherwise a filter on the result would be pushed below it, and every text be read twice.
     predicted = wrap(docs, found=predict.asNondeterministic()(F.col("text").cast("string")))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.components import connected_components
+from pagesift.llm.memory import frugal, frugally
 from pagesift.llm.setsketch import N_REGISTERS, JointEstimate, band_width, set_sketches
 from pagesift.llm.words import Words, bounds_of, cut, mix, ranges, run_starts, slices
 from pagesift.operators.joins import lookup_join
@@ -98,7 +99,7 @@ class _Similarity:
     def links(self, tiles: DataFrame) -> DataFrame:
         """The links that the tiles find between components."""
         columns = tiles.select("tile", "guest", "centrality", "id", "component", "registers", "text")
-        return columns.groupBy("tile").applyInArrow(lambda tile: self.link(tile), "node bigint, root bigint")
+        return columns.groupBy("tile").applyInArrow(lambda tile: frugally(self.link, tile), "node bigint, root bigint")
 
 
 def _bucket_members(sets: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -203,7 +204,7 @@ def near_duplicate_groups(
     similarity = _Similarity(Fraction(threshold).limit_denominator(), shingle_words, band_width(threshold))
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS id", "CAST(text AS STRING) AS text")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketches = write_table(hashed.mapInArrow(similarity.sketch, _SKETCHES))
+    sketches = write_table(hashed.mapInArrow(frugal(similarity.sketch), _SKETCHES))
 
     linkable = "id IS NOT NULL AND n_shingles > 0"
     copies = sketches.where(linkable).groupBy(*_DIGEST).agg(F.min("id").alias("original"), F.count("*").alias("n"))

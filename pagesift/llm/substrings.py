@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesift.llm.memory import frugally
 from pagesift.llm.rows import shuffle_partitions, unwrap
 from pagesift.llm.words import Words, bounds_of, covered, cut, mix, run_starts, slices
 
@@ -221,7 +222,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
         return rows.repartitionById(n_blocks, key).groupBy(key)
 
     def on_blocks(step: Callable, messages: DataFrame, schema: StructType | str) -> DataFrame:
-        return blocks.cogroup(by("block", messages)).applyInArrow(lambda block, inbox: step(block, inbox), schema)
+        paired = blocks.cogroup(by("block", messages))
+        return paired.applyInArrow(lambda block, inbox: frugally(step, block, inbox), schema)
 
     blocked = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
@@ -230,10 +232,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
         F.struct("*").withField("text", F.lit(False)).alias("row"),
     )
     blocks = by("block", blocked)
-    sketches = blocks.applyInArrow(lambda block: steps.sketch(block), _MESSAGES)
-    estimates = by("shard", sketches).applyInArrow(_estimate_repeats, _MESSAGES)
+    sketches = blocks.applyInArrow(lambda block: frugally(steps.sketch, block), _MESSAGES)
+    estimates = by("shard", sketches).applyInArrow(lambda shard: frugally(_estimate_repeats, shard), _MESSAGES)
     claims = on_blocks(steps.claim, estimates, _MESSAGES)
-    verdicts = by("shard", claims).applyInArrow(_judge_claims, _MESSAGES)
+    verdicts = by("shard", claims).applyInArrow(lambda shard: frugally(_judge_claims, shard), _MESSAGES)
     results = StructType([blocked.schema["row"], blocked.schema["text"], *StructType.fromDDL(_RESULTS)])
     rewritten = on_blocks(steps.rewrite, estimates.union(verdicts), results)
     return unwrap(rewritten, **{name: F.col(name) for name in results.names[1:]})

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from pagesift.llm.memory import frugal
 from pagesift.llm.rows import broadcast
 from pagesift.llm.words import bounds_of, cut, ranges, run_starts, slices, utf8
 
@@ -143,4 +144,4 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                 }
             )
 
-    return docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)").mapInArrow(tokenize, _PIECES)
+    return docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)").mapInArrow(frugal(tokenize), _PIECES)
