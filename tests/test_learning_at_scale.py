@@ -3,8 +3,9 @@
 import re
 
 import numpy as np
+import pytest
 
-from pagesift import analyze, index_pages
+from pagesift import analyze, index_pages, settings
 from pagesift.indexing.selective import ShardedCorpus
 from pagesift.learning.latent import LatentSpace
 from pagesift.learning.matrix import PageMatrix
@@ -63,3 +64,23 @@ def test_related_pages_weigh_their_terms_within_the_row(either_spark, stored_pla
     _, unit = brute_force.unit_vectors(dict(enumerate(map(str.split, TEXTS))))
     assert len(related) == 8
     assert np.allclose([row.similarity for row in related], [unit[row.id] @ unit[row.related_id] for row in related])
+
+
+@pytest.mark.parametrize(("limit", "least", "most"), [(0, 0, 0), (960, 10, 30), (1920, 40, 40), (2**20, 70, 70)])
+def test_the_commonest_terms_are_not_shuffled_to_every_block(spark, monkeypatch, limit, least, most):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES, limit)
+    session.conf.set(settings.ROWS_PER_TASK, 50)
+    # All pages hold the first 40 terms, six hold the next 30, and each has one term of its own.
+    counts = np.hstack([np.random.default_rng(0).integers(1, 4, (60, 70)), np.eye(60, dtype=int)])
+    counts[6:, 40:70] = 0
+    rows = [(page, f"t{term}", int(tf), 1.0) for (page, term), tf in np.ndenumerate(counts) if tf]
+    terms = session.range(130).selectExpr("xxhash64('t' || id) AS key", "array(1F, float(id)) AS vector")
+    shuffled, per_block = [], PageMatrix._per_block
+    monkeypatch.setattr(PageMatrix, "_per_block", lambda m, *given: shuffled.append(given[0]) or per_block(m, *given))
+    with PageMatrix.of(session.createDataFrame(rows, "id long, term string, tf long, idf double"), 2) as matrix:
+        found = sorted(matrix.by_page(terms).collect())
+        broadcast = set(range(130)) - {row.vector[1] for row in shuffled[0].collect()}
+    assert least <= len(broadcast) <= most and broadcast <= set(range(max(most, 40)))
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    assert np.allclose([row.vector for row in found], unit @ [(1, term) for term in range(130)])
