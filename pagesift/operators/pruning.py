stream_search_answers: read the postings once per micro-batch

Symptom: Each micro-batch scanned all stored postings three times, and read their shuffle twice.
Evidence: On 0.08 GB, seven scans of the 8.3 million postings were 58.3 of the 64.5 million rows read; score ceilings, task sizing and scoring each picked the same postings again.
Fix: Ranking checkpoints the postings that it picks out of a wider index, and with broadcast queries takes both the pairs and the lookups from one row per page, without a self-join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2230 -> 2558 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 4.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 478 -> 436 MB; at 6 GB of input CPU 19736 -> 16751 s, shuffle 54.42 -> 54.42 GB, spill 24.87 -> 24.83 GB, read 50.15 -> 27.10 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1917 -> 1917 MB; with hot keys, at 1 GB of input CPU 2745 -> 2490 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 4.58 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 478 -> 436 MB.

@@ -51,10 +51,15 @@ class PrunedSearch:
 
     @cached_property
     def _postings(self) -> DataFrame:
-        postings = self.index.for_queries(self.queries).postings.select("term", "id", "tf", "dl")
+        """The postings to search. They are read three times, so those picked out of a wider index are stored."""
+        index = self.index.for_queries(self.queries)
+        postings, is_picked = index.postings.select("term", "id", "tf", "dl"), index is not self.index
         if self.queries.vocabulary is None:
             asked = checkpoint(self.queries.terms.select("term").distinct())
-            postings = narrowed(postings, asked, size_in_bytes(asked))
+            n_bytes = size_in_bytes(asked)
+            postings, is_picked = narrowed(postings, asked, n_bytes), can_broadcast(asked, n_bytes)
+        if is_picked:
+            postings = checkpoint(postings)
         # Spark would infer some of these filters for one use of the postings only, and then shuffle them twice.
         return postings.where(" AND ".join(f"{column} IS NOT NULL" for column in postings.columns))
 
@@ -107,28 +112,23 @@ class PrunedSearch:
 
     def _gains(self, plan: DataFrame) -> DataFrame:
         """The pairs that may reach their floor, with their ``own`` gain and their page's ``from_common`` terms."""
-        (postings, found), gain = self._found(plan), f"weight * {self._sat()}"
-        entries = F.expr(f"collect_list(struct({_MAP_NUMBER} AS number, struct(term, tf) AS entry)) AS entries")
-        maps = f"""transform(sequence(0, {_MAPS_PER_PAGE - 1}),
-            n -> map_from_entries(filter(entries, dealt -> dealt.number = n).entry))"""
-        pages = postings.groupBy("block", "id").agg(entries, F.max("dl").alias("dl"))
-        pages = pages.selectExpr("block", "id", "dl", f"{maps} AS counts")
-
+        gain = f"weight * {self._sat()}"
         common = (f"coalesce({t}.weight * {self._sat(f'counts[{t}.number][{t}.term]')}, 0D)" for t in _LOOKUPS)
-        gains = found.drop("dl").join(pages.hint("shuffle_hash"), ["block", "id"]).selectExpr(
+        gains = self._found(plan).selectExpr(
             "*", f"if(is_common, 0D, {gain}) AS own", f"{' + '.join(common)} AS from_common"
         )
         return gains.where("own + from_common + from_others >= floor")
 
-    def _found(self, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The postings in blocks of bounded size, and there their pairs with the query terms that need them."""
+    def _found(self, plan: DataFrame) -> DataFrame:
+        """Pairs of a posting and a query term that needs it, with the page's ``counts``, in blocks of bounded size."""
         spark, n_postings = plan.sparkSession, self._postings.count()
         openers, is_needed = plan.where("needed <= ceiling"), f"weight * {self._sat()} >= needed"
         n_bytes, n_matches = openers.agg(F.sum(row_bytes(plan)), F.sum("df")).fillna(0).first()
         openers = openers.drop("df", "ceiling")
         if can_broadcast(openers, n_bytes):
-            postings = in_page_blocks(self._postings, settings.task_count(spark, max(n_matches, n_postings)))
-            return postings, postings.join(F.broadcast(openers), "term").where(is_needed)
+            pages = _page_rows(in_page_blocks(self._postings, settings.task_count(spark, max(n_matches, n_postings))))
+            postings = pages.selectExpr("block", "id", "dl", "counts", "inline(entries.entry)")
+            return postings.join(F.broadcast(openers), "term").where(is_needed)
 
         n_blocks = settings.task_count(spark, n_postings)
         postings = in_page_blocks(self._postings, n_blocks)
@@ -137,7 +137,16 @@ class PrunedSearch:
         offers = postings.groupBy("block", "term").agg(F.min("id").alias("id"), best.alias("best")).drop("block")
         sent = openers.join(offers.hint("merge"), "term").where("weight * best[setting] >= needed").drop("best")
         sent = in_page_blocks(sent, n_blocks).drop("id")
-        return postings, sent.join(postings.hint("shuffle_hash"), ["block", "term"]).where(is_needed)
+        found = sent.join(postings.hint("shuffle_hash"), ["block", "term"]).where(is_needed).drop("dl")
+        return found.join(_page_rows(postings).drop("entries").hint("shuffle_hash"), ["block", "id"])
+
+
+def _page_rows(postings: DataFrame) -> DataFrame:
+    """One row per page of a block, with its postings as a list of ``entries`` and as maps of ``counts``."""
+    entries = F.expr(f"collect_list(struct({_MAP_NUMBER} AS number, struct(term, tf) AS entry)) AS entries")
+    maps = f"""transform(sequence(0, {_MAPS_PER_PAGE - 1}),
+        n -> map_from_entries(filter(entries, dealt -> dealt.number = n).entry))"""
+    return postings.groupBy("block", "id").agg(entries, F.max("dl").alias("dl")).withColumn("counts", F.expr(maps))
 
 
 def _plan(terms: DataFrame, needed: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import os
 from datetime import datetime, timedelta
+from math import log
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pagesift import LiveCorpus, QuerySet, index_pages
+from pagesift import LiveCorpus, QuerySet, build_index, index_pages, settings
 from pagesift.plans import streams_sql
 from pagesift.sources.batches import BatchTables
 from pagesift.sources.tables import SCHEMAS, read_articles, read_queries, read_table
@@ -64,6 +65,25 @@ def test_search_answers(spark, odd_dir, tmp_path, deliver_badly):
     assert_rows(job.answers(), sql_rows(odd_dir, streams_sql.STREAM_SEARCH_ANSWERS))
 
 
+@pytest.mark.parametrize("n_unknown_words", [0, 30], ids=["terms_listed", "terms_joined"])
+def test_a_micro_batch_reads_its_postings_once(spark, tmp_path, stored_plans, n_unknown_words):
+    session, time = spark.newSession(), datetime(2025, 3, 3)
+    session.conf.set(settings.BROADCAST_BYTES, "20000")
+    pages = [(1, "A", "mill"), (2, "B", "weir"), (3, "C", None), (4, "D", "lock gate")]
+    index = build_index(session.createDataFrame(pages, "id long, title string, content string"), f"{tmp_path}/index")
+    unknown = " ".join("z" * (n + 2) for n in range(n_unknown_words))
+    requests = [(1, "mill"), (1, "mill"), (2, None), (3, "the"), (4, "weir mill"), (5, unknown)]
+    batch = session.createDataFrame([(n, None, text, None, time, time) for n, text in requests], SCHEMAS["search_log"])
+
+    job = SearchAnswers(session, str(tmp_path), index)
+    job.process(batch, 0)
+    plans = stored_plans()
+    assert plans.count("ReadSchema: struct<term:string,id:bigint") + plans.count("struct<term:string,tf:bigint") == 1
+    assert "ShuffledHashJoin" not in plans
+    unanswered = [(n, [], None) for n in (2, 3, 5)]
+    assert_rows(job.answers(), [(1, [1], log(5 / 2)), (4, [1, 2], log(5 / 2)), *unanswered])
+
+
 def test_trending_terms(spark, odd_dir, tmp_path, deliver_badly):
     job = deliver_badly("search_log", lambda: TrendingTerms(spark, str(tmp_path)))
     assert_rows(job.trending(), sql_rows(odd_dir, streams_sql.STREAM_TRENDING_TERMS))
