@@ -2,9 +2,11 @@
 
 import re
 
-from pagesift import prepare_search, top_hits
+import pytest
+
+from pagesift import prepare_search, settings, top_hits
 from pagesift.functions.bm25 import Bm25
-from pagesift.operators import joins, ranking
+from pagesift.operators import joins, ranking, search_log
 from pagesift.operators.pruning import PrunedSearch
 from pagesift.sources.tables import read_articles, read_queries
 from tests.comparison import assert_rows
@@ -54,3 +56,20 @@ def test_deep_scores_name_each_matching_page_once(cramped_spark, small_dir):
     search = PrunedSearch(index, queries, [Bm25()])
     plan = search.plan_above(queries.terms.selectExpr("query_id", "0D AS least_score").distinct())
     assert_rows(search.deep_scores(plan).drop("setting"), ranking.match_scores(index, queries))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1000, 200, 0], ids=["all_broadcast", "numbers_only", "none_broadcast"])
+def test_searched_terms_are_shuffled_as_numbers_while_their_list_can_be_broadcast(spark, monkeypatch, broadcast_bytes):
+    session, searched_indexes, rank = spark.newSession(), [], ranking.top_hits
+    session.conf.set(settings.BROADCAST_BYTES, str(broadcast_bytes))
+    monkeypatch.setattr(ranking, "top_hits", lambda index, *rest: searched_indexes.append(index) or rank(index, *rest))
+    texts = [(1, "mill mill"), (2, "mill lock"), (3, "weir"), (4, "lock"), (5, None), (5, None), (None, "the")]
+    log = [(1, "mill"), (1, "mill"), (2, "The Mill"), (3, "weir pond"), (None, "weir pond"), (4, None), (5, "of")]
+    pages = session.createDataFrame(texts, "id long, content string")
+
+    audit = search_log.findability(session.createDataFrame(log, "search_id long, content string"), pages, k=1)
+    unfound = [(2, "outranked"), (4, "unasked"), (5, "empty"), (5, "empty"), (None, "empty")]
+    assert_rows(audit, [(1, "found", 1, 2, 1), (3, "found", 1, 2, 1), *((*page, 0, 0, None) for page in unfound)])
+    (index,) = searched_indexes
+    expected = ("bigint", 2) if broadcast_bytes else ("string", 3)
+    assert (dict(index.postings.dtypes)["term"], index.term_stats.count()) == expected
