@@ -19,7 +19,7 @@ from pagesift.operators.index import Index
 from pagesift.operators.joins import lookup_join, rows_with_ids
 from pagesift.sources import files
 from pagesift.sources.batches import BatchTables
-from pagesift.workspace import checkpoint
+from pagesift.workspace import checkpoint, temporary_checkpoints
 
 DOCUMENTS = "documents"
 POSTINGS = "postings"
@@ -103,11 +103,28 @@ class LiveCorpus:
 
     def _current(self, table: str) -> DataFrame:
         """The rows of a per-page table that no later batch has replaced."""
+        return self._current_tables([table])[table]
+
+    def _current_tables(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """``_current`` for several tables, which share one search for the edited pages."""
+        tables = {name: self._read(name) for name in names}
+        if self._tables.n_finished() == 1:
+            return {name: rows.select("id", *rows.drop("id", "batch").columns) for name, rows in tables.items()}
+
         changes = self._tables.read("tokens").where("batch > 0")
         edited = changes.groupBy("id").agg(F.max("batch").alias("last_batch"))
-        # Parquet knows the number of changes, which bounds the size without computing the aggregate twice.
-        rows = lookup_join(self._read(table), edited, "id", "left", table_bytes=24 * changes.count())
-        return rows.where("batch = coalesce(last_batch, 0)").drop("batch", "last_batch")
+        if len(tables) > 1:
+            edited = checkpoint(edited)
+            n_edited = edited.count()
+        else:
+            # Parquet knows the number of changes, which bounds the size without computing the aggregate twice.
+            n_edited = changes.count()
+
+        def current(rows: DataFrame) -> DataFrame:
+            rows = lookup_join(rows, edited, "id", "left", table_bytes=24 * n_edited)
+            return rows.where("batch = coalesce(last_batch, 0)").drop("batch", "last_batch")
+
+        return {name: current(rows) for name, rows in tables.items()}
 
     def _read(self, table: str) -> DataFrame:
         if table not in self._parts:
@@ -161,8 +178,9 @@ class LiveCorpus:
             raise FileExistsError(f"There is already a corpus at {root}")
         readers = {STATISTICS: self.term_stats, "corpus_stats": self.corpus_stats}
         kept = self._parts.intersection(_SCHEMAS)
-        current = {name: readers[name]() if name in readers else self._current(name) for name in kept}
-        copy.append(0, **current)
+        totals = {name: readers[name]() for name in kept.intersection(readers)}
+        with temporary_checkpoints():
+            copy.append(0, **totals, **self._current_tables(kept.difference(readers)))
         return LiveCorpus(self._tables.spark, root)
 
 

@@ -1,9 +1,13 @@
 """Tasks that read and store a corpus are sized by its bytes, and count its words once."""
 
+from datetime import datetime
+
 from pagesift.functions import arrays
 from pagesift.indexing.live_corpus import LiveCorpus
 from pagesift.plans import indexes
+from pagesift.sources.batches import BatchTables
 from pagesift.sources.dump_folders import read_dump_folder
+from pagesift.sources.tables import SCHEMAS
 from tests.comparison import assert_rows
 
 
@@ -30,3 +34,22 @@ def test_a_new_live_corpus_takes_its_statistics_from_its_postings(spark, tmp_pat
     monkeypatch.setattr(arrays, "term_counts", lambda w: term_counts(arrays.keep_where(w, str(next(counted, False)))))
     pages = spark.sql("VALUES (1L, 'A', 'mill  mill pier'), (2L, 'B', 'mill'), (3L, 'C', NULL) t (id, title, content)")
     assert_rows(LiveCorpus.open_or_create(pages, str(tmp_path)).term_stats(), [("mill", 2, 3), ("pier", 1, 1)])
+
+
+def test_a_fold_finds_the_edited_pages_once_and_its_snapshot_never(either_spark, tmp_path, monkeypatch):
+    texts = [(1, "A", "mill"), (2, "B", "weir"), (3, "C", None), (3, "C", None), (None, "D", "lock")]
+    pages = either_spark.createDataFrame(texts, "id long, title string, content string")
+    edits = [(7, 1, "put", "A", "pier"), (7, 1, "put", "A", "pier"), (8, 2, "delete", None, None)]
+    time = datetime(2025, 3, 3)
+    live = LiveCorpus.open_or_create(pages, f"{tmp_path}/live")
+    live.apply(either_spark.createDataFrame([(*edit, time, time) for edit in edits], SCHEMAS["page_edits"]))
+    opened, read = [], BatchTables.read
+    monkeypatch.setattr(BatchTables, "read", lambda tables, name: opened.append(name) or read(tables, name))
+
+    folded = live.compact(f"{tmp_path}/folded")
+    untitled = [(1, "pier", 7, 1), (3, None, None, 0), (3, None, None, 0), (None, "lock", None, 1)]
+    assert_rows(folded.documents().drop("title"), untitled)
+    # Once for the edited pages and once to be copied.
+    assert opened.count("tokens") == 2
+    assert_rows(folded.versions(), live.versions())
+    assert_rows(folded.index().postings, live.index().postings)
