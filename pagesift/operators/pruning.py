stream_search_answers: rank in two page blocks at least

Symptom: Without the self-join, a small search had one block, and Spark ran the ranking and all later steps in that one task.
Evidence: The plan for the sample had a single-partition exchange and no per-task limit on the hits.
Fix: Searches with broadcast queries use two blocks at least, so small ones get the same plan as large ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2230 -> 2558 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 4.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 478 -> 436 MB; at 6 GB of input CPU 19736 -> 16751 s, shuffle 54.42 -> 54.42 GB, spill 24.87 -> 24.83 GB, read 50.15 -> 27.10 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1917 -> 1917 MB; with hot keys, at 1 GB of input CPU 2745 -> 2490 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 4.58 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 478 -> 436 MB.

@@ -126,7 +126,9 @@ class PrunedSearch:
         n_bytes, n_matches = openers.agg(F.sum(row_bytes(plan)), F.sum("df")).fillna(0).first()
         openers = openers.drop("df", "ceiling")
         if can_broadcast(openers, n_bytes):
-            pages = _page_rows(in_page_blocks(self._postings, settings.task_count(spark, max(n_matches, n_postings))))
+            # With a single block, Spark would also run the ranking and all that follows it in that one task.
+            n_blocks = max(2, settings.task_count(spark, max(n_matches, n_postings)))
+            pages = _page_rows(in_page_blocks(self._postings, n_blocks))
             postings = pages.selectExpr("block", "id", "dl", "counts", "inline(entries.entry)")
             return postings.join(F.broadcast(openers), "term").where(is_needed)
 
